@@ -1,0 +1,154 @@
+"""Folds for work in which each row depends on the outcome of the rows before it.
+
+Spark partitions and sorts the rows, spilling as it needs to. The fold sees them one Arrow batch at a
+time and keeps only its running state in memory.
+"""
+
+from __future__ import annotations
+
+import itertools
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+import ampyard
+from ampyard.operators.keyed import union_all
+from ampyard.sources.storage import settle
+
+# The folds travel with their tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(ampyard)
+
+Rows = dict[str, np.ndarray]
+"""Some rows, by column. A null is NaN in a numeric column and None in any other."""
+
+_ROWS_PER_BATCH = 20_000
+
+
+def fold_sorted(
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    fold: Callable[[Iterator[Rows]], Iterable[Rows]],
+    schema: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Stream the rows of each key through ``fold``, in ``order``.
+
+    ``fold`` is called once per key. It reads slices within which the first column of ``order`` is
+    constant, and yields rows for ``schema``, whose key columns are filled in for it. Columns that it
+    leaves out are null. Give ``partitions`` for a fold that works long on few bytes.
+    """
+    declared = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(declared)
+
+    def results(batches: Iterable[pa.RecordBatch]) -> Iterator[Rows]:
+        slices = _slices(batches, [*keys, order[0]])
+        for key, group in itertools.groupby(slices, lambda rows: [rows[name][0] for name in keys]):
+            for rows in fold(group):
+                yield rows | {name: repeated(value, size_of(rows)) for name, value in zip(keys, key)}
+
+    spread = frame.repartition(partitions, *keys) if partitions else frame.repartition(*keys)
+    in_order = spread.sortWithinPartitions(*keys, *order)
+    return in_order.mapInArrow(lambda batches: _batches(results(batches), arrow_schema), declared)
+
+
+def staged(*frames: DataFrame) -> DataFrame:
+    """Several inputs of a fold as one, told apart by ``stage``, which counts from 0."""
+    return union_all(*[frame.withColumn("stage", F.lit(stage)) for stage, frame in enumerate(frames)])
+
+
+def whole_stages(slices: Iterable[Rows], column: str = "stage") -> Iterator[tuple[int, Rows]]:
+    """Each stage with all of its rows. Only for stages whose size the caller has checked."""
+    for stage, parts in itertools.groupby(slices, lambda rows: rows[column][0]):
+        yield int(stage), _joined(list(parts))
+
+
+def size_of(rows: Rows) -> int:
+    return len(next(iter(rows.values()), ()))
+
+
+def repeated(value: object, times: int) -> np.ndarray:
+    """A column that holds one value, which may be a string or a list."""
+    column = np.empty(times, dtype=value.dtype if isinstance(value, np.number) else object)
+    column.fill(value)
+    return column
+
+
+def as_column(values: Sequence) -> np.ndarray:
+    """A column of Python values, which may be lists."""
+    return np.fromiter(values, dtype=object, count=len(values))
+
+
+def as_rows(records: Sequence[dict]) -> Rows:
+    """Records by column. A field that a record lacks is null."""
+    names = dict.fromkeys(itertools.chain.from_iterable(records))
+    return {name: as_column([record.get(name) for record in records]) for name in names}
+
+
+def fleets_larger_than(*limits: tuple[DataFrame, int]) -> DataFrame | None:
+    """The fleets that have more rows in some frame than its limit allows, or None if there are none."""
+    excess = [
+        frame.groupBy("fleet_id").count().where(F.col("count") > limit).select("fleet_id")
+        for frame, limit in limits
+    ]
+    large = union_all(*excess)
+    return None if large.isEmpty() else settle(large.distinct())
+
+
+def by_fleet_size(
+    large: DataFrame | None,
+    frames: Sequence[DataFrame],
+    in_one_task: Callable[..., DataFrame],
+    spread_out: Callable[..., DataFrame],
+) -> DataFrame:
+    """Apply ``spread_out`` to the frames' rows of the ``large`` fleets, and ``in_one_task`` to the rest."""
+    if large is None:
+        return in_one_task(*frames)
+    ordinary = in_one_task(*[frame.join(large, "fleet_id", "left_anti") for frame in frames])
+    return union_all(ordinary, spread_out(*[frame.join(large, "fleet_id", "left_semi") for frame in frames]))
+
+
+def _slices(batches: Iterable[pa.RecordBatch], constant: Sequence[str]) -> Iterator[Rows]:
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
+        changes = np.logical_or.reduce([columns[name][1:] != columns[name][:-1] for name in constant])
+        for start, end in itertools.pairwise([0, *(np.flatnonzero(changes) + 1), batch.num_rows]):
+            yield {name: values[start:end] for name, values in columns.items()}
+
+
+def _joined(parts: list[Rows]) -> Rows:
+    if len(parts) == 1:
+        return parts[0]
+    return {name: np.concatenate(list(map(itemgetter(name), parts))) for name in parts[0]}
+
+
+def _batches(results: Iterable[Rows], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Gather small results into Arrow batches; results with the same columns share one."""
+    gathered: dict[frozenset[str], list[Rows]] = {}
+    size = 0
+    for rows in results:
+        gathered.setdefault(frozenset(rows), []).append(rows)
+        size += size_of(rows)
+        if size >= _ROWS_PER_BATCH:
+            yield from (_batch(_joined(parts), schema) for parts in gathered.values())
+            gathered, size = {}, 0
+    yield from (_batch(_joined(parts), schema) for parts in gathered.values())
+
+
+def _batch(rows: Rows, schema: pa.Schema) -> pa.RecordBatch:
+    columns = [
+        pa.array(rows[field.name], field.type, from_pandas=True)
+        if field.name in rows
+        else pa.nulls(size_of(rows), field.type)
+        for field in schema
+    ]
+    return pa.RecordBatch.from_arrays(columns, schema=schema)

@@ -1,0 +1,175 @@
+"""Per-key building blocks that stay parallel when one key holds a large share of all rows."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ampyard.functions.values import fill
+from ampyard.session import Limits, shuffle_partitions
+
+_PROBES_PER_PIECE = 16
+_PIECES_PER_PARTITION = 4
+_MOST_PIECES = 2**16
+
+
+def union_all(*frames: DataFrame) -> DataFrame:
+    """All rows of all frames, by column name; a column that a frame lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def latest(value: Column | str, where: Column | None = None) -> Column:
+    """Aggregate: the value in the row with the highest ``seq``, among the rows that meet ``where``."""
+    return F.max_by(value, F.col("seq") if where is None else F.when(where, F.col("seq")))
+
+
+def latest_known(name: str) -> Column:
+    """Aggregate: the latest value of a column that is not null."""
+    return latest(name, F.col(name).isNotNull())
+
+
+def latest_rows(log: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
+    """The newest row of each key. Every task reduces its rows before the shuffle; copies do no harm."""
+    return log.groupBy(*keys).agg(*[latest(name).alias(name) for name in columns])
+
+
+def first_per_key(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, place: str
+) -> DataFrame:
+    """The first rows of each key, numbered from 1 in the column ``place``.
+
+    Spark applies the limit within every task before the shuffle, so a key's size does not matter.
+    """
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return frame.withColumn(place, F.row_number().over(window)).where(F.col(place) <= count)
+
+
+class Running(NamedTuple):
+    """An aggregate whose results for two stretches of rows can be combined."""
+
+    value: Column
+    reduce: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def total(value: Column) -> Running:
+    """The sum of a value, 0 over no rows."""
+    return Running(value, F.sum, lambda left, right: fill(left, 0) + fill(right, 0))
+
+
+def highest(value: Column) -> Running:
+    """The greatest non-null value. For a struct that begins with the sort order, that is the last one."""
+    return Running(value, F.max, F.greatest)
+
+
+def with_earlier(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **running: Running) -> DataFrame:
+    """Add aggregates over the rows of the same key that come strictly earlier in ``order``.
+
+    This is a window that does not send a whole key to one task. Large keys are cut into consecutive
+    pieces; each piece runs its own window and is handed the totals of the pieces before it. There are
+    at most ``_MOST_PIECES`` cuts however large the input is, which bounds both broadcasts.
+    """
+    pieces = _in_pieces(frame, keys, order)
+    before = (Window.unboundedPreceding, -1)
+    earlier_pieces = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(*before)
+    earlier_rows = Window.partitionBy(*keys, "_piece").orderBy(*order).rowsBetween(*before)
+
+    carried = (
+        pieces.where("_is_cut")
+        .groupBy(*keys, "_piece")
+        .agg(*[each.reduce(each.value).alias(f"_carried_{name}") for name, each in running.items()])
+        .withColumns(
+            {
+                f"_carried_{name}": each.reduce(F.col(f"_carried_{name}")).over(earlier_pieces)
+                for name, each in running.items()
+            }
+        )
+    )
+    local = pieces.withColumns(
+        {f"_local_{name}": each.reduce(each.value).over(earlier_rows) for name, each in running.items()}
+    )
+    combined = [
+        each.combine(F.col(f"_carried_{name}"), F.col(f"_local_{name}")).alias(name)
+        for name, each in running.items()
+    ]
+    return _look_up(local, carried, [*keys, "_piece"]).select(*frame.columns, *combined)
+
+
+def numbered(frame: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each key from 1, without sending a whole key to one task."""
+    counted = with_earlier(frame, keys, order, **{name: total(F.lit(1))})
+    return counted.withColumn(name, F.col(name) + 1)
+
+
+def _in_pieces(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_piece``, which never falls along ``order``, and ``_is_cut`` for keys that have several.
+
+    The cuts are quantiles of probe rows picked by hash, so every recomputation finds the same ones.
+    They only decide how the work is spread: the results are the same for any cuts.
+    """
+    spark = frame.sparkSession
+    most_cuts = min(_PIECES_PER_PARTITION * shuffle_partitions(spark), _MOST_PIECES) - 1
+    probe_share = min(1.0, _PROBES_PER_PIECE / Limits.of(spark).window_rows)
+    place = F.struct(*order)
+    probes = (
+        frame.select(*keys, place.alias("_place"), F.shiftrightunsigned(F.xxhash64(*order), 1).alias("_lot"))
+        .where(F.col("_lot") <= probe_share * 2.0**63)
+        .orderBy("_lot", *keys, "_place")
+        .limit(most_cuts * _PROBES_PER_PIECE)
+    )
+    quantiles = F.filter(
+        F.sort_array(F.collect_list("_place")), lambda _, index: (index + 1) % _PROBES_PER_PIECE == 0
+    )
+    cuts = probes.groupBy(*keys).agg(quantiles.alias("_cuts")).where(F.size("_cuts") > 0)
+
+    # A binary search, unrolled so that it stays in generated code and never copies the list of cuts.
+    searched = _look_up(frame, cuts, keys).withColumn("_piece", F.lit(0))
+    for power in reversed(range(most_cuts.bit_length())):
+        further = F.col("_piece") + 2**power
+        passed = F.get("_cuts", further - 1) <= place
+        searched = searched.withColumn("_piece", F.when(passed, further).otherwise(F.col("_piece")))
+    return searched.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts")
+
+
+def _look_up(frame: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join with a table of bounded size, where null keys match."""
+    renamed = {key: f"_key_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return frame.join(F.broadcast(bounded.withColumnsRenamed(renamed)), matches, "left").drop(*renamed.values())
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join on ``keys`` for exports in which many rows match many.
+
+    The matches of a key form a rectangle, which is cut into tiles of bounded size. Tiles, not keys,
+    are spread over the tasks, so each task writes about as many rows as any other.
+    """
+    spark, keys = left.sparkSession, list(keys)
+    strips = F.ceil(F.count("*") / Limits.of(spark).tile_side).cast("int")
+    grid = left.groupBy(*keys).agg(strips.alias("_rows"))
+    grid = grid.join(right.groupBy(*keys).agg(strips.alias("_columns")), keys)
+
+    def tiled(side: DataFrame, own: str, across: str) -> DataFrame:
+        return side.join(grid, keys).select(
+            *side.columns,
+            F.pmod(F.hash(*side.columns), F.col(f"{own}s")).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"{across}s") - 1)).alias(across),
+        )
+
+    tile = [*keys, "_row", "_column"]
+    spread = tiled(left, "_row", "_column").repartition(shuffle_partitions(spark), *tile)
+    return spread.join(tiled(right, "_column", "_row"), tile).drop("_row", "_column")
+
+
+def upsert(old: DataFrame, new: DataFrame, *keys: str) -> DataFrame:
+    """``old`` with the rows of ``new`` in place of those that have the same keys."""
+    return old.join(new, list(keys), "left_anti").select(*old.columns).unionByName(new.select(*old.columns))
+
+
+def summed(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sum of every other column per key, under the same name."""
+    return frame.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in frame.columns if name not in keys])

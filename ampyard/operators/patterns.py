@@ -1,0 +1,183 @@
+"""Choosing charging hours for one price outlook.
+
+Cars enter only as counts per ``Need``, of which there are a few dozen, so the size of a problem depends
+on the length of the outlook and not on the size of the fleet.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import Counter
+from typing import NamedTuple
+
+import numpy as np
+
+from ampyard.functions.charging import SESSIONS_PER_DAY
+
+# Relaxations solved for one fleet before its best schedule so far is returned without proof.
+SEARCH_BUDGET = 500
+
+_TOLERANCE = 1e-8
+# What a relaxation pays for leaving a car unserved, with prices scaled to at most 1.
+_PENALTY = 1e4
+
+
+class Need(NamedTuple):
+    """So many hours, in at most so many sessions, beginning ``at_once`` or at any time."""
+
+    hours: int
+    sessions: int
+    at_once: bool
+
+
+class Session(NamedTuple):
+    """A run of hours, taken by a car that had so many sessions and hours left."""
+
+    sessions_left: int
+    hours_left: int
+    start: int
+    length: int
+
+
+Pattern = tuple[Session, ...]
+Mix = dict[tuple[Need, Pattern], float]
+"""How many cars of each need follow each pattern."""
+
+
+def hours_of(pattern: Pattern) -> list[int]:
+    return [hour for session in pattern for hour in range(session.start, session.start + session.length)]
+
+
+class CheapestPatterns:
+    """The cheapest pattern for every need, by dynamic programming over sessions and hours left."""
+
+    def __init__(self, prices: np.ndarray, most_hours: int, tolls: dict[Session, float] | None = None):
+        horizon = len(prices)
+        most_hours = min(most_hours, horizon)
+        lengths = np.arange(1, most_hours + 1)[:, None]
+        ends = np.arange(horizon) + lengths
+        session_cost = np.append(prices, [np.inf] * most_hours)[ends - 1].cumsum(axis=0)
+        rest = np.full((SESSIONS_PER_DAY + 1, most_hours + 1, horizon + most_hours + 1), np.inf)
+        rest[:, 0] = 0
+        # By sessions and hours left: the cost of finishing, for each length and start of the next session.
+        self._costs = {}
+        for sessions, hours in np.ndindex(SESSIONS_PER_DAY + 1, most_hours + 1):
+            if sessions and hours:
+                costs = session_cost[:hours] + rest[sessions - 1, hours - lengths[:hours], ends[:hours] + 1]
+                for session, toll in (tolls or {}).items():
+                    if session[:2] == (sessions, hours):
+                        costs[session.length - 1, session.start] += toll
+                rest[sessions, hours, :horizon] = np.minimum.accumulate(costs.min(axis=0)[::-1])[::-1]
+                self._costs[sessions, hours] = costs
+
+    def cost(self, need: Need) -> float:
+        """The sum of the prices of the cheapest pattern; infinite if the need cannot be met."""
+        costs = self._costs.get((need.sessions, need.hours))
+        if costs is None:
+            return np.inf if need.hours else 0.0
+        return (costs[:, 0] if need.at_once else costs).min()
+
+    def pattern(self, need: Need) -> Pattern:
+        """The cheapest pattern for a need that can be met."""
+        hours, sessions, at_once = need
+        chosen, earliest = [], 0
+        while hours:
+            costs = self._costs[sessions, hours][:, earliest : 1 if at_once and not chosen else None]
+            offset, extra = divmod(int(costs.T.argmin()), hours)
+            chosen.append(Session(sessions, hours, earliest + offset, extra + 1))
+            sessions, hours, earliest = sessions - 1, hours - extra - 1, earliest + offset + extra + 2
+        return tuple(chosen)
+
+
+def cheapest_mix(prices: np.ndarray, capacity: np.ndarray, cars: dict[Need, int]) -> tuple[Mix | None, bool]:
+    """The cheapest whole-numbered mix within each hour's capacity, if any, and whether that is proven.
+
+    This is branch and price (Barnhart et al., 1998): where the relaxation sends a fraction of a car
+    through a session, it is solved again with that number rounded down and rounded up.
+    """
+    scaled = prices / max(prices.max(initial=0.0), 1.0)
+    best, best_cost = None, np.inf
+    branches: list[list[tuple[Session, int, int]]] = [[]]
+    for _ in range(SEARCH_BUDGET):
+        if not branches:
+            break
+        bounds = branches.pop()
+        cost, mix = _relaxation(scaled, capacity, cars, bounds)
+        if cost >= best_cost - _TOLERANCE:
+            continue
+        through = Counter()
+        for (_, pattern), share in mix.items():
+            through.update(dict.fromkeys(pattern, share))
+        split = [(abs(share - round(share)), session) for session, share in through.items()]
+        if max(split, default=(0.0,))[0] < 1e-5:
+            best, best_cost = _whole_cars(through, mix), cost
+        else:
+            session = max(split)[1]
+            fewer = math.floor(through[session])
+            branches += [[*bounds, (session, 1, fewer)], [*bounds, (session, -1, fewer + 1)]]
+    return best, not branches
+
+
+def _relaxation(
+    prices: np.ndarray, capacity: np.ndarray, cars: dict[Need, int], bounds: list[tuple[Session, int, int]]
+) -> tuple[float, Mix]:
+    """The cheapest mix if cars could be divided, by the simplex method with patterns generated as needed.
+
+    There is a row for each need, each hour and each bound ``(session, sign, cars)``, which is an upper
+    one for sign 1 and a lower one for sign -1.
+    """
+    needs, first_hour, first_bound = list(cars), len(cars), len(cars) + len(prices)
+    limits = np.array([*cars.values(), *capacity, *[limit for _, _, limit in bounds]], dtype=float)
+    signs = np.array([0] * len(needs) + [1] * len(prices) + [sign for _, sign, _ in bounds])
+    basis: list[tuple[Need, Pattern] | None] = [None] * len(limits)
+    basis_costs, inverse = np.where(signs == 1, 0.0, _PENALTY), np.eye(len(limits))
+    # Breaking ties as if the limits were nudged by this keeps the method from cycling.
+    nudge = np.sqrt(np.arange(len(limits)) + np.pi)
+    while needs:
+        duals = basis_costs @ inverse
+        tolls = Counter()
+        for (session, _, _), dual in zip(bounds, duals[first_bound:]):
+            tolls[session] -= dual
+        cheapest = CheapestPatterns(prices - duals[first_hour:first_bound], max(needs).hours, tolls)
+        gains = signs * duals
+        gains[:first_hour] = duals[:first_hour] - [cheapest.cost(need) for need in needs]
+        row = int(gains.argmax())
+        if gains[row] < _TOLERANCE:
+            break
+
+        column, entering, cost = np.zeros(len(limits)), None, 0.0
+        column[row] = signs[row] or 1
+        if row < first_hour:
+            entering = (needs[row], cheapest.pattern(needs[row]))
+            column[first_hour:first_bound][hours_of(entering[1])] = 1
+            column[first_bound:] = [session in entering[1] for session, _, _ in bounds]
+            cost = prices @ column[first_hour:first_bound]
+        direction = inverse @ column
+        shrinking = np.flatnonzero(direction > _TOLERANCE)
+        room = [np.round(inverse[shrinking] @ values / direction[shrinking], 7) for values in (nudge, limits)]
+        leaving = shrinking[np.lexsort(room)[0]]
+        pivot = inverse[leaving] / direction[leaving]
+        inverse -= np.outer(direction, pivot)
+        inverse[leaving], basis[leaving], basis_costs[leaving] = pivot, entering, cost
+
+    shares = inverse @ limits
+    if shares[basis_costs == _PENALTY].sum() > 1e-5:
+        return np.inf, {}
+    return float(basis_costs @ shares), {entry: share for entry, share in zip(basis, shares) if entry}
+
+
+def _whole_cars(through: Counter, mix: Mix) -> Mix:
+    """Chain whole numbers of cars per session into patterns, giving the earliest sessions to the cars free first."""
+    started = Counter()
+    for (need, _), share in mix.items():
+        started[need] += share
+    groups = [(need, (), round(count)) for need, count in started.items()]
+    for session in sorted(through, key=lambda session: (-session.sessions_left, session.start)):
+        seats = round(through[session])
+        groups.sort(key=lambda group: (max(hours_of(group[1]), default=-2) + 2, not group[0].at_once))
+        for index, (need, pattern, count) in enumerate(list(groups)):
+            if (need.sessions - len(pattern), need.hours - len(hours_of(pattern))) == session[:2] and min(seats, count):
+                taken = min(seats, count)
+                groups[index], seats = (need, pattern, count - taken), seats - taken
+                groups.append((need, (*pattern, session), taken))
+    return {(need, pattern): count for need, pattern, count in groups if count}

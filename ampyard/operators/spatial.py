@@ -1,0 +1,135 @@
+"""Exact searches for stations on a fleet's map, without pairing every car with every station.
+
+Cars have ``car_id, x, y``. Sites are stations with their position as ``station_x, station_y``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ampyard.functions.travel import MAP_KM, distance_km, station_distance
+from ampyard.functions.values import at_least, at_most, comparable
+from ampyard.operators.keyed import first_per_key, union_all
+from ampyard.session import Limits
+from ampyard.sources.storage import settle
+
+Cost = Callable[[Column], Column]
+
+_SPLIT = 4
+_DEEPEST_LEVEL = 8
+# Wider than the precision at which costs are compared, so that pruning never decides a tie.
+_SLACK = 1e-8
+
+
+def as_sites(stations: DataFrame) -> DataFrame:
+    """Stations with their position renamed, ready to stand beside a car's."""
+    return stations.withColumnsRenamed({"x": "station_x", "y": "station_y"})
+
+
+def best_sites(
+    cars: DataFrame,
+    sites: DataFrame,
+    count: int = 1,
+    keys: Sequence[str] = ("fleet_id",),
+    cost: Cost = lambda distance: distance,
+) -> DataFrame:
+    """Each car's ``count`` cheapest sites among those with the same ``keys``; by default the nearest.
+
+    ``cost`` turns a distance into a cost. It may use the site's columns, and must be a fixed amount
+    plus a rate per km. Equal costs go to the lowest ``station_id``. The result has the columns of both
+    inputs, ``distance_km``, ``cost`` and ``choice``, which counts from 0.
+    """
+    keys = list(keys)
+    candidates, depth = _candidates_by_cell(cars, sites, count, keys, cost)
+    located = cars.withColumn("_cell", F.explode(F.array(*[_cell(level) for level in range(depth + 1)])))
+    priced = (
+        located.join(candidates, [*keys, "_cell"])
+        .drop("_cell")
+        .withColumn("distance_km", station_distance())
+        .withColumn("cost", cost(F.col("distance_km")))
+    )
+    ranked = first_per_key(priced, ["car_id"], [comparable(F.col("cost")), "station_id"], count, "choice")
+    return ranked.withColumn("choice", F.col("choice") - 1)
+
+
+def sites_within(points: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
+    """Every point beside every site of its fleet that is at most ``radius_km`` away.
+
+    The map is cut into squares a little wider than the radius. A site is listed in its own square
+    and the eight neighbours, so that a point needs to look in its own square only.
+    """
+    side = radius_km * 1.001
+
+    def neighbourhood(axis: str) -> Column:
+        square = F.floor(F.col(axis) / side)
+        return F.explode(F.sequence(square - 1, square + 1))
+
+    listed = sites.withColumn("_across", neighbourhood("station_x")).withColumn("_up", neighbourhood("station_y"))
+    located = points.withColumns({"_across": F.floor(F.col("x") / side), "_up": F.floor(F.col("y") / side)})
+    near = located.join(listed, ["fleet_id", "_across", "_up"]).where(station_distance() <= radius_km)
+    return near.drop("_across", "_up")
+
+
+def _cell(level: int) -> Column:
+    """The number of the map cell that holds ``x, y``. Level 0 is the whole map; no two cells share a number."""
+    across = _SPLIT**level
+    column, row = (at_least(at_most(F.floor(F.col(axis) / MAP_KM * across), across - 1), 0) for axis in "xy")
+    return across * across + column * across + row if level else F.lit(1).cast("long")
+
+
+def _candidates_by_cell(
+    cars: DataFrame, sites: DataFrame, count: int, keys: list[str], cost: Cost
+) -> tuple[DataFrame, int]:
+    """Cells that together cover all cars, each with the sites that can win in it, and the deepest level.
+
+    A cell with too many candidates is split, and each part keeps only those that can still win.
+    """
+    limit = Limits.of(cars.sparkSession).cell_stations
+    cell = [*keys, "_cell"]
+    candidates = sites.withColumn("_cell", _cell(0))
+    finished = []
+    while len(finished) < _DEEPEST_LEVEL:
+        crowded = candidates.groupBy(*cell).count().where(F.col("count") > max(limit, count)).select(*cell)
+        if crowded.isEmpty():
+            break
+        if not finished:
+            cars = settle(cars.select(*keys, "x", "y").join(crowded, keys, "left_semi"))
+        finished.append(candidates.join(crowded, cell, "left_anti"))
+        to_split = candidates.join(crowded, cell, "left_semi")
+        candidates = settle(_split_cells(cars, to_split, len(finished), count, keys, cost))
+    return union_all(*finished, candidates), len(finished)
+
+
+def _split_cells(
+    cars: DataFrame, candidates: DataFrame, level: int, count: int, keys: list[str], cost: Cost
+) -> DataFrame:
+    """Hand the candidates of some cells down to those parts of them, at ``level``, that hold cars.
+
+    A site is dropped from a part if its best case there is dearer than the worst case of ``count`` others.
+    """
+    boxes = cars.groupBy(*keys, _cell(level - 1).alias("_cell"), _cell(level).alias("_part")).agg(
+        *[F.min(axis).alias(f"_low_{axis}") for axis in "xy"],
+        *[F.max(axis).alias(f"_high_{axis}") for axis in "xy"],
+    )
+    below = [F.col(f"_low_{axis}") - F.col(f"station_{axis}") for axis in "xy"]
+    above = [F.col(f"station_{axis}") - F.col(f"_high_{axis}") for axis in "xy"]
+    nearest = [F.greatest(low, high, F.lit(0.0)) for low, high in zip(below, above)]
+    farthest = [F.least(low, high) for low, high in zip(below, above)]
+    bounded = candidates.join(boxes, [*keys, "_cell"]).withColumns(
+        {"_best": cost(distance_km(*nearest, 0, 0)), "_worst": cost(distance_km(*farthest, 0, 0))}
+    )
+
+    part = [*keys, "_part"]
+    ceilings = (
+        first_per_key(bounded.select(*part, "_worst"), part, ["_worst"], count, "_place")
+        .groupBy(*part)
+        .agg(F.max("_worst").alias("_ceiling"))
+    )
+    hopeful = bounded.join(ceilings, part).where(F.col("_best") <= F.col("_ceiling") + _SLACK)
+    # No split tells apart sites with one position and one cost; only their lowest ids can win.
+    alike = [*part, "station_x", "station_y", "_best", "_worst"]
+    kept = first_per_key(hopeful, alike, ["station_id"], count, "_place")
+    return kept.withColumn("_cell", F.col("_part")).select(*candidates.columns)

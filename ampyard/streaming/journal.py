@@ -1,0 +1,107 @@
+"""Order-dependent streaming that stays exact when events come out of order.
+
+Such a job carries state per key from batch to batch, and also journals its events. If a batch brings an
+event that belongs before others of its key, that key alone is *rewound*: it is computed again from the
+journal, and all that earlier versions wrote for it is void.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ampyard.operators.keyed import union_all
+from ampyard.sources.storage import settle
+from ampyard.streaming.runner import StreamJob
+from ampyard.streaming.sinks import VERSION, Feed
+
+
+@dataclass(frozen=True)
+class Step:
+    """One batch as an order-dependent job sees it: all ``events`` of a key come after its carried state."""
+
+    version: int
+    events: DataFrame
+    carried: Callable[[DataFrame | None], DataFrame | None]
+    """Narrows rows stored before this version to the state that the events go on from."""
+
+
+Handler = Callable[[Step], dict[Feed, DataFrame]]
+"""Computes what a step writes to each of the job's tables."""
+
+
+class Journal:
+    """Runs a job whose events are ordered by ``position`` within ``keys``. The stream must be free of copies."""
+
+    def __init__(self, job: StreamJob, keys: Sequence[str], position: str):
+        self._job, self._keys, self._position = job, list(keys), position
+        self._events, self._rewinds = job.feed("journal"), job.feed("rewinds")
+        self._reached = job.state("positions", *keys)
+
+    def valid(self, rows: DataFrame | None) -> DataFrame | None:
+        """The rows of a table that no rewind has made void."""
+        rewinds = self._rewinds.read()
+        if rows is None or rewinds is None:
+            return rows
+        last = rewinds.groupBy(*self._keys).agg(F.max(VERSION).alias("rewound"))
+        current = F.col("rewound").isNull() | (F.col(VERSION) >= F.col("rewound"))
+        return rows.join(last, self._keys, "left").where(current).select(*rows.columns)
+
+    def run(self, stream: DataFrame, handle: Handler) -> None:
+        """Handle events as soon as they are read."""
+        self._job.run(stream, lambda batch, version: self._step(batch, version, handle))
+
+    def run_when_complete(self, stream: DataFrame, handle: Handler, sources: Sequence[str] = ()) -> None:
+        """Handle the events of a position together, once the stream has moved past it.
+
+        The newest position is held back. Where the columns ``sources`` tell several logs apart, it is
+        that of the slowest log that delivered anything in the batch.
+        """
+        held, pace = self._job.feed("held"), self._job.pace
+        more_to_come = pace.interval or pace.files_per_batch or not pace.input_complete
+        position = F.col(self._position)
+
+        def on_batch(batch: DataFrame, version: int) -> None:
+            earlier = held.read_last(version)
+            events = batch if earlier is None else union_all(batch, earlier.drop(VERSION))
+            if more_to_come:
+                newest = batch.groupBy(*sources).agg(F.max(position).alias("newest")).agg(F.min("newest")).first()[0]
+                held.write(events if newest is None else events.where(position >= newest), version)
+            elif earlier is not None:
+                held.write(events.where("false"), version)
+            if version in held.versions():
+                events = events.join(held.read_last(version + 1).select(position).distinct(), self._position, "left_anti")
+            self._step(events.select(*batch.columns), version, handle)
+
+        def release(only_if_begun: bool) -> None:
+            version = max(held.versions(), default=-1) + 1
+            if version % 2 and (version in self._events.versions() or not only_if_begun):
+                events = held.read_last().drop(VERSION)
+                self._events.write(events, version)
+                self._step(events, version, handle)
+                held.write(events.where("false"), version)
+
+        release(only_if_begun=True)
+        self._job.run(stream, on_batch)
+        release(only_if_begun=bool(pace.interval) or not pace.input_complete)
+
+    def _step(self, batch: DataFrame, version: int, handle: Handler) -> None:
+        spans = batch.groupBy(*self._keys).agg(F.min(self._position).alias("first"), F.max(self._position).alias("last"))
+        reached, events, continuing = self._reached.read(version), batch, None
+        if reached is not None:
+            spans = settle(spans.join(reached.select(*self._keys, "reached"), self._keys, "left"))
+            continuing, late = (spans.where(test).select(*self._keys) for test in ("first > reached", "first <= reached"))
+            if not late.isEmpty():
+                self._rewinds.write(late, version)
+                history = self._events.read(version).join(late, self._keys, "left_semi").drop(VERSION)
+                events = settle(union_all(batch, history))
+            spans = spans.withColumn("last", F.greatest("last", "reached"))
+
+        def carried(rows: DataFrame | None) -> DataFrame | None:
+            return None if rows is None else settle(self.valid(rows).join(continuing, self._keys, "left_semi").drop(VERSION))
+
+        bookkeeping = {self._events: batch, self._reached: spans.select(*self._keys, F.col("last").alias("reached"))}
+        self._job.write(version, handle(Step(version, events, carried)) | bookkeeping)
