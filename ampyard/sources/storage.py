@@ -40,7 +40,8 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
 def settle(frame: DataFrame) -> DataFrame:
     """Compute a frame once and keep it in the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # Renaming gives the columns a new identity, so the result can be joined with the frames it came from.
+    return frame.toDF(*frame.columns).checkpoint()
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
