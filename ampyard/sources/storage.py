@@ -1,7 +1,8 @@
-"""Folders on the cluster's shared file system. Nothing here deletes or replaces anything."""
+"""Folders on the cluster's shared file system. Outputs are never deleted or replaced."""
 
 from __future__ import annotations
 
+import contextvars
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -18,6 +19,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_settled_in_block: contextvars.ContextVar[list[str]] = contextvars.ContextVar("settled_in_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may do without one."""
@@ -27,7 +30,6 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="ampyard-")
-    if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
 
@@ -37,17 +39,39 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     return str(chosen) if chosen else f"{shared_folder(spark)}/ampyard/{job}-{uuid.uuid4().hex}"
 
 
-def settle(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and keep it in the shared folder, where it outlives any executor."""
-    shared_folder(frame.sparkSession)
-    # Renaming gives the columns a new identity, so the result can be joined with the frames it came from.
-    return frame.toDF(*frame.columns).checkpoint()
+def settle(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute a frame once and keep it as a table in the shared folder, where it outlives any executor.
+
+    ``DataFrame.checkpoint`` would also cut the lineage, but it keeps the plan's size estimate. Joins
+    multiply those, so in a loop the estimate grows until planning stalls. A table has its true size.
+    The result belongs to the session ``reader``, by default the frame's own.
+    """
+    path = output_folder(frame.sparkSession, None, "scratch")
+    _settled_in_block.get([]).append(path)
+    frame.write.parquet(path)
+    return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the scratch tables that ``settle`` made within it."""
+    made: list[str] = []
+    token = _settled_in_block.set(made)
+    try:
+        yield
+    finally:
+        _settled_in_block.reset(token)
+        for system, location in (_locate(spark, path) for path in made):
+            system.delete(location, True)
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark actions side by side, in the caller's job group."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in running]
 
 

@@ -76,9 +76,9 @@ class StreamJob:
         self._check_locations()
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            # The union moves the rows into the job's own session: a stream's has adaptive execution off.
-            rows = empty_table(self.spark, batch.schema.toNullable().toDDL()).unionByName(storage.settle(batch))
-            handle(rows, 2 * batch_id)
+            # The rows move to the job's own session, because a stream's has adaptive execution off.
+            with storage.scratch_space(self.spark):
+                handle(storage.settle(batch, self.spark), 2 * batch_id)
 
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint)
         trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
