@@ -216,7 +216,7 @@ def test_an_output_is_refused_with_another_checkpoint(spark, awkward_dir, tmp_pa
 def test_a_state_table_survives_its_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "CHANGES_PER_SNAPSHOT", 2)
     totals, expected = StateTable(spark, str(tmp_path), ["key"]), Counter()
-    for version, key in enumerate([1, 2, 1, 3, 3, 1]):
+    for version, key in enumerate([1, 2, 1, 3, 3, 1, 4, 2]):
         totals.merge(spark.createDataFrame([(key, 10)], "key long, amount long"), version, lambda rows: summed(rows, ["key"]))
         expected[key] += 10
     assert {row.key: row.amount for row in totals.read().collect()} == expected
