@@ -4,50 +4,80 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from ampyard import catalog
-from ampyard.operators.state import Strategy
+from ampyard.operators.control.state import Strategy
 from ampyard.session import session_builder
-from ampyard.streaming.runner import Pace
+from ampyard.sources.kafka import Kafka
+from ampyard.sources.storage import scratch_space
+from ampyard.streaming.runner import StreamOptions
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and write or show its result."""
-    options = _parser().parse_args(arguments)
-    job = catalog.jobs()[options.job]
-    settings = vars(options)
-    if "interval" in settings:
-        settings["pace"] = Pace(options.files_per_batch, options.interval, not options.still_growing)
-    if "seed" in settings:
-        settings["strategy"] = Strategy(learning=not options.cost_rule_only, seed=options.seed)
-    accepted = {name: settings[name] for name in inspect.signature(job).parameters if name in settings}
-
-    result = job(session_builder(f"ampyard {options.job}").getOrCreate(), options.input, **accepted)
-    if options.result:
-        result.write.parquet(options.result)
-    else:
-        result.show(truncate=40)
+    args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("ampyard").setLevel(logging.INFO)
+
+    job = catalog.jobs()[args.job]
+    spark = session_builder(f"ampyard {args.job}").getOrCreate()
+    with scratch_space(spark):
+        result = job(spark, args.input, **_job_arguments(job, args))
+        if args.result:
+            result.write.parquet(args.result)
+        else:
+            result.show(truncate=40)
+
+
+def _job_arguments(job: catalog.Job, args: argparse.Namespace) -> dict[str, object]:
+    takes = inspect.signature(job).parameters
+    given = {name: value for name, value in vars(args).items() if name in takes}
+    if "options" in takes:
+        connector_options = dict(option.split("=", 1) for option in args.kafka_option)
+        kafka = Kafka(args.kafka, connector_options, args.default_fleet_id) if args.kafka else None
+        given["options"] = StreamOptions(args.files_per_batch, args.interval, not args.still_growing, kafka)
+    if "strategy" in takes:
+        given["strategy"] = Strategy(not args.cost_rule_only, args.seed, args.observe_booking)
+    return given
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ampyard", description="Charging control and analytics for car fleets.")
+    parser = argparse.ArgumentParser("ampyard", description="Charging control and analytics for car fleets.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in catalog.jobs().items():
         description, takes = inspect.getdoc(job), inspect.signature(job).parameters
-        add = commands.add_parser(name, help=description.splitlines()[0], description=description).add_argument
+        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        add = command.add_argument
         add("--input", required=True, help="the folder that holds the tables")
-        add("--result", help="write the result to this new folder as Parquet, rather than show its first rows")
+        add("--result", help="write the result to this new folder as Parquet, rather than show some rows")
         if "output" in takes:
             add("--output", help="the folder for the tables that the job writes")
-        if "pace" in takes:
-            add("--checkpoint", help="the stream's checkpoint; by default inside the output folder")
-            add("--files-per-batch", type=int, help="the most files of a log that one batch reads")
-            add("--interval", help='keep running, with a batch this often ("30 seconds")')
-            add("--still-growing", action="store_true", help="leave the last quarter hour for the next run")
+        if "options" in takes:
+            _add_stream_arguments(command)
         if "strategy" in takes:
-            add("--seed", type=int, default=0, help="varies the learning cars' exploration")
-            add("--cost-rule-only", action="store_true", help="plan the learning cars by the cost rule too")
+            _add_strategy_arguments(command)
         if "all_or_nothing" in takes:
             add("--all-or-nothing", action="store_true", help="one infeasible car makes its fleet infeasible")
     return parser
+
+
+def _add_stream_arguments(command: argparse.ArgumentParser) -> None:
+    add = command.add_argument_group("streaming").add_argument
+    add("--checkpoint", help="the stream's checkpoint; by default inside the output folder")
+    add("--files-per-batch", type=int, help="the most files of a log that one batch reads")
+    add("--interval", help='keep running, with a batch this often ("30 seconds")')
+    add("--still-growing", action="store_true", help="leave the last quarter hour for the next run")
+    add("--kafka", metavar="SERVERS", help="read the logs from, and publish messages to, this Kafka cluster")
+    add(
+        "--kafka-option", action="append", default=[], metavar="NAME=VALUE", help="an option of the connector"
+    )
+    add("--default-fleet-id", type=int, default=1, help="the fleet of Kafka records without a key")
+
+
+def _add_strategy_arguments(command: argparse.ArgumentParser) -> None:
+    add = command.add_argument_group("station choice").add_argument
+    add("--seed", type=int, default=0, help="varies the learning cars' exploration")
+    add("--cost-rule-only", action="store_true", help="plan the learning cars by the cost rule too")
+    add("--observe-booking", action="store_true", help="let a learner's next state show its own booking")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,15 +55,26 @@ def slots_needed(soc: Value) -> Value:
     return ceil_int(at_least(missing_kwh, 0.0) / SLOT_KWH)
 
 
+def _replan_triggers(
+    soc: Value, now: Value, planned_soc: Value, planned_at: Value, last_slot: Value
+) -> dict[str, Value]:
+    return {
+        "no_plan": last_slot < 0,
+        "soc_drop": planned_soc - soc >= REPLAN_SOC_DROP,
+        "periodic": now - planned_at >= REPLAN_AFTER_SLOTS,
+        "past": last_slot < now,
+    }
+
+
 def replan_cause(soc: Value, now: Value, planned_soc: Value, planned_at: Value, last_slot: Value) -> Value:
     """Why a car must plan again, or ``keep``. ``last_slot`` is -1 for a car without reserved slots."""
-    return choose(
-        (last_slot < 0, "no_plan"),
-        (planned_soc - soc >= REPLAN_SOC_DROP, "soc_drop"),
-        (now - planned_at >= REPLAN_AFTER_SLOTS, "periodic"),
-        (last_slot < now, "past"),
-        otherwise="keep",
-    )
+    triggers = _replan_triggers(soc, now, planned_soc, planned_at, last_slot)
+    return choose(*[(applies, cause) for cause, applies in triggers.items()], otherwise="keep")
+
+
+def must_replan(soc: Value, now: Value, planned_soc: Value, planned_at: Value, last_slot: Value) -> Value:
+    """Whether a car has any ``replan_cause``."""
+    return reduce(or_, _replan_triggers(soc, now, planned_soc, planned_at, last_slot).values())
 
 
 def price_limit(soc: Value, was_charging: Value, base_price: Value) -> Value:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -93,6 +95,11 @@ def state_key(state: Column) -> Column:
     return F.concat_ws("", state.cast("array<string>"))
 
 
+def state_of(key: Column) -> Column:
+    """The 13 bands that a ``state_key`` stands for."""
+    return F.regexp_extract_all(key, F.lit("[0-9]"), 0).cast("array<int>")
+
+
 def action_values() -> Column:
     """Aggregate: the ``q_value`` of each ``action`` as a list, 0 for actions never tried."""
     tried = [F.max(F.when(F.col("action") == action, F.col("q_value"))) for action in range(ACTIONS)]
@@ -103,3 +110,33 @@ def greedy_action(values: Column) -> Column:
     """The action with the highest value; the lowest of equals."""
     keys = F.transform(values, comparable)
     return (F.array_position(keys, F.array_max(keys)) - 1).cast("int")
+
+
+class QTable:
+    """One car's action values, and how far its learning has come."""
+
+    def __init__(
+        self, entries: Iterable[dict] | None = None, steps: int = 0, rewards: Iterable | None = None
+    ):
+        self.steps = int(steps)
+        self.rewards = [] if rewards is None else list(rewards)
+        self._values: dict[str, list[float]] = {}
+        for entry in () if entries is None else entries:
+            self.values(entry["state_key"])[int(entry["action"])] = entry["q_value"]
+
+    def values(self, key: str) -> list[float]:
+        """The value of each action in a state; 0 for one never tried."""
+        return self._values.setdefault(key, [0.0] * ACTIONS)
+
+    def best_action(self, key: str) -> int:
+        """The ``greedy_action`` in a state."""
+        return int(comparable(np.array(self.values(key))).argmax())
+
+    def learn(self, key: str, action: int, reward: float, next_key: str) -> tuple[float, float]:
+        """Apply one transition, and return the action's value before and after it."""
+        values = self.values(key)
+        before = values[action]
+        values[action] += LEARNING_RATE * (reward + DISCOUNT * max(self.values(next_key)) - before)
+        self.steps += 1
+        self.rewards = [*self.rewards[1 - REWARDS_AVERAGED :], reward]
+        return before, values[action]

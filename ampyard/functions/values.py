@@ -1,9 +1,8 @@
-"""The few primitives that Spark columns and numpy arrays spell differently."""
+"""The few primitives that Spark columns, numpy arrays and plain numbers spell differently."""
 
 from __future__ import annotations
 
 import operator
-from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
@@ -15,13 +14,19 @@ Value = Column | np.ndarray | float
 
 def choose(*cases: tuple[Value, Any], otherwise: Any) -> Value:
     """The result of the first ``(condition, result)`` pair whose condition holds."""
-    if isinstance(cases[0][0], Column):
+    first_condition = cases[0][0]
+    if isinstance(first_condition, Column):
         chain = F.when(*cases[0])
         for case in cases[1:]:
             chain = chain.when(*case)
         return chain.otherwise(otherwise)
-    for condition, result in reversed(cases):
-        otherwise = np.where(condition, result, otherwise)
+    if isinstance(first_condition, np.ndarray):
+        for condition, result in reversed(cases):
+            otherwise = np.where(condition, result, otherwise)
+        return otherwise
+    for condition, result in cases:
+        if condition:
+            return result
     return otherwise
 
 
@@ -33,18 +38,22 @@ def fill(value: Value, default: Any) -> Value:
 
 
 def at_least(value: Value, lowest: Value) -> Value:
+    """The greater of two values."""
     return F.greatest(value, F.lit(lowest)) if isinstance(value, Column) else np.maximum(value, lowest)
 
 
 def at_most(value: Value, highest: Value) -> Value:
+    """The smaller of two values."""
     return F.least(value, F.lit(highest)) if isinstance(value, Column) else np.minimum(value, highest)
 
 
 def ceil_int(value: Value) -> Value:
+    """A value rounded up, as an integer."""
     return F.ceil(value).cast("int") if isinstance(value, Column) else np.ceil(value).astype(int)
 
 
 def sqrt(value: Value) -> Value:
+    """The square root."""
     return F.sqrt(value) if isinstance(value, Column) else np.sqrt(value)
 
 
@@ -58,23 +67,29 @@ def ratio_or_zero(total: Column, count: Column) -> Column:
     return fill(F.try_divide(total, count), 0.0)
 
 
+def array_sum(numbers: Column) -> Column:
+    """The sum of a list as a double, 0 for an empty one."""
+    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
+
+
 def no_slots() -> Column:
     """An empty list of slots or hours."""
     return F.array().cast("array<int>")
 
 
-@dataclass(frozen=True)
 class Bands:
     """A step function given as ``{upper edge: result}`` in ascending order.
 
     A value falls in the first band whose edge is above it, or equal to it if ``inclusive``.
     """
 
-    steps: dict[float, Any]
-    beyond: Any
-    inclusive: bool = False
+    def __init__(self, steps: dict[float, Any], beyond: Any, inclusive: bool = False):
+        self.steps, self.beyond, self.inclusive = steps, beyond, inclusive
+        self._edges, self._results = np.array(list(steps)), np.array([*steps.values(), beyond])
 
     def __call__(self, value: Value) -> Value:
+        if isinstance(value, np.ndarray):
+            return self._results[self._edges.searchsorted(value, "left" if self.inclusive else "right")]
         within = operator.le if self.inclusive else operator.lt
         cases = [(within(value, edge), result) for edge, result in self.steps.items()]
         return choose(*cases, otherwise=self.beyond)

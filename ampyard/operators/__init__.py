@@ -1,5 +1,6 @@
 """Transformations from DataFrames to DataFrames.
 
-``keyed``, ``spatial`` and ``folds`` hold the building blocks that cope with dominant keys. The other
-modules use them for one subject each. Arguments are named after the tables whose columns they expect.
+``primitives`` holds the building blocks that cope with dominant keys, and ``control`` the charging
+controller. Every other module covers one subject. Arguments are named after the tables whose columns
+they expect.
 """

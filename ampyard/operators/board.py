@@ -14,7 +14,7 @@ from ampyard.functions.clock import SLOTS_PER_DAY, all_slots, slot_label
 from ampyard.functions.labels import name_of
 from ampyard.functions.policy import TREND_NAMES, trend_level
 from ampyard.functions.prices import capacity_weighted, energy_eur, tier_price
-from ampyard.functions.values import fill
+from ampyard.functions.values import array_sum, fill
 
 
 def with_clock(frame: DataFrame, fleets: DataFrame) -> DataFrame:
@@ -30,7 +30,9 @@ def station_boards(stations: DataFrame, bookings: DataFrame) -> DataFrame:
         .groupBy("station_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("slot_idx", "cars"))).alias("cars_by_slot"))
     )
-    dense = F.transform(F.array("cars_by_slot"), lambda cars: F.transform(all_slots(), lambda slot: fill(cars[slot], 0)))
+    dense = F.transform(
+        F.array("cars_by_slot"), lambda cars: F.transform(all_slots(), lambda slot: fill(cars[slot], 0))
+    )
     boards = stations.join(booked.select("station_id", dense[0].alias("counts")), "station_id", "left")
     return boards.withColumn("counts", fill(F.col("counts"), F.array_repeat(F.lit(0), SLOTS_PER_DAY)))
 
@@ -64,14 +66,12 @@ def free_slots() -> Column:
 
 def free_slots_by_price() -> Column:
     """The free slots as ``(price, slot)``, cheapest first and earliest among equals."""
-    priced = F.transform(free_slots(), lambda slot: F.struct(price_at(slot).alias("price"), slot.alias("slot")))
+    priced = F.transform(
+        free_slots(), lambda slot: F.struct(price_at(slot).alias("price"), slot.alias("slot"))
+    )
     return F.sort_array(priced)
 
 
-def sum_of(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
-
-
 def board_slots(boards: DataFrame) -> DataFrame:
     """One row per board and ``slot_idx``, with its ``reservation_count`` and ``projected_price``."""
     slot = F.col("slot_idx")
@@ -98,7 +98,12 @@ def slot_trend(boards: DataFrame) -> DataFrame:
     next_mean = next_two_mean(F.col("slot_idx"))
     trend = name_of(trend_level(F.col("reservation_count"), next_mean), TREND_NAMES)
     return board_slots(boards).select(
-        "fleet_id", "station_id", "slot_idx", "reservation_count", next_mean.alias("next_mean"), trend.alias("trend")
+        "fleet_id",
+        "station_id",
+        "slot_idx",
+        "reservation_count",
+        next_mean.alias("next_mean"),
+        trend.alias("trend"),
     )
 
 
@@ -128,7 +133,7 @@ def slot_offers(boards: DataFrame) -> DataFrame:
             {
                 "slots": F.sort_array(taken["slot"]),
                 "complete": F.size("by_price") >= F.col("slots_needed"),
-                "charge_eur": energy_eur(sum_of(taken["price"])),
+                "charge_eur": energy_eur(array_sum(taken["price"])),
             }
         )
         .drop("counts", "by_price")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from ampyard.functions.clock import quotient
 from ampyard.functions.labels import OCCUPANCY_BAND
 from ampyard.functions.values import choose
-from ampyard.operators.folds import Rows, as_rows, fold_sorted
-from ampyard.operators.keyed import numbered, tiled_join
+from ampyard.operators.primitives.folds import Rows, as_rows, fold_sorted
+from ampyard.operators.primitives.keyed import numbered, tiled_join
 from ampyard.operators.reservations import planned_slots
 
 
@@ -56,7 +56,9 @@ def plan_conflicts(car_plans: DataFrame, stations: DataFrame) -> DataFrame:
 
     def side(name: str) -> DataFrame:
         slots = plans.withColumn("slot_idx", F.explode("reserved_slots"))
-        return slots.select(*meeting, F.col("car_id").alias(f"car_{name}"), F.col("reserved_slots").alias(name))
+        return slots.select(
+            *meeting, F.col("car_id").alias(f"car_{name}"), F.col("reserved_slots").alias(name)
+        )
 
     return (
         tiled_join(side("a"), side("b"), meeting)

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from ampyard.functions.charging import is_emergency
 from ampyard.functions.values import choose
 from ampyard.operators import board
-from ampyard.operators.folds import by_fleet_size, fleets_larger_than
-from ampyard.operators.keyed import union_all
-from ampyard.operators.planning import replanning_cars, take_turns, with_outcomes, with_turns
+from ampyard.operators.control.planning import replanning_cars, take_turns, with_outcomes, with_turns
+from ampyard.operators.control.state import COST_RULE_ONLY, FleetState
+from ampyard.operators.primitives.folds import by_fleet_size, fleets_larger_than
+from ampyard.operators.primitives.keyed import union_all
 from ampyard.operators.reservations import planned_slots
-from ampyard.operators.state import COST_RULE_ONLY, FleetState
 from ampyard.session import Limits
-from ampyard.sources.storage import settle
+from ampyard.sources.storage import materialize
 
 
 def plan_by_district(state: FleetState) -> DataFrame:
@@ -30,7 +30,10 @@ def plan_by_district(state: FleetState) -> DataFrame:
     kept = state.bookings.join(queue, "car_id", "left_anti")
     turns = by_fleet_size(
         fleets_larger_than((state.car_states, limits.task_cars), (state.stations, limits.district_stations)),
-        [queue.where("slots_needed > 0").drop("car_group"), state.stations.withColumn("price", F.col("base_price"))],
+        [
+            queue.where("slots_needed > 0").drop("car_group"),
+            state.stations.withColumn("price", F.col("base_price")),
+        ],
         lambda cars, stations: take_turns(cars, board.station_boards(stations, kept), COST_RULE_ONLY),
         lambda cars, stations: _plan_in_waves(cars, board.with_clock(stations, state.fleets), kept, limits),
     )
@@ -38,33 +41,39 @@ def plan_by_district(state: FleetState) -> DataFrame:
 
 
 def _plan_in_waves(cars: DataFrame, stations: DataFrame, bookings: DataFrame, limits: Limits) -> DataFrame:
-    waiting = settle(with_turns(cars))
-    bookings = settle(bookings.join(stations, "station_id", "left_semi"))
+    waiting = materialize(with_turns(cars))
+    bookings = materialize(bookings.join(stations, "station_id", "left_semi"))
     placed = []
     while True:
         boards = board.station_boards(stations, bookings).withColumn("free", F.size(board.free_slots()))
-        boards = settle(boards.where("free > 0"))
+        boards = materialize(boards.where("free > 0"))
         room = boards.groupBy("fleet_id").agg(
             F.ceil(F.count("*") / limits.district_stations).alias("districts"),
             F.max(F.struct("free", "station_id")).alias("roomiest"),
-            F.min(F.when(board.has_room(F.col("interval_idx")), F.col("station_id"))).alias("open_station_id"),
+            F.min(
+                F.when(board.has_room(F.col("interval_idx")), F.col("station_id"))
+            ).alias("open_station_id"),
         )
         # A station that can take the car. Room only shrinks, so a car without one stays unplaced.
-        haven = choose(
+        fallback_id = choose(
             (is_emergency(F.col("soc")), F.col("open_station_id")),
             (F.col("slots_needed") <= F.col("roomiest.free"), F.col("roomiest.station_id")),
             otherwise=None,
         )
-        hopeful = waiting.join(room, "fleet_id").select(*waiting.columns, "districts", haven.alias("haven"))
-        hopeful = settle(hopeful.where(F.col("haven").isNotNull()))
-        if placed and hopeful.isEmpty():
+        viable = waiting.join(room, "fleet_id").select(
+            *waiting.columns, "districts", fallback_id.alias("fallback_id")
+        )
+        viable = materialize(viable.where(F.col("fallback_id").isNotNull()))
+        if placed and viable.isEmpty():
             return union_all(*placed)
 
-        dealt = _deal(hopeful, boards, len(placed), limits)
+        dealt = _deal(viable, boards, len(placed), limits)
         turns = take_turns(*dealt, COST_RULE_ONLY, keys=["fleet_id", "district"])
-        placed.append(settle(turns.where(F.col("station_id").isNotNull())))
-        bookings = bookings.unionByName(planned_slots(placed[-1].withColumnRenamed("slots", "reserved_slots")))
-        waiting = hopeful.join(placed[-1], "car_id", "left_anti").select(*waiting.columns)
+        placed.append(materialize(turns.where(F.col("station_id").isNotNull())))
+        bookings = bookings.unionByName(
+            planned_slots(placed[-1].withColumnRenamed("slots", "reserved_slots"))
+        )
+        waiting = viable.join(placed[-1], "car_id", "left_anti").select(*waiting.columns)
 
 
 def _deal(cars: DataFrame, boards: DataFrame, wave: int, limits: Limits) -> tuple[DataFrame, DataFrame]:
@@ -73,7 +82,7 @@ def _deal(cars: DataFrame, boards: DataFrame, wave: int, limits: Limits) -> tupl
     The first car and a station that can take it share district 0, so every wave places a car.
     """
     fronts = cars.groupBy("fleet_id", "districts").agg(
-        F.min("turn").alias("front"), F.min_by("haven", "turn").alias("front_haven")
+        F.min("turn").alias("front"), F.min_by("fallback_id", "turn").alias("front_fallback_id")
     )
 
     def district(name: str, comes_first: str) -> dict:
@@ -85,5 +94,5 @@ def _deal(cars: DataFrame, boards: DataFrame, wave: int, limits: Limits) -> tupl
     )
     return (
         due.withColumns(district("car_id", "turn = front")),
-        boards.join(fronts, "fleet_id").withColumns(district("station_id", "station_id = front_haven")),
+        boards.join(fronts, "fleet_id").withColumns(district("station_id", "station_id = front_fallback_id")),
     )

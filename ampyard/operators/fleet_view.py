@@ -10,8 +10,8 @@ from ampyard.functions.clock import quotient
 from ampyard.functions.labels import OCCUPANCY_BAND, SOC_BAND, has_car_id, is_start_or_stop, policy_of_id
 from ampyard.functions.policy import POLICIES
 from ampyard.functions.values import choose, fill, no_slots, ratio_or_zero
-from ampyard.operators.keyed import latest, latest_known, latest_rows, numbered
-from ampyard.operators.spatial import as_sites
+from ampyard.operators.primitives.keyed import latest, latest_known, latest_rows, numbered
+from ampyard.operators.primitives.spatial import as_sites
 
 # The SoC at which the map draws a car that reported none.
 UNKNOWN_SOC_ON_MAP = 0.5
@@ -45,7 +45,15 @@ def car_points(reports: DataFrame) -> DataFrame:
     soc = fill(F.col("current_soc"), UNKNOWN_SOC_ON_MAP)
     policy = fill(policy_of_id(F.col("car_id")), "other").alias("policy")
     return reports.select(
-        *_CAR, policy, "seq", "ts", soc.alias("soc"), SOC_BAND(soc).alias("soc_band"), *travel.position(), "plugged_in", "in_transit"
+        *_CAR,
+        policy,
+        "seq",
+        "ts",
+        soc.alias("soc"),
+        SOC_BAND(soc).alias("soc_band"),
+        *travel.position(),
+        "plugged_in",
+        "in_transit",
     ).fillna(False, ["plugged_in", "in_transit"])
 
 
@@ -75,8 +83,15 @@ def map_segments(reports: DataFrame, assignments: DataFrame, stations: DataFrame
     positions = as_sites(stations).select("station_id", "station_x", "station_y")
     at_station = assignments.select(*_CAR, "station_id").join(positions, "station_id")
     segments = F.array(
-        segment("charging", F.col("plugged_in") & F.col("station_id").isNotNull(), F.col("station_id"), "station"),
-        segment("transit", F.col("in_transit") & F.col("target_x").isNotNull(), F.lit(None).cast("string"), "target"),
+        segment(
+            "charging", F.col("plugged_in") & F.col("station_id").isNotNull(), F.col("station_id"), "station"
+        ),
+        segment(
+            "transit",
+            F.col("in_transit") & F.col("target_x").isNotNull(),
+            F.lit(None).cast("string"),
+            "target",
+        ),
     )
     return reports.join(at_station, _CAR, "left").select(*_CAR, F.inline(F.array_compact(segments)))
 
@@ -99,7 +114,9 @@ def fleet_status(reports: DataFrame, assignments: DataFrame) -> DataFrame:
 def status_summary(status: DataFrame) -> DataFrame:
     """The ``fleet_status`` counted by charge band and decision."""
     return status.groupBy("fleet_id", "soc_band", "decision").agg(
-        F.count("*").alias("cars"), F.count_if("plugged_in").alias("plugged_cars"), F.sum("battery_kwh").alias("stored_kwh")
+        F.count("*").alias("cars"),
+        F.count_if("plugged_in").alias("plugged_cars"),
+        F.sum("battery_kwh").alias("stored_kwh"),
     )
 
 
@@ -132,6 +149,10 @@ def station_cards(points: DataFrame, plugged: DataFrame) -> DataFrame:
 def charger_slots(stations: DataFrame, plugged: DataFrame) -> DataFrame:
     """Every charger as each policy's view shows it. Cars fill them in the order they first got a station."""
     view = ["station_id", "policy"]
-    chargers = _per_policy(stations.where("capacity > 0")).withColumn("charger_no", F.explode(F.sequence(F.lit(1), "capacity")))
+    chargers = _per_policy(stations.where("capacity > 0")).withColumn(
+        "charger_no", F.explode(F.sequence(F.lit(1), "capacity"))
+    )
     seated = numbered(plugged, view, ["first_seq"], "charger_no")
-    return chargers.join(seated, [*view, "charger_no"], "left").select("fleet_id", *view, "charger_no", "car_id", "soc")
+    return chargers.join(seated, [*view, "charger_no"], "left").select(
+        "fleet_id", *view, "charger_no", "car_id", "soc"
+    )

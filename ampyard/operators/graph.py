@@ -9,7 +9,7 @@ from ampyard.functions.charging import assumed_soc, is_emergency
 from ampyard.functions.clock import SLOTS_PER_DAY, all_slots
 from ampyard.functions.values import fill
 from ampyard.operators.board import board_slots, station_boards
-from ampyard.operators.keyed import union_all
+from ampyard.operators.primitives.keyed import union_all
 from ampyard.operators.reservations import planned_slots
 from ampyard.operators.routing import car_station_edges
 
@@ -34,12 +34,16 @@ def graph_links(car_states: DataFrame, stations: DataFrame, car_plans: DataFrame
     reachable = car_station_edges(car_states, stations)
     return union_all(
         links(reachable, "can_reach", "car_id", F.col("station_id"), "distance_km", "travel_eur"),
-        links(stations.withColumn("slot_idx", F.explode(all_slots())), "has_slot", "station_id", _slot_node()),
+        links(
+            stations.withColumn("slot_idx", F.explode(all_slots())), "has_slot", "station_id", _slot_node()
+        ),
         links(reserved_edges(car_states, stations, car_plans), "reserved", "car_id", _slot_node()),
     )
 
 
-def graph_nodes(car_states: DataFrame, stations: DataFrame, car_plans: DataFrame, bookings: DataFrame) -> DataFrame:
+def graph_nodes(
+    car_states: DataFrame, stations: DataFrame, car_plans: DataFrame, bookings: DataFrame
+) -> DataFrame:
     """Every node with its degrees, which follow from counts and need no pass over the link table."""
 
     def counted(frame: DataFrame, name: str, *keys: str) -> DataFrame:
@@ -48,7 +52,9 @@ def graph_nodes(car_states: DataFrame, stations: DataFrame, car_plans: DataFrame
     def number(name: str) -> Column:
         return fill(F.col(name), 0)
 
-    def node(node_type: str, node_id: Column, out_degree: Column | int, in_degree: Column | int) -> list[Column]:
+    def node(
+        node_type: str, node_id: Column, out_degree: Column | int, in_degree: Column | int
+    ) -> list[Column]:
         return [
             F.col("fleet_id"),
             F.lit(node_type).alias("node_type"),

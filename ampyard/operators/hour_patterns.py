@@ -176,7 +176,10 @@ def _whole_cars(through: Counter, mix: Mix) -> Mix:
         seats = round(through[session])
         groups.sort(key=lambda group: (max(hours_of(group[1]), default=-2) + 2, not group[0].at_once))
         for index, (need, pattern, count) in enumerate(list(groups)):
-            if (need.sessions - len(pattern), need.hours - len(hours_of(pattern))) == session[:2] and min(seats, count):
+            if (
+                (need.sessions - len(pattern), need.hours - len(hours_of(pattern))) == session[:2]
+                and min(seats, count)
+            ):
                 taken = min(seats, count)
                 groups[index], seats = (need, pattern, count - taken), seats - taken
                 groups.append((need, (*pattern, session), taken))

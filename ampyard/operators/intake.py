@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ampyard.functions import json
 from ampyard.functions.clock import delay_micros, is_late
 from ampyard.functions.labels import has_car_id
 from ampyard.functions.values import choose, fill
-from ampyard.operators.keyed import highest, latest, numbered, union_all, with_earlier
+from ampyard.operators.primitives.keyed import highest, latest, numbered, union_all, with_earlier
 from ampyard.operators.stations import default_stations
 from ampyard.sources import messages
 from ampyard.sources.messages import COMMAND_TOPIC, PRICE_TOPIC, PRICE_TYPE, STATUS_TYPE, TELEMETRY_TOPIC
@@ -45,32 +45,15 @@ def station_price_rows(topic_messages: DataFrame, stations: DataFrame) -> DataFr
 
     A message in the old one-station form (``legacy``) speaks for its fleet's default station.
     """
-    figures = ["current_price", "active_chargers", "capacity", "base_price", "price_state"]
-    top_level = figures[:2]
-    parsed = messages.with_fields(
-        messages.objects_on(topic_messages, PRICE_TOPIC),
-        messages.PRICE_FORMAT,
-        "interval_idx",
-        *top_level,
-        *[f"stations.{name}" for name in figures],
-    )
-    legacy = F.col("station_id").isNull()
-
-    def figure(name: str) -> Column:
-        own = F.col("entry")[name]
-        return (choose((legacy, F.col(name)), otherwise=own) if name in top_level else own).alias(name)
-
-    entries = (
-        parsed.select("*", F.explode_outer("stations").alias("station_id", "entry"))
-        .where(~legacy | F.col("current_price").isNotNull())
-        .select("seq", "fleet_id", "station_id", legacy.alias("legacy"), "interval_idx", *map(figure, figures))
-        .distinct()
-    )
+    figures = ["interval_idx", "current_price", "active_chargers", "capacity", "base_price", "price_state"]
+    station = F.coalesce("station_id", "default_station_id").alias("station_id")
     return (
-        entries.join(default_stations(stations), "fleet_id", "left")
-        .withColumn("station_id", F.coalesce("station_id", "default_station_id"))
+        messages.price_update_rows(topic_messages, "price_state")
+        .select("seq", "fleet_id", "station_id", *figures)
+        .distinct()
+        .join(default_stations(stations), "fleet_id", "left")
+        .select("seq", "fleet_id", station, F.col("station_id").isNull().alias("legacy"), *figures)
         .where(F.col("station_id").isNotNull())
-        .select(*entries.columns)
     )
 
 
@@ -130,7 +113,12 @@ def delivery_report(logs: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     deliveries = union_all(
         *[
             log.select(
-                F.lit(name).alias("log_name"), "fleet_id", F.col(sender).alias("sender"), "seq", "arrived_at", "ts"
+                F.lit(name).alias("log_name"),
+                "fleet_id",
+                F.col(sender).alias("sender"),
+                "seq",
+                "arrived_at",
+                "ts",
             )
             for name, (log, sender) in logs.items()
         ]
@@ -145,7 +133,9 @@ def delivery_report(logs: dict[str, tuple[DataFrame, str]]) -> DataFrame:
             F.sum(F.col("deliveries") - 1).alias("repeats"),
             F.count_if(sent.isNull()).alias("missing_ts"),
             F.count_if(is_late(sent, arrived)).alias("late"),
-            F.count_if(fill(F.col("sender") != "", False) & (sent < F.col("newest_ts"))).alias("out_of_order"),
+            F.count_if(
+                fill(F.col("sender") != "", False) & (sent < F.col("newest_ts"))
+            ).alias("out_of_order"),
             F.max(delay_micros(sent, arrived)).alias("max_delay_us"),
         )
     )

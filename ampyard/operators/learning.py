@@ -11,18 +11,23 @@ from pyspark.sql import functions as F
 
 from ampyard.functions import charging, policy, travel
 from ampyard.functions.policy import ACTIONS, DISCOUNT, STATION_CHOICES
-from ampyard.functions.values import at_least, choose, fill
+from ampyard.functions.values import array_sum, at_least, choose, fill
 from ampyard.operators import board
-from ampyard.operators.control import Q_KEY
-from ampyard.operators.folds import Rows, by_fleet_size, fleets_larger_than, fold_sorted, whole_stages
-from ampyard.operators.keyed import first_per_key, union_all
+from ampyard.operators.control.state import FleetState
+from ampyard.operators.control.tick import Q_KEY
+from ampyard.operators.primitives.folds import (
+    Rows,
+    by_fleet_size,
+    fleets_larger_than,
+    fold_sorted,
+    whole_stages,
+)
+from ampyard.operators.primitives.keyed import first_per_key, union_all
+from ampyard.operators.primitives.spatial import as_sites, best_sites
 from ampyard.operators.routing import SITE
-from ampyard.operators.spatial import as_sites, best_sites
-from ampyard.operators.state import FleetState
 from ampyard.operators.stations import with_live_price
-from ampyard.operators.turns import QTable
 from ampyard.session import Limits
-from ampyard.sources.storage import settle
+from ampyard.sources.storage import materialize
 
 # How far a pooled action value may lie from the exact solution.
 POOLED_TOLERANCE = 0.001
@@ -39,15 +44,23 @@ def _with_options(cars: DataFrame, state: FleetState) -> DataFrame:
         *SITE,
         "price",
         "capacity",
-        board.sum_of(board.upcoming_counts()).alias("bookings"),
+        array_sum(board.upcoming_counts()).alias("bookings"),
         policy.trend_level(board.booked_at(now), board.next_two_mean(now)).alias("trend"),
         F.size(board.free_slots()).alias("free"),
     )
     soc = charging.assumed_soc(F.col("current_soc")).alias("soc")
     cars = cars.join(state.fleets, "fleet_id", "left_semi").select(*_CAR, *travel.position(), soc)
-    option = F.struct("choice", "station_id", "price", "base_price", "bookings", "capacity", "distance_km", "trend", "free")
-    options = best_sites(cars, sites, STATION_CHOICES).groupBy("car_id").agg(F.collect_list(option).alias("options"))
-    return cars.join(options, "car_id", "left").withColumn("options", fill(F.sort_array("options"), F.array()))
+    option = F.struct(
+        "choice", "station_id", "price", "base_price", "bookings", "capacity", "distance_km", "trend", "free"
+    )
+    options = (
+        best_sites(cars, sites, STATION_CHOICES)
+        .groupBy("car_id")
+        .agg(F.collect_list(option).alias("options"))
+    )
+    return cars.join(options, "car_id", "left").withColumn(
+        "options", fill(F.sort_array("options"), F.array())
+    )
 
 
 def encode_states(state: FleetState) -> DataFrame:
@@ -55,11 +68,15 @@ def encode_states(state: FleetState) -> DataFrame:
     bands = [F.array(policy.SOC_LEVEL(F.col("soc")))]
     for choice in range(STATION_CHOICES):
         option = F.get("options", choice)
-        seen = [option[name] for name in ("price", "base_price", "bookings", "capacity", "distance_km", "trend")]
+        seen = [
+            option[name] for name in ("price", "base_price", "bookings", "capacity", "distance_km", "trend")
+        ]
         levels = F.array(*policy.station_levels(*seen))
         bands.append(choose((option.isNull(), F.lit(policy.MISSING_STATION_LEVELS)), otherwise=levels))
     cars = _with_options(state.car_states.where(F.col("car_group") == policy.LEARNING_GROUP), state)
-    return cars.select(*_CAR, F.col("options.station_id").alias("top_stations"), F.concat(*bands).alias("state"))
+    return cars.select(
+        *_CAR, F.col("options.station_id").alias("top_stations"), F.concat(*bands).alias("state")
+    )
 
 
 def action_rewards(state: FleetState) -> DataFrame:
@@ -83,7 +100,10 @@ def action_rewards(state: FleetState) -> DataFrame:
 
 def keyed_transitions(q_transitions: DataFrame) -> DataFrame:
     """Transitions with their two states as ``state_key`` and ``next_key``."""
-    keys = [policy.state_key(F.col("state")).alias("state_key"), policy.state_key(F.col("next_state")).alias("next_key")]
+    keys = [
+        policy.state_key(F.col("state")).alias("state_key"),
+        policy.state_key(F.col("next_state")).alias("next_key"),
+    ]
     return q_transitions.select(*_CAR, "step", *keys, "action", "reward")
 
 
@@ -102,7 +122,7 @@ def q_updates(transitions: DataFrame, known: DataFrame | None = None) -> DataFra
 
 
 def _learn_in_order(slices: Iterator[Rows]) -> Iterator[Rows]:
-    table, last_step = QTable(), None
+    table, last_step = policy.QTable(), None
     for rows in slices:
         if rows["stage"][0] == _KNOWN:
             for state_key, action, q_value in zip(rows["state_key"], rows["action"], rows["q_value"]):
@@ -126,7 +146,9 @@ def q_table(updates: DataFrame, known: DataFrame | None = None) -> DataFrame:
     rows = updates.select(*Q_KEY, F.col("q_after").alias("q_value"), F.lit(1).alias("visits"), "update_no")
     if known is not None:
         rows = union_all(rows, known.withColumn("update_no", F.lit(0)))
-    return rows.groupBy(*Q_KEY).agg(F.max_by("q_value", "update_no").alias("q_value"), F.sum("visits").alias("visits"))
+    return rows.groupBy(*Q_KEY).agg(
+        F.max_by("q_value", "update_no").alias("q_value"), F.sum("visits").alias("visits")
+    )
 
 
 def greedy_policy(q_values: DataFrame) -> DataFrame:
@@ -135,10 +157,14 @@ def greedy_policy(q_values: DataFrame) -> DataFrame:
         policy.action_values().alias("values"), F.count("*").cast("int").alias("actions_tried")
     )
     best = policy.greedy_action(F.col("values"))
-    return states.select(*_CAR, "state_key", best.alias("best_action"), F.get("values", best).alias("best_q"), "actions_tried")
+    return states.select(
+        *_CAR, "state_key", best.alias("best_action"), F.get("values", best).alias("best_q"), "actions_tried"
+    )
 
 
-def next_actions(transitions: DataFrame, decision_table: DataFrame, nearest: DataFrame, seed: int = 0) -> DataFrame:
+def next_actions(
+    transitions: DataFrame, decision_table: DataFrame, nearest: DataFrame, seed: int = 0
+) -> DataFrame:
     """Each car's next action in the state its last transition left it in, and the station that stands for.
 
     It explores at its own rate, and otherwise follows its ``greedy_policy``.
@@ -179,14 +205,18 @@ def learners(q_transitions: DataFrame) -> DataFrame:
     """The ``learners`` table after a history: each car's steps, exploration rate and last rewards, oldest first."""
     rewards = _rewards(q_transitions)
     in_order = F.sort_array(F.collect_list(F.struct("step", "reward")))["reward"].alias("rewards")
-    return _step_counts(rewards).join(_recent(rewards, policy.REWARDS_AVERAGED).groupBy(*_CAR).agg(in_order), _CAR)
+    return _step_counts(rewards).join(
+        _recent(rewards, policy.REWARDS_AVERAGED).groupBy(*_CAR).agg(in_order), _CAR
+    )
 
 
 def agent_stats(learner_rows: DataFrame) -> DataFrame:
     """Each of the ``learners`` with its last reward and the mean of its recent ones."""
     rewards = F.col("rewards")
-    mean = board.sum_of(rewards) / F.size(rewards)
-    return learner_rows.select(*_CAR, "steps", "epsilon", F.element_at(rewards, -1).alias("last_reward"), mean.alias("avg_reward"))
+    mean = array_sum(rewards) / F.size(rewards)
+    return learner_rows.select(
+        *_CAR, "steps", "epsilon", F.element_at(rewards, -1).alias("last_reward"), mean.alias("avg_reward")
+    )
 
 
 def agent_summary(fleets: DataFrame, q_transitions: DataFrame) -> DataFrame:
@@ -194,7 +224,11 @@ def agent_summary(fleets: DataFrame, q_transitions: DataFrame) -> DataFrame:
     totals = (
         _step_counts(q_transitions.select(*_CAR, "step").distinct())
         .groupBy("fleet_id")
-        .agg(F.count("*").alias("agent_count"), F.sum("steps").alias("steps"), F.avg("epsilon").alias("epsilon"))
+        .agg(
+            F.count("*").alias("agent_count"),
+            F.sum("steps").alias("steps"),
+            F.avg("epsilon").alias("epsilon"),
+        )
     )
     untrained = {"agent_count": 0, "steps": 0, "epsilon": policy.EPSILON_START}
     return fleets.select("fleet_id").join(totals, "fleet_id", "left").fillna(untrained)
@@ -204,7 +238,9 @@ def reward_history(q_transitions: DataFrame) -> DataFrame:
     """Each car's latest rewards. ``reported`` marks the fleet's best among every car's last few."""
     kept = _recent(_rewards(q_transitions), policy.REWARDS_KEPT)
     offered = kept.where(F.col("recency") <= policy.REWARDS_OFFERED)
-    best = first_per_key(offered, ["fleet_id"], [F.desc("reward"), "car_id", F.desc("step")], policy.REWARDS_REPORTED, "place")
+    best = first_per_key(
+        offered, ["fleet_id"], [F.desc("reward"), "car_id", F.desc("step")], policy.REWARDS_REPORTED, "place"
+    )
     reported = best.groupBy(*_CAR).agg(F.collect_list("step").alias("reported_steps"))
     is_reported = fill(F.array_contains("reported_steps", F.col("step")), False).alias("reported")
     return kept.join(reported, _CAR, "left").select(*_CAR, "step", "recency", "reward", is_reported)
@@ -218,7 +254,9 @@ def pooled_policy(transitions: DataFrame) -> DataFrame:
     """
     pair = ["fleet_id", "state_key", "action"]
     steps = transitions.distinct()
-    model = settle(steps.groupBy(*pair, "next_key").agg(F.count("*").alias("times"), F.sum("reward").alias("reward")))
+    model = materialize(
+        steps.groupBy(*pair, "next_key").agg(F.count("*").alias("times"), F.sum("reward").alias("reward"))
+    )
     large = fleets_larger_than((model, Limits.of(model.sparkSession).model_links))
     values = by_fleet_size(large, [model], _solve_in_tasks, _solve_with_joins)
     usage = steps.groupBy(*pair).agg(F.count("*").alias("visits"), F.count_distinct("car_id").alias("cars"))
@@ -252,12 +290,12 @@ def _iterate_values(slices: Iterator[Rows]) -> Iterator[Rows]:
 
 
 def _solve_with_joins(model: DataFrame) -> DataFrame:
-    model = settle(model)
+    model = materialize(model)
     largest_reward = model.agg(F.max(F.abs(F.col("reward") / F.col("times")))).first()[0]
     best = model.select("fleet_id", "next_key", F.lit(0.0).alias("best")).where("false")
     returns = F.col("reward") + DISCOUNT * F.col("times") * fill(F.col("best"), 0.0)
     for _ in range(_sweeps_needed(largest_reward)):
-        values = settle(
+        values = materialize(
             model.join(best, ["fleet_id", "next_key"], "left")
             .groupBy("fleet_id", "state_key", "action")
             .agg((F.sum(returns) / F.sum("times")).alias("q_value"))

@@ -12,7 +12,7 @@ from ampyard.functions.labels import is_start, is_start_or_stop, mentions, polic
 from ampyard.functions.policy import COST_RULE_GROUP, LEARNING_GROUP, POLICIES
 from ampyard.functions.prices import energy_eur
 from ampyard.functions.values import choose, fill, ratio_or_zero
-from ampyard.operators.keyed import latest_rows
+from ampyard.operators.primitives.keyed import latest_rows
 
 # Cars per charger at which a fleet becomes stressed, saturated and paralysed.
 STRESSED_LOAD, SATURATED_LOAD, PARALYSED_LOAD = 3.3, 8.2, 12.3
@@ -65,7 +65,9 @@ def group_metrics_by_tick(charging_commands: DataFrame) -> DataFrame:
     """The ``policy_metrics`` of every fleet and tick, in which each car's last command counts."""
     tick = tick_start(tick_of(F.col("ts"))).alias("tick_start")
     facts = charging_commands.where(is_start_or_stop()).select("seq", "fleet_id", tick, "car_id", *_facts())
-    last = latest_rows(facts, ["fleet_id", "tick_start", "car_id"], "policy", "charge_eur", "emergency", "soc")
+    last = latest_rows(
+        facts, ["fleet_id", "tick_start", "car_id"], "policy", "charge_eur", "emergency", "soc"
+    )
     return _row_per_policy(last, "fleet_id", "tick_start")
 
 
@@ -76,7 +78,10 @@ def policy_comparison(charging_commands: DataFrame) -> DataFrame:
         rule, learned = (F.col(policy)[total] * scale for policy in POLICIES)
         delta = F.when(F.lit(compared), F.round(learned - rule, 10))
         return F.struct(
-            F.lit(name).alias("metric"), rule.alias(COST_RULE_GROUP), learned.alias(LEARNING_GROUP), delta.alias("delta")
+            F.lit(name).alias("metric"),
+            rule.alias(COST_RULE_GROUP),
+            learned.alias(LEARNING_GROUP),
+            delta.alias("delta"),
         )
 
     rows = F.array(
@@ -85,7 +90,9 @@ def policy_comparison(charging_commands: DataFrame) -> DataFrame:
         metric("avg_soc_pct", "avg_soc", scale=100.0),
         metric("charge_events", "charge_count", compared=False),
     )
-    return _side_by_side(_distinct_facts(charging_commands, "fleet_id"), "fleet_id").select("fleet_id", F.inline(rows))
+    return _side_by_side(_distinct_facts(charging_commands, "fleet_id"), "fleet_id").select(
+        "fleet_id", F.inline(rows)
+    )
 
 
 def scorecard(comparison: DataFrame) -> DataFrame:
@@ -98,12 +105,19 @@ def scorecard(comparison: DataFrame) -> DataFrame:
     }
 
     def texts(decimals: int, unit: str, delta_unit: str) -> Column:
-        values = [F.concat(F.format_string(f"%.{decimals}f", policy), F.lit(unit)).alias(policy) for policy in POLICIES]
+        values = [
+            F.concat(F.format_string(f"%.{decimals}f", policy), F.lit(unit)).alias(policy)
+            for policy in POLICIES
+        ]
         delta = F.when(F.col("delta").isNotNull(), labels.signed(F.col("delta"), decimals, delta_unit))
         return F.struct(*values, delta.alias("delta"))
 
-    styled = choose(*[(F.col("metric") == name, texts(*style)) for name, style in styles.items()], otherwise=None)
-    return comparison.select("fleet_id", "metric", styled.alias("text")).select("fleet_id", "metric", "text.*")
+    styled = choose(
+        *[(F.col("metric") == name, texts(*style)) for name, style in styles.items()], otherwise=None
+    )
+    return comparison.select("fleet_id", "metric", styled.alias("text")).select(
+        "fleet_id", "metric", "text.*"
+    )
 
 
 def twin_comparison(charging_commands: DataFrame) -> DataFrame:
@@ -122,7 +136,9 @@ def twin_comparison(charging_commands: DataFrame) -> DataFrame:
     )
     shown = {"charges": "charge_count", "cost_eur": "total_cost_eur", "emergencies": "emergency_count"}
     figures = [
-        twin[total].alias(f"{prefix}_{name}") for name, total in shown.items() for prefix, twin in (("h", rule), ("a", learned))
+        twin[total].alias(f"{prefix}_{name}")
+        for name, total in shown.items()
+        for prefix, twin in (("h", rule), ("a", learned))
     ]
     return (
         _side_by_side(twins.where("pair_no != ''"), "fleet_id", "pair_no")
@@ -141,7 +157,12 @@ def load_zones(car_states: DataFrame, stations: DataFrame) -> DataFrame:
         (load <= PARALYSED_LOAD, "saturated"),
         otherwise="paralysed",
     )
-    return car_states.groupBy("fleet_id").count().join(chargers, "fleet_id").select("fleet_id", zone.alias("zone"))
+    return (
+        car_states.groupBy("fleet_id")
+        .count()
+        .join(chargers, "fleet_id")
+        .select("fleet_id", zone.alias("zone"))
+    )
 
 
 def load_zone_report(zones: DataFrame, charging_commands: DataFrame) -> DataFrame:
@@ -203,7 +224,9 @@ def charging_sessions(charging_commands: DataFrame) -> DataFrame:
     however many commands it was sent.
     """
     car = ["fleet_id", "car_id"]
-    commands = charging_commands.where(is_start_or_stop()).withColumns({"tick": tick_of(F.col("ts")), "started": is_start()})
+    commands = charging_commands.where(is_start_or_stop()).withColumns(
+        {"tick": tick_of(F.col("ts")), "started": is_start()}
+    )
     ticks = latest_rows(commands, [*car, "tick"], "started", "station_id", "charging_price").where("started")
     run = F.col("tick") - F.row_number().over(Window.partitionBy(*car).orderBy("tick"))
     sessions = (

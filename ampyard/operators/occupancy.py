@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from ampyard.functions.labels import STOP, is_start, is_start_or_stop
 from ampyard.functions.values import fill
-from ampyard.operators.keyed import highest, latest, total, union_all, with_earlier
-from ampyard.sources.storage import settle
+from ampyard.operators.primitives.keyed import highest, latest, total, union_all, with_earlier
+from ampyard.sources.storage import materialize
 
 MARK = ["seq", "fleet_id", "car_id", "station_id"]
 _CAR = ["fleet_id", "car_id"]
@@ -19,7 +19,9 @@ _CAR = ["fleet_id", "car_id"]
 
 def occupancy_marks(charging_commands: DataFrame, *columns: str) -> DataFrame:
     """The commands that bear on occupancy: starts with their ``station_id``, and stops with a null one."""
-    relevant = charging_commands.where((F.col("action") == STOP) | (is_start() & F.col("station_id").isNotNull()))
+    relevant = charging_commands.where(
+        (F.col("action") == STOP) | (is_start() & F.col("station_id").isNotNull())
+    )
     return relevant.withColumn("station_id", F.when(is_start(), F.col("station_id"))).select(*MARK, *columns)
 
 
@@ -32,7 +34,9 @@ def standing_marks(marks: DataFrame) -> DataFrame:
 
 def station_occupancy(marks: DataFrame, stations: DataFrame) -> DataFrame:
     """The cars at each station after the last mark."""
-    present = standing_marks(marks).dropna().groupBy("station_id").agg(F.collect_list("car_id").alias("car_ids"))
+    present = (
+        standing_marks(marks).dropna().groupBy("station_id").agg(F.collect_list("car_id").alias("car_ids"))
+    )
     cars = fill(F.sort_array("car_ids"), F.array())
     return stations.join(present, "station_id", "left").select(
         "fleet_id",
@@ -52,13 +56,13 @@ def occupancy_changes(marks: DataFrame, stations: DataFrame) -> DataFrame:
     is_stop = F.col("station_id").isNull()
     stay = [*_CAR, "stay"]
     stays = with_earlier(marks.select(*MARK), _CAR, ["seq"], stay=total(is_stop.cast("long")))
-    firsts = settle(stays.groupBy(*stay, "station_id").agg(F.min("seq").alias("seq")))
+    firsts = materialize(stays.groupBy(*stay, "station_id").agg(F.min("seq").alias("seq")))
     arrivals = firsts.join(stations, "station_id", "left_semi")
     departures = arrivals.drop("seq").join(firsts.where(is_stop).drop("station_id"), stay)
     changes = union_all(
         arrivals.select(*MARK, F.lit(1).alias("delta")), departures.select(*MARK, F.lit(-1).alias("delta"))
     )
-    counted = with_earlier(settle(changes), ["station_id"], ["seq"], before=total(F.col("delta")))
+    counted = with_earlier(materialize(changes), ["station_id"], ["seq"], before=total(F.col("delta")))
     after = (F.col("before") + F.col("delta")).alias("active_chargers")
     return counted.select("seq", "fleet_id", "station_id", "car_id", "delta", after)
 
@@ -103,9 +107,11 @@ def charging_switches(statuses: DataFrame, standing: DataFrame | None = None) ->
     rows = statuses.withColumns({"held": F.lit(1).cast("long"), "is_new": F.lit(True)})
     if standing is not None:
         rows = union_all(rows, standing.withColumn("is_new", F.lit(False)))
-    placed = with_earlier(rows, _CAR, ["seq"], place=total(F.col("held")), before=highest(F.struct("seq", "charging")))
+    placed = with_earlier(
+        rows, _CAR, ["seq"], place=total(F.col("held")), before=highest(F.struct("seq", "charging"))
+    )
     changes = F.col("charging") != fill(F.col("before.charging"), False)
-    switches = settle(placed.where(changes | ~F.col("is_new")).drop("before"))
+    switches = materialize(placed.where(changes | ~F.col("is_new")).drop("before"))
 
     held = F.col("place") - F.col("previous_place")
     feed = (
@@ -115,4 +121,9 @@ def charging_switches(statuses: DataFrame, standing: DataFrame | None = None) ->
     )
     last = switches.groupBy(*_CAR).agg(*[latest(name).alias(name) for name in ("seq", "charging", "place")])
     seen = rows.groupBy(*_CAR).agg(F.sum("held").alias("commands"))
-    return feed, last.join(seen, _CAR).select(*_CAR, "seq", "charging", (F.col("commands") - F.col("place")).alias("held"))
+    return (
+        feed,
+        last.join(seen, _CAR).select(
+            *_CAR, "seq", "charging", (F.col("commands") - F.col("place")).alias("held")
+        ),
+    )

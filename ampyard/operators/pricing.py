@@ -6,13 +6,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ampyard.functions import prices
-from ampyard.functions.clock import HOURS_PER_DAY, all_hours, hour_of_slot, slot_label, slot_of, tick_of, tick_start
+from ampyard.functions.clock import (
+    HOURS_PER_DAY,
+    all_hours,
+    hour_of_slot,
+    slot_label,
+    slot_of,
+    tick_of,
+    tick_start,
+)
 from ampyard.functions.labels import is_start
 from ampyard.functions.values import fill
-from ampyard.operators.keyed import first_per_key, highest, latest_rows, total, union_all, with_earlier
+from ampyard.operators.primitives.keyed import (
+    first_per_key,
+    highest,
+    latest_rows,
+    total,
+    union_all,
+    with_earlier,
+)
 from ampyard.operators.upserts import addressed_prices
 
 HISTORY_LENGTH = 120
+# The columns of a price update that say how busy a station was.
+METER_READING = ["seq", "station_id", "interval_idx", "active_chargers"]
 
 _PROFILE = {"total_counts": "true", "peak_counts": "is_peak"}
 
@@ -42,7 +59,9 @@ def hourly_counts(observed: DataFrame) -> DataFrame:
 def with_learned_price(counts: DataFrame) -> DataFrame:
     """Add ``peak_freq`` and ``learned_price`` to hourly counts that have their station's ``base_price``."""
     frequency = prices.peak_frequency(F.col("peak_count"), F.col("total_count"))
-    return counts.withColumns({"peak_freq": frequency, "learned_price": prices.learned_price(F.col("base_price"), frequency)})
+    return counts.withColumns(
+        {"peak_freq": frequency, "learned_price": prices.learned_price(F.col("base_price"), frequency)}
+    )
 
 
 def every_hour(counts: DataFrame, stations: DataFrame) -> DataFrame:
@@ -86,7 +105,9 @@ def replay_prices(observed: DataFrame) -> DataFrame:
     )
 
 
-def tick_prices(ticks: DataFrame, deltas: DataFrame, stations: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
+def tick_prices(
+    ticks: DataFrame, deltas: DataFrame, stations: DataFrame, profiles: DataFrame | None = None
+) -> DataFrame:
     """The blended price of every station at each of its fleet's ``ticks`` (``fleet_id, tick``).
 
     ``deltas`` are the changes in occupancy, from an empty station on. The columns ``total_counts`` and
@@ -119,7 +140,9 @@ def tick_prices(ticks: DataFrame, deltas: DataFrame, stations: DataFrame, profil
     return (
         rows.withColumns({name: by_hour(name, counts) for name, counts in _PROFILE.items()})
         .withColumns(blend)
-        .select("fleet_id", "station_id", "tick", "capacity", "base_price", "active_chargers", *blend, *_PROFILE)
+        .select(
+            "fleet_id", "station_id", "tick", "capacity", "base_price", "active_chargers", *blend, *_PROFILE
+        )
     )
 
 
@@ -131,7 +154,9 @@ def fleet_prices(price_updates: DataFrame) -> DataFrame:
         .withColumn("tick_start", tick_start(tick_of(F.col("ts"))))
     )
     return (
-        latest_rows(updates, ["fleet_id", "tick_start", "station_id"], "current_price", "capacity", "active_chargers")
+        latest_rows(
+            updates, ["fleet_id", "tick_start", "station_id"], "current_price", "capacity", "active_chargers"
+        )
         .groupBy("fleet_id", "tick_start")
         .agg(
             F.count("*").alias("station_count"),
@@ -145,7 +170,9 @@ def fleet_prices(price_updates: DataFrame) -> DataFrame:
 def price_points(price_updates: DataFrame) -> DataFrame:
     """The distinct updates that name a station, as points for a chart."""
     named = price_updates.where(F.col("station_id").isNotNull()).fillna(0, "active_chargers")
-    return named.select("fleet_id", "station_id", "seq", "interval_idx", "current_price", "active_chargers").distinct()
+    return named.select(
+        "fleet_id", "station_id", "seq", "interval_idx", "current_price", "active_chargers"
+    ).distinct()
 
 
 def recent_points(points: DataFrame, *keys: str, length: int = HISTORY_LENGTH) -> DataFrame:
@@ -158,7 +185,9 @@ def price_history(points: DataFrame, *keys: str) -> DataFrame:
     """The rolling window of prices and charger counts of each key, labelled with the time of day."""
     label = slot_label(F.col("interval_idx")).alias("time_label")
     price = F.col("current_price").alias("price")
-    return recent_points(points, *keys).select(*keys, "history_offset", "seq", label, price, "active_chargers")
+    return recent_points(points, *keys).select(
+        *keys, "history_offset", "seq", label, price, "active_chargers"
+    )
 
 
 def prices_as_of_starts(
@@ -173,7 +202,13 @@ def prices_as_of_starts(
     updates = addressed_prices(price_updates, stations)
     timeline = union_all(
         starts.select(*start, F.col("ts").alias("time"), F.lit(True).alias("is_start")),
-        updates.select("seq", "station_id", "current_price", F.col("arrived_at").alias("time"), F.lit(False).alias("is_start")),
+        updates.select(
+            "seq",
+            "station_id",
+            "current_price",
+            F.col("arrived_at").alias("time"),
+            F.lit(False).alias("is_start"),
+        ),
     ).distinct()
     update = F.when(~F.col("is_start"), F.struct("time", "seq", "current_price"))
     live = F.coalesce("update.current_price", "price")

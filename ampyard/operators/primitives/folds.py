@@ -19,8 +19,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import ampyard
-from ampyard.operators.keyed import union_all
-from ampyard.sources.storage import settle
+from ampyard.operators.primitives.keyed import union_all
+from ampyard.session import shuffle_partitions
+from ampyard.sources.storage import materialize
 
 # The folds travel with their tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(ampyard)
@@ -37,13 +38,14 @@ def fold_sorted(
     order: Sequence[str],
     fold: Callable[[Iterator[Rows]], Iterable[Rows]],
     schema: str,
-    partitions: int | None = None,
+    heavy: bool = False,
 ) -> DataFrame:
     """Stream the rows of each key through ``fold``, in ``order``.
 
     ``fold`` is called once per key. It reads slices within which the first column of ``order`` is
     constant, and yields rows for ``schema``, whose key columns are filled in for it. Columns that it
-    leaves out are null. Give ``partitions`` for a fold that works long on few bytes.
+    leaves out are null. A ``heavy`` fold works long on few bytes, so its partitions are not merged for
+    being small.
     """
     declared = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(declared)
@@ -54,8 +56,8 @@ def fold_sorted(
             for rows in fold(group):
                 yield rows | {name: repeated(value, size_of(rows)) for name, value in zip(keys, key)}
 
-    spread = frame.repartition(partitions, *keys) if partitions else frame.repartition(*keys)
-    in_order = spread.sortWithinPartitions(*keys, *order)
+    width = [shuffle_partitions(frame.sparkSession)] if heavy else []
+    in_order = frame.repartition(*width, *keys).sortWithinPartitions(*keys, *order)
     return in_order.mapInArrow(lambda batches: _batches(results(batches), arrow_schema), declared)
 
 
@@ -99,7 +101,7 @@ def fleets_larger_than(*limits: tuple[DataFrame, int]) -> DataFrame | None:
         for frame, limit in limits
     ]
     large = union_all(*excess)
-    return None if large.isEmpty() else settle(large.distinct())
+    return None if large.isEmpty() else materialize(large.distinct())
 
 
 def by_fleet_size(

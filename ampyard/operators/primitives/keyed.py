@@ -66,7 +66,9 @@ def highest(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
-def with_earlier(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **running: Running) -> DataFrame:
+def with_earlier(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], **running: Running
+) -> DataFrame:
     """Add aggregates over the rows of the same key that come strictly earlier in ``order``.
 
     This is a window that does not send a whole key to one task. Large keys are cut into consecutive
@@ -139,7 +141,9 @@ def _look_up(frame: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataF
     """Left join with a table of bounded size, where null keys match."""
     renamed = {key: f"_key_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return frame.join(F.broadcast(bounded.withColumnsRenamed(renamed)), matches, "left").drop(*renamed.values())
+    return frame.join(
+        F.broadcast(bounded.withColumnsRenamed(renamed)), matches, "left"
+    ).drop(*renamed.values())
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from ampyard.functions.travel import MAP_KM, distance_km, station_distance
 from ampyard.functions.values import at_least, at_most, comparable
-from ampyard.operators.keyed import first_per_key, union_all
+from ampyard.operators.primitives.keyed import first_per_key, union_all
 from ampyard.session import Limits
-from ampyard.sources.storage import settle
+from ampyard.sources.storage import materialize
 
 Cost = Callable[[Column], Column]
 
@@ -67,7 +67,9 @@ def sites_within(points: DataFrame, sites: DataFrame, radius_km: float) -> DataF
         square = F.floor(F.col(axis) / side)
         return F.explode(F.sequence(square - 1, square + 1))
 
-    listed = sites.withColumn("_across", neighbourhood("station_x")).withColumn("_up", neighbourhood("station_y"))
+    listed = sites.withColumn("_across", neighbourhood("station_x")).withColumn(
+        "_up", neighbourhood("station_y")
+    )
     located = points.withColumns({"_across": F.floor(F.col("x") / side), "_up": F.floor(F.col("y") / side)})
     near = located.join(listed, ["fleet_id", "_across", "_up"]).where(station_distance() <= radius_km)
     return near.drop("_across", "_up")
@@ -96,10 +98,10 @@ def _candidates_by_cell(
         if crowded.isEmpty():
             break
         if not finished:
-            cars = settle(cars.select(*keys, "x", "y").join(crowded, keys, "left_semi"))
+            cars = materialize(cars.select(*keys, "x", "y").join(crowded, keys, "left_semi"))
         finished.append(candidates.join(crowded, cell, "left_anti"))
         to_split = candidates.join(crowded, cell, "left_semi")
-        candidates = settle(_split_cells(cars, to_split, len(finished), count, keys, cost))
+        candidates = materialize(_split_cells(cars, to_split, len(finished), count, keys, cost))
     return union_all(*finished, candidates), len(finished)
 
 
@@ -128,8 +130,8 @@ def _split_cells(
         .groupBy(*part)
         .agg(F.max("_worst").alias("_ceiling"))
     )
-    hopeful = bounded.join(ceilings, part).where(F.col("_best") <= F.col("_ceiling") + _SLACK)
+    viable = bounded.join(ceilings, part).where(F.col("_best") <= F.col("_ceiling") + _SLACK)
     # No split tells apart sites with one position and one cost; only their lowest ids can win.
     alike = [*part, "station_x", "station_y", "_best", "_worst"]
-    kept = first_per_key(hopeful, alike, ["station_id"], count, "_place")
+    kept = first_per_key(viable, alike, ["station_id"], count, "_place")
     return kept.withColumn("_cell", F.col("_part")).select(*candidates.columns)

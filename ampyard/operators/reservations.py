@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ampyard.functions.clock import SLOTS_PER_DAY, slot_label, tick_of, tick_start
 from ampyard.functions.labels import SET_TARGET, is_start_or_stop
 from ampyard.functions.values import choose, fill
-from ampyard.operators.keyed import latest_rows, union_all
+from ampyard.operators.primitives.keyed import latest_rows, union_all
 
 BOOKING = ["station_id", "slot_idx", "car_id"]
 
@@ -20,7 +20,9 @@ def planned_slots(car_plans: DataFrame) -> DataFrame:
 
 def _compared(**boards: DataFrame) -> DataFrame:
     """Each booking found on any of some boards, with one flag per board that says whether it is there."""
-    tagged = union_all(*[board.select(*BOOKING, F.lit(name).alias("board")) for name, board in boards.items()])
+    tagged = union_all(
+        *[board.select(*BOOKING, F.lit(name).alias("board")) for name, board in boards.items()]
+    )
     return tagged.groupBy(*BOOKING).agg(*[F.bool_or(F.col("board") == name).alias(name) for name in boards])
 
 
@@ -99,7 +101,12 @@ def unpack_board(packed: DataFrame, stations: DataFrame) -> DataFrame:
         F.from_json("value", "array<string>").alias("car_ids"),
     )
     return records.join(stations.select("station_id", "fleet_id"), "station_id").select(
-        "board_key", "fleet_id", "station_id", "slot_idx", "car_ids", F.size("car_ids").alias("reservation_count")
+        "board_key",
+        "fleet_id",
+        "station_id",
+        "slot_idx",
+        "car_ids",
+        F.size("car_ids").alias("reservation_count"),
     )
 
 
@@ -145,7 +152,9 @@ def expiry_report(clocks: DataFrame, marked_bookings: DataFrame, marked_plans: D
 
     def counted(marked: DataFrame, kept: str, gone: str) -> DataFrame:
         expired = F.col("expired")
-        return marked.groupBy("fleet_id").agg(F.count_if(~expired).alias(kept), F.count_if(expired).alias(gone))
+        return marked.groupBy("fleet_id").agg(
+            F.count_if(~expired).alias(kept), F.count_if(expired).alias(gone)
+        )
 
     label = slot_label(F.col("interval_idx")).alias("time_label")
     return (

@@ -9,10 +9,10 @@ from ampyard.functions import charging, travel
 from ampyard.functions.labels import policy_of_id
 from ampyard.functions.policy import STATION_CHOICES
 from ampyard.functions.prices import energy_eur
-from ampyard.functions.values import choose, comparable, fill, no_slots
+from ampyard.functions.values import array_sum, choose, comparable, fill, no_slots
 from ampyard.operators import board
-from ampyard.operators.keyed import first_per_key, tiled_join
-from ampyard.operators.spatial import as_sites, best_sites
+from ampyard.operators.primitives.keyed import first_per_key, tiled_join
+from ampyard.operators.primitives.spatial import as_sites, best_sites
 
 URGENT_CARS_SHOWN = 25
 
@@ -56,7 +56,9 @@ def open_now(boards: DataFrame) -> DataFrame:
 def _in_need(fleets: DataFrame, car_states: DataFrame, emergencies: bool) -> DataFrame:
     soc = F.col("current_soc")
     needy = car_states.where((soc < charging.PLANNING_SOC) & (charging.is_emergency(soc) == emergencies))
-    return _located(needy.join(fleets, "fleet_id", "left_semi"), charging.slots_needed(soc).alias("slots_needed"))
+    return _located(
+        needy.join(fleets, "fleet_id", "left_semi"), charging.slots_needed(soc).alias("slots_needed")
+    )
 
 
 def _with_quotes(cars: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -108,7 +110,7 @@ def routing_matrix(fleets: DataFrame, urgent: DataFrame, boards: DataFrame) -> D
     slot_count = F.col("slot_count")
     price_sum = choose(
         (F.size("prices") == 0, slot_count * F.col("base_price")),
-        otherwise=board.sum_of(F.slice("prices", 1, slot_count)),
+        otherwise=array_sum(F.slice("prices", 1, slot_count)),
     )
     costs = (
         urgent.join(sites, "fleet_id")

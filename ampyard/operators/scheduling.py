@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 from ampyard.functions import charging
 from ampyard.functions.charging import BATTERY_KWH, HOUR_KWH
 from ampyard.functions.prices import SLOT_KWH, energy_eur
-from ampyard.functions.values import at_least, ceil_int, choose, fill, no_slots
-from ampyard.operators.board import sum_of, with_clock
-from ampyard.operators.folds import Rows, as_rows, fold_sorted, whole_stages
-from ampyard.operators.keyed import numbered
-from ampyard.operators.patterns import CheapestPatterns, Need, cheapest_mix, hours_of
+from ampyard.functions.values import array_sum, at_least, ceil_int, choose, fill, no_slots
+from ampyard.operators.board import with_clock
+from ampyard.operators.hour_patterns import CheapestPatterns, Need, cheapest_mix, hours_of
+from ampyard.operators.primitives.folds import Rows, as_rows, fold_sorted, whole_stages
+from ampyard.operators.primitives.keyed import numbered
 from ampyard.operators.reservations import planned_slots
-from ampyard.session import shuffle_partitions
-from ampyard.sources.storage import settle
+from ampyard.sources.storage import materialize
 
 # Stand-ins for a missing price, dear enough to be a last resort, and for a missing shared capacity.
 UNKNOWN_PRICE = 999.0
@@ -32,9 +31,13 @@ _NEED = ["hours_needed", "sessions", "at_once"]
 def clean_outlooks(price_outlooks: DataFrame) -> DataFrame:
     """Each fleet's ``capacity`` and the usable ``prices``: from ``current_idx`` on, none missing or negative."""
     ahead = F.slice("prices", F.col("current_idx") + 1, F.size("prices"))
-    prices = F.transform(ahead, lambda price: at_least(fill(F.nanvl(price, F.lit(UNKNOWN_PRICE)), UNKNOWN_PRICE), 0.0))
+    prices = F.transform(
+        ahead, lambda price: at_least(fill(F.nanvl(price, F.lit(UNKNOWN_PRICE)), UNKNOWN_PRICE), 0.0)
+    )
     capacity = choose((F.col("station_capacity") > 0, F.col("station_capacity")), otherwise=DEFAULT_CAPACITY)
-    return price_outlooks.select("fleet_id", "current_idx", prices.alias("prices"), capacity.alias("capacity"))
+    return price_outlooks.select(
+        "fleet_id", "current_idx", prices.alias("prices"), capacity.alias("capacity")
+    )
 
 
 def _with_targets(car_states: DataFrame) -> DataFrame:
@@ -59,7 +62,7 @@ def _reaches_target(kwh: Column) -> Column:
 def _priced(offsets: Column) -> list[Column]:
     """The ``hours`` and ``cost_eur`` of a schedule given as offsets into ``prices``; null means none."""
     hours = F.transform(offsets, lambda offset: offset + F.col("current_idx"))
-    cost = energy_eur(sum_of(F.transform(offsets, lambda offset: F.get("prices", offset))), HOUR_KWH)
+    cost = energy_eur(array_sum(F.transform(offsets, lambda offset: F.get("prices", offset))), HOUR_KWH)
     return [fill(hours, no_slots()).alias("hours"), cost.alias("cost_eur")]
 
 
@@ -69,14 +72,18 @@ def _fallback_offsets() -> Column:
 
 def lower_bounds(car_states: DataFrame, outlooks: DataFrame) -> DataFrame:
     """The cheapest hours that take each car to its target, regardless of sessions, battery size and other cars."""
-    by_price = F.transform("prices", lambda price, offset: F.struct(price.alias("price"), offset.alias("offset")))
+    by_price = F.transform(
+        "prices", lambda price, offset: F.struct(price.alias("price"), offset.alias("offset"))
+    )
     ranked = outlooks.withColumn("by_price", F.sort_array(by_price)["offset"])
     feasible = F.col("hours_needed") <= F.size("prices")
     offsets = F.when(feasible, F.sort_array(F.slice("by_price", 1, F.col("hours_needed"))))
     return (
         _with_targets(car_states)
         .join(ranked, "fleet_id")
-        .select("fleet_id", "car_id", "target_soc", "hours_needed", feasible.alias("feasible"), *_priced(offsets))
+        .select(
+            "fleet_id", "car_id", "target_soc", "hours_needed", feasible.alias("feasible"), *_priced(offsets)
+        )
     )
 
 
@@ -109,14 +116,21 @@ def _needs(car_states: DataFrame, outlooks: DataFrame) -> DataFrame:
 
     estimate, at_once = F.col("hours_needed"), F.col("emergency") & (F.col("horizon") > 0)
     # The estimate comes from a division; at a boundary its rounding may differ from that of the sum.
-    fewest = choose(*[(_reaches_target(after(hours)), hours) for hours in (estimate - 1, estimate)], otherwise=estimate + 1)
+    fewest = choose(
+        *[(_reaches_target(after(hours)), hours) for hours in (estimate - 1, estimate)],
+        otherwise=estimate + 1,
+    )
     hours = F.col("hours_needed")
-    fits = (after(hours) <= BATTERY_KWH) & (hours <= F.col("horizon")) & ((hours == 0) | (F.col("sessions") > 0))
+    fits = (
+        (after(hours) <= BATTERY_KWH) & (hours <= F.col("horizon")) & ((hours == 0) | (F.col("sessions") > 0))
+    )
     return (
         _with_targets(car_states)
         .join(outlooks.select("fleet_id", F.size("prices").alias("horizon")), "fleet_id")
         .withColumns({"at_once": at_once, "hours_needed": F.greatest(fewest, at_once.cast("int"))})
-        .withColumns({"feasible": fits, "sessions": F.least("sessions", hours, F.lit(charging.SESSIONS_PER_DAY))})
+        .withColumns(
+            {"feasible": fits, "sessions": F.least("sessions", hours, F.lit(charging.SESSIONS_PER_DAY))}
+        )
         .select("fleet_id", "car_id", *_NEED, "feasible")
     )
 
@@ -153,15 +167,16 @@ def fleet_schedules(car_states: DataFrame, outlooks: DataFrame, all_or_nothing:
     limits. They are set aside, and the emergencies among them take their fallback hours out of the
     shared capacity first. With ``all_or_nothing`` one such car makes its whole fleet infeasible.
     """
-    cars = settle(_needs(car_states, outlooks))
+    cars = materialize(_needs(car_states, outlooks))
     kind = ["fleet_id", *_NEED, "feasible"]
     problems = cars.groupBy(*kind).agg(F.count("*").alias("cars")).join(outlooks, "fleet_id")
     if all_or_nothing:
         problems = problems.join(cars.where("NOT feasible"), "fleet_id", "left_anti")
     schema = """fleet_id bigint, fleet_status string, hours_needed int, sessions int, at_once boolean,
         first_place bigint, cars bigint, offsets array<int>"""
-    width = shuffle_partitions(cars.sparkSession)
-    solved = settle(fold_sorted(problems, ["fleet_id"], ["capacity", *_NEED], _solve_jointly, schema, width))
+    solved = materialize(
+        fold_sorted(problems, ["fleet_id"], ["capacity", *_NEED], _solve_jointly, schema, heavy=True)
+    )
 
     assigned = (
         numbered(cars.where("feasible"), ["fleet_id", *_NEED], ["car_id"], "place")
@@ -201,7 +216,9 @@ def _solve_jointly(slices: Iterator[Rows]) -> Iterator[Rows]:
         yield as_rows(results)
 
 
-def audit_plans(fleets: DataFrame, car_states: DataFrame, car_plans: DataFrame, stations: DataFrame) -> DataFrame:
+def audit_plans(
+    fleets: DataFrame, car_states: DataFrame, car_plans: DataFrame, stations: DataFrame
+) -> DataFrame:
     """Hold the remaining slots of each plan against target, battery size, sessions, emergency and capacity."""
     overloaded = (
         planned_slots(car_plans)
@@ -231,4 +248,7 @@ def audit_plans(fleets: DataFrame, car_states: DataFrame, car_plans: DataFrame,
             F.size(F.array_intersect(slots, fill(F.col("overloaded"), no_slots()))).alias("overloaded_slots"),
         )
     )
-    return audited.withColumn("passed", F.expr("target_met AND battery_ok AND sessions_ok AND emergency_ok AND overloaded_slots = 0"))
+    return audited.withColumn(
+        "passed",
+        F.expr("target_met AND battery_ok AND sessions_ok AND emergency_ok AND overloaded_slots = 0"),
+    )

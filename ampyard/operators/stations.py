@@ -31,13 +31,18 @@ def station_totals(fleets: DataFrame, stations: DataFrame) -> DataFrame:
         (PRICE_LIMIT.steps[0.3] * F.min("base_price")).alias("limit_below_30"),
         (PRICE_LIMIT.steps[0.5] * F.min("base_price")).alias("limit_below_50"),
     )
-    return fleets.select("fleet_id").join(totals, "fleet_id", "left").fillna(0, ["station_count", "total_capacity"])
+    return (
+        fleets.select("fleet_id")
+        .join(totals, "fleet_id", "left")
+        .fillna(0, ["station_count", "total_capacity"])
+    )
 
 
 def willingness_table(stations: DataFrame) -> DataFrame:
     """Per fleet and charge band, the most a car pays to start and to keep charging.
 
-    The limits are multiples of the fleet's lowest base price. They are null for emergencies, which pay any price.
+    The limits are multiples of the fleet's lowest base price. They are null for emergencies, which pay
+    any price.
     """
     edges = [0.0, EMERGENCY_SOC, 0.3, PLANNING_SOC, FULL_SOC]
     bands = [

@@ -6,11 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ampyard.functions import clock
-from ampyard.functions.labels import ID_PREFIX, SET_TARGET, has_car_id, is_start, is_start_or_stop, policy_of_group
+from ampyard.functions.labels import (
+    ID_PREFIX,
+    SET_TARGET,
+    has_car_id,
+    is_start,
+    is_start_or_stop,
+    policy_of_group,
+)
 from ampyard.functions.travel import ARRIVAL_KM
 from ampyard.functions.values import at_least, choose, fill
-from ampyard.operators.keyed import highest, latest, with_earlier
-from ampyard.operators.spatial import as_sites, sites_within
+from ampyard.operators.primitives.keyed import highest, latest, with_earlier
+from ampyard.operators.primitives.spatial import as_sites, sites_within
 
 QUANTILES = {"soc_p10": 0.1, "soc_p50": 0.5, "soc_p90": 0.9}
 # The rank of an approximate quantile is off by at most one part in this many.
@@ -23,7 +30,9 @@ _CAR = ["fleet_id", "car_id"]
 
 
 def _readings(telemetry: DataFrame, *needed: str) -> DataFrame:
-    return telemetry.where(has_car_id()).where(" AND ".join(f"{name} IS NOT NULL" for name in ("ts", *needed)))
+    return telemetry.where(has_car_id()).where(
+        " AND ".join(f"{name} IS NOT NULL" for name in ("ts", *needed))
+    )
 
 
 def _demand(time: Column) -> Column:
@@ -43,14 +52,20 @@ def discharge_forecast(telemetry: DataFrame) -> DataFrame:
 
     quarters = clock.delay_micros(F.col("before.ts"), F.col("ts")) / clock.SLOT_MICROS
     drop = F.col("before.current_soc") - F.col("current_soc")
-    is_leg = ~F.col("plugged_in") & ~F.col("before.plugged_in") & (drop >= 0) & (quarters > 0) & (quarters <= 2)
+    is_leg = (
+        ~F.col("plugged_in") & ~F.col("before.plugged_in") & (drop >= 0) & (quarters > 0) & (quarters <= 2)
+    )
     cars = paired.groupBy(*_CAR).agg(
         F.count_if(is_leg).alias("legs"),
-        (F.sum(F.when(is_leg, drop)) / F.sum(F.when(is_leg, _demand(F.col("ts")) * quarters))).alias("drain_rate"),
+        (
+            F.sum(F.when(is_leg, drop)) / F.sum(F.when(is_leg, _demand(F.col("ts")) * quarters))
+        ).alias("drain_rate"),
         F.max(report).alias("last"),
     )
     soc, demand = F.col("last.current_soc"), _demand(F.col("last.ts"))
-    next_soc = choose((F.col("last.plugged_in"), soc), otherwise=at_least(soc - F.col("drain_rate") * demand, 0.0))
+    next_soc = choose(
+        (F.col("last.plugged_in"), soc), otherwise=at_least(soc - F.col("drain_rate") * demand, 0.0)
+    )
     return cars.where("legs > 0").select(
         *_CAR, "legs", "drain_rate", soc.alias("last_soc"), demand.alias("demand"), next_soc.alias("next_soc")
     )
@@ -58,14 +73,20 @@ def discharge_forecast(telemetry: DataFrame) -> DataFrame:
 
 def soc_quantiles(telemetry: DataFrame) -> DataFrame:
     """The spread of the SoC per fleet, policy and day, from mergeable sketches of fixed accuracy."""
-    group = [policy_of_group(F.col("car_group")).alias("policy"), F.col("ts").cast("date").alias("report_date")]
+    group = [
+        policy_of_group(F.col("car_group")).alias("policy"),
+        F.col("ts").cast("date").alias("report_date"),
+    ]
     sketch = F.percentile_approx("current_soc", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         _readings(telemetry, "current_soc")
         .select("seq", "fleet_id", *group, "current_soc")
         .distinct()
         .groupBy("fleet_id", "policy", "report_date")
-        .agg(F.count("*").alias("reports"), *[sketch[index].alias(name) for index, name in enumerate(QUANTILES)])
+        .agg(
+            F.count("*").alias("reports"),
+            *[sketch[index].alias(name) for index, name in enumerate(QUANTILES)],
+        )
     )
 
 
@@ -81,7 +102,11 @@ def station_proximity(telemetry: DataFrame, stations: DataFrame) -> DataFrame:
         .groupBy(*visit, "car_id")
         .agg(F.count("*").alias("reports"), F.bool_or("plugged_in").alias("plugged_in"))
         .groupBy(*visit)
-        .agg(F.sum("reports").alias("reports"), F.count("*").alias("cars"), F.count_if("plugged_in").alias("plugged_cars"))
+        .agg(
+            F.sum("reports").alias("reports"),
+            F.count("*").alias("cars"),
+            F.count_if("plugged_in").alias("plugged_cars"),
+        )
     )
 
 
@@ -99,7 +124,10 @@ def command_digest(charging_commands: DataFrame) -> DataFrame:
         latest(position, is_start() & has_position).alias("parked"),
         latest(F.when(sets_target, position), sets_target | is_start()).alias("target"),
         latest(is_start(), is_start_or_stop()).alias("started"),
-        *[F.max(F.when(F.col(name).isNotNull(), F.struct("seq", name))).alias(name) for name in INITIAL_CLOCK],
+        *[
+            F.max(F.when(F.col(name).isNotNull(), F.struct("seq", name))).alias(name)
+            for name in INITIAL_CLOCK
+        ],
     )
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ampyard.functions.clock import tick_of
+from ampyard.functions.values import array_sum
 from ampyard.operators import board, chargers, graph, outbox, reservations, stations
 from ampyard.sources import messages
-from ampyard.sources.storage import output_folder, settle
+from ampyard.sources.storage import materialize, output_folder
 from ampyard.sources.tables import read_table, read_tables, write_table, write_tables
 
 
@@ -43,7 +44,9 @@ def slot_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slot_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quote each station's cheapest free slots, and their cost, for every usual charging need."""
-    offers = board.slot_offers(board.with_clock(_boards(spark, data_dir), read_table(spark, data_dir, "fleets")))
+    offers = board.slot_offers(
+        board.with_clock(_boards(spark, data_dir), read_table(spark, data_dir, "fleets"))
+    )
     return offers.select("fleet_id", "station_id", "slots_needed", "slots", "complete", "charge_eur")
 
 
@@ -54,15 +57,19 @@ def reservation_status(spark: SparkSession, data_dir: str, output: str | None =
     """
     fleets = read_table(spark, data_dir, "fleets")
     ticks = fleets.select("fleet_id", tick_of(F.col("saved_at")).alias("tick"), "interval_idx")
-    boards = settle(_boards(spark, data_dir).join(ticks, "fleet_id").withColumn("counts", board.upcoming_counts()))
-    status = write_table(outbox.status_messages(ticks, boards), output_folder(spark, output, "status"), "status_outbox")
+    boards = materialize(
+        _boards(spark, data_dir).join(ticks, "fleet_id").withColumn("counts", board.upcoming_counts())
+    )
+    status = write_table(
+        outbox.status_messages(ticks, boards), output_folder(spark, output, "status"), "status_outbox"
+    )
     return messages.with_fields(status, messages.STATUS_FORMAT, "stations.capacity", "reservation_counts").select(
         "fleet_id",
         "interval_idx",
         F.col("payload").alias("message"),
         F.size("stations").cast("long").alias("station_count"),
         F.sort_array(F.map_keys("reservation_counts").cast("array<int>")).alias("booked_slots"),
-        board.sum_of(F.map_values("reservation_counts")).cast("long").alias("reservation_count"),
+        array_sum(F.map_values("reservation_counts")).cast("long").alias("reservation_count"),
     )
 
 
@@ -83,7 +90,9 @@ def charger_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def board_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the saved state before a restart: list bookings and plan slots that disagree or point nowhere."""
-    return reservations.board_problems(*read_tables(spark, data_dir, "bookings", "car_plans", "car_states", "stations", "fleets"))
+    return reservations.board_problems(
+        *read_tables(spark, data_dir, "bookings", "car_plans", "car_states", "stations", "fleets")
+    )
 
 
 def board_apply(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -93,7 +102,9 @@ def board_apply(spark: SparkSession, data_dir: str, output: str | None = None) -
     """
     bookings, commands, car_plans = read_tables(spark, data_dir, "bookings", "charging_commands", "car_plans")
     updated = reservations.rebooked(bookings, reservations.announced_plans(commands, car_plans))
-    return reservations.board_changes(bookings, write_table(updated, output_folder(spark, output, "board_apply"), "bookings"))
+    return reservations.board_changes(
+        bookings, write_table(updated, output_folder(spark, output, "board_apply"), "bookings")
+    )
 
 
 def board_export_restore(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -101,7 +112,9 @@ def board_export_restore(spark: SparkSession, data_dir: str, output: str | None
     bookings, known_stations = read_tables(spark, data_dir, "bookings", "stations")
     path = f"{output_folder(spark, output, 'board_export')}/packed_board"
     reservations.pack_board(bookings).write.json(path)
-    return reservations.unpack_board(spark.read.schema("board_key string, value string").json(path), known_stations)
+    return reservations.unpack_board(
+        spark.read.schema("board_key string, value string").json(path), known_stations
+    )
 
 
 def clock_advance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -109,7 +122,9 @@ def clock_advance(spark: SparkSession, data_dir: str, output: str | None = None)
 
     Past bookings expire, and midnight clears all reservations. Returns what stayed and what went.
     """
-    fleets, known_stations, *reserved = read_tables(spark, data_dir, "fleets", "stations", "bookings", "car_plans")
+    fleets, known_stations, *reserved = read_tables(
+        spark, data_dir, "fleets", "stations", "bookings", "car_plans"
+    )
     clocks = reservations.next_clocks(fleets)
     bookings, car_plans = (reservations.with_expiry(rows, clocks, known_stations) for rows in reserved)
     state = {

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ampyard.functions.clock import tick_of, tick_start
-from ampyard.operators import allocation, control, districts, outbox, planning, replay
-from ampyard.operators.keyed import upsert
+from ampyard.operators import outbox
+from ampyard.operators.control import allocation, districts, planning, replay, tick
+from ampyard.operators.control.state import BOTH_POLICIES, COST_RULE_ONLY, FleetState, Strategy
+from ampyard.operators.primitives.keyed import upsert
 from ampyard.operators.reservations import next_clocks
-from ampyard.operators.state import BOTH_POLICIES, COST_RULE_ONLY, FleetState, Strategy
 from ampyard.sources import storage
-from ampyard.sources.storage import output_folder, settle
+from ampyard.sources.storage import materialize, output_folder
 from ampyard.sources.tables import read_table, read_tables, table_path, write_tables
 
 _CAR = ["fleet_id", "car_id"]
@@ -30,9 +31,12 @@ def charging_control_tick(
     state = FleetState.read(spark, data_dir)
     clocks = next_clocks(state.fleets)
     if not storage.exists(spark, folder):
-        outcome = control.run_tick(state, strategy)
-        after = control.with_decisions(state, outcome.decisions, control.q_values_after(outcome.decisions))
-        sent = {"messages": outbox.controller_messages(outcome, state.stations), "decisions": outcome.decisions}
+        outcome = tick.run_tick(state, strategy)
+        after = tick.with_decisions(state, outcome.decisions, tick.q_values_after(outcome.decisions))
+        sent = {
+            "messages": outbox.controller_messages(outcome, state.stations),
+            "decisions": outcome.decisions,
+        }
         write_tables(folder, sent | after.moved_to(clocks, state.car_states).tables())
     elif not clocks.select(*state.fleets.columns).exceptAll(read_table(spark, folder, "fleets")).isEmpty():
         raise FileExistsError(f"{folder} holds another tick than the one that follows {data_dir}.")
@@ -45,7 +49,9 @@ def charging_control_tick(
 def cost_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the recorded telemetry and prices with every car on the cost rule, and measure each tick."""
     inbox = replay.controller_inbox(*read_tables(spark, data_dir, "telemetry", "price_updates"))
-    totals = replay.tick_totals(replay.replay(FleetState.read(spark, data_dir), inbox, COST_RULE_ONLY).outcome)
+    totals = replay.tick_totals(
+        replay.replay(FleetState.read(spark, data_dir), inbox, COST_RULE_ONLY).outcome
+    )
     return totals.withColumn("tick", tick_start(F.col("tick"))).withColumnRenamed("tick", "tick_start")
 
 
@@ -61,7 +67,7 @@ def plan_tick(spark: SparkSession, data_dir: str, output: str | None = None) ->
     Writes the new ``bookings`` and ``car_plans``, and the target ``messages``, to the folder ``plan``.
     """
     state = FleetState.read(spark, data_dir)
-    placements = settle(planning.plan_in_turn(state, COST_RULE_ONLY))
+    placements = materialize(planning.plan_in_turn(state, COST_RULE_ONLY))
     targets = outbox.target_messages(_with_tick(placements, state), state.stations)
     _write_plan(state, placements, output, messages=targets)
     return placements.select(*_CAR, "slots_needed", "station_id", "slots", "total_eur")
@@ -76,14 +82,14 @@ def plan_tick_learning(
     ``q_transitions``, updated ``q_values`` and exploration rates (``learners``).
     """
     state = FleetState.read(spark, data_dir)
-    placements = settle(planning.plan_in_turn(state, strategy))
+    placements = materialize(planning.plan_in_turn(state, strategy))
     _write_plan(
         state,
         placements,
         output,
-        q_transitions=control.transitions_of(placements),
-        q_values=upsert(state.q_values, control.q_values_after(placements), *control.Q_KEY),
-        learners=upsert(state.learners, control.learners_after(placements), "car_id"),
+        q_transitions=tick.transitions_of(placements),
+        q_values=upsert(state.q_values, tick.q_values_after(placements), *tick.Q_KEY),
+        learners=upsert(state.learners, tick.learners_after(placements), "car_id"),
     )
     return placements.select(*_CAR, "slots_needed", "learner", "choice", "station_id", "slots", "total_eur")
 
@@ -94,7 +100,7 @@ def plan_tick_relaxed(spark: SparkSession, data_dir: str, output: str | None = N
     Writes the new ``bookings`` and ``car_plans`` to the folder ``plan``.
     """
     state = FleetState.read(spark, data_dir)
-    placements = settle(districts.plan_by_district(state))
+    placements = materialize(districts.plan_by_district(state))
     _write_plan(state, placements, output)
     return placements.select(*_CAR, "slots_needed", "station_id", "slots")
 
@@ -106,7 +112,9 @@ def _write_plan(state: FleetState, placements: DataFrame, output: str | None, **
 
 
 def _with_tick(cars: DataFrame, state: FleetState) -> DataFrame:
-    return cars.join(state.fleets.select("fleet_id", tick_of(F.col("saved_at")).alias("tick"), "day_of_week"), "fleet_id")
+    return cars.join(
+        state.fleets.select("fleet_id", tick_of(F.col("saved_at")).alias("tick"), "day_of_week"), "fleet_id"
+    )
 
 
 def _homed_cars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +123,9 @@ def _homed_cars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def priority_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the order in which cars get chargers: emergencies, holders of a reservation for now, the rest."""
-    return allocation.serving_order(allocation.with_buckets(_homed_cars(spark, data_dir), read_table(spark, data_dir, "fleets")))
+    return allocation.serving_order(
+        allocation.with_buckets(_homed_cars(spark, data_dir), read_table(spark, data_dir, "fleets"))
+    )
 
 
 def charge_bids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +136,9 @@ def charge_bids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def allocate_tick(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each fleet's chargers to its cars in strict order of priority, with a reason for every car."""
-    return allocation.allocate(FleetState.read(spark, data_dir)).select(*_CAR, "charging", "reason", "station_id")
+    return allocation.allocate(FleetState.read(spark, data_dir)).select(
+        *_CAR, "charging", "reason", "station_id"
+    )
 
 
 def tick_commands(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -135,13 +147,22 @@ def tick_commands(spark: SparkSession, data_dir: str, output: str | None = None)
     Writes the ``messages`` and the new ``car_states`` to the folder ``commands``.
     """
     state = FleetState.read(spark, data_dir)
-    commands = settle(allocation.issue_commands(allocation.allocate(state), state))
+    commands = materialize(allocation.issue_commands(allocation.allocate(state), state))
     tables = {
         "messages": outbox.command_messages(_with_tick(commands, state), state.stations),
         "car_states": upsert(state.car_states, commands, "car_id"),
     }
     write_tables(f"{output_folder(spark, output, 'tick_commands')}/commands", tables)
     return commands.withColumnRenamed("current_battery_kwh", "battery_kwh").select(
-        *[*_CAR, "action", "reason", "station_id", "power_kw", "charging_price", "reserved", "reserved_slots"],
+        *[
+            *_CAR,
+            "action",
+            "reason",
+            "station_id",
+            "power_kw",
+            "charging_price",
+            "reserved",
+            "reserved_slots",
+        ],
         *["new_soc", "battery_kwh", "plugged_in", "managed", "emergency_charging"],
     )

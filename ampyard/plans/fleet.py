@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ampyard.operators import fleet_view, metrics, vehicles
-from ampyard.sources.storage import settle
+from ampyard.sources.storage import materialize
 from ampyard.sources.tables import read_table, read_tables
 
 
@@ -59,7 +59,9 @@ def station_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def charger_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every physical charger as each policy sees it: free, or with the car that is plugged in."""
-    return fleet_view.charger_slots(read_table(spark, data_dir, "stations"), settle(_plugged(spark, data_dir)))
+    return fleet_view.charger_slots(
+        read_table(spark, data_dir, "stations"), materialize(_plugged(spark, data_dir))
+    )
 
 
 def charging_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ampyard.functions.labels import SET_TARGET, START, STOP, has_car_id
 from ampyard.operators import intake, upserts
-from ampyard.operators.keyed import union_all
+from ampyard.operators.primitives.keyed import union_all
 from ampyard.sources import messages
-from ampyard.sources.storage import concurrently, output_folder, settle
+from ampyard.sources.storage import concurrently, materialize, output_folder
 from ampyard.sources.tables import append_new, read_table, read_tables, write_table
 
 
@@ -20,14 +20,16 @@ def topic_intake(spark: SparkSession, data_dir: str, output: str | None = None)
     the payload and the reason. Running the job again adds only the messages that are new.
     """
     folder = output_folder(spark, output, "topic_intake")
-    judged = settle(intake.with_outcome(read_table(spark, data_dir, "topic_messages").distinct()))
+    judged = materialize(intake.with_outcome(read_table(spark, data_dir, "topic_messages").distinct()))
     accepted = F.col("outcome").isin(*intake.ACCEPTED)
 
     def land(kind: str | None) -> DataFrame:
         if kind is None:
             return append_new(judged.where(~accepted), folder, "quarantine", "seq")
         topic, read = intake.ACCEPTED[kind]
-        landed = append_new(read(judged.where(F.col("outcome") == kind).drop("outcome")), folder, f"{kind}_messages", "seq")
+        landed = append_new(
+            read(judged.where(F.col("outcome") == kind).drop("outcome")), folder, f"{kind}_messages", "seq"
+        )
         return landed.select("seq", "fleet_id", F.lit(topic).alias("topic"), F.lit(kind).alias("outcome"))
 
     ledger = union_all(*concurrently(spark, land, [*intake.ACCEPTED, None]))
@@ -61,8 +63,12 @@ def publish_commands(spark: SparkSession, data_dir: str, output: str | None = No
 
     Returns the messages as read back, with their field names and addressee decoded from the text.
     """
-    commands = read_table(spark, data_dir, "charging_commands").where(F.col("action").isin(SET_TARGET, START, STOP))
-    published = _publish(commands, messages.command_message(), output_folder(spark, output, "publish"), "command_outbox")
+    commands = read_table(spark, data_dir, "charging_commands").where(
+        F.col("action").isin(SET_TARGET, START, STOP)
+    )
+    published = _publish(
+        commands, messages.command_message(), output_folder(spark, output, "publish"), "command_outbox"
+    )
     decoded = F.from_json("message", "car_id string, group string, action string")
     names = F.sort_array(F.json_object_keys("message")).alias("field_names")
     return published.select("*", names, F.inline(F.array(decoded))).withColumnRenamed("group", "car_group")
@@ -71,11 +77,15 @@ def publish_commands(spark: SparkSession, data_dir: str, output: str | None = No
 def publish_telemetry(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the telemetry log as the JSON messages that cars send, to replay it to a controller or monitor."""
     reports = read_table(spark, data_dir, "telemetry").where(has_car_id())
-    return _publish(reports, messages.telemetry_message(), output_folder(spark, output, "publish"), "telemetry_outbox")
+    return _publish(
+        reports, messages.telemetry_message(), output_folder(spark, output, "publish"), "telemetry_outbox"
+    )
 
 
 def _publish(log: DataFrame, message: Column, folder: str, table: str) -> DataFrame:
-    return append_new(log.distinct().select("seq", "fleet_id", message.alias("message")), folder, table, "seq")
+    return append_new(
+        log.distinct().select("seq", "fleet_id", message.alias("message")), folder, table, "seq"
+    )
 
 
 def event_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +96,9 @@ def event_union(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure repeats, lateness and disorder in each log, since the controller trusts the order of arrival."""
     senders = {"telemetry": "car_id", "price_updates": "station_id", "charging_commands": "car_id"}
-    return intake.delivery_report({log: (read_table(spark, data_dir, log), sender) for log, sender in senders.items()})
+    return intake.delivery_report(
+        {log: (read_table(spark, data_dir, log), sender) for log, sender in senders.items()}
+    )
 
 
 def car_state_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -101,6 +113,12 @@ def price_upsert(spark: SparkSession, data_dir: str, output: str | None = None)
 
     Returns every station with the price that the controller would charge there.
     """
-    merged = settle(upserts.merge_prices(*read_tables(spark, data_dir, "station_prices", "price_updates", "stations")))
-    write_table(merged.where(F.col("price").isNotNull()), output_folder(spark, output, "price_upsert"), "station_prices")
+    merged = materialize(
+        upserts.merge_prices(*read_tables(spark, data_dir, "station_prices", "price_updates", "stations"))
+    )
+    write_table(
+        merged.where(F.col("price").isNotNull()),
+        output_folder(spark, output, "price_upsert"),
+        "station_prices",
+    )
     return merged

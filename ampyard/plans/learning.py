@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ampyard.operators import bulletins, learning, routing
-from ampyard.operators.state import FleetState
+from ampyard.operators import learning, message_reports, routing
+from ampyard.operators.control.state import FleetState
 from ampyard.sources.storage import output_folder
 from ampyard.sources.tables import read_table, read_tables, write_table, write_tables
 
@@ -34,7 +34,10 @@ def policy_training(spark: SparkSession, data_dir: str, output: str | None = Non
     Writes ``q_values`` and ``learners`` to the folder ``policy``. Placed beside a saved state, these
     two tables make the controller start with trained cars.
     """
-    tables = {"q_values": _trained(spark, data_dir), "learners": learning.learners(read_table(spark, data_dir, "q_transitions"))}
+    tables = {
+        "q_values": _trained(spark, data_dir),
+        "learners": learning.learners(read_table(spark, data_dir, "q_transitions")),
+    }
     return write_tables(f"{output_folder(spark, output, 'policy_training')}/policy", tables)["q_values"]
 
 
@@ -57,7 +60,9 @@ def policy_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     transitions = _transitions(spark, data_dir)
     car_states, stations = read_tables(spark, data_dir, "car_states", "stations")
     learners = car_states.join(transitions.select("car_id").distinct(), "car_id", "left_semi")
-    return learning.next_actions(transitions, greedy_policy(spark, data_dir), routing.nearest_stations(learners, stations))
+    return learning.next_actions(
+        transitions, greedy_policy(spark, data_dir), routing.nearest_stations(learners, stations)
+    )
 
 
 def agent_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +72,7 @@ def agent_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reported_agent_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every car's learning progress as the controller last reported it in a status message."""
-    return bulletins.reported_learners(read_table(spark, data_dir, "topic_messages"))
+    return message_reports.reported_learners(read_table(spark, data_dir, "topic_messages"))
 
 
 def agent_summary(spark: SparkSession, data_dir: str) -> DataFrame:

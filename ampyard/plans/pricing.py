@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ampyard.operators import bulletins, occupancy, pricing
+from ampyard.operators import message_reports, occupancy, pricing
 from ampyard.sources.tables import read_table, read_tables
 
 
@@ -17,17 +17,21 @@ def station_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_peak_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each station, and each fleet as a whole, is at peak in each hour of the day."""
     price_updates, stations = read_tables(spark, data_dir, "price_updates", "stations")
-    return pricing.peak_profile(pricing.hourly_counts(pricing.observations(price_updates, stations)), stations)
+    return pricing.peak_profile(
+        pricing.hourly_counts(pricing.observations(price_updates, stations)), stations
+    )
 
 
 def learned_hourly_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the price that each station has learned to expect in each hour, from its newest published profile."""
-    return bulletins.learned_hourly_prices(*read_tables(spark, data_dir, "topic_messages", "stations"))
+    return message_reports.learned_hourly_prices(*read_tables(spark, data_dir, "topic_messages", "stations"))
 
 
 def dynamic_price_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price the whole metered history again by the blended rule, each price knowing only what came before it."""
-    return pricing.replay_prices(pricing.observations(*read_tables(spark, data_dir, "price_updates", "stations")))
+    return pricing.replay_prices(
+        pricing.observations(*read_tables(spark, data_dir, "price_updates", "stations"))
+    )
 
 
 def fleet_price_tick(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,24 +41,30 @@ def fleet_price_tick(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the rolling window of each station's last 120 prices and charger counts."""
-    return pricing.price_history(pricing.price_points(read_table(spark, data_dir, "price_updates")), "fleet_id", "station_id")
+    return pricing.price_history(
+        pricing.price_points(read_table(spark, data_dir, "price_updates")), "fleet_id", "station_id"
+    )
 
 
 def fleet_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the rolling window of each fleet's last 120 headline prices and charger counts, from the raw messages."""
-    headlines = bulletins.headline_prices(read_table(spark, data_dir, "topic_messages"))
+    headlines = message_reports.headline_prices(read_table(spark, data_dir, "topic_messages"))
     return pricing.price_history(headlines.distinct(), "fleet_id")
 
 
 def price_components_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each fleet's newest headline price and its components, from both new and old price messages."""
-    return bulletins.latest_price_components(bulletins.headline_prices(read_table(spark, data_dir, "topic_messages")))
+    return message_reports.latest_price_components(
+        message_reports.headline_prices(read_table(spark, data_dir, "topic_messages"))
+    )
 
 
 def station_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each station's newest published price with its components, or its base price if it has none."""
     topic_messages, stations = read_tables(spark, data_dir, "topic_messages", "stations")
-    return bulletins.latest_station_prices(bulletins.station_price_entries(topic_messages), stations)
+    return message_reports.latest_station_prices(
+        message_reports.station_price_entries(topic_messages), stations
+    )
 
 
 def price_asof_command(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +75,11 @@ def price_asof_command(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each station's newest reservation counts and projected prices from the raw status messages."""
-    return bulletins.status_by_slot(bulletins.station_statuses(read_table(spark, data_dir, "topic_messages")))
+    return message_reports.status_by_slot(
+        message_reports.station_statuses(read_table(spark, data_dir, "topic_messages"))
+    )
 
 
 def curve_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each fleet's projected price curve as it stood at the last three eight-hour boundaries."""
-    return bulletins.curve_snapshots(read_table(spark, data_dir, "topic_messages"))
+    return message_reports.curve_snapshots(read_table(spark, data_dir, "topic_messages"))

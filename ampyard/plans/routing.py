@@ -14,12 +14,16 @@ def _boards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, for every car that needs a charge, the station and slots with the lowest travel plus charging cost."""
-    return routing.cheapest_routes(*read_tables(spark, data_dir, "fleets", "car_states"), _boards(spark, data_dir))
+    return routing.cheapest_routes(
+        *read_tables(spark, data_dir, "fleets", "car_states"), _boards(spark, data_dir)
+    )
 
 
 def emergency_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every nearly empty car to the nearest station with room now, and quote its earliest slots."""
-    return routing.emergency_routes(*read_tables(spark, data_dir, "fleets", "car_states"), _boards(spark, data_dir))
+    return routing.emergency_routes(
+        *read_tables(spark, data_dir, "fleets", "car_states"), _boards(spark, data_dir)
+    )
 
 
 def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:

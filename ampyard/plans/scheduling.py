@@ -39,4 +39,6 @@ def fallback_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schedule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit every saved plan against the scheduler's rules: target, battery, capacity, sessions, emergencies."""
-    return scheduling.audit_plans(*read_tables(spark, data_dir, "fleets", "car_states", "car_plans", "stations"))
+    return scheduling.audit_plans(
+        *read_tables(spark, data_dir, "fleets", "car_states", "car_plans", "stations")
+    )

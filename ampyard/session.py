@@ -13,7 +13,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the join partitions of a dominant fleet even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every tick runs the same few hundred stages. These two keep their generated code compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for each column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

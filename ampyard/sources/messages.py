@@ -57,39 +57,61 @@ STATUS_FORMAT = f"""type string, interval_idx int, timestamp double, reservation
         per_car: map<string, struct<epsilon: double, steps: bigint, last_reward: double, avg_reward: double>>>"""
 
 
-def objects_on(messages: DataFrame, topic: str) -> DataFrame:
-    """The messages of a topic whose payload is one well-formed JSON object."""
-    return messages.where(F.col("topic") == topic).where(json.is_json_object(F.col("payload")))
+def parse_topic(messages: DataFrame, topic: str, message_format: str, *paths: str) -> DataFrame:
+    """The messages of a topic whose payload is one well-formed JSON object, as ``with_fields`` gives them."""
+    body = F.when(json.is_json_object(F.col("payload")), F.array(_decoded(message_format, paths)))
+    return messages.where(F.col("topic") == topic).select("*", F.inline(body))
 
 
 def with_fields(messages: DataFrame, message_format: str, *paths: str) -> DataFrame:
     """Add the payload's top-level fields as columns: those that ``paths`` lead into, or else all."""
-    declared = StructType.fromDDL(message_format)
-    body = json.decode(F.col("payload"), json.only_fields(declared, paths) if paths else declared)
     # Filters are not pushed below a generator, so the payload is parsed once whatever follows.
-    return messages.select("*", F.inline(F.array(body)))
+    return messages.select("*", F.inline(F.array(_decoded(message_format, paths))))
 
 
-def telemetry_rows(objects: DataFrame) -> DataFrame:
+def telemetry_rows(messages: DataFrame) -> DataFrame:
     """Car reports in the layout of the ``telemetry`` table. A report must name its car."""
-    reports = with_fields(objects, TELEMETRY_FORMAT).withColumnRenamed("id", "car_id")
+    reports = parse_topic(messages, TELEMETRY_TOPIC, TELEMETRY_FORMAT).withColumnRenamed("id", "car_id")
     return _as_log(reports.where(has_car_id()))
 
 
-def command_rows(objects: DataFrame) -> DataFrame:
-    """Commands in the layout of the ``charging_commands`` table, without the status messages between them."""
-    commands = with_fields(objects, COMMAND_FORMAT).where(has_car_id() & ~F.col("type").eqNullSafe(STATUS_TYPE))
-    return _as_log(commands.drop("type"))
+def command_rows(messages: DataFrame) -> DataFrame:
+    """Commands in the layout of the ``charging_commands`` table, without the status messages among them."""
+    parsed = parse_topic(messages, COMMAND_TOPIC, COMMAND_FORMAT)
+    return _as_log(parsed.where(has_car_id() & ~F.col("type").eqNullSafe(STATUS_TYPE)).drop("type"))
+
+
+def price_update_rows(messages: DataFrame, *extra_figures: str) -> DataFrame:
+    """Price messages of any type in the layout of the ``price_updates`` table, one row per station.
+
+    The rows of a message share its ``seq``. A message in the old one-station form gives one row without a
+    ``station_id``, if it has a price.
+    """
+    in_old_form = ["current_price", "active_chargers"]
+    figures = [*in_old_form, "capacity", "base_price", *extra_figures]
+    paths = ["timestamp", "interval_idx", *in_old_form, *[f"stations.{name}" for name in figures]]
+    is_old_form = F.col("station_id").isNull()
+
+    def figure(name: str) -> Column:
+        top_level = F.col(name) if name in in_old_form else None
+        return F.when(is_old_form, top_level).otherwise(F.col("entry")[name]).alias(name)
 
+    return _as_log(
+        parse_topic(messages, PRICE_TOPIC, PRICE_FORMAT, *paths)
+        .select("*", F.explode_outer("stations").alias("station_id", "entry"))
+        .where(~is_old_form | F.col("current_price").isNotNull())
+        .select(*messages.columns, "timestamp", "interval_idx", "station_id", *map(figure, figures))
+    )
 
-def price_rows(objects: DataFrame, *paths: str) -> DataFrame:
+
+def price_rows(messages: DataFrame, *paths: str) -> DataFrame:
     """Price messages, one row each, with the fields that ``paths`` name or else all."""
-    return _of_type(objects, PRICE_TYPE, PRICE_FORMAT, paths)
+    return _of_type(messages, PRICE_TOPIC, PRICE_TYPE, PRICE_FORMAT, paths)
 
 
-def status_rows(objects: DataFrame, *paths: str) -> DataFrame:
+def status_rows(messages: DataFrame, *paths: str) -> DataFrame:
     """Status messages, one row each, with the fields that ``paths`` name or else all."""
-    return _of_type(objects, STATUS_TYPE, STATUS_FORMAT, paths)
+    return _of_type(messages, COMMAND_TOPIC, STATUS_TYPE, STATUS_FORMAT, paths)
 
 
 def command_message() -> Column:
@@ -107,7 +129,11 @@ def target_message() -> Column:
 
 def telemetry_message() -> Column:
     """A row of ``telemetry`` as the JSON text that a car sends."""
-    readings = [name for name in StructType.fromDDL(TELEMETRY_FORMAT).names if name not in ("timestamp", "id", "group")]
+    readings = [
+        name
+        for name in StructType.fromDDL(TELEMETRY_FORMAT).names
+        if name not in ("timestamp", "id", "group")
+    ]
     sender = [F.col("car_id").alias("id"), F.col("car_group").alias("group")]
     return json.encode(*sender, *readings, epoch_seconds(F.col("ts")).alias("timestamp"))
 
@@ -118,8 +144,15 @@ def _address() -> list[Column | str]:
     return ["car_id", group, "action", "station_id", "station_x", "station_y", sent]
 
 
-def _of_type(objects: DataFrame, message_type: str, message_format: str, paths: tuple[str, ...]) -> DataFrame:
-    parsed = with_fields(objects, message_format, *(("type", *paths) if paths else ()))
+def _decoded(message_format: str, paths: tuple[str, ...]) -> Column:
+    declared = StructType.fromDDL(message_format)
+    return json.decode(F.col("payload"), json.only_fields(declared, paths) if paths else declared)
+
+
+def _of_type(
+    messages: DataFrame, topic: str, message_type: str, message_format: str, paths: tuple[str, ...]
+) -> DataFrame:
+    parsed = parse_topic(messages, topic, message_format, *(("type", *paths) if paths else ()))
     return parsed.where(F.col("type") == message_type).drop("topic", "payload", "type")
 
 

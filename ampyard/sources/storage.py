@@ -19,7 +19,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_settled_in_block: contextvars.ContextVar[list[str]] = contextvars.ContextVar("settled_in_block")
+_made_in_block: contextvars.ContextVar[list[str]] = contextvars.ContextVar("made_in_block")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,7 +39,7 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     return str(chosen) if chosen else f"{shared_folder(spark)}/ampyard/{job}-{uuid.uuid4().hex}"
 
 
-def settle(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute a frame once and keep it as a table in the shared folder, where it outlives any executor.
 
     ``DataFrame.checkpoint`` would also cut the lineage, but it keeps the plan's size estimate. Joins
@@ -47,25 +47,27 @@ def settle(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     The result belongs to the session ``reader``, by default the frame's own.
     """
     path = output_folder(frame.sparkSession, None, "scratch")
-    _settled_in_block.get([]).append(path)
+    _made_in_block.get([]).append(path)
     frame.write.parquet(path)
     return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
-    """Remove, when the block ends, the scratch tables that ``settle`` made within it."""
+    """Remove, when the block ends, the scratch tables that ``materialize`` made within it."""
     made: list[str] = []
-    token = _settled_in_block.set(made)
+    token = _made_in_block.set(made)
     try:
         yield
     finally:
-        _settled_in_block.reset(token)
+        _made_in_block.reset(token)
         for system, location in (_locate(spark, path) for path in made):
             system.delete(location, True)
 
 
-def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
     """Run independent Spark actions side by side, in the caller's job group."""
     with ThreadPoolExecutor() as pool:
         running = [
@@ -76,6 +78,7 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
@@ -96,6 +99,13 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create an empty folder, with its parents."""
+    system, location = _locate(spark, path)
+    if not system.mkdirs(location):
+        raise OSError(f"Could not create {path}.")
+
+
 @contextmanager
 def new_folder(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a draft folder, and rename it to ``path`` once the block has succeeded.

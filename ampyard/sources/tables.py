@@ -44,6 +44,7 @@ OPTIONAL = ("learners", "q_values")
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where a table lies in a folder."""
     return f"{folder}/{name}.parquet"
 
 
@@ -57,7 +58,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     path = table_path(folder, name)
     if name in OPTIONAL and not storage.exists(spark, path):
         return empty_table(spark, SCHEMAS[name])
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if name == "topic_messages" and len(table.inputFiles()) < cores:
+        # Parsing JSON costs far more than moving it, so a few files must not mean a few busy cores.
+        return table.repartition(cores, "seq")
+    return table
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -65,7 +71,9 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
     """A log as a stream, which picks up the files that are added to its folder."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
@@ -90,7 +98,8 @@ def write_tables(folder: str, tables: dict[str, DataFrame]) -> dict[str, DataFra
     with storage.new_folder(spark, folder) as draft:
         storage.concurrently(spark, lambda name: tables[name].write.parquet(table_path(draft, name)), tables)
     return {
-        name: spark.read.schema(frame.schema).parquet(table_path(folder, name)) for name, frame in tables.items()
+        name: spark.read.schema(frame.schema).parquet(table_path(folder, name))
+        for name, frame in tables.items()
     }
 
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from ampyard.functions.policy import exploration_rate
 from ampyard.operators import learning, occupancy, upserts, vehicles
-from ampyard.operators.keyed import union_all
-from ampyard.sources.storage import settle
+from ampyard.operators.primitives.keyed import union_all
+from ampyard.sources.storage import materialize
 from ampyard.sources.tables import SCHEMAS, empty_table, read_table
 from ampyard.streaming.journal import Journal, Step
-from ampyard.streaming.runner import CATCH_UP, Pace, StreamJob
+from ampyard.streaming.runner import CATCH_UP, StreamJob, StreamOptions
 from ampyard.streaming.sinks import Feed
 
 CAR_STATE = """fleet_id bigint, car_id string, last_seq bigint, managed boolean, current_soc double,
@@ -28,13 +28,17 @@ _CAR = ["fleet_id", "car_id"]
 
 
 def stream_car_state(
-    spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Keep the live state of every reporting car in the table ``cars``, starting from its saved state.
 
     The battery values of a car that the controller manages are not overwritten by its reports.
     """
-    job = StreamJob(spark, "car_state", data_dir, output, checkpoint, pace)
+    job = StreamJob(spark, "car_state", data_dir, output, checkpoint, options)
     saved = read_table(spark, data_dir, "car_states")
     cars = job.state("cars", *_CAR)
 
@@ -47,21 +51,27 @@ def stream_car_state(
 
 
 def command_feedback(
-    spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Follow the commands on the vehicle side: each saved car's charge, position, target and clock.
 
     The table ``vehicles`` starts with all saved cars. The clock is common to a fleet and is kept once,
     in ``clocks``, so that a new slot does not rewrite every car.
     """
-    job = StreamJob(spark, "command_feedback", data_dir, output, checkpoint, pace)
+    job = StreamJob(spark, "command_feedback", data_dir, output, checkpoint, options)
     saved = read_table(spark, data_dir, "car_states")
     cars, clocks = job.state("vehicles", *_CAR), job.state("clocks", "fleet_id")
 
     def upsert_vehicles(changed: DataFrame, version: int) -> None:
         affected = saved.join(changed, _CAR, "left_semi") if cars.versions(version) else saved
         cars.write(vehicles.commanded_vehicles(affected, changed), version)
-        clocks.merge(changed.select("fleet_id", *vehicles.INITIAL_CLOCK), version, vehicles.fleet_clock_digest)
+        clocks.merge(
+            changed.select("fleet_id", *vehicles.INITIAL_CLOCK), version, vehicles.fleet_clock_digest
+        )
 
     job.run(vehicles.command_digest(job.stream("charging_commands")), upsert_vehicles)
     if cars.versions():
@@ -72,10 +82,14 @@ def command_feedback(
 
 
 def stream_occupancy(
-    spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Write the ``changes`` of cars entering and leaving stations, with the running number of active chargers."""
-    job = StreamJob(spark, "occupancy", data_dir, output, checkpoint, pace)
+    job = StreamJob(spark, "occupancy", data_dir, output, checkpoint, options)
     stations = read_table(spark, data_dir, "stations")
     journal = Journal(job, ["fleet_id"], "seq")
     changes, standing = job.feed("changes"), job.state("occupancy", "fleet_id")
@@ -87,15 +101,19 @@ def stream_occupancy(
         new = feed if carried is None else feed.join(carried, "seq", "left_anti")
         return {changes: new, standing: occupancy.standing_marks(marks)}
 
-    journal.run(occupancy.occupancy_marks(job.stream("charging_commands")).dropDuplicates(["seq"]), follow)
+    journal.run(occupancy.occupancy_marks(job.stream("charging_commands")), follow)
     return job.result(journal.valid(changes.read()), OCCUPANCY_CHANGES)
 
 
 def stream_charging_switches(
-    spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Write the ``switches`` of cars starting and ceasing to charge, and flag those that flap back at once."""
-    job = StreamJob(spark, "charging_switches", data_dir, output, checkpoint, pace)
+    job = StreamJob(spark, "charging_switches", data_dir, output, checkpoint, options)
     journal = Journal(job, _CAR, "seq")
     switches, standing = job.feed("switches"), job.state("standing", *_CAR)
 
@@ -103,23 +121,27 @@ def stream_charging_switches(
         feed, after = occupancy.charging_switches(step.events, step.carried(standing.read(step.version)))
         return {switches: feed, standing: after}
 
-    journal.run(occupancy.switch_inputs(job.stream("charging_commands")).dropDuplicates(["seq"]), follow)
+    journal.run(occupancy.switch_inputs(job.stream("charging_commands")), follow)
     return job.result(journal.valid(switches.read()), SWITCHES)
 
 
 def stream_policy_updates(
-    spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Train each car's ``q_values`` as its decisions come in, and log the ``updates`` as its learning curve."""
-    job = StreamJob(spark, "policy_updates", data_dir, output, checkpoint, pace)
-    journal = Journal(job, _CAR, "step")
+    job = StreamJob(spark, "policy_updates", data_dir, output, checkpoint, options)
+    journal = Journal(job, _CAR, "step", ids=["car_id", "step"])
     updates, q_values = job.feed("updates"), job.state("q_values", *_CAR)
 
     def train(step: Step) -> dict[Feed, DataFrame]:
         known = step.carried(q_values.read(step.version))
-        learned = settle(learning.q_updates(step.events, known))
+        learned = materialize(learning.q_updates(step.events, known))
         curve = learned.withColumn("epsilon", exploration_rate(F.col("update_no")))
         return {updates: curve, q_values: learning.q_table(learned, known)}
 
-    journal.run(learning.keyed_transitions(job.stream("q_transitions")).dropDuplicates(["car_id", "step"]), train)
+    journal.run(learning.keyed_transitions(job.stream("q_transitions")), train)
     return job.result(journal.valid(updates.read()), POLICY_UPDATES)

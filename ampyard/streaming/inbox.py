@@ -1,0 +1,60 @@
+"""Dropping repeated deliveries from a stream, exactly and without state that grows.
+
+A copy may come any time after its original, and no message may be lost for being late. That rules out a
+watermark, and without one ``dropDuplicates`` would hold every id in the state store for good. Instead a
+job keeps the messages that it has taken as a table. A batch is compared only with the part of that table
+that it overlaps, which is the last batch or two unless something very old is delivered.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ampyard.sources.storage import materialize
+from ampyard.streaming.sinks import VERSION, Feed, Marks
+
+BEFORE_ALL = -(2**63)
+"""A position below that of any message."""
+
+
+class Inbox:
+    """The distinct messages that a job has taken, each in the version that first brought it.
+
+    The columns ``ids`` identify a message. ``position`` is a whole-number column that rises, by and large,
+    as the stream goes on.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, ids: Sequence[str], position: str):
+        self._spark, self._ids, self._position = spark, list(ids), position
+        self._messages = Feed(spark, folder)
+        self._highest = Marks(spark, f"{folder}/_highest")
+
+    def admit(self, batch: DataFrame, version: int) -> DataFrame:
+        """Store and return the batch's messages that are new."""
+        fresh = batch.distinct()
+        if self._highest.read(version):
+            fresh = materialize(fresh, self._spark)
+            lowest = fresh.agg(F.min(self._position)).first()[0]
+            known = None if lowest is None else self.since(lowest, before=version)
+            if known is not None:
+                fresh = fresh.join(known, self._ids, "left_anti").select(*batch.columns)
+        self._messages.write(fresh, version)
+        admitted = self._messages.read_versions([version]).drop(VERSION)
+        highest = F.coalesce(F.max(self._position), F.lit(BEFORE_ALL))
+        self._highest.record(version, lambda: admitted.agg(highest).first()[0])
+        return admitted
+
+    def since(self, position: int, before: int) -> DataFrame | None:
+        """The messages from a position on in the versions ``before`` one, or None if there are none."""
+        overlapping = [
+            version for version, highest in self._highest.read(before).items() if highest >= position
+        ]
+        rows = self._messages.read_versions(overlapping)
+        return None if rows is None else rows.where(F.col(self._position) >= position).drop(VERSION)
+
+    def end(self) -> int:
+        """A position above that of every message taken."""
+        return max(self._highest.read().values(), default=BEFORE_ALL) + 1

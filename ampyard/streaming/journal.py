@@ -1,107 +1,167 @@
 """Order-dependent streaming that stays exact when events come out of order.
 
-Such a job carries state per key from batch to batch, and also journals its events. If a batch brings an
-event that belongs before others of its key, that key alone is *rewound*: it is computed again from the
-journal, and all that earlier versions wrote for it is void.
+Such a job carries state per key from batch to batch. If a batch brings an event that belongs before others
+of its key, that key alone is *rewound*: it is computed again from the job's inbox, and all that earlier
+versions wrote for it is void.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ampyard.operators.keyed import union_all
-from ampyard.sources.storage import settle
-from ampyard.streaming.runner import StreamJob
-from ampyard.streaming.sinks import VERSION, Feed
+from ampyard.functions.values import fill
+from ampyard.operators.primitives.keyed import union_all
+from ampyard.sources.storage import materialize, scratch_space
+from ampyard.streaming.inbox import BEFORE_ALL
+from ampyard.streaming.runner import StreamJob, table_folder
+from ampyard.streaming.sinks import VERSION, Feed, open_table
+
+_REWINDS = "rewinds"
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Step:
-    """One batch as an order-dependent job sees it: all ``events`` of a key come after its carried state."""
+    """One batch as an order-dependent job sees it.
+
+    Attributes:
+        version: what to write under; state is read from the versions before it.
+        events: the events to handle. All those of a key come after its carried state.
+        keys: the columns within which events are ordered.
+        spans: per key in the batch, its ``first`` new position and the one it had ``reached``. None in
+            the job's first step.
+        rewinds: the job's table of rewound keys.
+    """
 
     version: int
     events: DataFrame
-    carried: Callable[[DataFrame | None], DataFrame | None]
-    """Narrows rows stored before this version to the state that the events go on from."""
-
-
-Handler = Callable[[Step], dict[Feed, DataFrame]]
+    keys: list[str]
+    spans: DataFrame | None
+    rewinds: Feed
+
+    def carried(self, stored: DataFrame | None) -> DataFrame | None:
+        """Narrow rows that were stored before this version to the state that the events go on from."""
+        if stored is None:
+            return None
+        continuing = self.spans.where("first > reached")
+        return materialize(
+            _valid(stored, self.rewinds).join(continuing, self.keys, "left_semi").drop(VERSION)
+        )
+
+    def with_outdated(self, rows: DataFrame, position: Column) -> DataFrame:
+        """Add ``outdated``: whether a row restates a position that its key had already moved past."""
+        if self.spans is None:
+            return rows.withColumn("outdated", F.lit(False))
+        outdated = fill(position < F.col("reached"), False).alias("outdated")
+        return rows.join(
+            self.spans.where("first < reached"), self.keys, "left"
+        ).select(*rows.columns, outdated)
+
+
+StepHandler = Callable[[Step], dict[Feed, DataFrame]]
 """Computes what a step writes to each of the job's tables."""
 
 
 class Journal:
-    """Runs a job whose events are ordered by ``position`` within ``keys``. The stream must be free of copies."""
+    """Runs a job whose events are ordered by ``position`` within ``keys``, and identified by ``ids``."""
 
-    def __init__(self, job: StreamJob, keys: Sequence[str], position: str):
+    def __init__(self, job: StreamJob, keys: Sequence[str], position: str, ids: Sequence[str] = ("seq",)):
         self._job, self._keys, self._position = job, list(keys), position
-        self._events, self._rewinds = job.feed("journal"), job.feed("rewinds")
+        self._inbox = job.inbox(ids, position)
+        self._rewinds = job.feed(_REWINDS)
         self._reached = job.state("positions", *keys)
+        # The position below which a version has handled all events, and the odd versions that are done.
+        self._frontiers, self._flushed = job.marks("frontier"), job.marks("flushed")
 
     def valid(self, rows: DataFrame | None) -> DataFrame | None:
         """The rows of a table that no rewind has made void."""
-        rewinds = self._rewinds.read()
-        if rows is None or rewinds is None:
-            return rows
-        last = rewinds.groupBy(*self._keys).agg(F.max(VERSION).alias("rewound"))
-        current = F.col("rewound").isNull() | (F.col(VERSION) >= F.col("rewound"))
-        return rows.join(last, self._keys, "left").where(current).select(*rows.columns)
-
-    def run(self, stream: DataFrame, handle: Handler) -> None:
+        return None if rows is None else _valid(rows, self._rewinds)
+
+    def run(self, stream: DataFrame, handle: StepHandler) -> None:
         """Handle events as soon as they are read."""
-        self._job.run(stream, lambda batch, version: self._step(batch, version, handle))
 
-    def run_when_complete(self, stream: DataFrame, handle: Handler, sources: Sequence[str] = ()) -> None:
+        def on_batch(batch: DataFrame, version: int) -> None:
+            self._step(batch, version, self._inbox.end(), handle)
+
+        self._job.run(stream, on_batch, self._inbox)
+
+    def run_when_complete(self, stream: DataFrame, handle: StepHandler, sources: Sequence[str] = ()) -> None:
         """Handle the events of a position together, once the stream has moved past it.
 
-        The newest position is held back. Where the columns ``sources`` tell several logs apart, it is
+        The newest position waits in the inbox. Where the columns ``sources`` tell several logs apart, it is
         that of the slowest log that delivered anything in the batch.
         """
-        held, pace = self._job.feed("held"), self._job.pace
-        more_to_come = pace.interval or pace.files_per_batch or not pace.input_complete
-        position = F.col(self._position)
+        options = self._job.options
+
+        def frontier_after(batch: DataFrame) -> int:
+            if options.single_batch:
+                return self._inbox.end()
+            newest = batch.groupBy(*sources).agg(F.max(self._position).alias("newest"))
+            slowest = newest.agg(fill(F.min("newest"), BEFORE_ALL)).first()[0]
+            return max([slowest, *self._frontiers.read().values()])
 
         def on_batch(batch: DataFrame, version: int) -> None:
-            earlier = held.read_last(version)
-            events = batch if earlier is None else union_all(batch, earlier.drop(VERSION))
-            if more_to_come:
-                newest = batch.groupBy(*sources).agg(F.max(position).alias("newest")).agg(F.min("newest")).first()[0]
-                held.write(events if newest is None else events.where(position >= newest), version)
-            elif earlier is not None:
-                held.write(events.where("false"), version)
-            if version in held.versions():
-                events = events.join(held.read_last(version + 1).select(position).distinct(), self._position, "left_anti")
-            self._step(events.select(*batch.columns), version, handle)
-
-        def release(only_if_begun: bool) -> None:
-            version = max(held.versions(), default=-1) + 1
-            if version % 2 and (version in self._events.versions() or not only_if_begun):
-                events = held.read_last().drop(VERSION)
-                self._events.write(events, version)
-                self._step(events, version, handle)
-                held.write(events.where("false"), version)
-
-        release(only_if_begun=True)
-        self._job.run(stream, on_batch)
-        release(only_if_begun=bool(pace.interval) or not pace.input_complete)
-
-    def _step(self, batch: DataFrame, version: int, handle: Handler) -> None:
-        spans = batch.groupBy(*self._keys).agg(F.min(self._position).alias("first"), F.max(self._position).alias("last"))
-        reached, events, continuing = self._reached.read(version), batch, None
+            self._frontiers.record(version, lambda: frontier_after(batch))
+            self._advance([batch], version, handle)
+
+        self._flush(handle)
+        self._job.run(stream, on_batch, self._inbox)
+        frontiers = self._frontiers.read()
+        if options.finishes_input and frontiers and max(frontiers.values()) < self._inbox.end():
+            self._frontiers.record(max(frontiers) + 1, self._inbox.end)
+            self._flush(handle)
+
+    def _flush(self, handle: StepHandler) -> None:
+        """Handle the events that still waited when a run reached the end of its input, unless that is done."""
+        version = max(self._frontiers.read(), default=0)
+        if version % 2 and version not in self._flushed.read():
+            with scratch_space(self._job.spark):
+                self._advance([], version, handle)
+            self._flushed.record(version, self._inbox.end)
+
+    def _advance(self, arrived: list[DataFrame], version: int, handle: StepHandler) -> None:
+        """Handle the new and the waiting events that lie below the frontier of ``version``."""
+        frontier = self._frontiers.read()[version]
+        waiting = self._inbox.since(max(self._frontiers.read(version).values(), default=BEFORE_ALL), version)
+        pending = arrived if waiting is None else [*arrived, waiting]
+        due = union_all(*pending).where(F.col(self._position) < frontier)
+        if not due.isEmpty():
+            self._step(due, version, frontier, handle)
+
+    def _step(self, events: DataFrame, version: int, frontier: int, handle: StepHandler) -> None:
+        keys, position = self._keys, F.col(self._position)
+        spans = events.groupBy(*keys).agg(F.min(position).alias("first"), F.max(position).alias("last"))
+        reached, last = self._reached.read(version), F.col("last")
         if reached is not None:
-            spans = settle(spans.join(reached.select(*self._keys, "reached"), self._keys, "left"))
-            continuing, late = (spans.where(test).select(*self._keys) for test in ("first > reached", "first <= reached"))
-            if not late.isEmpty():
+            spans = materialize(spans.join(reached.select(*keys, "reached"), keys, "left"))
+            last = F.greatest("last", "reached")
+            late = spans.where("first <= reached").select(*keys)
+            if rewound := late.count():
+                _log.warning("Version %d rewinds %d keys whose events came out of order.", version, rewound)
                 self._rewinds.write(late, version)
-                history = self._events.read(version).join(late, self._keys, "left_semi").drop(VERSION)
-                events = settle(union_all(batch, history))
-            spans = spans.withColumn("last", F.greatest("last", "reached"))
-
-        def carried(rows: DataFrame | None) -> DataFrame | None:
-            return None if rows is None else settle(self.valid(rows).join(continuing, self._keys, "left_semi").drop(VERSION))
-
-        bookkeeping = {self._events: batch, self._reached: spans.select(*self._keys, F.col("last").alias("reached"))}
-        self._job.write(version, handle(Step(version, events, carried)) | bookkeeping)
+                history = self._inbox.since(BEFORE_ALL, version + 1).where(position < frontier)
+                in_order = events.join(late, keys, "left_anti")
+                events = materialize(union_all(in_order, history.join(late, keys, "left_semi")))
+        step = Step(version, events, keys, None if reached is None else spans, self._rewinds)
+        self._job.write(version, handle(step) | {self._reached: spans.select(*keys, last.alias("reached"))})
+
+
+def read_output(spark: SparkSession, output: str, table: str) -> DataFrame:
+    """The current rows of one of the tables that a streaming job keeps under ``output``."""
+    rows = open_table(spark, table_folder(output, table)).read()
+    return _valid(rows, Feed(spark, table_folder(output, _REWINDS))).drop(VERSION)
+
+
+def _valid(rows: DataFrame, rewinds: Feed) -> DataFrame:
+    rewound = rewinds.read()
+    if rewound is None:
+        return rows
+    keys = rewound.drop(VERSION).columns
+    last = rewound.groupBy(*keys).agg(F.max(VERSION).alias("rewound"))
+    current = F.col("rewound").isNull() | (F.col(VERSION) >= F.col("rewound"))
+    return rows.join(last, keys, "left").where(current).select(*rows.columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ampyard.sources import storage
+from ampyard.sources.kafka import Kafka
 from ampyard.sources.tables import empty_table, stream_table
-from ampyard.streaming.sinks import Feed, StateTable
+from ampyard.streaming.inbox import Inbox
+from ampyard.streaming.sinks import Feed, Marks, Outbox, StateTable
 
 # State that outgrows the heap needs RocksDB. These apply unless the session has made its own choice.
 STATE_STORE_DEFAULTS = {
@@ -22,10 +24,13 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+BatchHandler = Callable[[DataFrame, int], None]
+"""Takes a batch's rows and the version to write them under."""
+
 
 @dataclass(frozen=True)
-class Pace:
-    """How a job takes in its input.
+class StreamOptions:
+    """Where a job takes its input from, and at what pace.
 
     Attributes:
         files_per_batch: the most files of a log that one batch reads; all available ones by default.
@@ -33,55 +38,100 @@ class Pace:
             it has caught up.
         input_complete: a job that stops takes the last quarter hour for finished and runs its tick.
             Turn this off for scheduled runs on logs that are still growing.
+        kafka: read the logs from this cluster's topics rather than from files, and publish the job's
+            messages to it. Settings and saved state still come from the input folder.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
     input_complete: bool = True
+    kafka: Kafka | None = None
 
+    @property
+    def finishes_input(self) -> bool:
+        """Whether the run ends with the end of its logs."""
+        return self.input_complete and not self.interval
 
-CATCH_UP = Pace()
+    @property
+    def single_batch(self) -> bool:
+        """Whether one batch brings all that is left of the logs."""
+        return self.finishes_input and not self.files_per_batch and not self.kafka
 
 
-class StreamJob:
-    """The locations and the pace of one run of a streaming job."""
+CATCH_UP = StreamOptions()
+
 
-    def __init__(self, spark: SparkSession, name: str, data_dir: str, output: str | None, checkpoint: str | None, pace: Pace):
-        self.spark, self.data_dir, self.pace = spark, data_dir, pace
+class StreamJob:
+    """The locations and options of one run of a streaming job."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        data_dir: str,
+        output: str | None,
+        checkpoint: str | None,
+        options: StreamOptions,
+    ):
+        self.spark, self.data_dir, self.options = spark, data_dir, options
         self.output = storage.output_folder(spark, output, name)
         self.checkpoint = str(checkpoint or f"{self.output}/checkpoint")
 
     def stream(self, log: str) -> DataFrame:
-        return stream_table(self.spark, self.data_dir, log, self.pace.files_per_batch)
+        """One of the logs as a stream."""
+        if self.options.kafka:
+            return self.options.kafka.stream(self.spark, log)
+        return stream_table(self.spark, self.data_dir, log, self.options.files_per_batch)
+
+    def inbox(self, ids: Sequence[str] = ("seq",), position: str = "seq") -> Inbox:
+        """The table of the distinct messages that the job has taken."""
+        return Inbox(self.spark, table_folder(self.output, "inbox"), ids, position)
+
+    def outbox(self) -> Outbox:
+        """The table of the ``messages`` that the job sends."""
+        return Outbox(self.spark, table_folder(self.output, "messages"), self.options.kafka)
 
     def feed(self, name: str) -> Feed:
-        return Feed(self.spark, f"{self.output}/tables/{name}")
+        """A table that the job appends to."""
+        return Feed(self.spark, table_folder(self.output, name))
 
     def state(self, name: str, *keys: str) -> StateTable:
-        return StateTable(self.spark, f"{self.output}/tables/{name}", keys)
+        """A table that the job upserts into."""
+        return StateTable(self.spark, table_folder(self.output, name), keys)
+
+    def marks(self, name: str) -> Marks:
+        """A number that the job notes per version."""
+        return Marks(self.spark, table_folder(self.output, f"_{name}"))
 
     def write(self, version: int, rows_by_table: dict[Feed, DataFrame]) -> None:
         """Write one batch's rows to several tables at once."""
-        storage.concurrently(self.spark, lambda table: table.write(rows_by_table[table], version), rows_by_table)
+        storage.concurrently(
+            self.spark, lambda table: table.write(rows_by_table[table], version), rows_by_table
+        )
 
     def result(self, rows: DataFrame | None, schema: str) -> DataFrame:
         """The columns of ``schema`` from a table's rows, of which there are none before the first batch."""
-        return empty_table(self.spark, schema) if rows is None else rows.select(*StructType.fromDDL(schema).names)
+        if rows is None:
+            return empty_table(self.spark, schema)
+        return rows.select(*StructType.fromDDL(schema).names)
 
-    def run(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
-        """Hand each batch's new or updated rows to ``handle``, with the version to write them under.
+    def run(self, stream: DataFrame, handle: BatchHandler, inbox: Inbox | None = None) -> None:
+        """Hand each batch's new or updated rows to ``handle``; with an ``inbox``, only those not seen before.
 
         Versions are even. The odd one after a batch is free for a job to finish off its input.
         """
         self._check_locations()
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            # The rows move to the job's own session, because a stream's has adaptive execution off.
+            version = 2 * batch_id
+            # The rows move to the job's own session, because a stream's may have adaptive execution off.
             with storage.scratch_space(self.spark):
-                handle(storage.settle(batch, self.spark), 2 * batch_id)
+                rows = inbox.admit(batch, version) if inbox else storage.materialize(batch, self.spark)
+                handle(rows, version)
 
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint)
-        trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
+        interval = self.options.interval
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
         with _default_settings(self.spark, STATE_STORE_DEFAULTS):
             query = writer.foreachBatch(on_batch).trigger(**trigger).start()
         try:
@@ -91,12 +141,18 @@ class StreamJob:
 
     def _check_locations(self) -> None:
         """Tables and checkpoint count batches together; one without the other would skip or lose input."""
-        has_tables = storage.exists(self.spark, f"{self.output}/tables")
-        started, committed = (storage.folder_names(self.spark, f"{self.checkpoint}/{log}") for log in ("offsets", "commits"))
+        has_tables = storage.exists(self.spark, table_folder(self.output, ""))
+        started = storage.folder_names(self.spark, f"{self.checkpoint}/offsets")
+        committed = storage.folder_names(self.spark, f"{self.checkpoint}/commits")
         if (has_tables and not started) or (committed and not has_tables):
             raise ValueError(f"The checkpoint {self.checkpoint} does not belong to the output {self.output}.")
 
 
+def table_folder(output: str, name: str) -> str:
+    """Where a job with this ``output`` keeps one of its tables."""
+    return f"{output}/tables/{name}"
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     unset = [name for name in settings if spark.conf.get(name, None) is None]

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from ampyard.functions.clock import is_late, tick_of, tick_start
 from ampyard.operators import metrics, occupancy, pricing
-from ampyard.operators.keyed import first_per_key, summed, union_all
 from ampyard.operators.outbox import price_messages
-from ampyard.sources.storage import settle
+from ampyard.operators.primitives.keyed import first_per_key, summed, union_all
+from ampyard.sources.storage import materialize
 from ampyard.sources.tables import read_table
 from ampyard.streaming.journal import Journal, Step
-from ampyard.streaming.runner import CATCH_UP, Pace, StreamJob
+from ampyard.streaming.runner import CATCH_UP, StreamJob, StreamOptions
 from ampyard.streaming.sinks import Feed
 
 PRICES = """fleet_id bigint, station_id string, tick_start timestamp_ntz, active_chargers bigint,
@@ -27,17 +27,21 @@ _BEFORE_ALL_TICKS = -(2**40)
 
 
 def price_service_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Follow the commands, learn each station's busy hours and publish its blended price tick by tick.
 
     A fleet ticks at the end of every quarter hour in which one of its commands arrived. The job writes
     ``messages`` (``DYNAMIC_PRICE``, as JSON) and the ``prices`` that it returns.
     """
-    job = StreamJob(spark, "price_service", data_dir, output, checkpoint, pace)
+    job = StreamJob(spark, "price_service", data_dir, output, checkpoint, options)
     stations = read_table(spark, data_dir, "stations")
     journal = Journal(job, ["fleet_id"], "tick")
-    prices, messages = job.feed("prices"), job.feed("messages")
+    prices = job.feed("prices")
     standing, profiles = job.state("occupancy", "fleet_id"), job.state("profiles", "station_id")
 
     def run_ticks(step: Step) -> dict[Feed, DataFrame]:
@@ -47,44 +51,61 @@ def price_service_stream(
             marks = union_all(marks, carried.withColumn("tick", F.lit(_BEFORE_ALL_TICKS)))
         ticks = step.events.select("fleet_id", "tick").distinct()
         learned = step.carried(profiles.read(step.version))
-        priced = settle(pricing.tick_prices(ticks, occupancy.occupancy_by_tick(marks), stations, learned))
+        priced = materialize(
+            pricing.tick_prices(ticks, occupancy.occupancy_by_tick(marks), stations, learned)
+        )
         last = first_per_key(priced, ["station_id"], [F.desc("tick")], 1, "recency")
         return {
-            messages: price_messages(priced),
+            job.outbox(): step.with_outdated(price_messages(priced), tick_of(F.col("tick_start"))),
             prices: job.result(priced.withColumn("tick_start", tick_start(F.col("tick"))), PRICES),
             standing: occupancy.standing_marks(marks),
             profiles: last.select("fleet_id", "station_id", "total_counts", "peak_counts"),
         }
 
-    commands = job.stream("charging_commands").select(*occupancy.MARK, "action", tick_of(F.col("arrived_at")).alias("tick"))
-    journal.run_when_complete(commands.dropDuplicates(["seq"]), run_ticks)
+    commands = job.stream("charging_commands").select(
+        *occupancy.MARK, "action", tick_of(F.col("arrived_at")).alias("tick")
+    )
+    journal.run_when_complete(commands, run_ticks)
     return job.result(journal.valid(prices.read()), PRICES)
 
 
 def stream_hourly_profile(
-    spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Learn each station's peak hours and expected price from the metered stream, in the table ``profile``."""
-    job = StreamJob(spark, "hourly_profile", data_dir, output, checkpoint, pace)
+    job = StreamJob(spark, "hourly_profile", data_dir, output, checkpoint, options)
     stations = read_table(spark, data_dir, "stations")
-    profile = job.state("profile", "station_id", "hour_of_day")
+    hour = ["station_id", "hour_of_day"]
+    profile = job.state("profile", *hour)
 
-    def upsert_hours(changed: DataFrame, version: int) -> None:
-        profile.write(job.result(pricing.with_learned_price(changed.join(stations, "station_id")), PROFILE), version)
+    def added_up(counts: DataFrame) -> DataFrame:
+        totals = summed(counts, hour).join(stations, "station_id")
+        return job.result(pricing.with_learned_price(totals), PROFILE)
 
-    job.run(pricing.hourly_counts(pricing.observations(job.stream("price_updates"), stations)), upsert_hours)
+    def add_readings(readings: DataFrame, version: int) -> None:
+        profile.merge(pricing.hourly_counts(pricing.observations(readings, stations)), version, added_up)
+
+    job.run(job.stream("price_updates").select(*pricing.METER_READING), add_readings, job.inbox())
     return job.result(profile.read(), PROFILE)
 
 
 def stream_slot_metrics(
-    spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Keep charging activity and cost per station in 15-minute ``windows`` of event time.
 
     Commands that took over 15 minutes to arrive go to ``late_commands`` instead. Lateness is read from
     each command's own two times rather than from a watermark, which would depend on how batches fall.
     """
-    job = StreamJob(spark, "slot_metrics", data_dir, output, checkpoint, pace)
+    job = StreamJob(spark, "slot_metrics", data_dir, output, checkpoint, options)
     window = ["fleet_id", "station_id", "window_start"]
     windows, late = job.state("windows", *window), job.feed("late_commands")
 
@@ -92,5 +113,5 @@ def stream_slot_metrics(
         windows.merge(metrics.slot_metrics(commands), version, lambda rows: summed(rows, window))
         late.write(commands.where(is_late(F.col("ts"), F.col("arrived_at"))), version)
 
-    job.run(job.stream("charging_commands").dropDuplicates(["seq"]), add_commands)
+    job.run(job.stream("charging_commands"), add_commands, job.inbox())
     return job.result(windows.read(), SLOT_METRICS)

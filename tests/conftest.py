@@ -31,6 +31,7 @@ def spark():
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "8g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.showConsoleProgress", "false")
         # An offset of 5:45 exposes any result that depends on the session's time zone.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
@@ -48,7 +49,11 @@ def awkward_dir(spark, tmp_path_factory):
 
 @pytest.fixture
 def data_dir(request, awkward_dir):
-    return awkward_dir if request.param == "awkward" else os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return (
+        awkward_dir
+        if request.param == "awkward"
+        else os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    )
 
 
 @pytest.fixture

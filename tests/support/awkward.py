@@ -31,7 +31,15 @@ COORDINATES = [None, 5.0, 5.0, 5.3, 2.0, 8.0, 12.0, 0.0, 20.0, -3.0, 26.0]
 PRICES = [None, 0.0, -4.0, 25.0, 30.0, 45.0, 50.0, 65.0, 90.0, 120.0, 125.0, 160.0]
 GROUPS = ["heuristic", "heuristic", "ai", "ai", "ai", "AI", None]
 ACTIONS = ["START_CHARGING"] * 5 + ["STOP_CHARGING"] * 4 + ["SET_TARGET", "start_charging", "PING"]
-REASONS = [None, "emergency", "EMERGENCY stop", "reserved", "Station Full", "in_transit, full", "price too high"]
+REASONS = [
+    None,
+    "emergency",
+    "EMERGENCY stop",
+    "reserved",
+    "Station Full",
+    "in_transit, full",
+    "price too high",
+]
 
 
 def tables(seed: int = 7) -> dict[str, list[dict]]:
@@ -82,11 +90,21 @@ class _Builder:
 
     def add_fleet(self, fleet_id: int, saved_at: datetime, stations: int, cars: int, ticks: int) -> None:
         self.fleet_id, self.now = fleet_id, saved_at.hour * 4 + saved_at.minute // 15
-        self.stations = [f"station_{fleet_id}{mark}{n}" for n, mark in zip(range(stations), "_:_é" * stations)]
+        self.stations = [
+            f"station_{fleet_id}{mark}{n}" for n, mark in zip(range(stations), "_:_é" * stations)
+        ]
         self.named_stations = [*self.stations, f"retired_{fleet_id}"]
         self.spots = [(5.0, 5.0), (2.0, 8.0), (8.0, 2.0), (5.0, 5.25)]
-        self.spots += [(float(self.random.randrange(21)), float(self.random.randrange(21))) for _ in self.stations]
-        odd_ids = [f"H_CAR_{fleet_id}", f"h_car_{fleet_id}01 ", f"hxcar_{fleet_id}", f"～{fleet_id}", f"\U0001f697{fleet_id}"]
+        self.spots += [
+            (float(self.random.randrange(21)), float(self.random.randrange(21))) for _ in self.stations
+        ]
+        odd_ids = [
+            f"H_CAR_{fleet_id}",
+            f"h_car_{fleet_id}01 ",
+            f"hxcar_{fleet_id}",
+            f"～{fleet_id}",
+            f"\U0001f697{fleet_id}",
+        ]
         twins = [f"{side}_car_{fleet_id}{n:02d}" for n in range(cars) for side in "ha"]
         self.cars = (twins[:2] + odd_ids + twins[2:])[: cars + 4]
         if fleet_id != FLEET_WITHOUT_CLOCK:
@@ -101,31 +119,65 @@ class _Builder:
     def add_stations(self) -> None:
         for station_id in self.stations:
             x, y = self.pick(self.spots)
-            settings = {"base_price": self.pick([40.0, 50.0, 50.0, 62.5]), "capacity": self.pick([0, 1, 1, 2, 2, 3, 5])}
+            settings = {
+                "base_price": self.pick([40.0, 50.0, 50.0, 62.5]),
+                "capacity": self.pick([0, 1, 1, 2, 2, 3, 5]),
+            }
             self.add("stations", station_id=station_id, station_name="Yard", x=x, y=y, **settings)
         for station_id in self.named_stations:
             if (price := self.pick(PRICES)) is not None:
                 self.add("station_prices", station_id=station_id, price=price)
         hours = [self.pick([*PRICES, math.nan]) for _ in range({3: 0, 5: 3}.get(self.fleet_id, 9))]
-        self.add("price_outlooks", prices=hours, current_idx=self.pick([0, 1, 2]), station_capacity={1: 18, 2: 0}.get(self.fleet_id))
+        self.add(
+            "price_outlooks",
+            prices=hours,
+            current_idx=self.pick([0, 1, 2]),
+            station_capacity={1: 18, 2: 0}.get(self.fleet_id),
+        )
 
     def add_cars(self, saved: list[str]) -> None:
         for car_id in saved:
-            flags = {"managed": self.pick([False, True]), "emergency_charging": self.flag(), "was_charging": self.flag()}
-            self.add("car_states", car_id=car_id, sessions_used=self.pick([None, 0, 0, 1, 2, 4]), **flags, **self.readings())
+            flags = {
+                "managed": self.pick([False, True]),
+                "emergency_charging": self.flag(),
+                "was_charging": self.flag(),
+            }
+            self.add(
+                "car_states",
+                car_id=car_id,
+                sessions_used=self.pick([None, 0, 0, 1, 2, 4]),
+                **flags,
+                **self.readings(),
+            )
         for car_id in self.cars:
-            station_id, slots = self.pick(self.named_stations + self.named_stations[-1:]), self.slots(self.now)
+            station_id, slots = (
+                self.pick(self.named_stations + self.named_stations[-1:]), self.slots(self.now)
+            )
             if self.random.random() < 0.7:
-                made = {"planned_soc": self.pick([0.2, 0.3, 0.5]), "planned_at_idx": self.now - self.pick([1, 2, 15, 16])}
+                made = {
+                    "planned_soc": self.pick([0.2, 0.3, 0.5]),
+                    "planned_at_idx": self.now - self.pick([1, 2, 15, 16]),
+                }
                 self.add("car_plans", car_id=car_id, station_id=station_id, reserved_slots=slots, **made)
             stray = [(self.pick(self.named_stations), slot) for slot in self.slots(self.now)[:1]]
-            for booked_at, slot in sorted({*[(station_id, slot) for slot in slots[self.pick([0, 0, 1]) :]], *stray}):
+            for booked_at, slot in sorted(
+                {*[(station_id, slot) for slot in slots[self.pick([0, 0, 1]) :]], *stray}
+            ):
                 self.add("bookings", station_id=booked_at, slot_idx=slot, car_id=car_id)
         states = [[self.random.randrange(3) for _ in range(13)] for _ in range(4)]
         for place, car_id in enumerate(self.cars[::2]):
-            for step in self.random.sample(range(2_000), 720 if (self.fleet_id, place) == (1, 0) else self.random.randrange(9)):
+            for step in self.random.sample(
+                range(2_000), 720 if (self.fleet_id, place) == (1, 0) else self.random.randrange(9)
+            ):
                 lesson = {"action": self.random.randrange(4), "reward": self.pick([-5.0, -1.0, 7.25, 20.0])}
-                self.add("q_transitions", car_id=car_id, step=step, state=self.pick(states[:3]), next_state=self.pick(states), **lesson)
+                self.add(
+                    "q_transitions",
+                    car_id=car_id,
+                    step=step,
+                    state=self.pick(states[:3]),
+                    next_state=self.pick(states),
+                    **lesson,
+                )
 
     def times(self, start: datetime) -> dict:
         arrived_at = start + timedelta(minutes=self.pick([0, 0, 1, 5, 10, 14]))
@@ -135,12 +187,20 @@ class _Builder:
     def add_tick(self, start: datetime, reporting: list[str]) -> None:
         slot = start.hour * 4 + start.minute // 15
         for car_id in self.random.choices([*reporting, None, ""], k=3 * len(reporting) // 2):
-            trip = {"in_transit": self.flag(), "target_x": self.pick(COORDINATES), "target_y": self.pick(COORDINATES)}
+            trip = {
+                "in_transit": self.flag(),
+                "target_x": self.pick(COORDINATES),
+                "target_y": self.pick(COORDINATES),
+            }
             times = self.times(start) | self.pick([{}] * 9 + [{"ts": None}])
             self.add("telemetry", car_id=car_id, **times, **self.readings(), **trip)
-            self.add_raw("cars_real", start, self.rows["telemetry"][-1] | {"id": self.pick([car_id] * 9 + [17])}, 0.2)
+            self.add_raw(
+                "cars_real", start, self.rows["telemetry"][-1] | {"id": self.pick([car_id] * 9 + [17])}, 0.2
+            )
         for station_id in self.random.choices([*self.named_stations, None], k=len(self.stations) + 3):
-            self.add("price_updates", station_id=station_id, interval_idx=slot, **self.times(start), **self.meter())
+            self.add(
+                "price_updates", station_id=station_id, interval_idx=slot, **self.times(start), **self.meter()
+            )
         for car_id in self.random.choices(self.cars, k=3 * len(reporting) // 2):
             self.add("charging_commands", car_id=car_id, **self.times(start), **self.command(start, slot))
             self.add_raw("charging_commands", start, self.rows["charging_commands"][-1], 0.2)
@@ -169,15 +229,31 @@ class _Builder:
         }
 
     def some_stations(self) -> list[str]:
-        return self.random.sample(self.named_stations, self.random.randrange(min(4, len(self.named_stations) + 1)))
+        return self.random.sample(
+            self.named_stations, self.random.randrange(min(4, len(self.named_stations) + 1))
+        )
 
     def price_message(self, slot: int | None) -> dict:
         def components() -> dict:
-            return {"instant_price": self.pick(PRICES[:4]), "hist_price": self.pick([None, "n/a", 41]), "compound_boost": self.flag()}
+            return {
+                "instant_price": self.pick(PRICES[:4]),
+                "hist_price": self.pick([None, "n/a", 41]),
+                "compound_boost": self.flag(),
+            }
 
         def entry() -> dict:
-            hours = {str(hour): {"peak_count": self.pick([None, 1, 3]), "total_count": self.pick([3, 4, 5])} for hour in (0, 9, 23)}
-            return self.meter() | components() | {"price_state": self.pick(["peak", 3]), "hourly_profile": self.pick([None, {}, hours, hours])}
+            hours = {
+                str(hour): {"peak_count": self.pick([None, 1, 3]), "total_count": self.pick([3, 4, 5])}
+                for hour in (0, 9, 23)
+            }
+            return (
+                self.meter()
+                | components()
+                | {
+                    "price_state": self.pick(["peak", 3]),
+                    "hourly_profile": self.pick([None, {}, hours, hours]),
+                }
+            )
 
         stations = self.pick([None, *[{name: entry() for name in self.some_stations()}] * 4])
         kind = self.pick(["DYNAMIC_PRICE"] * 6 + ["dynamic_price"])
@@ -189,17 +265,26 @@ class _Builder:
             return [self.pick(PRICES[3:]) for _ in range(self.pick([0, 5, 96, 96, 96]))]
 
         def figures() -> dict:
-            counts = {name: self.pick([None, 0, 2, 9]) for name in ("charge_count", "emergency_count", "car_count")}
+            counts = {
+                name: self.pick([None, 0, 2, 9]) for name in ("charge_count", "emergency_count", "car_count")
+            }
             return counts | {"avg_cost_eur": self.pick([None, 0.125]), "avg_soc": self.pick(SOCS)}
 
-        learners = {car_id: {"epsilon": 0.75, "steps": self.pick([1, 8, None])} for car_id in self.random.sample(self.cars, 2)}
+        learners = {
+            car_id: {"epsilon": 0.75, "steps": self.pick([1, 8, None])}
+            for car_id in self.random.sample(self.cars, 2)
+        }
         return {
             "type": "RESERVATION_STATUS",
             "car_id": self.cars[0],
             "projected_prices": curve(),
-            "reservation_counts_per_station": {name: dict.fromkeys(self.slots(90), 2) for name in self.some_stations()},
+            "reservation_counts_per_station": {
+                name: dict.fromkeys(self.slots(90), 2) for name in self.some_stations()
+            },
             "stations": {name: {"projected_prices": curve()} for name in self.some_stations()},
-            "group_metrics": self.pick([None, *[{group: figures() for group in self.random.sample(GROUPS[1:6], 3)}] * 4]),
+            "group_metrics": self.pick(
+                [None, *[{group: figures() for group in self.random.sample(GROUPS[1:6], 3)}] * 4]
+            ),
             "q_agent_stats": self.pick([None, {"per_car": learners}]),
         }
 
@@ -210,8 +295,34 @@ class _Builder:
         times = self.times(start)
         body = {name: value for name, value in fields.items() if not isinstance(value, datetime)}
         body |= {"group": body.get("car_group"), "timestamp": (times["ts"] - EPOCH).total_seconds()}
-        body |= self.pick([{}] * 5 + [{"current_soc": "0.5", "reason": 4, "reserved_slots": "[1]", "x": {"x": 1}, "plugged_in": [True]}])
+        body |= self.pick(
+            [{}] * 5
+            + [
+                {
+                    "current_soc": "0.5",
+                    "reason": 4,
+                    "reserved_slots": "[1]",
+                    "x": {"x": 1},
+                    "plugged_in": [True],
+                }
+            ]
+        )
         text = json.dumps(body, ensure_ascii=self.pick([False, True]), indent=self.pick([None, 1]))
-        broken = [None, "", "null", f"[{text}]", text[:-1], text + "}", text + text, f"{text},{text}", text.replace('"', "'")]
+        broken = [
+            None,
+            "",
+            "null",
+            f"[{text}]",
+            text[:-1],
+            text + "}",
+            text + text,
+            f"{text},{text}",
+            text.replace('"', "'"),
+        ]
         payload = self.pick([text] * 8 + [f" {text}\n", self.pick(broken), self.pick(broken)])
-        self.add("topic_messages", arrived_at=times["arrived_at"], topic=self.pick([topic] * 30 + ["alarms"]), payload=payload)
+        self.add(
+            "topic_messages",
+            arrived_at=times["arrived_at"],
+            topic=self.pick([topic] * 30 + ["alarms"]),
+            payload=payload,
+        )

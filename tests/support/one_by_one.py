@@ -113,7 +113,9 @@ class Controller:
         if choice is not None:
             stations = by_distance(car, stations)[:3][choice : choice + 1]
         offers = [(station, self.cheapest(station, now, need)) for station in stations]
-        return [(station, slots) for station, slots in offers if len(slots) >= (need if choice is None else 1)]
+        return [
+            (station, slots) for station, slots in offers if len(slots) >= (need if choice is None else 1)
+        ]
 
     def plan(self, fleet_id: int, now: int, choices: dict[str, int] | None = None) -> list[dict]:
         """Let the cars book. With ``choices``, learners follow them rather than the cost rule."""
@@ -124,10 +126,19 @@ class Controller:
             self.plans.pop(car_id, None)
             learner = choices is not None and car["car_group"] == "ai" and 0.15 <= soc < 0.5
             row = {"fleet_id": fleet_id, "car_id": car_id, "slots_needed": need_of(soc), "learner": learner}
-            row |= {"choice": int(choices[car_id]) if learner else None, "station_id": None, "slots": [], "total_eur": None}
+            row |= {
+                "choice": int(choices[car_id]) if learner else None,
+                "station_id": None,
+                "slots": [],
+                "total_eur": None,
+            }
             if offers := self.offers(car, now, row["choice"]):
                 station, slots = min(offers, key=lambda offer: round(self.total(car, *offer), 9))
-                row |= {"station_id": station["station_id"], "slots": slots, "total_eur": self.total(car, station, slots)}
+                row |= {
+                    "station_id": station["station_id"],
+                    "slots": slots,
+                    "total_eur": self.total(car, station, slots),
+                }
                 self.book(car_id, station["station_id"], slots)
                 made = {"reserved_slots": slots, "planned_soc": soc, "planned_at_idx": now}
                 self.plans[car_id] = {"car_id": car_id, "station_id": station["station_id"], **made}
@@ -151,21 +162,31 @@ class Controller:
         if soc >= 0.99:
             return [], "full", None
         if self.bucket(car, now) == 0:
-            haven = next((station["station_id"] for station in self.open_nearby(car, now)), None)
-            return [(home if plan else None, "emergency"), (haven, "emergency")], "station full", haven
+            fallback_id = next((station["station_id"] for station in self.open_nearby(car, now)), None)
+            return (
+                [(home if plan else None, "emergency"), (fallback_id, "emergency")],
+                "station full",
+                fallback_id,
+            )
         if self.bucket(car, now) == 1:
             return ([(home, "reserved")], "station full", home) if there else ([], "in_transit", home)
         tries = [(home, "arrived")] if there else []
         limit = (125 if soc < 0.3 else 90 if soc < 0.5 else 0) + (30 if car.get("was_charging") else 0)
         if self.live_price(home) > limit:
             return tries, "price too high", None
-        return tries + [(s["station_id"], "opportunistic") for s in by_distance(car, stations)], "station full", None
+        return (
+            tries + [(s["station_id"], "opportunistic") for s in by_distance(car, stations)],
+            "station full",
+            None,
+        )
 
     def command(self, fleet_id: int, now: int) -> list[dict]:
         """Hand out the chargers, and move every car on by a tick."""
         vacancy = Counter({station["station_id"]: station["capacity"] for station in self.stations[fleet_id]})
         rows = []
-        for car in sorted(self.cars[fleet_id].values(), key=lambda car: (self.bucket(car, now), soc_of(car), car["car_id"])):
+        for car in sorted(
+            self.cars[fleet_id].values(), key=lambda car: (self.bucket(car, now), soc_of(car), car["car_id"])
+        ):
             tries, refusal, named = self.wishes(car, now)
             granted = next((wish for wish in tries if vacancy[wish[0]] > 0), None)
             station_id, reason = granted or (named, refusal)
@@ -173,11 +194,20 @@ class Controller:
                 vacancy[station_id] -= 1
                 before = given(car["current_battery_kwh"], 60.0)
                 kwh = max(before, min(60.0, before + 2.75))
-                car.update(current_battery_kwh=kwh, current_soc=kwh / 60, managed=True, emergency_charging=reason == "emergency")
+                car.update(
+                    current_battery_kwh=kwh,
+                    current_soc=kwh / 60,
+                    managed=True,
+                    emergency_charging=reason == "emergency",
+                )
             elif car["plugged_in"]:
                 stays = self.bucket(car, now) == 2 or reason == "full"
                 car.update(managed=False, emergency_charging=car["emergency_charging"] and stays)
-            car.update(plugged_in=bool(granted), was_charging=bool(granted), emergency_charging=bool(car["emergency_charging"]))
+            car.update(
+                plugged_in=bool(granted),
+                was_charging=bool(granted),
+                emergency_charging=bool(car["emergency_charging"]),
+            )
             plan = self.plans.get(car["car_id"], {})
             command = {
                 "interval_idx": now,
@@ -199,15 +229,22 @@ class Controller:
     def tick(self, fleet_id: int, now: int, choices: dict[str, int] | None = None) -> list[dict]:
         planned = {row["car_id"]: row["choice"] for row in self.plan(fleet_id, now, choices)}
         commands = self.command(fleet_id, now)
-        return [row | {"replanned": row["car_id"] in planned, "choice": planned.get(row["car_id"])} for row in commands]
+        return [
+            row | {"replanned": row["car_id"] in planned, "choice": planned.get(row["car_id"])}
+            for row in commands
+        ]
 
     def absorb(self, fleet_id: int, reports: list[dict], updates: list[dict]) -> None:
         for report in sorted(reports, key=lambda row: row["seq"]):
             if not report["car_id"]:
                 continue
-            car = self.cars[fleet_id].setdefault(report["car_id"], {"fleet_id": fleet_id, "car_id": report["car_id"]})
+            car = self.cars[fleet_id].setdefault(
+                report["car_id"], {"fleet_id": fleet_id, "car_id": report["car_id"]}
+            )
             if car.get("managed"):
-                car.update({name: report[name] for name in ("priority", "x", "y") if report[name] is not None})
+                car.update(
+                    {name: report[name] for name in ("priority", "x", "y") if report[name] is not None}
+                )
                 car.update(plugged_in=report["plugged_in"])
             else:
                 car.update({name: report[name] for name in REPORTED}, managed=False, emergency_charging=None)
@@ -234,8 +271,13 @@ class Controller:
         for fleet in self.fleets:
             fleet_id, date, done = fleet["fleet_id"], fleet["saved_at"].date(), datetime.min
             reports, updates = (log[fleet_id] for log in logs)
-            for start in sorted({quarter_of(row["arrived_at"]) for row in reports if row["arrived_at"] >= fleet["saved_at"]}):
-                due = [[row for row in log if done <= row["arrived_at"] < start + QUARTER] for log in (reports, updates)]
+            for start in sorted(
+                {quarter_of(row["arrived_at"]) for row in reports if row["arrived_at"] >= fleet["saved_at"]}
+            ):
+                due = [
+                    [row for row in log if done <= row["arrived_at"] < start + QUARTER]
+                    for log in (reports, updates)
+                ]
                 self.absorb(fleet_id, *due)
                 if start.date() != date:
                     self.clear(fleet_id, {*self.cars[fleet_id], *(row["car_id"] for row in reports)})
@@ -247,7 +289,9 @@ class Controller:
         return commands, totals
 
     def _totals(self, fleet_id: int, now: int, rows: list[dict]) -> dict:
-        cells = [(station["station_id"], slot) for station in self.stations[fleet_id] for slot in range(now, 96)]
+        cells = [
+            (station["station_id"], slot) for station in self.stations[fleet_id] for slot in range(now, 96)
+        ]
         return {
             "cars": len(rows),
             "new_plans": sum(row["replanned"] and row["plan_station_id"] is not None for row in rows),
@@ -260,4 +304,6 @@ class Controller:
 
     def each_fleet(self, step, *arguments) -> list[dict]:
         """The rows of ``plan``, ``command`` or ``tick`` for every fleet at its saved slot."""
-        return [row for fleet in self.fleets for row in step(fleet["fleet_id"], fleet["interval_idx"], *arguments)]
+        return [
+            row for fleet in self.fleets for row in step(fleet["fleet_id"], fleet["interval_idx"], *arguments)
+        ]

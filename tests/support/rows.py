@@ -60,7 +60,9 @@ def pick(rows: list[dict], *columns: str) -> list[dict]:
     return [{column: row[column] for column in columns} for row in rows]
 
 
-def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict], tolerance: float = 1e-9) -> None:
+def assert_same_rows(
+    actual: DataFrame | list[dict], expected: DataFrame | list[dict], tolerance: float = 1e-9
+) -> None:
     """The same rows in any order; floating-point numbers may differ by the tolerance."""
     actual, expected = sorted(rows_of(actual), key=_order), sorted(rows_of(expected), key=_order)
     for got, wanted in zip(actual, expected):

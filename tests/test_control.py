@@ -8,7 +8,7 @@ from datetime import datetime
 
 import pytest
 
-from ampyard.operators.state import Strategy
+from ampyard.operators.control.state import Strategy
 from ampyard.plans import control
 from ampyard.plans.learning import policy_reward, policy_state
 from tests.support.one_by_one import QUARTER, Controller, soc_of
@@ -30,12 +30,25 @@ def city(stations, cars, crowding=0.0, seed=1):
 
     def car(number):
         place = spot() | ({"x": 3.0, "y": 3.0} if draw.random() < crowding else {})
-        return place | {"car_id": f"car_{number}", "car_group": "ai", "managed": False, "current_soc": draw.uniform(0.05, 0.5)}
+        return place | {
+            "car_id": f"car_{number}",
+            "car_group": "ai",
+            "managed": False,
+            "current_soc": draw.uniform(0.05, 0.5),
+        }
 
     def station(number):
-        return spot() | {"station_id": f"s{number}", "base_price": draw.uniform(40, 75), "capacity": draw.randint(2, 8)}
+        return spot() | {
+            "station_id": f"s{number}",
+            "base_price": draw.uniform(40, 75),
+            "capacity": draw.randint(2, 8),
+        }
 
-    return {"fleets": [NOON], "stations": list(map(station, range(stations))), "car_states": list(map(car, range(cars)))}
+    return {
+        "fleets": [NOON],
+        "stations": list(map(station, range(stations))),
+        "car_states": list(map(car, range(cars))),
+    }
 
 
 def check_plan(result, folder, output, learning):
@@ -52,17 +65,21 @@ def test_cost_rule_plan_equals_booking_one_by_one(spark, data_dir, tmp_path):
     targets = [json.loads(row["payload"]) for row in read_rows(tmp_path / "plan", "messages")]
     placed = [(row["car_id"], plain.station[row["station_id"]]) for row in rows if row["slots"]]
     assert Counter((t["action"], t["car_id"], t["station_id"], t["station_x"], t["station_y"]) for t in targets) == Counter(
-        ("SET_TARGET", car_id, station["station_id"], station["x"], station["y"]) for car_id, station in placed
+        ("SET_TARGET", car_id, station["station_id"], station["x"], station["y"])
+        for car_id, station in placed
     )
 
 
 def test_learning_plan_follows_from_the_choices(spark, data_dir, tmp_path):
-    rows, _ = check_plan(control.plan_tick_learning(spark, data_dir, tmp_path), data_dir, tmp_path, learning=True)
+    rows, _ = check_plan(
+        control.plan_tick_learning(spark, data_dir, tmp_path), data_dir, tmp_path, learning=True
+    )
     chosen = {row["car_id"]: row["choice"] for row in rows if row["learner"]}
     transitions = read_rows(tmp_path / "plan", "q_transitions")
     assert {row["car_id"]: row["action"] for row in transitions} == chosen
     first_values = [
-        row | {"state_key": "".join(map(str, row["state"])), "q_value": 0.15 * row["reward"]} for row in transitions
+        row | {"state_key": "".join(map(str, row["state"])), "q_value": 0.15 * row["reward"]}
+        for row in transitions
     ]
     columns = ["fleet_id", "car_id", "state_key", "action", "q_value"]
     assert_same_rows(read_rows(tmp_path / "plan", "q_values"), pick(first_values, *columns))
@@ -77,36 +94,57 @@ def test_untrained_learners_explore_evenly_and_repeatably(spark, folder_of):
     for choice in (1, 2, 3):
         assert abs(counts[choice] - 0.2 * counts.total()) <= 2 * math.sqrt(counts.total()) + 1
     assert_same_rows(control.plan_tick_learning(spark, folder), rows)
-    assert choices_in(rows_of(control.plan_tick_learning(spark, folder, strategy=Strategy(seed=1)))) != choices_in(rows)
+    assert (
+        choices_in(rows_of(control.plan_tick_learning(spark, folder, strategy=Strategy(seed=1))))
+        != choices_in(rows)
+    )
 
 
 def test_a_lone_learner_sees_and_earns_what_the_reports_say(spark, awkward_dir, folder_of, tmp_path):
-    stations, bookings, prices = (read_rows(awkward_dir, name) for name in ("stations", "bookings", "station_prices"))
+    stations, bookings, prices = (
+        read_rows(awkward_dir, name) for name in ("stations", "bookings", "station_prices")
+    )
     tables = {name: [] for name in ("fleets", "stations", "bookings", "station_prices", "car_states")}
     for fleet_id in range(40):
         draw = random.Random(fleet_id)
         own = draw.sample([row for row in stations if row["fleet_id"] == 1], draw.randrange(6))
         for name, rows in (("stations", own), ("bookings", bookings), ("station_prices", prices)):
-            tables[name] += [row | {"fleet_id": fleet_id, "station_id": f"{fleet_id}/{row['station_id']}"} for row in rows]
+            tables[name] += [
+                row | {"fleet_id": fleet_id, "station_id": f"{fleet_id}/{row['station_id']}"} for row in rows
+            ]
         tables["fleets"].append(NOON | {"fleet_id": fleet_id, "interval_idx": draw.choice([66, 68, 70, 94])})
-        car = {"car_id": f"learner_{fleet_id}", "car_group": "ai", "current_soc": draw.choice([0.2, 0.3]), "managed": False}
+        car = {
+            "car_id": f"learner_{fleet_id}",
+            "car_group": "ai",
+            "current_soc": draw.choice([0.2, 0.3]),
+            "managed": False,
+        }
         tables["car_states"].append(car | {"fleet_id": fleet_id, "x": draw.uniform(0, 12)})
     folder = folder_of(**tables)
 
     control.plan_tick_learning(spark, folder, tmp_path, Strategy(observe_booking=True))
     transitions = read_rows(tmp_path / "plan", "q_transitions")
-    assert_same_rows(pick(transitions, "car_id", "state"), policy_state(spark, folder).select("car_id", "state"))
+    assert_same_rows(
+        pick(transitions, "car_id", "state"), policy_state(spark, folder).select("car_id", "state")
+    )
     rewards = {(row["car_id"], row["action"]): row["reward"] for row in rows_of(policy_reward(spark, folder))}
     assert all(row["reward"] == pytest.approx(rewards[row["car_id"], row["action"]]) for row in transitions)
     assert any(row["next_state"] != row["state"] for row in transitions)
 
 
-@pytest.mark.parametrize("lowered", [{"task_cars": 17}, {"task_stations": 63}], ids=["many cars", "many stations"])
-def test_planning_in_blocks_equals_booking_one_by_one(spark, awkward_dir, folder_of, limits, tmp_path, lowered):
+@pytest.mark.parametrize(
+    "lowered", [{"task_cars": 17}, {"task_stations": 63}], ids=["many cars", "many stations"]
+)
+def test_planning_in_blocks_equals_booking_one_by_one(
+    spark, awkward_dir, folder_of, limits, tmp_path, lowered
+):
     tables = city(stations=70, cars=24, crowding=0.7)
     tables["fleets"] = [NOON | {"interval_idx": 74}]
     tables["stations"] = [row | {"capacity": 1} for row in tables["stations"]]
-    tables["car_states"] = [row | {"car_group": "ai" if place % 4 == 0 else None} for place, row in enumerate(tables["car_states"])]
+    tables["car_states"] = [
+        row | {"car_group": "ai" if place % 4 == 0 else None}
+        for place, row in enumerate(tables["car_states"])
+    ]
     tables["bookings"] = [{"station_id": f"s{n}", "slot_idx": 74, "car_id": f"car_{n}"} for n in range(24)]
     folder = folder_of(**tables) if "task_stations" in lowered else awkward_dir
     limits(**lowered)
@@ -171,12 +209,17 @@ def test_tiny_districts_still_fill_all_room(spark, folder_of, limits):
 def check_commands(spark, folder, output):
     result, plain = control.tick_commands(spark, folder, output), Controller(folder)
     assert_same_rows(result, pick(plain.each_fleet(plain.command), *result.columns))
-    assert_same_rows(read_rows(output / "commands", "car_states"), [car for cars in plain.cars.values() for car in cars.values()])
+    assert_same_rows(
+        read_rows(output / "commands", "car_states"),
+        [car for cars in plain.cars.values() for car in cars.values()],
+    )
 
 
 def test_allocation_equals_serving_one_by_one(spark, data_dir):
     result, plain = control.allocate_tick(spark, data_dir), Controller(data_dir)
-    expected = [row if row["charging"] else row | {"station_id": None} for row in plain.each_fleet(plain.command)]
+    expected = [
+        row if row["charging"] else row | {"station_id": None} for row in plain.each_fleet(plain.command)
+    ]
     assert_same_rows(result, pick(expected, *result.columns))
 
 
@@ -196,34 +239,61 @@ def test_whole_tick_saves_the_next_state_and_sends_every_message(spark, data_dir
     assert_same_rows(rows, pick(expected, *result.columns))
 
     saved = tmp_path / "tick"
-    sent = [json.loads(row["payload"]) | {"fleet_id": row["fleet_id"]} for row in read_rows(saved, "messages")]
+    sent = [
+        json.loads(row["payload"]) | {"fleet_id": row["fleet_id"]} for row in read_rows(saved, "messages")
+    ]
     commands = [message for message in sent if "reason" in message]
-    fields = ["car_id", "action", "station_id", "reason", "power_kw", "charging_price", "reserved", "reserved_slots", "new_soc"]
+    fields = [
+        "car_id",
+        "action",
+        "station_id",
+        "reason",
+        "power_kw",
+        "charging_price",
+        "reserved",
+        "reserved_slots",
+        "new_soc",
+    ]
     assert_same_rows(pick(commands, *fields), pick(expected, *fields))
     targets = {m["car_id"]: m["station_id"] for m in sent if m.get("action") == "SET_TARGET"}
-    assert targets == {row["car_id"]: row["plan_station_id"] for row in rows if row["replanned"] and row["reserved_slots"]}
+    assert targets == {
+        row["car_id"]: row["plan_station_id"] for row in rows if row["replanned"] and row["reserved_slots"]
+    }
     statuses = grouped([message for message in sent if "type" in message], "fleet_id")
     assert len(statuses) == len(plain.fleets)
     for fleet_id, cars in grouped(expected, "fleet_id").items():
         groups = [group for status in statuses[fleet_id] for group in status["group_metrics"].values()]
         assert sum(group["car_count"] for group in groups) == len(cars)
         assert sum(group["charge_count"] for group in groups) == sum(car["charging"] for car in cars)
-        listed = sorted(car_id for status in statuses[fleet_id] for car_id in status["q_agent_stats"]["per_car"])
+        listed = sorted(
+            car_id for status in statuses[fleet_id] for car_id in status["q_agent_stats"]["per_car"]
+        )
         assert listed == sorted(car["car_id"] for car in cars if car["choice"] is not None)
 
     after, next_slot = Controller(saved), {}
     for fleet in plain.fleets:
         start = fleet["saved_at"] + QUARTER
-        fleet.update(saved_at=start, interval_idx=(fleet["interval_idx"] + 1) % 96, day_of_week=start.weekday())
-        owned = [*plain.cars[fleet["fleet_id"]], *(station["station_id"] for station in plain.stations[fleet["fleet_id"]])]
+        fleet.update(
+            saved_at=start, interval_idx=(fleet["interval_idx"] + 1) % 96, day_of_week=start.weekday()
+        )
+        owned = [
+            *plain.cars[fleet["fleet_id"]],
+            *(station["station_id"] for station in plain.stations[fleet["fleet_id"]]),
+        ]
         next_slot |= dict.fromkeys(owned, fleet["interval_idx"])
         if not fleet["interval_idx"]:
             plain.clear(fleet["fleet_id"], set(plain.cars[fleet["fleet_id"]]))
-    ahead = [b for b in plain.bookings() if b["slot_idx"] >= next_slot.get(b["station_id"], next_slot.get(b["car_id"], 0))]
+    ahead = [
+        b
+        for b in plain.bookings()
+        if b["slot_idx"] >= next_slot.get(b["station_id"], next_slot.get(b["car_id"], 0))
+    ]
     assert_same_rows(after.fleets, plain.fleets)
     assert_same_rows(after.bookings(), ahead)
     assert_same_rows(list(after.plans.values()), list(plain.plans.values()))
-    assert_same_rows(read_rows(saved, "car_states"), [car for cars in plain.cars.values() for car in cars.values()])
+    assert_same_rows(
+        read_rows(saved, "car_states"), [car for cars in plain.cars.values() for car in cars.values()]
+    )
 
 
 def test_a_tick_can_be_repeated_and_continued(spark, awkward_dir, tmp_path):

@@ -30,11 +30,16 @@ def learn(folder):
     """Every update, and the final values by car and state."""
     values, steps, updates = defaultdict(lambda: [0.0] * 4), Counter(), []
     for row in distinct_steps(folder):
-        own, ahead = values[row["car_id"], row["state_key"]], max(values[row["car_id"], key_of(row["next_state"])])
+        own, ahead = (
+            values[row["car_id"], row["state_key"]], max(values[row["car_id"], key_of(row["next_state"])])
+        )
         before = own[row["action"]]
         own[row["action"]] = before + 0.15 * (row["reward"] + 0.85 * ahead - before)
         steps[row["car_id"]] += 1
-        progress = {"update_no": steps[row["car_id"]], "epsilon": max(0.1, 0.8 * 0.997 ** steps[row["car_id"]])}
+        progress = {
+            "update_no": steps[row["car_id"]],
+            "epsilon": max(0.1, 0.8 * 0.997 ** steps[row["car_id"]]),
+        }
         updates.append(row | progress | {"q_before": before, "q_after": own[row["action"]]})
     return updates, values
 
@@ -42,7 +47,9 @@ def learn(folder):
 def test_training_equals_the_loop_and_can_be_loaded(spark, data_dir, tmp_path):
     result, (updates, _) = learning.policy_training(spark, data_dir, tmp_path), learn(data_dir)
     cells = grouped(updates, "car_id", "state_key", "action").values()
-    expected = pick([rows[-1] | {"q_value": rows[-1]["q_after"], "visits": len(rows)} for rows in cells], *result.columns)
+    expected = pick(
+        [rows[-1] | {"q_value": rows[-1]["q_after"], "visits": len(rows)} for rows in cells], *result.columns
+    )
     assert_same_rows(result, expected)
     assert_same_rows(read_rows(tmp_path / "policy", "q_values"), expected)
     last = [rows[-1] | {"steps": len(rows)} for rows in grouped(updates, "car_id").values()]
@@ -90,7 +97,9 @@ def test_serving_explores_at_each_cars_rate_and_is_greedy_otherwise(spark, data_
 
     draws = Counter(row["action"] for row in expected if row["explored"])
     assert abs(draws.total() - sum(row["epsilon"] for row in expected)) <= 2.5 * math.sqrt(len(expected)) + 1
-    assert all(abs(draws[action] - draws.total() / 4) <= 2.2 * math.sqrt(draws.total()) + 1 for action in range(4))
+    assert all(
+        abs(draws[action] - draws.total() / 4) <= 2.2 * math.sqrt(draws.total()) + 1 for action in range(4)
+    )
 
 
 def test_the_controller_follows_saved_q_values(spark, awkward_dir, folder_of, tmp_path):
@@ -98,19 +107,28 @@ def test_the_controller_follows_saved_q_values(spark, awkward_dir, folder_of, tm
     tables["stations"] = [row | {"capacity": 0} for row in tables["stations"]]
     plan_tick_learning(spark, folder_of(**tables), tmp_path)
     seen = read_rows(tmp_path / "plan", "q_transitions")
-    tables["q_values"] = [row | {"state_key": key_of(row["state"]), "action": 2, "q_value": 9.0} for row in seen]
+    tables["q_values"] = [
+        row | {"state_key": key_of(row["state"]), "action": 2, "q_value": 9.0} for row in seen
+    ]
     tables["learners"] = [row | {"steps": 900, "epsilon": 0.1, "rewards": [1.0]} for row in seen]
-    choices = {row["car_id"]: row["choice"] for row in rows_of(plan_tick_learning(spark, folder_of(**tables)))}
+    choices = {
+        row["car_id"]: row["choice"] for row in rows_of(plan_tick_learning(spark, folder_of(**tables)))
+    }
     exploiting = [row["car_id"] for row in seen if not exploration(row["car_id"], 900, seed=0)[0]]
     assert exploiting and all(choices[car_id] == 2 for car_id in exploiting)
 
 
 def check_pooled(spark, folder):
     cells = grouped(distinct_steps(folder), "fleet_id", "state_key", "action")
-    outcomes = {cell: [(row["reward"], key_of(row["next_state"])) for row in rows] for cell, rows in cells.items()}
+    outcomes = {
+        cell: [(row["reward"], key_of(row["next_state"])) for row in rows] for cell, rows in cells.items()
+    }
     values = {}
     for _ in range(120):
-        best = {(fleet, state): max(values.get((fleet, state, action), 0.0) for action in range(4)) for fleet, state, _ in cells}
+        best = {
+            (fleet, state): max(values.get((fleet, state, action), 0.0) for action in range(4))
+            for fleet, state, _ in cells
+        }
         values = {
             cell: sum(reward + 0.85 * best.get((cell[0], ahead), 0.0) for reward, ahead in rows) / len(rows)
             for cell, rows in outcomes.items()

@@ -9,7 +9,7 @@ from functools import cache
 import numpy as np
 import pytest
 
-from ampyard.operators.patterns import Need, cheapest_mix, hours_of
+from ampyard.operators.hour_patterns import Need, cheapest_mix, hours_of
 from ampyard.plans import scheduling
 from tests.support.rows import grouped, read_rows, rows_of
 
@@ -28,7 +28,11 @@ def outlooks_of(folder):
 
 def schedulable(folder):
     outlooks = outlooks_of(folder)
-    cars = [car for car in read_rows(folder, "car_states") if None not in (car["current_soc"], car["current_battery_kwh"])]
+    cars = [
+        car
+        for car in read_rows(folder, "car_states")
+        if None not in (car["current_soc"], car["current_battery_kwh"])
+    ]
     return {car["car_id"]: (car, outlooks[car["fleet_id"]]) for car in cars if car["fleet_id"] in outlooks}
 
 
@@ -57,7 +61,11 @@ def cheapest_by_search(prices, capacity, options):
     """The lowest price sum over all ways to give each car one of its options; None if there is no way."""
     loads = {(0,) * len(prices)}
     for schedules in options:
-        grown = {tuple(used + (hour in hours) for hour, used in enumerate(load)) for load in loads for hours in schedules}
+        grown = {
+            tuple(used + (hour in hours) for hour, used in enumerate(load))
+            for load in loads
+            for hours in schedules
+        }
         loads = {load for load in grown if all(used <= room for used, room in zip(load, capacity))}
     return min((float(np.dot(load, prices)) for load in loads), default=None)
 
@@ -82,11 +90,15 @@ def test_joint_schedule_equals_exhaustive_search(seed):
     draw = random.Random(seed)
     for _ in range(60):
         horizon = draw.randint(4, 8)
-        prices = np.array([float(draw.choice([0, 10, 10, 35, 60, 999, draw.randrange(100)])) for _ in range(horizon)])
+        prices = np.array(
+            [float(draw.choice([0, 10, 10, 35, 60, 999, draw.randrange(100)])) for _ in range(horizon)]
+        )
         capacity = np.array([draw.randint(1, 3) for _ in range(horizon)])
         sizes = [draw.choice([1, 2, 2, 3, 3, 4]) for _ in range(draw.randint(1, 5))]
         cars = Counter(Need(size, draw.randint(1, min(size, 2)), draw.random() < 0.2) for size in sizes)
-        expected = cheapest_by_search(prices, capacity, [choices(0, horizon, *need) for need in cars.elements()])
+        expected = cheapest_by_search(
+            prices, capacity, [choices(0, horizon, *need) for need in cars.elements()]
+        )
 
         mix, proven = cheapest_mix(prices, capacity, cars)
         assert proven and (mix is None) == (expected is None)
@@ -109,7 +121,9 @@ def test_a_million_cars_are_no_harder_than_a_few():
 
 @pytest.mark.parametrize("all_or_nothing", [False, True])
 def test_fleet_schedules_keep_all_rules_or_fall_back(spark, data_dir, all_or_nothing):
-    cars, rows = schedulable(data_dir), rows_of(scheduling.fleet_optimal_schedule(spark, data_dir, all_or_nothing))
+    cars, rows = (
+        schedulable(data_dir), rows_of(scheduling.fleet_optimal_schedule(spark, data_dir, all_or_nothing))
+    )
     assert sorted(row["car_id"] for row in rows) == sorted(cars)
     for fleet in grouped(rows, "fleet_id").values():
         (status,) = {row["fleet_status"] for row in fleet}
@@ -121,7 +135,11 @@ def test_fleet_schedules_keep_all_rules_or_fall_back(spark, data_dir, all_or_not
             if status == "optimal" and (valid or all_or_nothing):
                 assert row["source"] == "joint" and row["hours"] in valid
             else:
-                rescue = list(range(outlook["current_idx"], len(outlook["prices"]))[:4]) if car["current_soc"] < 0.15 else []
+                rescue = (
+                    list(range(outlook["current_idx"], len(outlook["prices"]))[:4])
+                    if car["current_soc"] < 0.15
+                    else []
+                )
                 assert (row["source"], row["hours"]) == ("fallback" if rescue else "none", rescue)
         if status == "optimal":
             load = Counter(hour for row in fleet for hour in row["hours"])
@@ -134,7 +152,12 @@ def test_cars_give_way_to_each_other_where_that_is_cheapest(spark, folder_of):
         battery = {"current_soc": 0.25, "current_battery_kwh": 15.0}
         return battery | {"car_id": car_id, "fleet_id": 1, "managed": False, "sessions_used": sessions_used}
 
-    outlook = {"fleet_id": 1, "prices": [20.0, 10.0, 10.0, 500.0, 30.0], "current_idx": 0, "station_capacity": 1}
+    outlook = {
+        "fleet_id": 1,
+        "prices": [20.0, 10.0, 10.0, 500.0, 30.0],
+        "current_idx": 0,
+        "station_capacity": 1,
+    }
     folder = folder_of(price_outlooks=[outlook], car_states=[car("flexible", 0), car("one_session", 2)])
     rows = rows_of(scheduling.fleet_optimal_schedule(spark, folder))
     assert sum(row["cost_eur"] for row in rows) == pytest.approx(70 * 11 / 1000)

@@ -10,14 +10,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ampyard import catalog
-from ampyard.operators import bulletins
-from ampyard.operators.keyed import summed
+from ampyard.operators import message_reports
+from ampyard.operators.primitives.keyed import summed
 from ampyard.streaming import sinks
 from ampyard.streaming.controller import charging_control_stream
-from ampyard.streaming.runner import Pace
+from ampyard.streaming.runner import StreamOptions
 from ampyard.streaming.sinks import Feed, StateTable
 from tests.support.one_by_one import Controller, quarter_of
-from tests.support.rows import INPUT_TABLES, assert_same_rows, grouped, pick, query, read_rows, rows_of, write_rows
+from tests.support.rows import (
+    INPUT_TABLES,
+    assert_same_rows,
+    grouped,
+    pick,
+    query,
+    read_rows,
+    rows_of,
+    write_rows,
+)
 
 JOBS, SPECIFICATIONS = catalog.jobs(), catalog.specifications()
 LOGS = {
@@ -51,7 +60,11 @@ class GrowingLogs:
         """Add the rows for which ``chosen(log, row)`` holds. Rows delivered before are thereby repeated."""
         self.deliveries += 1
         for log, rows in self.rows.items():
-            write_rows(self.folder / f"{log}.parquet" / f"{self.deliveries}.parquet", log, [r for r in rows if chosen(log, r)])
+            write_rows(
+                self.folder / f"{log}.parquet" / f"{self.deliveries}.parquet",
+                log,
+                [r for r in rows if chosen(log, r)],
+            )
 
     def deliver_until(self, time: datetime, step: int = 0) -> None:
         self.deliver(lambda _, row: row["arrived_at"] < time if "arrived_at" in row else row["step"] < step)
@@ -70,7 +83,11 @@ def in_one_batch(spark, awkward_dir):
     def result(name):
         if name not in results:
             specified = name in SPECIFICATIONS
-            results[name] = query(awkward_dir, SPECIFICATIONS[name]) if specified else rows_of(JOBS[name](spark, awkward_dir))
+            results[name] = (
+                query(awkward_dir, SPECIFICATIONS[name])
+                if specified
+                else rows_of(JOBS[name](spark, awkward_dir))
+            )
         return results[name]
 
     return result
@@ -90,14 +107,18 @@ def test_controller_equals_ticking_one_by_one(spark, data_dir, tmp_path):
         messages = [json.loads(row["payload"]) for row in sent[key]]
         actions = Counter(message.get("action") for message in messages)
         assert actions["SET_TARGET"] == tick["new_plans"]
-        assert (actions["START_CHARGING"], actions["STOP_CHARGING"]) == (tick["starts"], tick["cars"] - tick["starts"])
+        assert (actions["START_CHARGING"], actions["STOP_CHARGING"]) == (
+            tick["starts"], tick["cars"] - tick["starts"]
+        )
         status = next(message for message in messages if "type" in message)
         assert sum(status["reservation_counts"].values()) == tick["open_bookings"]
         steps[tick["fleet_id"]] += sum(row["choice"] is not None for row in commands[key])
         assert status["q_agent_stats"]["steps"] == steps[tick["fleet_id"]]
 
 
-def test_fleets_beyond_the_task_limits_tick_to_the_same_commands(spark, awkward_dir, folder_of, limits, in_one_batch):
+def test_fleets_beyond_the_task_limits_tick_to_the_same_commands(
+    spark, awkward_dir, folder_of, limits, in_one_batch
+):
     def early(row, time):
         return row["fleet_id"] == 3 or (row["fleet_id"] == 2 and row[time] < datetime(2024, 3, 4, 0, 15))
 
@@ -113,7 +134,10 @@ def test_fleets_beyond_the_task_limits_tick_to_the_same_commands(spark, awkward_
 def test_restarts_stragglers_and_repeats_change_no_row(spark, awkward_dir, tmp_path, in_one_batch, name):
     logs = GrowingLogs(awkward_dir, tmp_path / "in", LOGS[name])
     draw = random.Random(3)
-    stragglers = {log: [r for r in rows if r["fleet_id"] == 1 and draw.random() < 0.2] for log, rows in logs.rows.items()}
+    stragglers = {
+        log: [r for r in rows if r["fleet_id"] == 1 and draw.random() < 0.2]
+        for log, rows in logs.rows.items()
+    }
 
     def run_with(time, step):
         def due(log, row):
@@ -135,16 +159,23 @@ def test_a_tick_split_between_batches_waits_and_runs_once(spark, awkward_dir, tm
     logs, output = GrowingLogs(awkward_dir, tmp_path / "in", LOGS[name]), tmp_path / "out"
     cut = datetime(2024, 3, 3, 23, 37)
     logs.deliver_until(cut)
-    so_far = JOBS[name](spark, str(logs.folder), output, pace=Pace(input_complete=False))
+    so_far = JOBS[name](spark, str(logs.folder), output, options=StreamOptions(input_complete=False))
     assert_same_rows(so_far, [row for row in in_one_batch(name) if row["tick_start"] < quarter_of(cut)])
 
     logs.deliver_until(datetime.max)
-    assert_same_rows(JOBS[name](spark, str(logs.folder), output, pace=Pace(files_per_batch=1)), in_one_batch(name))
+    assert_same_rows(
+        JOBS[name](spark, str(logs.folder), output, options=StreamOptions(files_per_batch=1)),
+        in_one_batch(name),
+    )
     assert not (output / "tables" / "rewinds").exists()
 
 
-@pytest.mark.parametrize("name, fails_at", [("stream_slot_metrics", "late_commands"), ("stream_policy_updates", "updates")])
-def test_a_batch_that_crashes_half_written_is_not_counted_twice(spark, awkward_dir, tmp_path, monkeypatch, in_one_batch, name, fails_at):
+@pytest.mark.parametrize(
+    "name, fails_at", [("stream_slot_metrics", "late_commands"), ("stream_policy_updates", "updates")]
+)
+def test_a_batch_that_crashes_half_written_is_not_counted_twice(
+    spark, awkward_dir, tmp_path, monkeypatch, in_one_batch, name, fails_at
+):
     logs = GrowingLogs(awkward_dir, tmp_path / "in", LOGS[name])
     logs.deliver_until(datetime(2024, 3, 1, 17, 20), step=700)
     JOBS[name](spark, str(logs.folder), tmp_path / "out")
@@ -167,18 +198,24 @@ def test_monitor_tables_agree_with_the_batch_reports(spark, awkward_dir, tmp_pat
     logs, output = GrowingLogs(awkward_dir, tmp_path / "in", ["topic_messages"]), tmp_path / "out"
     logs.deliver(lambda log, row: row["seq"] % 2)
     logs.deliver(lambda log, row: True)
-    JOBS["fleet_monitor_stream"](spark, str(logs.folder), output, pace=Pace(files_per_batch=1))
+    JOBS["fleet_monitor_stream"](spark, str(logs.folder), output, options=StreamOptions(files_per_batch=1))
 
     def specified(name):
         return query(awkward_dir, SPECIFICATIONS[name])
 
     assert_same_rows(table(spark, output, "topic_counts", "fleet_id", "topic"), specified("topic_counts"))
     assert_same_rows(table(spark, output, "learners", "car_id"), specified("reported_agent_stats"))
-    assert_same_rows(bulletins.status_by_slot(table(spark, output, "station_status", "station_id")), specified("status_latest"))
+    assert_same_rows(
+        message_reports.status_by_slot(table(spark, output, "station_status", "station_id")),
+        specified("status_latest"),
+    )
     daily = table(spark, output, "group_metrics", "fleet_id", "policy", "day")
-    assert_same_rows(bulletins.cumulative_group_metrics(daily), specified("status_metrics_cumulative"))
+    assert_same_rows(message_reports.cumulative_group_metrics(daily), specified("status_metrics_cumulative"))
     history = table(spark, output, "price_history", "station_id").where("history_offset = 0")
-    assert_same_rows(history.select("station_id", "seq"), table(spark, output, "station_prices", "station_id").select("station_id", "seq"))
+    assert_same_rows(
+        history.select("station_id", "seq"),
+        table(spark, output, "station_prices", "station_id").select("station_id", "seq"),
+    )
 
 
 def test_price_messages_carry_prices_profiles_and_totals(spark, awkward_dir, tmp_path):
@@ -188,15 +225,22 @@ def test_price_messages_carry_prices_profiles_and_totals(spark, awkward_dir, tmp
     assert len(sent) == len(by_tick)
     for row in sent:
         message, stations = json.loads(row["payload"]), by_tick[row["fleet_id"], row["tick_start"]]
-        assert (row["topic"], message["type"], message["sim_hour"]) == ("energy_data", "DYNAMIC_PRICE", row["tick_start"].hour)
+        assert (row["topic"], message["type"], message["sim_hour"]) == (
+            "energy_data", "DYNAMIC_PRICE", row["tick_start"].hour
+        )
         assert message["active_chargers"] == sum(station["active_chargers"] for station in stations)
         assert list(message["stations"]) == sorted(station["station_id"] for station in stations)
         for station in stations:
             entry = message["stations"][station["station_id"]]
             assert entry["current_price"] == pytest.approx(station["current_price"], abs=1e-4)
-            so_far = [tick for tick in by_station[station["station_id"]] if tick["tick_start"] <= row["tick_start"]]
+            so_far = [
+                tick for tick in by_station[station["station_id"]] if tick["tick_start"] <= row["tick_start"]
+            ]
             peaks = Counter(str(tick["tick_start"].hour) for tick in so_far if tick["price_state"] == "peak")
-            assert Counter({hour: counts["peak_count"] for hour, counts in entry["hourly_profile"].items()}) == peaks
+            assert (
+                Counter({hour: counts["peak_count"] for hour, counts in entry["hourly_profile"].items()})
+                == peaks
+            )
 
 
 def test_late_commands_are_set_aside(spark, awkward_dir, tmp_path):
@@ -217,7 +261,11 @@ def test_a_state_table_survives_its_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "CHANGES_PER_SNAPSHOT", 2)
     totals, expected = StateTable(spark, str(tmp_path), ["key"]), Counter()
     for version, key in enumerate([1, 2, 1, 3, 3, 1, 4, 2]):
-        totals.merge(spark.createDataFrame([(key, 10)], "key long, amount long"), version, lambda rows: summed(rows, ["key"]))
+        totals.merge(
+            spark.createDataFrame([(key, 10)], "key long, amount long"),
+            version,
+            lambda rows: summed(rows, ["key"]),
+        )
         expected[key] += 10
     assert {row.key: row.amount for row in totals.read().collect()} == expected
-    assert sum(name.endswith("snapshot") for name in totals.versions().values()) == 2
+    assert list(totals.versions().values()).count("snapshot") == 2
