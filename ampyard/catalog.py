@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from functools import cache
 from importlib import resources
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame
 
@@ -28,7 +30,17 @@ def jobs() -> dict[str, Job]:
     }
 
 
+def specification(name: str) -> str:
+    """DuckDB SQL over the input tables that states the result of a job."""
+    return _sql_files()[name].read_text("utf-8")
+
+
 def specifications() -> dict[str, str]:
-    """By job name, DuckDB SQL over the input tables that states the job's result, where SQL can."""
+    """The ``specification`` of every job whose result SQL can state, by name."""
+    return {name: specification(name) for name in sorted(_sql_files())}
+
+
+@cache
+def _sql_files() -> dict[str, Traversable]:
     files = [file for package in (plans, streaming) for file in (resources.files(package) / "sql").iterdir()]
-    return dict(sorted((file.name.removesuffix(".sql"), file.read_text("utf-8")) for file in files))
+    return {file.name.removesuffix(".sql"): file for file in files}

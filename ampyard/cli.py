@@ -37,7 +37,9 @@ def _job_arguments(job: catalog.Job, args: argparse.Namespace) -> dict[str, obje
     if "options" in takes:
         connector_options = dict(option.split("=", 1) for option in args.kafka_option)
         kafka = Kafka(args.kafka, connector_options, args.default_fleet_id) if args.kafka else None
-        given["options"] = StreamOptions(args.files_per_batch, args.interval, not args.still_growing, kafka)
+        given["options"] = StreamOptions(
+            args.files_per_batch, args.interval, not args.still_growing, kafka, args.grace_ticks
+        )
     if "strategy" in takes:
         given["strategy"] = Strategy(not args.cost_rule_only, args.seed, args.observe_booking)
     return given
@@ -48,7 +50,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in catalog.jobs().items():
         description, takes = inspect.getdoc(job), inspect.signature(job).parameters
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         add = command.add_argument
         add("--input", required=True, help="the folder that holds the tables")
         add("--result", help="write the result to this new folder as Parquet, rather than show some rows")
@@ -69,6 +72,7 @@ def _add_stream_arguments(command: argparse.ArgumentParser) -> None:
     add("--files-per-batch", type=int, help="the most files of a log that one batch reads")
     add("--interval", help='keep running, with a batch this often ("30 seconds")')
     add("--still-growing", action="store_true", help="leave the last quarter hour for the next run")
+    add("--grace-ticks", type=int, default=0, help="wait this many more quarter hours before running a tick")
     add("--kafka", metavar="SERVERS", help="read the logs from, and publish messages to, this Kafka cluster")
     add(
         "--kafka-option", action="append", default=[], metavar="NAME=VALUE", help="an option of the connector"

@@ -46,6 +46,7 @@ def assumed_soc(soc: Value) -> Value:
 
 
 def is_emergency(soc: Value) -> Value:
+    """Whether a car is nearly empty, and must charge at any price."""
     return soc < EMERGENCY_SOC
 
 
@@ -84,6 +85,7 @@ def price_limit(soc: Value, was_charging: Value, base_price: Value) -> Value:
 
 
 def wants_charge(soc: Value, price: Value, limit: Value) -> Value:
+    """Whether a car that is not full accepts a price, given its ``price_limit``."""
     return (soc < FULL_SOC) & (is_emergency(soc) | (price <= limit))
 
 
@@ -140,6 +142,7 @@ def after_tick(car: dict[str, Value], bucket: Value, charging: Value) -> dict[st
 
 
 def sessions_left(sessions_used: Column) -> Column:
+    """The charging sessions that a car may still begin today."""
     return at_least(SESSIONS_PER_DAY - fill(sessions_used, 0), 0)
 
 

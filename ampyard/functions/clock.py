@@ -28,6 +28,7 @@ def quotient(value: Column, divisor: Column | int) -> Column:
 
 
 def epoch_micros(time: Column) -> Column:
+    """Microseconds since the epoch."""
     return quotient(time - F.expr(_EPOCH), F.expr(_MICROSECOND))
 
 
@@ -37,6 +38,7 @@ def epoch_seconds(time: Column) -> Column:
 
 
 def from_epoch_micros(micros: Column) -> Column:
+    """The time so many microseconds after the epoch."""
     return F.expr(_EPOCH) + F.expr(_MICROSECOND) * micros
 
 
@@ -54,18 +56,22 @@ def tick_of(time: Column) -> Column:
 
 
 def tick_start(tick: Column) -> Column:
+    """The time at which a tick begins."""
     return from_epoch_micros(tick * SLOT_MICROS)
 
 
 def hour_start(time: Column) -> Column:
+    """The beginning of the clock hour that a time falls in."""
     return tick_start(F.floor(tick_of(time) / SLOTS_PER_HOUR) * SLOTS_PER_HOUR)
 
 
 def slot_of(tick: Column) -> Column:
+    """A tick's slot within its day, 0 to 95."""
     return F.pmod(tick, F.lit(SLOTS_PER_DAY)).cast("int")
 
 
 def day_of(tick: Column) -> Column:
+    """A tick's date, in days since the epoch."""
     return F.floor(tick / SLOTS_PER_DAY)
 
 
@@ -75,6 +81,7 @@ def weekday_of(tick: Column) -> Column:
 
 
 def hour_of_slot(slot: Column) -> Column:
+    """The hour of the day that a slot lies in."""
     return F.floor(slot / SLOTS_PER_HOUR).cast("int")
 
 
@@ -85,14 +92,17 @@ def slot_label(slot: Column) -> Column:
 
 
 def all_slots() -> Column:
+    """The list of a day's slots."""
     return F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1))
 
 
 def all_hours() -> Column:
+    """The list of a day's hours."""
     return F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))
 
 
 def delay_micros(sent: Column, arrived: Column) -> Column:
+    """The microseconds between two times."""
     return quotient(arrived - sent, F.expr(_MICROSECOND))
 
 

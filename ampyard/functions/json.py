@@ -82,7 +82,8 @@ def _checked(value: Column, declared: DataType) -> Column:
     if isinstance(declared, StructType) and _parsed_as(declared) != declared:
 
         def rebuild(parsed: Column) -> Column:
-            return F.struct(*[_checked(parsed[f.name], f.dataType).alias(f.name) for f in declared])
+            fields = [_checked(parsed[field.name], field.dataType).alias(field.name) for field in declared]
+            return F.when(parsed.isNotNull(), F.struct(*fields))
 
         # As a lambda variable the parsed value is computed once, however many fields are read from it.
         return F.transform(F.array(value), rebuild)[0]

@@ -28,10 +28,12 @@ def has_car_id() -> Column:
 
 
 def is_start() -> Column:
+    """Keeps the commands that start charging."""
     return F.col("action") == START
 
 
 def is_start_or_stop() -> Column:
+    """Keeps the commands that tell a car whether it charges in a tick."""
     return F.col("action").isin(START, STOP)
 
 
@@ -65,10 +67,12 @@ def policy_of_id(car_id: Column) -> Column:
 
 
 def price_band(price: Column, base_price: Column) -> Column:
+    """Whether a price is ``low``, ``mid`` or ``high`` for its station."""
     return choose((price > base_price * 1.4, "high"), (price <= base_price * 1.05, "low"), otherwise="mid")
 
 
 def station_label(station_id: Column) -> Column:
+    """A station's short name for charts: ``station_a`` is ``A``."""
     return F.upper(F.replace(station_id, F.lit("station_")))
 
 
@@ -79,4 +83,5 @@ def signed(delta: Column, decimals: int, unit: str = "") -> Column:
 
 
 def name_of(code: Column, names: Sequence[str]) -> Column:
+    """The name at the position ``code``, from 0."""
     return F.get(F.lit(list(names)), code)

@@ -115,13 +115,10 @@ def greedy_action(values: Column) -> Column:
 class QTable:
     """One car's action values, and how far its learning has come."""
 
-    def __init__(
-        self, entries: Iterable[dict] | None = None, steps: int = 0, rewards: Iterable | None = None
-    ):
-        self.steps = int(steps)
-        self.rewards = [] if rewards is None else list(rewards)
+    def __init__(self, entries: Iterable[dict] = (), steps: int = 0, rewards: Iterable[float] = ()):
+        self.steps, self.rewards = int(steps), list(rewards)
         self._values: dict[str, list[float]] = {}
-        for entry in () if entries is None else entries:
+        for entry in entries:
             self.values(entry["state_key"])[int(entry["action"])] = entry["q_value"]
 
     def values(self, key: str) -> list[float]:

@@ -25,10 +25,12 @@ HOUR_BAND = Bands({0.25: "off_peak", USUAL_PEAK_SHARE: "normal"}, beyond="peak")
 
 
 def use_ratio(cars: Value, capacity: Value) -> Value:
+    """The share of a station's chargers in use. A closed station counts as having one."""
     return cars / at_least(capacity, 1)
 
 
 def is_peak(cars: Value, capacity: Value) -> Value:
+    """Whether so many cars put a station in its highest price tier."""
     return use_ratio(cars, capacity) > PEAK_USE
 
 

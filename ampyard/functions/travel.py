@@ -26,6 +26,7 @@ def position() -> list[Column]:
 
 
 def distance_km(x: Value, y: Value, to_x: Value, to_y: Value) -> Value:
+    """The straight-line distance between two positions."""
     dx, dy = x - to_x, y - to_y
     return sqrt(dx * dx + dy * dy)
 
@@ -41,6 +42,7 @@ def travel_eur(distance: Value, base_price: Value) -> Value:
 
 
 def has_arrived(distance: Value) -> Value:
+    """Whether a car is near enough to a station to plug in."""
     return distance <= ARRIVAL_KM
 
 

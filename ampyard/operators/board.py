@@ -30,6 +30,7 @@ def station_boards(stations: DataFrame, bookings: DataFrame) -> DataFrame:
         .groupBy("station_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("slot_idx", "cars"))).alias("cars_by_slot"))
     )
+    # The outer transform binds the map once; otherwise Spark would build it anew for each of the 96 slots.
     dense = F.transform(
         F.array("cars_by_slot"), lambda cars: F.transform(all_slots(), lambda slot: fill(cars[slot], 0))
     )
@@ -43,14 +44,17 @@ def booked_at(slot: Column) -> Column:
 
 
 def price_at(slot: Column) -> Column:
+    """The price that the next booking of a slot would pay."""
     return tier_price(booked_at(slot), F.col("capacity"), F.col("base_price"))
 
 
 def has_room(slot: Column) -> Column:
+    """Whether a slot can take another booking."""
     return booked_at(slot) < F.col("capacity")
 
 
 def next_two_mean(slot: Column) -> Column:
+    """The mean bookings of the two slots after one."""
     return (booked_at(slot + 1) + booked_at(slot + 2)) / 2
 
 

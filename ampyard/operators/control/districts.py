@@ -43,6 +43,7 @@ def plan_by_district(state: FleetState) -> DataFrame:
 def _plan_in_waves(cars: DataFrame, stations: DataFrame, bookings: DataFrame, limits: Limits) -> DataFrame:
     waiting = materialize(with_turns(cars))
     bookings = materialize(bookings.join(stations, "station_id", "left_semi"))
+    is_open = board.has_room(F.col("interval_idx"))
     placed = []
     while True:
         boards = board.station_boards(stations, bookings).withColumn("free", F.size(board.free_slots()))
@@ -50,9 +51,7 @@ def _plan_in_waves(cars: DataFrame, stations: DataFrame, bookings: DataFrame, li
         room = boards.groupBy("fleet_id").agg(
             F.ceil(F.count("*") / limits.district_stations).alias("districts"),
             F.max(F.struct("free", "station_id")).alias("roomiest"),
-            F.min(
-                F.when(board.has_room(F.col("interval_idx")), F.col("station_id"))
-            ).alias("open_station_id"),
+            F.min(F.when(is_open, F.col("station_id"))).alias("open_station_id"),
         )
         # A station that can take the car. Room only shrinks, so a car without one stays unplaced.
         fallback_id = choose(
@@ -77,7 +76,7 @@ def _plan_in_waves(cars: DataFrame, stations: DataFrame, bookings: DataFrame, li
 
 
 def _deal(cars: DataFrame, boards: DataFrame, wave: int, limits: Limits) -> tuple[DataFrame, DataFrame]:
-    """The most urgent cars, as many as the districts' tasks can take, and the boards, each with a ``district``.
+    """The most urgent cars that the districts can take, and the boards, each with a ``district``.
 
     The first car and a station that can take it share district 0, so every wave places a car.
     """

@@ -64,7 +64,12 @@ def station_points(stations: DataFrame, price_updates: DataFrame) -> DataFrame:
     )
     price, cars = F.coalesce("price", "base_price"), fill(F.col("active_chargers"), 0)
     return stations.join(metered, "station_id", "left").select(
-        *["fleet_id", "station_id", "station_name", "x", "y", "capacity"],
+        "fleet_id",
+        "station_id",
+        "station_name",
+        "x",
+        "y",
+        "capacity",
         price.alias("price"),
         labels.price_band(price, F.col("base_price")).alias("price_band"),
         cars.alias("active_chargers"),
@@ -73,7 +78,7 @@ def station_points(stations: DataFrame, price_updates: DataFrame) -> DataFrame:
 
 
 def map_segments(reports: DataFrame, assignments: DataFrame, stations: DataFrame) -> DataFrame:
-    """Lines for the fleet map: from plugged-in cars to their station, and from travelling cars to their target."""
+    """Lines for the fleet map: from plugged-in cars to their station, from others to their target."""
 
     def segment(kind: str, drawn: Column, station_id: Column, to: str) -> Column:
         ends = [travel.coordinate(F.col(axis)).alias(f"from_{axis}") for axis in "xy"]
@@ -106,7 +111,10 @@ def fleet_status(reports: DataFrame, assignments: DataFrame) -> DataFrame:
             F.col("current_soc").alias("soc"),
             SOC_BAND(F.col("current_soc")).alias("soc_band"),
             F.col("current_battery_kwh").alias("battery_kwh"),
-            *["plugged_in", "decision", "reason", "station_id"],
+            "plugged_in",
+            "decision",
+            "reason",
+            "station_id",
         )
     )
 
@@ -132,13 +140,17 @@ def _per_policy(stations: DataFrame) -> DataFrame:
 
 
 def station_cards(points: DataFrame, plugged: DataFrame) -> DataFrame:
-    """For each of the ``station_points`` and each policy: the price, and how many of its cars are plugged in."""
+    """Per policy and row of ``station_points``: the price, and the policy's cars plugged in there."""
     cars, capacity = fill(F.col("count"), 0), F.col("capacity")
     return (
         _per_policy(points)
         .join(plugged.groupBy("station_id", "policy").count(), ["station_id", "policy"], "left")
         .select(
-            *["fleet_id", "station_id", "policy", "price", "price_band"],
+            "fleet_id",
+            "station_id",
+            "policy",
+            "price",
+            "price_band",
             cars.alias("plugged_cars"),
             choose((capacity > 0, quotient(100 * cars, capacity)), otherwise=0).cast("int").alias("used_pct"),
             OCCUPANCY_BAND(ratio_or_zero(cars, capacity)).alias("occupancy_band"),

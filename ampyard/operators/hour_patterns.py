@@ -45,6 +45,7 @@ Mix = dict[tuple[Need, Pattern], float]
 
 
 def hours_of(pattern: Pattern) -> list[int]:
+    """The hours in which a pattern charges, ascending."""
     return [hour for session in pattern for hour in range(session.start, session.start + session.length)]
 
 
@@ -167,7 +168,7 @@ def _relaxation(
 
 
 def _whole_cars(through: Counter, mix: Mix) -> Mix:
-    """Chain whole numbers of cars per session into patterns, giving the earliest sessions to the cars free first."""
+    """Chain whole numbers of cars per session into patterns; the cars that are free first go first."""
     started = Counter()
     for (need, _), share in mix.items():
         started[need] += share

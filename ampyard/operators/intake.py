@@ -91,7 +91,7 @@ def topic_counts(topic_messages: DataFrame) -> DataFrame:
 
 
 def event_feed(telemetry: DataFrame, price_updates: DataFrame) -> DataFrame:
-    """The controller's two inputs as one feed per fleet, numbered in order of arrival, cars first in a tie."""
+    """The controller's two inputs as one feed per fleet, numbered by arrival, cars first in a tie."""
 
     def tagged(log: DataFrame, kind: str, entity: str, reading: str) -> DataFrame:
         named = [F.col(entity).alias("entity_id"), F.col(reading).alias("reading")]

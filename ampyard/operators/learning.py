@@ -54,7 +54,7 @@ def _with_options(cars: DataFrame, state: FleetState) -> DataFrame:
         "choice", "station_id", "price", "base_price", "bookings", "capacity", "distance_km", "trend", "free"
     )
     options = (
-        best_sites(cars, sites, STATION_CHOICES)
+        best_sites(cars, sites, STATION_CHOICES, stations=state.stations)
         .groupBy("car_id")
         .agg(F.collect_list(option).alias("options"))
     )
@@ -108,7 +108,7 @@ def keyed_transitions(q_transitions: DataFrame) -> DataFrame:
 
 
 def q_updates(transitions: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """Q-learning over each car's ``keyed_transitions`` in step order: one row per update. Copies are skipped.
+    """Q-learning over each car's distinct ``keyed_transitions`` in step order: one row per update.
 
     ``known`` is a ``q_table`` of earlier steps to go on from. A car's history is streamed, so a task
     holds nothing but the Q table of the car that it is at.
@@ -118,23 +118,21 @@ def q_updates(transitions: DataFrame, known: DataFrame | None = None) -> DataFra
         rows = union_all(rows, known.withColumns({"stage": F.lit(_KNOWN), "step": F.lit(0)}))
     schema = """fleet_id bigint, car_id string, step bigint, update_no bigint, state_key string, action int,
         q_before double, q_after double"""
-    return fold_sorted(rows, _CAR, ["stage", "step"], _learn_in_order, schema)
+    return fold_sorted(rows, _CAR, ["stage", "step"], _learn_in_order, schema, heavy=True)
 
 
 def _learn_in_order(slices: Iterator[Rows]) -> Iterator[Rows]:
-    table, last_step = policy.QTable(), None
+    table = policy.QTable()
     for rows in slices:
         if rows["stage"][0] == _KNOWN:
             for state_key, action, q_value in zip(rows["state_key"], rows["action"], rows["q_value"]):
                 table.values(state_key)[action] = q_value
             table.steps += int(rows["visits"].sum())
             continue
-        steps = rows["step"]
-        fresh = np.append(steps[0] != last_step, steps[1:] != steps[:-1])
-        last_step, first_no = steps[-1], table.steps + 1
-        lessons = [rows[name][fresh].tolist() for name in ("state_key", "action", "reward", "next_key")]
+        first_no = table.steps + 1
+        lessons = [rows[name].tolist() for name in ("state_key", "action", "reward", "next_key")]
         values = np.array(list(map(table.learn, *lessons))).reshape(-1, 2)
-        yield {name: rows[name][fresh] for name in ("step", "state_key", "action")} | {
+        yield {name: rows[name] for name in ("step", "state_key", "action")} | {
             "update_no": np.arange(first_no, table.steps + 1),
             "q_before": values[:, 0],
             "q_after": values[:, 1],
@@ -167,13 +165,11 @@ def next_actions(
 ) -> DataFrame:
     """Each car's next action in the state its last transition left it in, and the station that stands for.
 
-    It explores at its own rate, and otherwise follows its ``greedy_policy``.
+    It explores at its own rate, and otherwise follows its ``greedy_policy``. The transitions must be
+    distinct.
     """
-    present = (
-        transitions.select(*_CAR, "step", "next_key")
-        .distinct()
-        .groupBy(*_CAR)
-        .agg(F.count("*").alias("steps"), F.max_by("next_key", "step").alias("state_key"))
+    present = transitions.groupBy(*_CAR).agg(
+        F.count("*").alias("steps"), F.max_by("next_key", "step").alias("state_key")
     )
     explored, drawn = policy.exploration(F.col("car_id"), F.col("steps"), seed)
     greedy = fill(F.col("best_action"), 0)
@@ -202,7 +198,7 @@ def _recent(rewards: DataFrame, count: int) -> DataFrame:
 
 
 def learners(q_transitions: DataFrame) -> DataFrame:
-    """The ``learners`` table after a history: each car's steps, exploration rate and last rewards, oldest first."""
+    """The ``learners`` table after a history: steps, exploration rate and last rewards, oldest first."""
     rewards = _rewards(q_transitions)
     in_order = F.sort_array(F.collect_list(F.struct("step", "reward")))["reward"].alias("rewards")
     return _step_counts(rewards).join(
@@ -247,19 +243,22 @@ def reward_history(q_transitions: DataFrame) -> DataFrame:
 
 
 def pooled_policy(transitions: DataFrame) -> DataFrame:
-    """One Q table per fleet, by value iteration over the pooled ``keyed_transitions`` of its cars.
+    """One Q table per fleet, by value iteration over the distinct ``keyed_transitions`` of all its cars.
 
     The history is first reduced to a model: how often each state and action led to each next state, and
     for what reward. A model within the task limit is solved in one task, a larger one with joins.
     """
     pair = ["fleet_id", "state_key", "action"]
-    steps = transitions.distinct()
     model = materialize(
-        steps.groupBy(*pair, "next_key").agg(F.count("*").alias("times"), F.sum("reward").alias("reward"))
+        transitions.groupBy(*pair, "next_key").agg(
+            F.count("*").alias("times"), F.sum("reward").alias("reward")
+        )
     )
     large = fleets_larger_than((model, Limits.of(model.sparkSession).model_links))
     values = by_fleet_size(large, [model], _solve_in_tasks, _solve_with_joins)
-    usage = steps.groupBy(*pair).agg(F.count("*").alias("visits"), F.count_distinct("car_id").alias("cars"))
+    usage = transitions.groupBy(*pair).agg(
+        F.count("*").alias("visits"), F.count_distinct("car_id").alias("cars")
+    )
     return usage.join(values, pair)
 
 

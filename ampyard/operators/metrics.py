@@ -57,7 +57,7 @@ def _row_per_policy(facts: DataFrame, *keys: str) -> DataFrame:
 
 
 def policy_metrics(commands: DataFrame, *keys: str) -> DataFrame:
-    """Cars, charges, emergencies, cost and mean SoC of both policies per key, from distinct starts and stops."""
+    """Cars, charges, emergencies, cost and mean SoC per key and policy, from distinct commands."""
     return _row_per_policy(commands.select(*keys, *_facts()), *keys)
 
 
@@ -166,7 +166,7 @@ def load_zones(car_states: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def load_zone_report(zones: DataFrame, charging_commands: DataFrame) -> DataFrame:
-    """Both policies' results over all fleets of each load zone. Totals are rolled up by car, fleet and zone."""
+    """Both policies' results in each load zone. Totals are rolled up by car, fleet and zone."""
     sums = ["commands", "charge_events", "cost_eur", "emergencies", "soc"]
     by_car = (
         _distinct_facts(charging_commands, "fleet_id", "car_id")
@@ -192,7 +192,7 @@ def load_zone_report(zones: DataFrame, charging_commands: DataFrame) -> DataFram
 
 
 def station_starts(charging_commands: DataFrame) -> DataFrame:
-    """The ``starts`` of each policy at each station. Here any group but the cost rule's counts as learning."""
+    """The ``starts`` of each policy at each station. Here any group but the cost rule's is learning."""
     follows_rule = fill(F.col("car_group"), COST_RULE_GROUP) == COST_RULE_GROUP
     policy = choose((follows_rule, COST_RULE_GROUP), otherwise=LEARNING_GROUP).alias("policy")
     return (
@@ -244,7 +244,10 @@ def charging_sessions(charging_commands: DataFrame) -> DataFrame:
     return sessions.select(
         *car,
         tick_start(F.col("tick")).alias("session_start"),
-        *["ticks", "station_id", "station_count", "cost_eur"],
+        "ticks",
+        "station_id",
+        "station_count",
+        "cost_eur",
         number.alias("day_session_no"),
     ).withColumn("over_limit", F.col("day_session_no") > SESSIONS_PER_DAY)
 
@@ -255,7 +258,8 @@ def slot_metrics(commands: DataFrame) -> DataFrame:
     Late commands are left out. All figures are sums, so the results of two batches can be added.
     """
     on_time = commands.where(~is_late(F.col("ts"), F.col("arrived_at")) & F.col("station_id").isNotNull())
-    return on_time.groupBy("fleet_id", "station_id", tick_start(tick_of(F.col("ts"))).alias("window_start")).agg(
+    window_start = tick_start(tick_of(F.col("ts"))).alias("window_start")
+    return on_time.groupBy("fleet_id", "station_id", window_start).agg(
         F.count("*").alias("commands"),
         F.count_if(is_start()).alias("starts"),
         F.count_if(is_start() & mentions(F.col("reason"), "emergency")).alias("emergencies"),

@@ -21,6 +21,7 @@ from ampyard.operators.primitives.keyed import (
     first_per_key,
     highest,
     latest_rows,
+    tiled_join,
     total,
     union_all,
     with_earlier,
@@ -115,7 +116,9 @@ def tick_prices(
     ones as ``profiles`` continues with later ticks.
     """
     so_far = Window.partitionBy("station_id").orderBy("tick")
-    priced = ticks.join(stations.select("fleet_id", "station_id", "capacity", "base_price"), "fleet_id")
+    priced = tiled_join(
+        ticks, stations.select("fleet_id", "station_id", "capacity", "base_price"), ["fleet_id"]
+    )
     if profiles is not None:
         carried = profiles.select("station_id", *[F.col(name).alias(f"carried_{name}") for name in _PROFILE])
         priced = priced.join(carried, "station_id", "left")
@@ -147,7 +150,7 @@ def tick_prices(
 
 
 def fleet_prices(price_updates: DataFrame) -> DataFrame:
-    """Each fleet's capacity-weighted price and charger use per tick. A correction replaces what it corrects."""
+    """Each fleet's capacity-weighted price and charger use per tick, after corrections."""
     updates = (
         price_updates.where(F.col("station_id").isNotNull())
         .fillna({"current_price": prices.DEFAULT_PRICE, "capacity": 1, "active_chargers": 0})

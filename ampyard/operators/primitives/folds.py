@@ -7,6 +7,7 @@ time and keeps only its running state in memory.
 from __future__ import annotations
 
 import itertools
+import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from operator import itemgetter
 
@@ -19,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import ampyard
+from ampyard.functions.values import fill
 from ampyard.operators.primitives.keyed import union_all
 from ampyard.session import shuffle_partitions
 from ampyard.sources.storage import materialize
@@ -27,10 +29,12 @@ from ampyard.sources.storage import materialize
 cloudpickle.register_pickle_by_value(ampyard)
 
 Rows = dict[str, np.ndarray]
-"""Some rows, by column. A null is NaN in a numeric column and None in any other."""
+"""Some rows, by column. A null is NaN among numbers, an empty list among lists, and otherwise None."""
 
 _ROWS_PER_BATCH = 20_000
 
+_log = logging.getLogger(__name__)
+
 
 def fold_sorted(
     frame: DataFrame,
@@ -58,7 +62,11 @@ def fold_sorted(
 
     width = [shuffle_partitions(frame.sparkSession)] if heavy else []
     in_order = frame.repartition(*width, *keys).sortWithinPartitions(*keys, *order)
-    return in_order.mapInArrow(lambda batches: _batches(results(batches), arrow_schema), declared)
+    # Spark measures an Arrow batch after every row, which takes quadratic time for a run of null lists.
+    lists = {name: fill(F.col(name), F.array()) for name, kind in frame.dtypes if kind.startswith("array")}
+    return in_order.withColumns(lists).mapInArrow(
+        lambda read: _batches(results(read), arrow_schema), declared
+    )
 
 
 def staged(*frames: DataFrame) -> DataFrame:
@@ -73,6 +81,7 @@ def whole_stages(slices: Iterable[Rows], column: str = "stage") -> Iterator[tupl
 
 
 def size_of(rows: Rows) -> int:
+    """The number of rows."""
     return len(next(iter(rows.values()), ()))
 
 
@@ -101,7 +110,10 @@ def fleets_larger_than(*limits: tuple[DataFrame, int]) -> DataFrame | None:
         for frame, limit in limits
     ]
     large = union_all(*excess)
-    return None if large.isEmpty() else materialize(large.distinct())
+    if large.isEmpty():
+        return None
+    _log.info("Some fleets exceed the limits %s and are spread over tasks.", [limit for _, limit in limits])
+    return materialize(large.distinct())
 
 
 def by_fleet_size(
@@ -121,12 +133,18 @@ def _slices(batches: Iterable[pa.RecordBatch], constant: Sequence[str]) -> Itera
     for batch in batches:
         if not batch.num_rows:
             continue
-        columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
+        columns = {name: _to_numpy(batch[name]) for name in batch.schema.names}
         changes = np.logical_or.reduce([columns[name][1:] != columns[name][:-1] for name in constant])
         for start, end in itertools.pairwise([0, *(np.flatnonzero(changes) + 1), batch.num_rows]):
             yield {name: values[start:end] for name, values in columns.items()}
 
 
+def _to_numpy(column: pa.Array) -> np.ndarray:
+    if pa.types.is_list(column.type) and not len(column.values):
+        return repeated(np.empty(0), len(column))
+    return column.to_numpy(zero_copy_only=False)
+
+
 def _joined(parts: list[Rows]) -> Rows:
     if len(parts) == 1:
         return parts[0]

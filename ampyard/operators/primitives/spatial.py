@@ -18,6 +18,7 @@ from ampyard.sources.storage import materialize
 
 Cost = Callable[[Column], Column]
 
+# A crowded cell is split into 4 by 4 parts. At the deepest level a cell is 30 cm wide.
 _SPLIT = 4
 _DEEPEST_LEVEL = 8
 # Wider than the precision at which costs are compared, so that pruning never decides a tie.
@@ -35,15 +36,23 @@ def best_sites(
     count: int = 1,
     keys: Sequence[str] = ("fleet_id",),
     cost: Cost = lambda distance: distance,
+    stations: DataFrame | None = None,
 ) -> DataFrame:
     """Each car's ``count`` cheapest sites among those with the same ``keys``; by default the nearest.
 
     ``cost`` turns a distance into a cost. It may use the site's columns, and must be a fixed amount
     plus a rate per km. Equal costs go to the lowest ``station_id``. The result has the columns of both
     inputs, ``distance_km``, ``cost`` and ``choice``, which counts from 0.
+
+    Where the sites are costly to compute, pass the ``stations`` that they derive from. If no fleet has
+    many of those, the map needs no cells and the sites are not computed an extra time to find that out.
     """
     keys = list(keys)
-    candidates, depth = _candidates_by_cell(cars, sites, count, keys, cost)
+    if stations is not None and _crowded(stations, ["fleet_id"], count).isEmpty():
+        candidates, depth = sites.withColumn("_cell", _cell(0)), 0
+    else:
+        sites = sites if stations is None else materialize(sites)
+        candidates, depth = _candidates_by_cell(cars, sites, count, keys, cost)
     located = cars.withColumn("_cell", F.explode(F.array(*[_cell(level) for level in range(depth + 1)])))
     priced = (
         located.join(candidates, [*keys, "_cell"])
@@ -76,12 +85,18 @@ def sites_within(points: DataFrame, sites: DataFrame, radius_km: float) -> DataF
 
 
 def _cell(level: int) -> Column:
-    """The number of the map cell that holds ``x, y``. Level 0 is the whole map; no two cells share a number."""
+    """The number, unique over all levels, of the cell that holds ``x, y``. Level 0 is the whole map."""
     across = _SPLIT**level
     column, row = (at_least(at_most(F.floor(F.col(axis) / MAP_KM * across), across - 1), 0) for axis in "xy")
     return across * across + column * across + row if level else F.lit(1).cast("long")
 
 
+def _crowded(sites: DataFrame, keys: list[str], count: int) -> DataFrame:
+    """The keys that have more sites than a car should be compared with."""
+    limit = max(Limits.of(sites.sparkSession).cell_stations, count)
+    return sites.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
+
+
 def _candidates_by_cell(
     cars: DataFrame, sites: DataFrame, count: int, keys: list[str], cost: Cost
 ) -> tuple[DataFrame, int]:
@@ -89,12 +104,11 @@ def _candidates_by_cell(
 
     A cell with too many candidates is split, and each part keeps only those that can still win.
     """
-    limit = Limits.of(cars.sparkSession).cell_stations
     cell = [*keys, "_cell"]
     candidates = sites.withColumn("_cell", _cell(0))
     finished = []
     while len(finished) < _DEEPEST_LEVEL:
-        crowded = candidates.groupBy(*cell).count().where(F.col("count") > max(limit, count)).select(*cell)
+        crowded = _crowded(candidates, cell, count)
         if crowded.isEmpty():
             break
         if not finished:

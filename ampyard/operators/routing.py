@@ -13,6 +13,7 @@ from ampyard.functions.values import array_sum, choose, comparable, fill, no_slo
 from ampyard.operators import board
 from ampyard.operators.primitives.keyed import first_per_key, tiled_join
 from ampyard.operators.primitives.spatial import as_sites, best_sites
+from ampyard.sources.storage import materialize
 
 URGENT_CARS_SHOWN = 25
 
@@ -71,16 +72,18 @@ def emergency_routes(fleets: DataFrame, car_states: DataFrame, boards: DataFrame
     cars = _in_need(fleets, car_states, emergencies=True)
     sites = open_now(board.with_clock(boards, fleets)).select(*SITE, board.free_slots().alias("free"))
     earliest = F.slice("free", 1, F.col("slots_needed")).alias("slots")
-    quotes = best_sites(cars, sites).select("fleet_id", "car_id", "station_id", "distance_km", earliest)
+    quotes = best_sites(cars, sites, stations=boards).select(
+        "fleet_id", "car_id", "station_id", "distance_km", earliest
+    )
     return _with_quotes(cars, quotes)
 
 
 def cheapest_routes(fleets: DataFrame, car_states: DataFrame, boards: DataFrame) -> DataFrame:
-    """For each other car that needs a charge, the complete offer that is cheapest with the drive counted in."""
+    """For each other car that needs a charge, the cheapest complete offer, counting the drive."""
     cars = _in_need(fleets, car_states, emergencies=False)
     offers = as_sites(board.slot_offers(board.with_clock(boards, fleets))).where("complete")
     sites = offers.select(*SITE, "slots_needed", "slots", "charge_eur")
-    best = best_sites(cars, sites, keys=["fleet_id", "slots_needed"], cost=offer_cost)
+    best = best_sites(cars, sites, keys=["fleet_id", "slots_needed"], cost=offer_cost, stations=boards)
     costs = [_travel_eur().alias("travel_eur"), "charge_eur", F.col("cost").alias("total_eur")]
     return _with_quotes(cars, best.select("fleet_id", "car_id", "station_id", "slots", *costs))
 
@@ -100,7 +103,7 @@ def urgent_cars(car_states: DataFrame, car_plans: DataFrame, count: int = URGENT
 
 
 def routing_matrix(fleets: DataFrame, urgent: DataFrame, boards: DataFrame) -> DataFrame:
-    """What the plans of the ``urgent_cars`` would cost at every station, with the best and the chosen one marked.
+    """What the plans of the ``urgent_cars`` would cost at every station, marking the best and the chosen.
 
     A station without free slots is shown at its base price.
     """
@@ -113,13 +116,20 @@ def routing_matrix(fleets: DataFrame, urgent: DataFrame, boards: DataFrame) -> D
         otherwise=array_sum(F.slice("prices", 1, slot_count)),
     )
     costs = (
-        urgent.join(sites, "fleet_id")
+        tiled_join(materialize(urgent), sites, ["fleet_id"])
         .withColumns({"travel_eur": _travel_eur(), "charge_eur": energy_eur(price_sum)})
         .withColumn("total_eur", F.col("travel_eur") + F.col("charge_eur"))
     )
     cheapest = F.min(F.struct(comparable(F.col("total_eur")), "station_id"))["station_id"]
     return costs.join(costs.groupBy("car_id").agg(cheapest.alias("best_station_id")), "car_id").select(
-        *["fleet_id", "policy", "urgency", "car_id", "station_id", "travel_eur", "charge_eur", "total_eur"],
+        "fleet_id",
+        "policy",
+        "urgency",
+        "car_id",
+        "station_id",
+        "travel_eur",
+        "charge_eur",
+        "total_eur",
         (F.col("station_id") == F.col("best_station_id")).alias("is_best"),
         (F.col("station_id") == F.col("plan_station_id")).alias("is_planned"),
     )

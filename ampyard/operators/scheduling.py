@@ -29,7 +29,7 @@ _NEED = ["hours_needed", "sessions", "at_once"]
 
 
 def clean_outlooks(price_outlooks: DataFrame) -> DataFrame:
-    """Each fleet's ``capacity`` and the usable ``prices``: from ``current_idx`` on, none missing or negative."""
+    """Each fleet's ``capacity`` and its ``prices`` from ``current_idx`` on, none missing or negative."""
     ahead = F.slice("prices", F.col("current_idx") + 1, F.size("prices"))
     prices = F.transform(
         ahead, lambda price: at_least(fill(F.nanvl(price, F.lit(UNKNOWN_PRICE)), UNKNOWN_PRICE), 0.0)
@@ -71,7 +71,7 @@ def _fallback_offsets() -> Column:
 
 
 def lower_bounds(car_states: DataFrame, outlooks: DataFrame) -> DataFrame:
-    """The cheapest hours that take each car to its target, regardless of sessions, battery size and other cars."""
+    """The cheapest hours that take each car to its target, regardless of all other limits."""
     by_price = F.transform(
         "prices", lambda price, offset: F.struct(price.alias("price"), offset.alias("offset"))
     )
@@ -140,10 +140,11 @@ def _needs_in(rows: Rows) -> list[Need]:
 
 
 def car_schedules(car_states: DataFrame, outlooks: DataFrame) -> DataFrame:
-    """Each car's cheapest schedule under its own limits. Cars of a fleet with equal needs share one solution."""
+    """Each car's cheapest schedule under its own limits. A fleet's cars of equal need share one."""
     cars = _needs(car_states, outlooks)
     problems = cars.where("feasible").drop("car_id").distinct().join(outlooks, "fleet_id")
-    schema = "fleet_id bigint, hours_needed int, sessions int, at_once boolean, feasible boolean, offsets array<int>"
+    schema = """fleet_id bigint, hours_needed int, sessions int, at_once boolean, feasible boolean,
+        offsets array<int>"""
     solved = fold_sorted(problems, ["fleet_id"], ["feasible"], _solve_each, schema)
     scheduled = cars.join(solved, ["fleet_id", *_NEED, "feasible"], "left").join(outlooks, "fleet_id")
     return scheduled.select("fleet_id", "car_id", "feasible", *_priced(F.col("offsets")))
@@ -157,7 +158,7 @@ def _solve_each(slices: Iterator[Rows]) -> Iterator[Rows]:
 
 
 def fleet_schedules(car_states: DataFrame, outlooks: DataFrame, all_or_nothing: bool = False) -> DataFrame:
-    """Each fleet's cheapest joint schedule under the cars' own limits and the shared capacity, one row per car.
+    """Each fleet's cheapest joint schedule within the cars' limits and the shared capacity, by car.
 
     ``fleet_status`` is ``optimal``; ``infeasible`` if no joint schedule exists; or, should the search
     run out of budget, ``feasible`` or ``unsolved``. ``source`` says whether a car's hours come from the
@@ -219,7 +220,7 @@ def _solve_jointly(slices: Iterator[Rows]) -> Iterator[Rows]:
 def audit_plans(
     fleets: DataFrame, car_states: DataFrame, car_plans: DataFrame, stations: DataFrame
 ) -> DataFrame:
-    """Hold the remaining slots of each plan against target, battery size, sessions, emergency and capacity."""
+    """Check each plan's remaining slots for target, battery size, sessions, emergency and capacity."""
     overloaded = (
         planned_slots(car_plans)
         .groupBy("station_id", "slot_idx")

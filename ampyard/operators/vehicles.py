@@ -41,7 +41,7 @@ def _demand(time: Column) -> Column:
 
 
 def discharge_forecast(telemetry: DataFrame) -> DataFrame:
-    """Each car's SoC loss per quarter hour of normal demand, and its SoC a quarter hour after its last report.
+    """Each car's SoC loss per quarter hour of normal demand, and its SoC one tick after its last report.
 
     The rate is learned from legs: consecutive reports, at most half an hour apart, between which the
     car was unplugged and gained no charge. Copies of a report are no time apart and so form no leg.
@@ -148,12 +148,13 @@ def fleet_clock_digest(digest: DataFrame) -> DataFrame:
 
 
 def with_fleet_clock(vehicles: DataFrame, clock_digest: DataFrame) -> DataFrame:
+    """Add the slot and weekday that each vehicle's fleet was last told, from a ``fleet_clock_digest``."""
     values = {name: fill(F.col(name)[name], initial) for name, initial in INITIAL_CLOCK.items()}
     return vehicles.join(clock_digest, "fleet_id", "left").withColumns(values)
 
 
 def paired_fleet(car_states: DataFrame) -> DataFrame:
-    """The starting state of a paired experiment: each car twice, once per policy, unplugged and otherwise alike.
+    """The start of a paired experiment: each car twice, once per policy, unplugged and otherwise alike.
 
     The twins' ids are the policy's prefix and a pair number made from the car's id.
     """

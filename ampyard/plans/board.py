@@ -18,32 +18,55 @@ def _boards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll up each fleet's station settings, with the price limits that follow from its cheapest station."""
+    """Roll up each fleet's station settings, with the price limits that follow from its cheapest station.
+
+    One row per fleet. Closed stations count. A fleet without stations has counts of 0 and no limits.
+    """
     return stations.station_totals(*read_tables(spark, data_dir, "fleets", "stations"))
 
 
 def willingness_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per fleet and charge band the most a car pays to start charging, and to keep charging."""
+    """Show per fleet and charge band the most a car pays to start charging, and to keep charging.
+
+    It explains to an operator why a car waits: the emptier the car, the more it pays, and a car that is
+    charging accepts a little more so that it does not flap.
+    """
     return stations.willingness_table(read_table(spark, data_dir, "stations"))
 
 
 def slot_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the bookings, projected price and availability of every station and slot."""
+    """Show the bookings, projected price and availability of every station and slot.
+
+    One row per station and slot 0-95. The price is the base price times 0.6, 1 or 1.8, for bookings of up
+    to 30%, up to 60% or more of the chargers. This is what a planning car sees.
+    """
     return board.slot_board(_boards(spark, data_dir))
 
 
 def fleet_price_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each fleet's day as 96 slots of total bookings and capacity-weighted projected price."""
+    """Show each fleet's day as 96 slots of total bookings and capacity-weighted projected price.
+
+    It shows when in the day the fleet as a whole makes charging dear. Bookings at unknown stations are
+    ignored.
+    """
     return board.price_curve(_boards(spark, data_dir))
 
 
 def slot_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say whether demand at each station rises or falls over the next two slots."""
+    """Say whether demand at each station rises or falls over the next two slots.
+
+    One row per station and slot. Demand is ``rising`` or ``falling`` if the mean of the next two slots
+    differs by more than a fifth. Learning cars see this as part of their state.
+    """
     return board.slot_trend(_boards(spark, data_dir))
 
 
 def slot_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quote each station's cheapest free slots, and their cost, for every usual charging need."""
+    """Quote each station's cheapest free slots, and their cost, for every usual charging need.
+
+    One row per station and need of 1 to 22 slots, from the fleet's current slot on; the earlier slot wins
+    at equal price. An offer that has fewer slots than were asked for is not ``complete``.
+    """
     offers = board.slot_offers(
         board.with_clock(_boards(spark, data_dir), read_table(spark, data_dir, "fleets"))
     )
@@ -51,7 +74,7 @@ def slot_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reservation_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Pack each fleet's board into one status message for pricing and monitoring, and write ``status_outbox``.
+    """Pack each fleet's board into one status message, and write those to ``status_outbox``.
 
     Returns the messages as read back, with the stations, slots and bookings counted from the text.
     """
@@ -63,7 +86,8 @@ def reservation_status(spark: SparkSession, data_dir: str, output: str | None =
     status = write_table(
         outbox.status_messages(ticks, boards), output_folder(spark, output, "status"), "status_outbox"
     )
-    return messages.with_fields(status, messages.STATUS_FORMAT, "stations.capacity", "reservation_counts").select(
+    decoded = messages.with_fields(status, messages.STATUS_FORMAT, "stations.capacity", "reservation_counts")
+    return decoded.select(
         "fleet_id",
         "interval_idx",
         F.col("payload").alias("message"),
@@ -74,22 +98,38 @@ def reservation_status(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def slot_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the planned load of each station in every slot in use, with its band and overflow."""
+    """Show the planned load of each station in every slot in use, with its band and overflow.
+
+    It is counted from the cars' plans rather than from the board, so ``overflow`` finds the slots in
+    which more cars will turn up than there are chargers.
+    """
     return chargers.slot_load(*read_tables(spark, data_dir, "car_plans", "stations"))
 
 
 def plan_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the plans at one station that overlap in time, and so cannot share a charger."""
+    """Find the plans at one station that overlap in time, and so cannot share a charger.
+
+    One row per pair of cars, the lower id first, with the slots they share. A station's pairs grow with
+    the square of its bookings per slot; ``slot_load`` shows the same congestion in one row per slot.
+    """
     return chargers.plan_conflicts(*read_tables(spark, data_dir, "car_plans", "stations"))
 
 
 def charger_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay each station's plans onto its physical chargers, keeping a car on one charger where possible."""
+    """Lay each station's plans onto its physical chargers, keeping a car on one charger where possible.
+
+    One row per plan and slot, for a Gantt chart of the station. ``charger_no`` is null where all chargers
+    are taken.
+    """
     return chargers.charger_timeline(*read_tables(spark, data_dir, "car_plans", "stations"))
 
 
 def board_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the saved state before a restart: list bookings and plan slots that disagree or point nowhere."""
+    """Check the saved state before a restart: list bookings and plan slots that disagree or point nowhere.
+
+    The ``problem`` is the first of ``unknown_station``, ``unknown_car``, ``not_planned`` and
+    ``not_booked``. A consistent state gives no rows.
+    """
     return reservations.board_problems(
         *read_tables(spark, data_dir, "bookings", "car_plans", "car_states", "stations", "fleets")
     )
@@ -137,7 +177,11 @@ def clock_advance(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def graph_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the graph of cars, stations and slots to ``graph`` as ``nodes`` and ``links``; return the nodes."""
+    """Export the graph of cars, stations and slots to ``graph``, as ``nodes`` and ``links``.
+
+    Cars link to every station of their fleet and to the slots they have reserved, and stations to their
+    96 slots. Returns the nodes with their degrees, for graph tools and for checking a saved state by eye.
+    """
     *linked, bookings = read_tables(spark, data_dir, "car_states", "stations", "car_plans", "bookings")
     tables = {"nodes": graph.graph_nodes(*linked, bookings), "links": graph.graph_links(*linked)}
     return write_tables(f"{output_folder(spark, output, 'graph_snapshot')}/graph", tables)["nodes"]

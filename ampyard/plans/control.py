@@ -41,22 +41,39 @@ def charging_control_tick(
     elif not clocks.select(*state.fleets.columns).exceptAll(read_table(spark, folder, "fleets")).isEmpty():
         raise FileExistsError(f"{folder} holds another tick than the one that follows {data_dir}.")
     return allocation.with_actions(spark.read.parquet(table_path(folder, "decisions"))).select(
-        *[*_CAR, "interval_idx", "replanned", "choice", "plan_station_id", "reserved_slots"],
-        *["action", "reason", "station_id", "charging_price", "new_soc"],
+        *_CAR,
+        "interval_idx",
+        "replanned",
+        "choice",
+        "plan_station_id",
+        "reserved_slots",
+        "action",
+        "reason",
+        "station_id",
+        "charging_price",
+        "new_soc",
     )
 
 
 def cost_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the recorded telemetry and prices with every car on the cost rule, and measure each tick."""
-    inbox = replay.controller_inbox(*read_tables(spark, data_dir, "telemetry", "price_updates"))
+    """Replay the recorded telemetry and prices with every car on the cost rule, and measure each tick.
+
+    The ticks are those of the live controller, but nothing is random, so two runs can be compared. The
+    telemetry is taken as recorded and does not react to the new commands. One row per fleet and tick.
+    """
+    events = replay.controller_events(*read_tables(spark, data_dir, "telemetry", "price_updates"))
     totals = replay.tick_totals(
-        replay.replay(FleetState.read(spark, data_dir), inbox, COST_RULE_ONLY).outcome
+        replay.replay(FleetState.read(spark, data_dir), events, COST_RULE_ONLY).outcome
     )
     return totals.withColumn("tick", tick_start(F.col("tick"))).withColumnRenamed("tick", "tick_start")
 
 
 def replan_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each fleet's planning order: which cars must replan, why, and how many slots they need."""
+    """List each fleet's planning order: which cars must replan, why, and how many slots they need.
+
+    The emptiest car has ``turn`` 1. The ``cause`` is ``no_plan``, ``soc_drop`` (by a tenth since
+    planning), ``periodic`` (after 16 slots), ``past`` (all its slots are over) or else ``keep``.
+    """
     causes = planning.replan_causes(*read_tables(spark, data_dir, "fleets", "car_states", "car_plans"))
     return planning.with_turns(causes).select(*_CAR, "turn", "cause", "target_soc", "slots_needed")
 
@@ -67,7 +84,7 @@ def plan_tick(spark: SparkSession, data_dir: str, output: str | None = None) ->
     Writes the new ``bookings`` and ``car_plans``, and the target ``messages``, to the folder ``plan``.
     """
     state = FleetState.read(spark, data_dir)
-    placements = materialize(planning.plan_in_turn(state, COST_RULE_ONLY))
+    placements = materialize(planning.plan_in_turn(state, COST_RULE_ONLY, state.large_fleets()))
     targets = outbox.target_messages(_with_tick(placements, state), state.stations)
     _write_plan(state, placements, output, messages=targets)
     return placements.select(*_CAR, "slots_needed", "station_id", "slots", "total_eur")
@@ -82,7 +99,7 @@ def plan_tick_learning(
     ``q_transitions``, updated ``q_values`` and exploration rates (``learners``).
     """
     state = FleetState.read(spark, data_dir)
-    placements = materialize(planning.plan_in_turn(state, strategy))
+    placements = materialize(planning.plan_in_turn(state, strategy, state.large_fleets()))
     _write_plan(
         state,
         placements,
@@ -117,28 +134,43 @@ def _with_tick(cars: DataFrame, state: FleetState) -> DataFrame:
     )
 
 
+def _allocated(state: FleetState) -> DataFrame:
+    return allocation.allocate(state, state.boards(), state.large_fleets())
+
+
 def _homed_cars(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation.with_home(*read_tables(spark, data_dir, "car_states", "car_plans", "stations"))
 
 
 def priority_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the order in which cars get chargers: emergencies, holders of a reservation for now, the rest."""
+    """List the order in which cars get chargers: emergencies, holders of a reservation for now, the rest.
+
+    Within a bucket the emptiest car goes first. A car that began charging as an emergency stays one until
+    it is half full.
+    """
     return allocation.serving_order(
         allocation.with_buckets(_homed_cars(spark, data_dir), read_table(spark, data_dir, "fleets"))
     )
 
 
 def charge_bids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each car is willing to pay, the price it faces at its home station, and whether it wants to charge."""
+    """Show what each car is willing to pay, the price it faces, and whether it wants to charge.
+
+    The price is that of the car's home: the station of its plan, or else its fleet's first. Cars without
+    a reservation for now take a vacant charger only if they want to charge.
+    """
     bids = allocation.with_bids(_homed_cars(spark, data_dir), read_table(spark, data_dir, "station_prices"))
     return bids.select(*_CAR, "home_station_id", "price", "max_price", "wants_charge")
 
 
 def allocate_tick(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each fleet's chargers to its cars in strict order of priority, with a reason for every car."""
-    return allocation.allocate(FleetState.read(spark, data_dir)).select(
-        *_CAR, "charging", "reason", "station_id"
-    )
+    """Give each fleet's chargers to its cars in strict order of priority, with a reason for every car.
+
+    An emergency tries its own station, then the nearest one that is not booked out. A reserved car must
+    have reached its station. Any other car charges at home if it is there, or at the nearest vacant
+    charger if it accepts the price.
+    """
+    return _allocated(FleetState.read(spark, data_dir)).select(*_CAR, "charging", "reason", "station_id")
 
 
 def tick_commands(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -147,22 +179,24 @@ def tick_commands(spark: SparkSession, data_dir: str, output: str | None = None)
     Writes the ``messages`` and the new ``car_states`` to the folder ``commands``.
     """
     state = FleetState.read(spark, data_dir)
-    commands = materialize(allocation.issue_commands(allocation.allocate(state), state))
+    commands = materialize(allocation.issue_commands(_allocated(state), state))
     tables = {
         "messages": outbox.command_messages(_with_tick(commands, state), state.stations),
         "car_states": upsert(state.car_states, commands, "car_id"),
     }
     write_tables(f"{output_folder(spark, output, 'tick_commands')}/commands", tables)
     return commands.withColumnRenamed("current_battery_kwh", "battery_kwh").select(
-        *[
-            *_CAR,
-            "action",
-            "reason",
-            "station_id",
-            "power_kw",
-            "charging_price",
-            "reserved",
-            "reserved_slots",
-        ],
-        *["new_soc", "battery_kwh", "plugged_in", "managed", "emergency_charging"],
+        *_CAR,
+        "action",
+        "reason",
+        "station_id",
+        "power_kw",
+        "charging_price",
+        "reserved",
+        "reserved_slots",
+        "new_soc",
+        "battery_kwh",
+        "plugged_in",
+        "managed",
+        "emergency_charging",
     )

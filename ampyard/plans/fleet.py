@@ -22,12 +22,20 @@ def _plugged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def car_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the newest report of every car, with its charge band, as points for the fleet map."""
+    """Show the newest report of every car, with its charge band, as points for the fleet map.
+
+    Newest means last to arrive, whatever the car's own clock says. Missing values get the map's defaults
+    and are never taken from older reports.
+    """
     return fleet_view.car_points(_reports(spark, data_dir))
 
 
 def car_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each car's last known station, reserved slots and decision, from the command log."""
+    """Show each car's last known station, reserved slots and decision, from the command log.
+
+    The ``decision`` condenses the last command into EMERGENCY, CHARGING, TRANSIT, DEFERRED_FULL,
+    DEFERRED_PRICE or IDLE.
+    """
     return _assignments(spark, data_dir).drop("first_seq")
 
 
@@ -37,7 +45,11 @@ def map_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw lines for the fleet map: from charging cars to their station, from travelling cars to their target."""
+    """Draw lines for the fleet map: from charging cars to their station, from others to their target.
+
+    A plugged-in car gives a ``charging`` line to its last known station, and a travelling car a
+    ``transit`` line. A car may give both or none.
+    """
     stations = read_table(spark, data_dir, "stations")
     return fleet_view.map_segments(_reports(spark, data_dir), _assignments(spark, data_dir), stations)
 
@@ -48,37 +60,65 @@ def fleet_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fleet_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each fleet's cars by charge band and decision, and how many of them are plugged in."""
+    """Count each fleet's cars by charge band and decision, and how many of them are plugged in.
+
+    This is the overview of ``fleet_status``: it shows at a glance how many nearly empty cars are being
+    turned away.
+    """
     return fleet_view.status_summary(fleet_status(spark, data_dir))
 
 
 def station_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each station's live price and band, and how many cars of each policy are plugged in there."""
+    """Show each station's live price and band, and how many cars of each policy are plugged in there.
+
+    Two rows per station. A car is at the last station that any of its commands named. ``used_pct`` may
+    exceed 100, since reports lag behind commands.
+    """
     return fleet_view.station_cards(map_stations(spark, data_dir), _plugged(spark, data_dir))
 
 
 def charger_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every physical charger as each policy sees it: free, or with the car that is plugged in."""
+    """Show every physical charger as each policy sees it: free, or with the car that is plugged in.
+
+    One row per station, policy and charger. Cars fill the chargers in the order in which they were first
+    sent to any station.
+    """
     return fleet_view.charger_slots(
         read_table(spark, data_dir, "stations"), materialize(_plugged(spark, data_dir))
     )
 
 
 def charging_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join each car's charging ticks into sessions with their cost, and flag those beyond three a day."""
+    """Join each car's charging ticks into sessions with their cost, and flag those beyond three a day.
+
+    A stop or a tick without a command ends a session; midnight or a change of station does not. A session
+    counts for the day on which it starts.
+    """
     return metrics.charging_sessions(read_table(spark, data_dir, "charging_commands"))
 
 
 def station_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the arrival test to the whole telemetry log: the cars present at each station, hour by hour."""
+    """Apply the arrival test to the whole telemetry log: the cars present at each station, hour by hour.
+
+    A report is at every station of its fleet within 0.3 km. Cars that are present but not plugged in
+    indicate a queue.
+    """
     return vehicles.station_proximity(*read_tables(spark, data_dir, "telemetry", "stations"))
 
 
 def discharge_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each car's discharge rate, allowing for weekly demand, and forecast its next state of charge."""
+    """Learn each car's discharge rate, allowing for weekly demand, and forecast its next state of charge.
+
+    ``drain_rate`` is the share of the battery that the car loses in a quarter hour of normal demand. Cars
+    that were never seen driving between two reports have no row.
+    """
     return vehicles.discharge_forecast(read_table(spark, data_dir, "telemetry"))
 
 
 def soc_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the spread of the state of charge per fleet, policy and day, with the low tail that means hide."""
+    """Show the spread of the state of charge per fleet, policy and day, with the low tail that means hide.
+
+    The 10th, 50th and 90th percentiles are reported values, whose rank is off by at most 0.1%. The number
+    of reports is exact.
+    """
     return vehicles.soc_quantiles(read_table(spark, data_dir, "telemetry"))

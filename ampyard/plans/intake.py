@@ -37,24 +37,38 @@ def topic_intake(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def ingest_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the raw car messages into typed rows. A mistyped field is null and spoils nothing else."""
-    objects = messages.objects_on(read_table(spark, data_dir, "topic_messages"), messages.TELEMETRY_TOPIC)
-    return messages.telemetry_rows(objects).drop("arrived_at").distinct()
+    """Parse the raw car messages into typed rows. A mistyped field is null and spoils nothing else.
+
+    One row per distinct message that is a complete JSON object and names its car. No defaults are filled
+    in and no ranges are checked.
+    """
+    return (
+        messages.telemetry_rows(read_table(spark, data_dir, "topic_messages")).drop("arrived_at").distinct()
+    )
 
 
 def ingest_commands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the raw commands into typed rows, leaving out the status messages that share their topic."""
-    objects = messages.objects_on(read_table(spark, data_dir, "topic_messages"), messages.COMMAND_TOPIC)
-    return messages.command_rows(objects).drop("arrived_at").distinct()
+    """Parse the raw commands into typed rows, leaving out the status messages that share their topic.
+
+    One row per distinct message that names a car, whatever its action. A mistyped field is null.
+    """
+    return messages.command_rows(read_table(spark, data_dir, "topic_messages")).drop("arrived_at").distinct()
 
 
 def ingest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack the raw price messages into one row per station, the old one-station form included."""
+    """Unpack the raw price messages into one row per station, the old one-station form included.
+
+    A message without stations is marked ``legacy`` and speaks for its fleet's first station.
+    """
     return intake.station_price_rows(*read_tables(spark, data_dir, "topic_messages", "stations"))
 
 
 def topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the messages received, used and in error per fleet and topic, and show the last error."""
+    """Count the messages received, used and in error per fleet and topic, and show the last error.
+
+    An error is a payload that is not one complete JSON object, or a car report without an id. Use it to
+    find the producer that sends bad messages.
+    """
     return intake.topic_counts(read_table(spark, data_dir, "topic_messages"))
 
 
@@ -75,7 +89,7 @@ def publish_commands(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def publish_telemetry(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the telemetry log as the JSON messages that cars send, to replay it to a controller or monitor."""
+    """Write the telemetry log as the JSON messages that cars send, to replay it to a controller."""
     reports = read_table(spark, data_dir, "telemetry").where(has_car_id())
     return _publish(
         reports, messages.telemetry_message(), output_folder(spark, output, "publish"), "telemetry_outbox"
@@ -89,12 +103,20 @@ def _publish(log: DataFrame, message: Column, folder: str, table: str) -> DataFr
 
 
 def event_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge telemetry and price updates into one numbered feed per fleet, in order of arrival."""
+    """Merge telemetry and price updates into one numbered feed per fleet, in order of arrival.
+
+    This is the order in which a controller reads its input, which helps to explain one of its decisions.
+    Only repeated deliveries are dropped.
+    """
     return intake.event_feed(*read_tables(spark, data_dir, "telemetry", "price_updates"))
 
 
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure repeats, lateness and disorder in each log, since the controller trusts the order of arrival."""
+    """Measure repeats, lateness and disorder in each log, since the controller trusts arrival order.
+
+    One row per log and fleet. A message is late after 15 minutes, and out of order if its sender had
+    already delivered one with a later timestamp.
+    """
     senders = {"telemetry": "car_id", "price_updates": "station_id", "charging_commands": "car_id"}
     return intake.delivery_report(
         {log: (read_table(spark, data_dir, log), sender) for log, sender in senders.items()}
@@ -102,7 +124,12 @@ def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def car_state_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Upsert the telemetry into the saved cars and write ``car_states``, sparing the values the controller owns."""
+    """Upsert the telemetry into the saved cars, and write ``car_states``.
+
+    While the controller charges a car it knows the battery better than the car's lagging reports do, so
+    such a car keeps its battery values. ``change`` is ``kept``, ``patched``, ``replaced`` or
+    ``inserted``.
+    """
     car_states, telemetry = read_tables(spark, data_dir, "car_states", "telemetry")
     merged = upserts.merge_reports(car_states, upserts.report_digest(telemetry)).drop("last_seq")
     return write_table(merged, output_folder(spark, output, "car_state_merge"), "car_states")

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ampyard.operators import learning, message_reports, routing
 from ampyard.operators.control.state import FleetState
+from ampyard.sources.messages import read_statuses
 from ampyard.sources.storage import output_folder
 from ampyard.sources.tables import read_table, read_tables, write_table, write_tables
 
 
 def _transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return learning.keyed_transitions(read_table(spark, data_dir, "q_transitions"))
+    return learning.keyed_transitions(read_table(spark, data_dir, "q_transitions")).distinct()
 
 
 def _trained(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,12 +20,20 @@ def _trained(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def policy_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode what each learning car sees, its charge and three nearest stations, as the policy's 13 bands."""
+    """Encode what each learning car sees, its charge and three nearest stations, as the policy's 13 bands.
+
+    The first band is the charge. Then come price, occupancy, distance and trend for each station, each 0,
+    1 or 2; a missing station is all 1.
+    """
     return learning.encode_states(FleetState.read(spark, data_dir))
 
 
 def policy_reward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the immediate reward that each learning car would earn for each of its four choices."""
+    """Show the immediate reward that each learning car would earn for each of its four choices.
+
+    Actions 0 to 2 book at the nearest three stations and action 3 books nothing. Cheap, near and urgent
+    bookings earn most; booking nothing is penalised. It shows what the reward steers towards.
+    """
     return learning.action_rewards(FleetState.read(spark, data_dir))
 
 
@@ -51,12 +60,20 @@ def shared_policy_training(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def greedy_policy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the decision table that each car has learned: its best action in every state it has met."""
+    """Show the decision table that each car has learned: its best action in every state it has met.
+
+    One row per car and state. An action that the car never tried has the value 0 and can win; of equals
+    the lowest does.
+    """
     return learning.greedy_policy(_trained(spark, data_dir))
 
 
 def policy_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the trained policies: each learning car's next choice of station, exploring at its own rate."""
+    """Serve the trained policies: each learning car's next choice of station, exploring at its own rate.
+
+    A car is in the state that its last transition left it in. The draws depend only on the car and its
+    number of steps, so every run gives the same answer.
+    """
     transitions = _transitions(spark, data_dir)
     car_states, stations = read_tables(spark, data_dir, "car_states", "stations")
     learners = car_states.join(transitions.select("car_id").distinct(), "car_id", "left_semi")
@@ -66,20 +83,37 @@ def policy_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def agent_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every car's learning progress: steps, exploration rate and recent rewards."""
+    """Show every car's learning progress: steps, exploration rate and recent rewards.
+
+    ``steps`` counts distinct decisions. The exploration rate falls from 0.8 to 0.1 with them.
+    ``avg_reward`` is the mean of the last 20.
+    """
     return learning.agent_stats(learning.learners(read_table(spark, data_dir, "q_transitions")))
 
 
 def reported_agent_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every car's learning progress as the controller last reported it in a status message."""
-    return message_reports.reported_learners(read_table(spark, data_dir, "topic_messages"))
+    return message_reports.reported_learners(read_statuses(spark, data_dir, message_reports.LEARNER_PATHS))
 
 
 def agent_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every fleet's learning progress: learners, total updates and mean exploration rate."""
+    """Show every fleet's learning progress: learners, total updates and mean exploration rate.
+
+    A fleet without learners has the initial exploration rate, 0.8.
+    """
     return learning.agent_summary(*read_tables(spark, data_dir, "fleets", "q_transitions"))
 
 
+def reported_agent_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show every fleet's learning progress and best rewards as the controller last reported them."""
+    statuses = read_statuses(spark, data_dir, message_reports.LEARNING_SUMMARY_PATHS)
+    return message_reports.reported_learning_summary(statuses)
+
+
 def reward_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each car's last 200 rewards, marking the 50 that its fleet's status message reports."""
+    """List each car's last 200 rewards, marking the 50 that its fleet's status message reports.
+
+    ``recency`` is 1 for a car's newest reward. The reported ones are the fleet's highest among every
+    car's last five.
+    """
     return learning.reward_history(read_table(spark, data_dir, "q_transitions"))

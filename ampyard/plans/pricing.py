@@ -5,17 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ampyard.operators import message_reports, occupancy, pricing
+from ampyard.sources.messages import read_prices, read_statuses
 from ampyard.sources.tables import read_table, read_tables
 
 
 def station_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the cars that are charging at each station at the end of the command log."""
+    """List the cars that are charging at each station at the end of the command log.
+
+    A start adds a car to a station, and a stop removes it from all. A missed stop therefore shows as
+    ``over_capacity``, and inflates the station's price.
+    """
     commands, stations = read_tables(spark, data_dir, "charging_commands", "stations")
     return occupancy.station_occupancy(occupancy.occupancy_marks(commands), stations)
 
 
 def hourly_peak_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how often each station, and each fleet as a whole, is at peak in each hour of the day."""
+    """Count how often each station, and each fleet as a whole, is at peak in each hour of the day.
+
+    A meter reading is at peak if over 60% of the chargers are in use. Rows with the ``scope`` fleet have
+    the station id ``*``.
+    """
     price_updates, stations = read_tables(spark, data_dir, "price_updates", "stations")
     return pricing.peak_profile(
         pricing.hourly_counts(pricing.observations(price_updates, stations)), stations
@@ -23,63 +32,93 @@ def hourly_peak_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_hourly_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the price that each station has learned to expect in each hour, from its newest published profile."""
-    return message_reports.learned_hourly_prices(*read_tables(spark, data_dir, "topic_messages", "stations"))
+    """Show the price that each station has learned to expect in each hour, from its newest profile.
+
+    One row per station and hour. The price runs from 0.6 to 1.8 times the base price with the share of
+    peaks, and is unknown below four observations.
+    """
+    profiles = message_reports.station_profiles(read_prices(spark, data_dir, message_reports.PROFILE_PATHS))
+    return message_reports.learned_hourly_prices(profiles, read_table(spark, data_dir, "stations"))
 
 
 def dynamic_price_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price the whole metered history again by the blended rule, each price knowing only what came before it."""
+    """Price the whole metered history by the blended rule, each price knowing only what came before.
+
+    The price is 60% present use and 40% the usual use of that hour, with a surcharge of 30% when both are
+    at peak. It shows what the pricing rule would have charged. One row per meter reading.
+    """
     return pricing.replay_prices(
         pricing.observations(*read_tables(spark, data_dir, "price_updates", "stations"))
     )
 
 
 def fleet_price_tick(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each fleet's capacity-weighted price and charger use, tick by tick."""
+    """Show each fleet's capacity-weighted price and charger use, tick by tick.
+
+    Each station's last update within a quarter hour counts. Nothing is carried over for silent stations.
+    """
     return pricing.fleet_prices(read_table(spark, data_dir, "price_updates"))
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the rolling window of each station's last 120 prices and charger counts."""
+    """Show the rolling window of each station's last 120 prices and charger counts.
+
+    These are the points of the live price chart. ``history_offset`` is 0 for the newest and counts down.
+    """
     return pricing.price_history(
         pricing.price_points(read_table(spark, data_dir, "price_updates")), "fleet_id", "station_id"
     )
 
 
 def fleet_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the rolling window of each fleet's last 120 headline prices and charger counts, from the raw messages."""
-    headlines = message_reports.headline_prices(read_table(spark, data_dir, "topic_messages"))
+    """Show the rolling window of each fleet's last 120 published headline prices and charger counts."""
+    headlines = message_reports.headline_prices(read_prices(spark, data_dir, message_reports.HEADLINE_PATHS))
     return pricing.price_history(headlines.distinct(), "fleet_id")
 
 
 def price_components_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each fleet's newest headline price and its components, from both new and old price messages."""
-    return message_reports.latest_price_components(
-        message_reports.headline_prices(read_table(spark, data_dir, "topic_messages"))
-    )
+    """Show each fleet's newest headline price and its components, from both new and old price messages.
+
+    Without a headline in the message, the price is the capacity-weighted mean of its stations. Each
+    component is the newest one that any message gave.
+    """
+    headlines = message_reports.headline_prices(read_prices(spark, data_dir, message_reports.HEADLINE_PATHS))
+    return message_reports.latest_price_components(headlines)
 
 
 def station_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each station's newest published price with its components, or its base price if it has none."""
-    topic_messages, stations = read_tables(spark, data_dir, "topic_messages", "stations")
-    return message_reports.latest_station_prices(
-        message_reports.station_price_entries(topic_messages), stations
-    )
+    prices = read_prices(spark, data_dir, message_reports.STATION_PRICE_PATHS)
+    entries = message_reports.station_price_entries(prices)
+    return message_reports.latest_station_prices(entries, read_table(spark, data_dir, "stations"))
 
 
 def price_asof_command(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the price that each charging start paid beside the live price known when it was issued."""
+    """Put the price that each charging start paid beside the live price known when it was issued.
+
+    A difference between the two means that the controller acted on another price than the one published.
+    Without an earlier update the saved price counts, and a price of 0 means the base price.
+    """
     tables = read_tables(spark, data_dir, "charging_commands", "price_updates", "stations", "station_prices")
     return pricing.prices_as_of_starts(*tables)
 
 
 def status_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild each station's newest reservation counts and projected prices from the raw status messages."""
-    return message_reports.status_by_slot(
-        message_reports.station_statuses(read_table(spark, data_dir, "topic_messages"))
-    )
+    """Rebuild each station's newest reservation counts and projected prices from the status messages.
+
+    One row per station and slot. A message may cover only some stations, so ``counts_seq`` and
+    ``curve_seq`` say which messages were used.
+    """
+    statuses = read_statuses(spark, data_dir, message_reports.STATION_STATUS_PATHS)
+    return message_reports.status_by_slot(message_reports.station_statuses(statuses))
 
 
 def curve_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each fleet's projected price curve as it stood at the last three eight-hour boundaries."""
-    return message_reports.curve_snapshots(read_table(spark, data_dir, "topic_messages"))
+    """Keep each fleet's projected price curve as it stood at the last three eight-hour boundaries.
+
+    One row per snapshot and slot. Laid over each other, the curves show how bookings have shifted the
+    expected prices. ``recency`` is 1 for the newest.
+    """
+    prices = read_prices(spark, data_dir, message_reports.HEADLINE_PATHS)
+    statuses = read_statuses(spark, data_dir, message_reports.CURVE_PATHS)
+    return message_reports.curve_snapshots(prices, statuses)

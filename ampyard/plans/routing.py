@@ -13,35 +13,65 @@ def _boards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find, for every car that needs a charge, the station and slots with the lowest travel plus charging cost."""
+    """Find the station and slots with the lowest travel plus charging cost for every car in need.
+
+    It covers cars between 15% and 50% charge. Only stations with enough free slots today make an offer; a
+    car without one has no station and no slots. Nothing is booked.
+    """
     return routing.cheapest_routes(
         *read_tables(spark, data_dir, "fleets", "car_states"), _boards(spark, data_dir)
     )
 
 
 def emergency_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send every nearly empty car to the nearest station with room now, and quote its earliest slots."""
+    """Send every nearly empty car to the nearest station with room now, and quote its earliest slots.
+
+    It covers cars below 15% charge, which take enough slots to reach 50% whatever the price. Nothing is
+    booked.
+    """
     return routing.emergency_routes(
         *read_tables(spark, data_dir, "fleets", "car_states"), _boards(spark, data_dir)
     )
 
 
 def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the three nearest stations of every car, which are the choices open to a learning car."""
+    """List the three nearest stations of every car, which are the choices open to a learning car.
+
+    ``choice`` is 0 for the nearest; the lower id wins at equal distance. Closed and booked-out stations
+    count.
+    """
     return routing.nearest_stations(*read_tables(spark, data_dir, "car_states", "stations"))
 
 
 def car_station_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the distance and travel cost from every car to every station of its fleet."""
+    """Export the distance and travel cost from every car to every station of its fleet.
+
+    The cost is the energy for the round trip at the station's base price. The export has cars times
+    stations rows per fleet; ``nearest_stations`` and ``best_station`` find their answers without it.
+    """
     return routing.car_station_edges(*read_tables(spark, data_dir, "car_states", "stations"))
 
 
+def urgent_cars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the 25 emptiest cars with a plan in each fleet and policy, and where each is going."""
+    urgent = routing.urgent_cars(*read_tables(spark, data_dir, "car_states", "car_plans"))
+    return urgent.select("fleet_id", "policy", "urgency", "car_id", "soc", "plan_station_id", "slot_count")
+
+
 def routing_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain the routing of each policy's 25 most urgent planned cars by their costs at every station."""
+    """Explain the routing of each policy's 25 most urgent planned cars by their costs at every station.
+
+    One row per such car and station of its fleet. Where ``is_best`` and ``is_planned`` differ, the board
+    has changed since the car planned, or its policy chose otherwise.
+    """
     urgent = routing.urgent_cars(*read_tables(spark, data_dir, "car_states", "car_plans"))
     return routing.routing_matrix(read_table(spark, data_dir, "fleets"), urgent, _boards(spark, data_dir))
 
 
 def plan_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say whether each planned car has reached its station, where it will be next, and when it will arrive."""
+    """Say whether each planned car has reached its station, where it will be next, and when it arrives.
+
+    A car drives 0.2 km a tick and has arrived within 0.3 km. A reserved car gets no charger before it
+    has.
+    """
     return routing.plan_arrivals(*read_tables(spark, data_dir, "car_states", "car_plans", "stations"))

@@ -23,22 +23,38 @@ def fleet_optimal_schedule(spark: SparkSession, data_dir: str, all_or_nothing: b
 
 
 def car_optimal_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each car's cheapest schedule under its own limits, as if it had the chargers to itself."""
+    """Find each car's cheapest schedule under its own limits, as if it had the chargers to itself.
+
+    A schedule is a set of hours of 11 kWh that reaches the car's target without overfilling it, in the
+    sessions it has left today; an emergency starts at once. ``feasible`` is false if there is none.
+    """
     return scheduling.car_schedules(*_cars_and_outlooks(spark, data_dir))
 
 
 def charge_lower_bound(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the least that each car could pay to reach its target, as a yardstick for any schedule."""
+    """Find the least that each car could pay to reach its target, as a yardstick for any schedule.
+
+    The car simply takes the cheapest hours of its fleet's outlook, ignoring sessions, battery size and
+    other cars.
+    """
     return scheduling.lower_bounds(*_cars_and_outlooks(spark, data_dir))
 
 
 def fallback_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the safety schedule for when no joint one exists: nearly empty cars charge in the next four hours."""
+    """List the safety schedule: nearly empty cars charge in the next four hours.
+
+    It applies when no joint schedule exists, and ignores price and capacity so that no car is stranded.
+    One row per car and hour.
+    """
     return scheduling.fallback_schedule(*_cars_and_outlooks(spark, data_dir))
 
 
 def schedule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit every saved plan against the scheduler's rules: target, battery, capacity, sessions, emergencies."""
+    """Audit every saved plan for target, battery size, capacity, sessions and emergencies.
+
+    These are the hourly scheduler's rules, which the slot planner does not enforce. Only slots from now
+    on count. ``passed`` is true if all five hold.
+    """
     return scheduling.audit_plans(
         *read_tables(spark, data_dir, "fleets", "car_states", "car_plans", "stations")
     )

@@ -6,7 +6,9 @@ leave repeated deliveries in, because the caller can drop those more cheaply aft
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +17,7 @@ from ampyard.functions.clock import epoch_seconds, from_epoch_seconds
 from ampyard.functions.labels import has_car_id, is_start_or_stop
 from ampyard.functions.policy import COST_RULE_GROUP
 from ampyard.functions.values import fill, no_slots
+from ampyard.sources.tables import read_table
 
 TELEMETRY_TOPIC = "cars_real"
 PRICE_TOPIC = "energy_data"
@@ -54,7 +57,8 @@ STATUS_FORMAT = f"""type string, interval_idx int, timestamp double, reservation
         car_count: bigint>>,
     q_agent_stats struct<
         epsilon: double, steps: bigint, reward_history: array<double>, agent_count: bigint,
-        per_car: map<string, struct<epsilon: double, steps: bigint, last_reward: double, avg_reward: double>>>"""
+        per_car: map<string, struct<
+            epsilon: double, steps: bigint, last_reward: double, avg_reward: double>>>"""
 
 
 def parse_topic(messages: DataFrame, topic: str, message_format: str, *paths: str) -> DataFrame:
@@ -114,6 +118,16 @@ def status_rows(messages: DataFrame, *paths: str) -> DataFrame:
     return _of_type(messages, COMMAND_TOPIC, STATUS_TYPE, STATUS_FORMAT, paths)
 
 
+def read_prices(spark: SparkSession, folder: str, paths: Sequence[str]) -> DataFrame:
+    """Some fields of the price messages in a folder's ``topic_messages``."""
+    return price_rows(read_table(spark, folder, "topic_messages"), *paths)
+
+
+def read_statuses(spark: SparkSession, folder: str, paths: Sequence[str]) -> DataFrame:
+    """Some fields of the status messages in a folder's ``topic_messages``."""
+    return status_rows(read_table(spark, folder, "topic_messages"), *paths)
+
+
 def command_message() -> Column:
     """A row of ``charging_commands`` as the JSON text that cars expect."""
     outcome = ["interval_idx", "day_of_week", "reason", "power_kw", "charging_price", "reserved"]

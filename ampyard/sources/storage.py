@@ -29,8 +29,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="ampyard-")
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ampyard-"))
+        folder = context.getCheckpointDir()
     return folder
 
 

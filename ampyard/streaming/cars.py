@@ -18,7 +18,8 @@ CAR_STATE = """fleet_id bigint, car_id string, last_seq bigint, managed boolean,
     current_battery_kwh double, priority int, plugged_in boolean, x double, y double"""
 VEHICLES = """fleet_id bigint, car_id string, soc double, x double, y double, target_x double,
     target_y double, charging boolean, interval_idx int, day_of_week int"""
-OCCUPANCY_CHANGES = "seq bigint, fleet_id bigint, station_id string, car_id string, delta int, active_chargers bigint"
+OCCUPANCY_CHANGES = """seq bigint, fleet_id bigint, station_id string, car_id string, delta int,
+    active_chargers bigint"""
 SWITCHES = """seq bigint, fleet_id bigint, car_id string, ts timestamp_ntz, reason string, charging boolean,
     held_commands bigint, flapping boolean"""
 POLICY_UPDATES = """fleet_id bigint, car_id string, step bigint, update_no bigint, action int,
@@ -88,7 +89,11 @@ def stream_occupancy(
     checkpoint: str | None = None,
     options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
-    """Write the ``changes`` of cars entering and leaving stations, with the running number of active chargers."""
+    """Write the ``changes`` of cars entering and leaving stations, with the running number of cars.
+
+    One row per arrival (``delta`` 1) or departure (-1), in the order of the commands' ``seq``. A stop
+    releases its car from every station.
+    """
     job = StreamJob(spark, "occupancy", data_dir, output, checkpoint, options)
     stations = read_table(spark, data_dir, "stations")
     journal = Journal(job, ["fleet_id"], "seq")
@@ -112,7 +117,11 @@ def stream_charging_switches(
     checkpoint: str | None = None,
     options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
-    """Write the ``switches`` of cars starting and ceasing to charge, and flag those that flap back at once."""
+    """Write the ``switches`` of cars starting and ceasing to charge, and flag those that flap.
+
+    A switch is ``flapping`` if the status before it lasted for a single command, which the allowance in
+    the cars' price limit is meant to prevent.
+    """
     job = StreamJob(spark, "charging_switches", data_dir, output, checkpoint, options)
     journal = Journal(job, _CAR, "seq")
     switches, standing = job.feed("switches"), job.state("standing", *_CAR)
@@ -132,7 +141,11 @@ def stream_policy_updates(
     checkpoint: str | None = None,
     options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
-    """Train each car's ``q_values`` as its decisions come in, and log the ``updates`` as its learning curve."""
+    """Train each car's ``q_values`` as its decisions come in, and log the ``updates``.
+
+    One row per car and step with the action value before and after it: the car's learning curve. The rows
+    are those of learning in step order, however the steps arrive.
+    """
     job = StreamJob(spark, "policy_updates", data_dir, output, checkpoint, options)
     journal = Journal(job, _CAR, "step", ids=["car_id", "step"])
     updates, q_values = job.feed("updates"), job.state("q_values", *_CAR)

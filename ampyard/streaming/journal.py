@@ -102,7 +102,7 @@ class Journal:
             if options.single_batch:
                 return self._inbox.end()
             newest = batch.groupBy(*sources).agg(F.max(self._position).alias("newest"))
-            slowest = newest.agg(fill(F.min("newest"), BEFORE_ALL)).first()[0]
+            slowest = newest.agg(fill(F.min("newest") - options.grace_ticks, BEFORE_ALL)).first()[0]
             return max([slowest, *self._frontiers.read().values()])
 
         def on_batch(batch: DataFrame, version: int) -> None:
@@ -117,7 +117,7 @@ class Journal:
             self._flush(handle)
 
     def _flush(self, handle: StepHandler) -> None:
-        """Handle the events that still waited when a run reached the end of its input, unless that is done."""
+        """Handle the events that still waited when a run reached the end of its input, if not yet done."""
         version = max(self._frontiers.read(), default=0)
         if version % 2 and version not in self._flushed.read():
             with scratch_space(self._job.spark):

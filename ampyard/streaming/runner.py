@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_log = logging.getLogger(__name__)
+
 BatchHandler = Callable[[DataFrame, int], None]
 """Takes a batch's rows and the version to write them under."""
 
@@ -40,12 +43,15 @@ class StreamOptions:
             Turn this off for scheduled runs on logs that are still growing.
         kafka: read the logs from this cluster's topics rather than from files, and publish the job's
             messages to it. Settings and saved state still come from the input folder.
+        grace_ticks: run a tick only once the logs are this many more quarter hours past it. Where parts
+            of a log lag behind others, this trades delay for fewer rewinds.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
     input_complete: bool = True
     kafka: Kafka | None = None
+    grace_ticks: int = 0
 
     @property
     def finishes_input(self) -> bool:
@@ -128,6 +134,7 @@ class StreamJob:
             with storage.scratch_space(self.spark):
                 rows = inbox.admit(batch, version) if inbox else storage.materialize(batch, self.spark)
                 handle(rows, version)
+            _log.info("Wrote version %d of %s.", version, self.output)
 
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint)
         interval = self.options.interval

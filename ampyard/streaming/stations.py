@@ -41,7 +41,7 @@ def price_service_stream(
     job = StreamJob(spark, "price_service", data_dir, output, checkpoint, options)
     stations = read_table(spark, data_dir, "stations")
     journal = Journal(job, ["fleet_id"], "tick")
-    prices = job.feed("prices")
+    prices, outbox = job.feed("prices"), job.outbox()
     standing, profiles = job.state("occupancy", "fleet_id"), job.state("profiles", "station_id")
 
     def run_ticks(step: Step) -> dict[Feed, DataFrame]:
@@ -56,7 +56,7 @@ def price_service_stream(
         )
         last = first_per_key(priced, ["station_id"], [F.desc("tick")], 1, "recency")
         return {
-            job.outbox(): step.with_outdated(price_messages(priced), tick_of(F.col("tick_start"))),
+            outbox: step.with_outdated(price_messages(priced), tick_of(F.col("tick_start"))),
             prices: job.result(priced.withColumn("tick_start", tick_start(F.col("tick"))), PRICES),
             standing: occupancy.standing_marks(marks),
             profiles: last.select("fleet_id", "station_id", "total_counts", "peak_counts"),
@@ -76,7 +76,11 @@ def stream_hourly_profile(
     checkpoint: str | None = None,
     options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
-    """Learn each station's peak hours and expected price from the metered stream, in the table ``profile``."""
+    """Learn each station's peak hours and expected price from the metered stream, in ``profile``.
+
+    One row per station and hour of the day that has readings. Every reading counts once, however late or
+    often it comes.
+    """
     job = StreamJob(spark, "hourly_profile", data_dir, output, checkpoint, options)
     stations = read_table(spark, data_dir, "stations")
     hour = ["station_id", "hour_of_day"]

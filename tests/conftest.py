@@ -63,15 +63,24 @@ def folder_of(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def limits(spark):
-    """Lowers task limits for one test, so that small data takes the paths meant for very large keys."""
-    changed = set()
+def settings(spark):
+    """Changes session settings for one test."""
+    before = {}
 
-    def lower(**values):
+    def change(values):
         for name, value in values.items():
-            spark.conf.set(LIMIT_PREFIX + name, str(value))
-            changed.add(LIMIT_PREFIX + name)
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, str(value))
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
 
-    yield lower
-    for name in changed:
-        spark.conf.unset(name)
+@pytest.fixture
+def limits(settings):
+    """Lowers task limits for one test, so that small data takes the paths meant for very large keys."""
+    return lambda **values: settings({LIMIT_PREFIX + name: value for name, value in values.items()})

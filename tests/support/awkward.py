@@ -289,7 +289,7 @@ class _Builder:
         }
 
     def add_raw(self, topic: str, start: datetime, fields: dict, share: float = 1.0) -> None:
-        """Add some of the messages as JSON. A few are corrupted on purpose, or sent to a topic nobody reads."""
+        """Add some of the messages as JSON. A few are corrupted on purpose, or sent to an unknown topic."""
         if self.random.random() > share:
             return
         times = self.times(start)

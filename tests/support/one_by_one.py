@@ -264,7 +264,7 @@ class Controller:
             cells[:] = [cell for cell in cells if car_id not in car_ids and cell[0] not in own]
 
     def follow_logs(self, observed: list[dict] | None = None) -> tuple[list[dict], list[dict]]:
-        """All ticks of the logs: their commands and their totals. Learners choose as in the ``observed`` commands."""
+        """The commands and totals of all ticks of the logs. Learners choose as they did in ``observed``."""
         logs = [grouped(read_rows(self.folder, name), "fleet_id") for name in ("telemetry", "price_updates")]
         by_tick = grouped(observed or [], "fleet_id", "tick_start")
         commands, totals = [], []

@@ -64,7 +64,8 @@ def test_cost_rule_plan_equals_booking_one_by_one(spark, data_dir, tmp_path):
     rows, plain = check_plan(control.plan_tick(spark, data_dir, tmp_path), data_dir, tmp_path, learning=False)
     targets = [json.loads(row["payload"]) for row in read_rows(tmp_path / "plan", "messages")]
     placed = [(row["car_id"], plain.station[row["station_id"]]) for row in rows if row["slots"]]
-    assert Counter((t["action"], t["car_id"], t["station_id"], t["station_x"], t["station_y"]) for t in targets) == Counter(
+    sent = [(t["action"], t["car_id"], t["station_id"], t["station_x"], t["station_y"]) for t in targets]
+    assert Counter(sent) == Counter(
         ("SET_TARGET", car_id, station["station_id"], station["x"], station["y"])
         for car_id, station in placed
     )

@@ -57,13 +57,10 @@ def test_training_equals_the_loop_and_can_be_loaded(spark, data_dir, tmp_path):
     assert_same_rows(pick(read_rows(tmp_path / "policy", "learners"), *progress), pick(last, *progress))
 
 
-def test_a_history_longer_than_an_arrow_batch_is_one_history(spark, awkward_dir):
+def test_a_history_longer_than_an_arrow_batch_is_one_history(spark, awkward_dir, settings):
     expected = rows_of(learning.policy_training(spark, awkward_dir))
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    try:
-        assert_same_rows(learning.policy_training(spark, awkward_dir), expected)
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    assert_same_rows(learning.policy_training(spark, awkward_dir), expected)
 
 
 def test_online_training_logs_every_update(spark, data_dir):

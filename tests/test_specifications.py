@@ -1,4 +1,7 @@
-"""Every job that has a SQL specification returns exactly what that states."""
+"""Every job that has a SQL specification returns exactly what that states, by a plan that scales."""
+
+import io
+from contextlib import redirect_stdout
 
 import pytest
 
@@ -7,6 +10,9 @@ from tests.support.rows import assert_same_rows, query
 
 JOBS, SPECIFICATIONS = catalog.jobs(), catalog.specifications()
 
+# Plan steps that pair all rows, send all rows to one task, or call Python row by row.
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "BatchEvalPython")
+
 # The jobs that split large keys, search a refined map or tile a join.
 SPLITTING = [
     "best_station",
@@ -23,6 +29,7 @@ SPLITTING = [
     "price_asof_command",
     "priority_buckets",
     "replan_queue",
+    "routing_matrix",
     "stream_charging_switches",
     "stream_occupancy",
 ]
@@ -33,6 +40,9 @@ def check(spark, folder, name):
     assert expected, "The data set does not exercise this job."
     assert result.columns == list(expected[0])
     assert_same_rows(result, expected)
+    with redirect_stdout(io.StringIO()) as plan:
+        result.explain()
+    assert not [step for step in UNSCALABLE_STEPS if step in plan.getvalue()]
 
 
 @pytest.mark.parametrize("name", SPECIFICATIONS)

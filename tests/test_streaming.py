@@ -12,10 +12,14 @@ from pyspark.errors import StreamingQueryException
 from ampyard import catalog
 from ampyard.operators import message_reports
 from ampyard.operators.primitives.keyed import summed
+from ampyard.sources.tables import read_table
 from ampyard.streaming import sinks
 from ampyard.streaming.controller import charging_control_stream
+from ampyard.streaming.handover import save_controller_state
+from ampyard.streaming.inbox import Inbox
+from ampyard.streaming.journal import read_output
 from ampyard.streaming.runner import StreamOptions
-from ampyard.streaming.sinks import Feed, StateTable
+from ampyard.streaming.sinks import StateTable
 from tests.support.one_by_one import Controller, quarter_of
 from tests.support.rows import (
     INPUT_TABLES,
@@ -70,11 +74,6 @@ class GrowingLogs:
         self.deliver(lambda _, row: row["arrived_at"] < time if "arrived_at" in row else row["step"] < step)
 
 
-def table(spark, output, name, *keys):
-    folder = f"{output}/tables/{name}"
-    return (StateTable(spark, folder, keys) if keys else Feed(spark, folder)).read().drop("version")
-
-
 @pytest.fixture(scope="module")
 def in_one_batch(spark, awkward_dir):
     """The result of a job on the whole awkward data set."""
@@ -99,7 +98,7 @@ def test_controller_equals_ticking_one_by_one(spark, data_dir, tmp_path):
     expected, totals = Controller(data_dir).follow_logs(rows)
     assert_same_rows(rows, pick(expected, *result.columns))
 
-    sent = grouped(rows_of(table(spark, tmp_path, "messages")), "fleet_id", "tick_start")
+    sent = grouped(rows_of(read_output(spark, tmp_path, "messages")), "fleet_id", "tick_start")
     assert len(sent) == len(totals)
     steps, commands = Counter(), grouped(rows, "fleet_id", "tick_start")
     for tick in totals:
@@ -203,25 +202,34 @@ def test_monitor_tables_agree_with_the_batch_reports(spark, awkward_dir, tmp_pat
     def specified(name):
         return query(awkward_dir, SPECIFICATIONS[name])
 
-    assert_same_rows(table(spark, output, "topic_counts", "fleet_id", "topic"), specified("topic_counts"))
-    assert_same_rows(table(spark, output, "learners", "car_id"), specified("reported_agent_stats"))
+    assert_same_rows(read_output(spark, output, "topic_counts"), specified("topic_counts"))
+    assert_same_rows(read_output(spark, output, "learners"), specified("reported_agent_stats"))
     assert_same_rows(
-        message_reports.status_by_slot(table(spark, output, "station_status", "station_id")),
+        message_reports.status_by_slot(read_output(spark, output, "station_status")),
         specified("status_latest"),
     )
-    daily = table(spark, output, "group_metrics", "fleet_id", "policy", "day")
+    assert_same_rows(read_output(spark, output, "fleet_learning"), specified("reported_agent_summary"))
+    profiles, stations = (
+        read_output(spark, output, "station_profiles"), read_table(spark, awkward_dir, "stations")
+    )
+    assert_same_rows(
+        message_reports.learned_hourly_prices(profiles, stations), specified("learned_hourly_price")
+    )
+    headlines = read_output(spark, output, "fleet_price_history").select("seq", "history_offset")
+    assert_same_rows(headlines, pick(specified("fleet_price_history"), *headlines.columns))
+    daily = read_output(spark, output, "group_metrics")
     assert_same_rows(message_reports.cumulative_group_metrics(daily), specified("status_metrics_cumulative"))
-    history = table(spark, output, "price_history", "station_id").where("history_offset = 0")
+    history = read_output(spark, output, "price_history").where("history_offset = 0")
     assert_same_rows(
         history.select("station_id", "seq"),
-        table(spark, output, "station_prices", "station_id").select("station_id", "seq"),
+        read_output(spark, output, "station_prices").select("station_id", "seq"),
     )
 
 
 def test_price_messages_carry_prices_profiles_and_totals(spark, awkward_dir, tmp_path):
     prices = rows_of(JOBS["price_service_stream"](spark, awkward_dir, tmp_path))
     by_tick, by_station = grouped(prices, "fleet_id", "tick_start"), grouped(prices, "station_id")
-    sent = rows_of(table(spark, tmp_path, "messages"))
+    sent = rows_of(read_output(spark, tmp_path, "messages"))
     assert len(sent) == len(by_tick)
     for row in sent:
         message, stations = json.loads(row["payload"]), by_tick[row["fleet_id"], row["tick_start"]]
@@ -247,7 +255,7 @@ def test_late_commands_are_set_aside(spark, awkward_dir, tmp_path):
     JOBS["stream_slot_metrics"](spark, awkward_dir, tmp_path)
     commands = {row["seq"]: row for row in read_rows(awkward_dir, "charging_commands")}
     late = [row for row in commands.values() if row["arrived_at"] - row["ts"] > timedelta(minutes=15)]
-    assert_same_rows(table(spark, tmp_path, "late_commands"), late)
+    assert_same_rows(read_output(spark, tmp_path, "late_commands"), late)
 
 
 def test_an_output_is_refused_with_another_checkpoint(spark, awkward_dir, tmp_path):
@@ -269,3 +277,47 @@ def test_a_state_table_survives_its_snapshots(spark, tmp_path, monkeypatch):
         expected[key] += 10
     assert {row.key: row.amount for row in totals.read().collect()} == expected
     assert list(totals.versions().values()).count("snapshot") == 2
+
+
+def test_a_batch_is_compared_only_with_the_batches_that_it_overlaps(spark, tmp_path):
+    inbox = Inbox(spark, str(tmp_path), ["id"], "id")
+    batches = [range(10), range(8, 20), range(0), [19, 25, 25], [3, 26]]
+    admitted = [
+        sorted(row.id for row in inbox.admit(spark.createDataFrame(zip(ids), "id long"), version).collect())
+        for version, ids in enumerate(batches)
+    ]
+    assert admitted == [list(range(10)), list(range(10, 20)), [], [25], [26]]
+    assert len({Path(file).parent for file in inbox.since(20, before=5).inputFiles()}) == 2
+
+
+def test_grace_ticks_hold_back_more_quarter_hours(spark, awkward_dir, in_one_batch):
+    all_prices = in_one_batch("price_service_stream")
+    frontier = max(row["tick_start"] for row in all_prices) - timedelta(minutes=30)
+    options = StreamOptions(input_complete=False, grace_ticks=2)
+    so_far = JOBS["price_service_stream"](spark, awkward_dir, options=options)
+    assert_same_rows(so_far, [row for row in all_prices if row["tick_start"] < frontier])
+
+
+def test_a_new_controller_goes_on_from_the_saved_state_of_another(
+    spark, awkward_dir, folder_of, tmp_path, in_one_batch
+):
+    cut = datetime(2024, 3, 1, 17, 30)
+    tables = {name: read_rows(awkward_dir, name) for name in INPUT_TABLES}
+    logs = LOGS["charging_control_stream"]
+    earlier = folder_of(
+        **tables | {log: [row for row in tables[log] if row["arrived_at"] < cut] for log in logs}
+    )
+    first = rows_of(charging_control_stream(spark, earlier, tmp_path / "first"))
+
+    save_controller_state(spark, earlier, tmp_path / "first", tmp_path / "saved")
+    saved_at = {fleet["fleet_id"]: fleet["saved_at"] for fleet in read_rows(tmp_path / "saved", "fleets")}
+    applied_until = {row["fleet_id"]: saved_at[row["fleet_id"]] for row in first}
+    for log in logs:
+        rest = [
+            row
+            for row in tables[log]
+            if row["arrived_at"] >= applied_until.get(row["fleet_id"], datetime.min)
+        ]
+        write_rows(tmp_path / "saved" / f"{log}.parquet", log, rest)
+    second = rows_of(charging_control_stream(spark, str(tmp_path / "saved")))
+    assert_same_rows(first + second, in_one_batch("charging_control_stream"))
