@@ -41,7 +41,7 @@ def _job_arguments(job: catalog.Job, args: argparse.Namespace) -> dict[str, obje
             args.files_per_batch, args.interval, not args.still_growing, kafka, args.grace_ticks
         )
     if "strategy" in takes:
-        given["strategy"] = Strategy(not args.cost_rule_only, args.seed, args.observe_booking)
+        given["strategy"] = Strategy(not args.cost_rule_only, args.seed, args.observe_booking, args.relaxed)
     return given
 
 
@@ -85,3 +85,4 @@ def _add_strategy_arguments(command: argparse.ArgumentParser) -> None:
     add("--seed", type=int, default=0, help="varies the learning cars' exploration")
     add("--cost-rule-only", action="store_true", help="plan the learning cars by the cost rule too")
     add("--observe-booking", action="store_true", help="let a learner's next state show its own booking")
+    add("--relaxed", action="store_true", help="plan fleets beyond the task limits in parallel districts")

@@ -1,7 +1,7 @@
 """The charging controller.
 
 * ``state``: the tables that the controller keeps between two ticks.
-* ``planning``: cars reserve slots, exactly in order of urgency. ``districts`` is its relaxed form.
+* ``planning``: cars reserve slots in ``turns``; very large fleets in ``blocks`` or ``districts``.
 * ``allocation``: chargers go to cars in order of priority.
 * ``tick``: planning and allocation as one tick, and the state that it leaves.
 * ``replay``: many ticks over logged messages.

@@ -2,77 +2,75 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ampyard.functions.charging import is_emergency
 from ampyard.functions.values import choose
 from ampyard.operators import board
-from ampyard.operators.control.planning import replanning_cars, take_turns, with_outcomes, with_turns
-from ampyard.operators.control.state import COST_RULE_ONLY, FleetState
-from ampyard.operators.primitives.folds import by_fleet_size, fleets_larger_than
+from ampyard.operators.control.state import FleetState, Strategy
+from ampyard.operators.control.turns import take_turns, with_turns
 from ampyard.operators.primitives.keyed import union_all
 from ampyard.operators.reservations import planned_slots
 from ampyard.session import Limits
 from ampyard.sources.storage import materialize
 
+_log = logging.getLogger(__name__)
 
-def plan_by_district(state: FleetState) -> DataFrame:
-    """Each replanning car's new ``station_id`` and ``slots`` by the cost rule, without a fleet-wide order.
 
-    All replanning cars release their bookings first. A large fleet's stations and cars are then dealt
-    into districts, each a thinned copy of the fleet over the whole map, with the same demand per
-    charger even where cars crowd together. Districts plan in parallel, each in order of urgency. The
-    cars left over are dealt again among the stations that still have room, until none has room for them.
-    """
-    limits = Limits.of(state.fleets.sparkSession)
-    queue = replanning_cars(state, COST_RULE_ONLY)
-    kept = state.bookings.join(queue, "car_id", "left_anti")
-    turns = by_fleet_size(
-        fleets_larger_than((state.car_states, limits.task_cars), (state.stations, limits.district_stations)),
-        [
-            queue.where("slots_needed > 0").drop("car_group"),
-            state.stations.withColumn("price", F.col("base_price")),
-        ],
-        lambda cars, stations: take_turns(cars, board.station_boards(stations, kept), COST_RULE_ONLY),
-        lambda cars, stations: _plan_in_waves(cars, board.with_clock(stations, state.fleets), kept, limits),
-    )
-    return with_outcomes(queue, turns)
+def plan_in_districts(
+    cars: DataFrame, stations: DataFrame, state: FleetState, strategy: Strategy
+) -> DataFrame:
+    """Let some replanning cars release their bookings all at once, and then book in parallel.
 
-
-def _plan_in_waves(cars: DataFrame, stations: DataFrame, bookings: DataFrame, limits: Limits) -> DataFrame:
-    waiting = materialize(with_turns(cars))
-    bookings = materialize(bookings.join(stations, "station_id", "left_semi"))
-    is_open = board.has_room(F.col("interval_idx"))
-    placed = []
+    Stations and cars are dealt into districts by hash. Each district is thus a thinned copy of its fleet
+    over the whole map, with the same demand per charger even where cars crowd together. Districts plan
+    side by side, each in order of urgency. The cars left over are dealt again among the stations that
+    still have room, until none has room for them. A learner chooses once, among its district's stations.
+    """
+    limits = Limits.of(cars.sparkSession)
+    stations = board.with_clock(stations, state.fleets)
+    kept = state.bookings.join(stations, "station_id", "left_semi").join(cars, "car_id", "left_anti")
+    bookings, waiting = materialize(kept), with_turns(cars.where("slots_needed > 0").drop("held"))
+    waves = []
     while True:
         boards = board.station_boards(stations, bookings).withColumn("free", F.size(board.free_slots()))
         boards = materialize(boards.where("free > 0"))
-        room = boards.groupBy("fleet_id").agg(
-            F.ceil(F.count("*") / limits.district_stations).alias("districts"),
-            F.max(F.struct("free", "station_id")).alias("roomiest"),
-            F.min(F.when(is_open, F.col("station_id"))).alias("open_station_id"),
-        )
-        # A station that can take the car. Room only shrinks, so a car without one stays unplaced.
-        fallback_id = choose(
-            (is_emergency(F.col("soc")), F.col("open_station_id")),
-            (F.col("slots_needed") <= F.col("roomiest.free"), F.col("roomiest.station_id")),
-            otherwise=None,
-        )
-        viable = waiting.join(room, "fleet_id").select(
-            *waiting.columns, "districts", fallback_id.alias("fallback_id")
-        )
-        viable = materialize(viable.where(F.col("fallback_id").isNotNull()))
-        if placed and viable.isEmpty():
-            return union_all(*placed)
-
-        dealt = _deal(viable, boards, len(placed), limits)
-        turns = take_turns(*dealt, COST_RULE_ONLY, keys=["fleet_id", "district"])
-        placed.append(materialize(turns.where(F.col("station_id").isNotNull())))
-        bookings = bookings.unionByName(
-            planned_slots(placed[-1].withColumnRenamed("slots", "reserved_slots"))
-        )
-        waiting = viable.join(placed[-1], "car_id", "left_anti").select(*waiting.columns)
+        placeable = materialize(_placeable(waiting, boards, limits))
+        if waves and placeable.isEmpty():
+            return union_all(*waves)
+
+        turns = take_turns(*_deal(placeable, boards, len(waves), limits), strategy, ["fleet_id", "district"])
+        done = materialize(turns.where("station_id IS NOT NULL OR choice IS NOT NULL"))
+        bookings = bookings.unionByName(planned_slots(done.withColumnRenamed("slots", "reserved_slots")))
+        waiting = placeable.join(done, "car_id", "left_anti").select(*waiting.columns)
+        waves.append(done)
+        _log.info("Planned wave %d of the districts.", len(waves))
+
+
+def _placeable(cars: DataFrame, boards: DataFrame, limits: Limits) -> DataFrame:
+    """The cars that some station, ``fallback_id``, has room for, with their fleet's number of ``districts``.
+
+    Room only shrinks, so any other car stays unplaced.
+    """
+    is_open = board.has_room(F.col("interval_idx"))
+    room = boards.groupBy("fleet_id").agg(
+        F.ceil(F.count("*") / limits.district_stations).alias("districts"),
+        F.max(F.struct("free", "station_id")).alias("roomiest"),
+        F.min(F.when(is_open, F.col("station_id"))).alias("open_station_id"),
+    )
+    fallback = choose(
+        (is_emergency(F.col("soc")), F.col("open_station_id")),
+        (F.col("learner") | (F.col("slots_needed") <= F.col("roomiest.free")), F.col("roomiest.station_id")),
+        otherwise=None,
+    )
+    return (
+        cars.join(room, "fleet_id")
+        .select(*cars.columns, "districts", fallback.alias("fallback_id"))
+        .where(F.col("fallback_id").isNotNull())
+    )
 
 
 def _deal(cars: DataFrame, boards: DataFrame, wave: int, limits: Limits) -> tuple[DataFrame, DataFrame]:
@@ -81,17 +79,16 @@ def _deal(cars: DataFrame, boards: DataFrame, wave: int, limits: Limits) -> tupl
     The first car and a station that can take it share district 0, so every wave places a car.
     """
     fronts = cars.groupBy("fleet_id", "districts").agg(
-        F.min("turn").alias("front"), F.min_by("fallback_id", "turn").alias("front_fallback_id")
+        F.min("turn").alias("front"), F.min_by("fallback_id", "turn").alias("front_station_id")
     )
 
-    def district(name: str, comes_first: str) -> dict:
-        by_lot = F.pmod(F.xxhash64(name, F.lit(wave)), F.col("districts"))
-        return {"district": choose((F.expr(comes_first), 0), otherwise=by_lot)}
+    def district(name: str, comes_first: str) -> Column:
+        by_hash = F.pmod(F.xxhash64(name, F.lit(wave)), F.col("districts"))
+        return choose((F.expr(comes_first), 0), otherwise=by_hash).alias("district")
 
-    due = cars.join(fronts, ["fleet_id", "districts"]).where(
-        F.col("turn") < F.col("front") + F.col("districts") * limits.task_cars
-    )
+    is_due = F.col("turn") < F.col("front") + F.col("districts") * limits.task_cars
+    due = cars.join(fronts, ["fleet_id", "districts"]).where(is_due)
     return (
-        due.withColumns(district("car_id", "turn = front")),
-        boards.join(fronts, "fleet_id").withColumns(district("station_id", "station_id = front_fallback_id")),
+        due.select("*", district("car_id", "turn = front")),
+        boards.join(fronts, "fleet_id").select("*", district("station_id", "station_id = front_station_id")),
     )

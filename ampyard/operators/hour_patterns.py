@@ -18,8 +18,13 @@ from ampyard.functions.charging import SESSIONS_PER_DAY
 SEARCH_BUDGET = 500
 
 _TOLERANCE = 1e-8
+# Far more than any relaxation needs. It turns a numerical cycle into an error instead of a hung task.
+_MOST_PIVOTS = 20_000
 # What a relaxation pays for leaving a car unserved, with prices scaled to at most 1.
 _PENALTY = 1e4
+# A number of cars that is this close to a whole one counts as whole.
+_WHOLE = 1e-5
+_AT_MOST, _AT_LEAST = 1, -1
 
 
 class Need(NamedTuple):
@@ -39,6 +44,14 @@ class Session(NamedTuple):
     length: int
 
 
+class _Bound(NamedTuple):
+    """A limit, ``_AT_MOST`` or ``_AT_LEAST``, on the cars that take a session."""
+
+    session: Session
+    sign: int
+    cars: int
+
+
 Pattern = tuple[Session, ...]
 Mix = dict[tuple[Need, Pattern], float]
 """How many cars of each need follow each pattern."""
@@ -96,75 +109,99 @@ def cheapest_mix(prices: np.ndarray, capacity: np.ndarray, cars: dict[Need, int]
     This is branch and price (Barnhart et al., 1998): where the relaxation sends a fraction of a car
     through a session, it is solved again with that number rounded down and rounded up.
     """
+    if sum(need.hours * count for need, count in cars.items()) > capacity.sum():
+        return None, True
     scaled = prices / max(prices.max(initial=0.0), 1.0)
     best, best_cost = None, np.inf
-    branches: list[list[tuple[Session, int, int]]] = [[]]
+    branches: list[list[_Bound]] = [[]]
     for _ in range(SEARCH_BUDGET):
         if not branches:
             break
         bounds = branches.pop()
-        cost, mix = _relaxation(scaled, capacity, cars, bounds)
+        cost, mix = _Relaxation(scaled, capacity, cars, bounds).solve()
         if cost >= best_cost - _TOLERANCE:
             continue
         through = Counter()
         for (_, pattern), share in mix.items():
             through.update(dict.fromkeys(pattern, share))
         split = [(abs(share - round(share)), session) for session, share in through.items()]
-        if max(split, default=(0.0,))[0] < 1e-5:
+        if max(split, default=(0.0,))[0] < _WHOLE:
             best, best_cost = _whole_cars(through, mix), cost
         else:
             session = max(split)[1]
             fewer = math.floor(through[session])
-            branches += [[*bounds, (session, 1, fewer)], [*bounds, (session, -1, fewer + 1)]]
+            branches.append([*bounds, _Bound(session, _AT_MOST, fewer)])
+            branches.append([*bounds, _Bound(session, _AT_LEAST, fewer + 1)])
     return best, not branches
 
 
-def _relaxation(
-    prices: np.ndarray, capacity: np.ndarray, cars: dict[Need, int], bounds: list[tuple[Session, int, int]]
-) -> tuple[float, Mix]:
-    """The cheapest mix if cars could be divided, by the simplex method with patterns generated as needed.
+class _Relaxation:
+    """The cheapest mix if cars could be divided: the simplex method, with patterns generated as needed.
 
-    There is a row for each need, each hour and each bound ``(session, sign, cars)``, which is an upper
-    one for sign 1 and a lower one for sign -1.
+    There is a row for each need (all its cars are served), each hour (its capacity) and each bound. The
+    first basis leaves every car unserved, at a penalty.
     """
-    needs, first_hour, first_bound = list(cars), len(cars), len(cars) + len(prices)
-    limits = np.array([*cars.values(), *capacity, *[limit for _, _, limit in bounds]], dtype=float)
-    signs = np.array([0] * len(needs) + [1] * len(prices) + [sign for _, sign, _ in bounds])
-    basis: list[tuple[Need, Pattern] | None] = [None] * len(limits)
-    basis_costs, inverse = np.where(signs == 1, 0.0, _PENALTY), np.eye(len(limits))
-    # Breaking ties as if the limits were nudged by this keeps the method from cycling.
-    nudge = np.sqrt(np.arange(len(limits)) + np.pi)
-    while needs:
-        duals = basis_costs @ inverse
-        tolls = Counter()
-        for (session, _, _), dual in zip(bounds, duals[first_bound:]):
-            tolls[session] -= dual
-        cheapest = CheapestPatterns(prices - duals[first_hour:first_bound], max(needs).hours, tolls)
-        gains = signs * duals
-        gains[:first_hour] = duals[:first_hour] - [cheapest.cost(need) for need in needs]
-        row = int(gains.argmax())
-        if gains[row] < _TOLERANCE:
-            break
 
-        column, entering, cost = np.zeros(len(limits)), None, 0.0
-        column[row] = signs[row] or 1
-        if row < first_hour:
-            entering = (needs[row], cheapest.pattern(needs[row]))
-            column[first_hour:first_bound][hours_of(entering[1])] = 1
-            column[first_bound:] = [session in entering[1] for session, _, _ in bounds]
-            cost = prices @ column[first_hour:first_bound]
-        direction = inverse @ column
+    def __init__(self, prices: np.ndarray, capacity: np.ndarray, cars: dict[Need, int], bounds: list[_Bound]):
+        self._prices, self._needs, self._bounds = prices, list(cars), bounds
+        self._hour_rows = slice(len(cars), len(cars) + len(prices))
+        self._bound_rows = slice(self._hour_rows.stop, None)
+        self._limits = np.array([*cars.values(), *capacity, *[bound.cars for bound in bounds]], dtype=float)
+        self._signs = np.array([0] * len(cars) + [_AT_MOST] * len(prices) + [bound.sign for bound in bounds])
+
+        self._basis: list[tuple[Need, Pattern] | None] = [None] * len(self._limits)
+        self._basis_costs = np.where(self._signs == _AT_MOST, 0.0, _PENALTY)
+        self._inverse = np.eye(len(self._limits))
+        # Breaking ties as if the limits were nudged by this keeps the method from cycling.
+        self._nudge = np.sqrt(np.arange(len(self._limits)) + np.pi)
+
+    def solve(self) -> tuple[float, Mix]:
+        """The lowest cost and its mix. The cost is infinite if some car must stay unserved."""
+        for _ in range(_MOST_PIVOTS):
+            if not (self._needs and self._improve()):
+                break
+        else:
+            raise ArithmeticError("The relaxation of a fleet's schedule did not converge.")
+        shares = self._inverse @ self._limits
+        if shares[self._basis_costs == _PENALTY].sum() > _WHOLE:
+            return np.inf, {}
+        mix = {entry: share for entry, share in zip(self._basis, shares) if entry}
+        return float(self._basis_costs @ shares), mix
+
+    def _improve(self) -> bool:
+        """Bring in the pattern or slack that saves most at the present shadow prices, if any saves."""
+        duals = self._basis_costs @ self._inverse
+        tolls = Counter()
+        for bound, dual in zip(self._bounds, duals[self._bound_rows]):
+            tolls[bound.session] -= dual
+        cheapest = CheapestPatterns(self._prices - duals[self._hour_rows], max(self._needs).hours, tolls)
+        savings = self._signs * duals
+        for row, need in enumerate(self._needs):
+            savings[row] = duals[row] - cheapest.cost(need)
+        row = int(savings.argmax())
+        if savings[row] < _TOLERANCE:
+            return False
+
+        column, entry = np.zeros(len(self._limits)), None
+        column[row] = self._signs[row] or 1
+        if row < len(self._needs):
+            pattern = cheapest.pattern(self._needs[row])
+            column[self._hour_rows][hours_of(pattern)] = 1
+            column[self._bound_rows] = [bound.session in pattern for bound in self._bounds]
+            entry = (self._needs[row], pattern)
+        self._pivot(column, entry)
+        return True
+
+    def _pivot(self, column: np.ndarray, entry: tuple[Need, Pattern] | None) -> None:
+        direction = self._inverse @ column
         shrinking = np.flatnonzero(direction > _TOLERANCE)
-        room = [np.round(inverse[shrinking] @ values / direction[shrinking], 7) for values in (nudge, limits)]
-        leaving = shrinking[np.lexsort(room)[0]]
-        pivot = inverse[leaving] / direction[leaving]
-        inverse -= np.outer(direction, pivot)
-        inverse[leaving], basis[leaving], basis_costs[leaving] = pivot, entering, cost
-
-    shares = inverse @ limits
-    if shares[basis_costs == _PENALTY].sum() > 1e-5:
-        return np.inf, {}
-    return float(basis_costs @ shares), {entry: share for entry, share in zip(basis, shares) if entry}
+        room = self._inverse[shrinking] @ np.stack([self._nudge, self._limits], axis=1)
+        leaving = shrinking[np.lexsort(np.round(room.T / direction[shrinking], 7))[0]]
+        pivot_row = self._inverse[leaving] / direction[leaving]
+        self._inverse -= np.outer(direction, pivot_row)
+        self._inverse[leaving] = pivot_row
+        self._basis[leaving] = entry
+        self._basis_costs[leaving] = self._prices @ column[self._hour_rows] if entry else 0.0
 
 
 def _whole_cars(through: Counter, mix: Mix) -> Mix:

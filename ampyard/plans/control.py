@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ampyard.functions.clock import tick_of, tick_start
 from ampyard.operators import outbox
-from ampyard.operators.control import allocation, districts, planning, replay, tick
+from ampyard.operators.control import allocation, planning, replay, tick, turns
 from ampyard.operators.control.state import BOTH_POLICIES, COST_RULE_ONLY, FleetState, Strategy
 from ampyard.operators.primitives.keyed import upsert
 from ampyard.operators.reservations import next_clocks
@@ -62,9 +62,7 @@ def cost_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     telemetry is taken as recorded and does not react to the new commands. One row per fleet and tick.
     """
     events = replay.controller_events(*read_tables(spark, data_dir, "telemetry", "price_updates"))
-    totals = replay.tick_totals(
-        replay.replay(FleetState.read(spark, data_dir), events, COST_RULE_ONLY).outcome
-    )
+    totals = replay.tick_totals(replay.replay(FleetState.read(spark, data_dir), events, COST_RULE_ONLY))
     return totals.withColumn("tick", tick_start(F.col("tick"))).withColumnRenamed("tick", "tick_start")
 
 
@@ -75,7 +73,7 @@ def replan_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     planning), ``periodic`` (after 16 slots), ``past`` (all its slots are over) or else ``keep``.
     """
     causes = planning.replan_causes(*read_tables(spark, data_dir, "fleets", "car_states", "car_plans"))
-    return planning.with_turns(causes).select(*_CAR, "turn", "cause", "target_soc", "slots_needed")
+    return turns.with_turns(causes).select(*_CAR, "turn", "cause", "target_soc", "slots_needed")
 
 
 def plan_tick(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -117,7 +115,7 @@ def plan_tick_relaxed(spark: SparkSession, data_dir: str, output: str | None = N
     Writes the new ``bookings`` and ``car_plans`` to the folder ``plan``.
     """
     state = FleetState.read(spark, data_dir)
-    placements = materialize(districts.plan_by_district(state))
+    placements = materialize(planning.plan_relaxed(state))
     _write_plan(state, placements, output)
     return placements.select(*_CAR, "slots_needed", "station_id", "slots")
 

@@ -91,6 +91,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
+def file_count(spark: SparkSession, path: str) -> int:
+    """The number of files at or below a path."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getFileCount()
+
+
 def folder_names(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder, sorted; none if it does not exist."""
     system, location = _locate(spark, path)

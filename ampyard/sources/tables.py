@@ -60,7 +60,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
         return empty_table(spark, SCHEMAS[name])
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if name == "topic_messages" and len(table.inputFiles()) < cores:
+    if name == "topic_messages" and storage.file_count(spark, path) < cores:
         # Parsing JSON costs far more than moving it, so a few files must not mean a few busy cores.
         return table.repartition(cores, "seq")
     return table

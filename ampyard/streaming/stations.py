@@ -115,7 +115,10 @@ def stream_slot_metrics(
 
     def add_commands(commands: DataFrame, version: int) -> None:
         windows.merge(metrics.slot_metrics(commands), version, lambda rows: summed(rows, window))
-        late.write(commands.where(is_late(F.col("ts"), F.col("arrived_at"))), version)
+        late.write(commands.where(F.col("late").isNotNull()).select("late.*"), version)
 
-    job.run(job.stream("charging_commands"), add_commands, job.inbox())
+    # Only late commands are kept whole; of the others the inbox needs just what the metrics use.
+    whole_if_late = F.when(is_late(F.col("ts"), F.col("arrived_at")), F.struct("*")).alias("late")
+    used = ["seq", "fleet_id", "arrived_at", "ts", "station_id", "action", "reason", "charging_price"]
+    job.run(job.stream("charging_commands").select(*used, whole_if_late), add_commands, job.inbox())
     return job.result(windows.read(), SLOT_METRICS)

@@ -207,6 +207,33 @@ def test_tiny_districts_still_fill_all_room(spark, folder_of, limits):
     check_relaxed(rows_of(control.plan_tick_relaxed(spark, folder)), exact, folder, tolerance=0.2)
 
 
+def test_a_large_fleet_with_learners_can_tick_in_districts(spark, folder_of, limits, tmp_path):
+    tables = city(stations=40, cars=300)
+    for car in tables["car_states"][::2]:
+        car["car_group"] = "heuristic"
+    tables["bookings"] = [{"station_id": "s0", "slot_idx": 60 + n, "car_id": f"car_{n}"} for n in range(9)]
+    folder = folder_of(**tables)
+    limits(task_stations=20, district_stations=10)
+    strategy = Strategy(relax_large_fleets=True)
+    rows = rows_of(control.plan_tick_learning(spark, folder, tmp_path, strategy))
+
+    _, _, final = cost_of_bookings(rows, folder)
+    assert_same_rows(read_rows(tmp_path / "plan", "bookings"), final.bookings())
+    assert not any(
+        final.offers(final.cars[1][row["car_id"]], 48)
+        for row in rows
+        if not row["learner"] and not row["slots"]
+    )
+    transitions = read_rows(tmp_path / "plan", "q_transitions")
+    chosen = sorted((row["car_id"], row["choice"]) for row in rows if row["learner"])
+    assert chosen and sorted((row["car_id"], row["action"]) for row in transitions) == chosen
+
+    commands = rows_of(control.charging_control_tick(spark, folder, strategy=strategy))
+    assert {row["car_id"]: row["reserved_slots"] for row in commands} == {
+        row["car_id"]: row["slots"] for row in rows
+    }
+
+
 def check_commands(spark, folder, output):
     result, plain = control.tick_commands(spark, folder, output), Controller(folder)
     assert_same_rows(result, pick(plain.each_fleet(plain.command), *result.columns))

@@ -276,6 +276,7 @@ def test_a_state_table_survives_its_snapshots(spark, tmp_path, monkeypatch):
         )
         expected[key] += 10
     assert {row.key: row.amount for row in totals.read().collect()} == expected
+    assert_same_rows(sinks.open_table(spark, str(tmp_path)).read(), totals.read())
     assert list(totals.versions().values()).count("snapshot") == 2
 
 
