@@ -53,7 +53,8 @@ class _Bound(NamedTuple):
 
 
 Pattern = tuple[Session, ...]
-Mix = dict[tuple[Need, Pattern], float]
+_Choice = tuple[Need, Pattern]
+Mix = dict[_Choice, float]
 """How many cars of each need follow each pattern."""
 
 
@@ -109,16 +110,19 @@ def cheapest_mix(prices: np.ndarray, capacity: np.ndarray, cars: dict[Need, int]
     This is branch and price (Barnhart et al., 1998): where the relaxation sends a fraction of a car
     through a session, it is solved again with that number rounded down and rounded up.
     """
+    if not cars:
+        return {}, True
     if sum(need.hours * count for need, count in cars.items()) > capacity.sum():
         return None, True
     scaled = prices / max(prices.max(initial=0.0), 1.0)
     best, best_cost = None, np.inf
     branches: list[list[_Bound]] = [[]]
+    generated: list[_Choice] = []
     for _ in range(SEARCH_BUDGET):
         if not branches:
             break
         bounds = branches.pop()
-        cost, mix = _Relaxation(scaled, capacity, cars, bounds).solve()
+        cost, mix = _Relaxation(scaled, capacity, cars, bounds).solve(generated)
         if cost >= best_cost - _TOLERANCE:
             continue
         through = Counter()
@@ -147,61 +151,69 @@ class _Relaxation:
         self._hour_rows = slice(len(cars), len(cars) + len(prices))
         self._bound_rows = slice(self._hour_rows.stop, None)
         self._limits = np.array([*cars.values(), *capacity, *[bound.cars for bound in bounds]], dtype=float)
-        self._signs = np.array([0] * len(cars) + [_AT_MOST] * len(prices) + [bound.sign for bound in bounds])
-
-        self._basis: list[tuple[Need, Pattern] | None] = [None] * len(self._limits)
-        self._basis_costs = np.where(self._signs == _AT_MOST, 0.0, _PENALTY)
-        self._inverse = np.eye(len(self._limits))
-        # Breaking ties as if the limits were nudged by this keeps the method from cycling.
-        self._nudge = np.sqrt(np.arange(len(self._limits)) + np.pi)
-
-    def solve(self) -> tuple[float, Mix]:
-        """The lowest cost and its mix. The cost is infinite if some car must stay unserved."""
+        signs = np.array([0] * len(cars) + [_AT_MOST] * len(prices) + [bound.sign for bound in bounds])
+
+        # The columns, at first only the rows' slacks, with the choice that each stands for and its cost.
+        self._columns, self._costs = np.diag(signs).astype(float), np.zeros(len(signs))
+        self._choices: list[_Choice | None] = [None] * len(signs)
+        self._basis, self._basis_costs = list(self._choices), np.where(signs == _AT_MOST, 0.0, _PENALTY)
+        self._inverse = np.eye(len(signs))
+        # Breaking ties as if the limits were nudged by irrational amounts keeps the method from cycling.
+        self._nudged_limits = np.stack([np.sqrt(np.arange(len(signs)) + np.pi), self._limits], axis=1)
+
+    def solve(self, known: list[_Choice]) -> tuple[float, Mix]:
+        """The lowest cost and its mix. The cost is infinite if some car must stay unserved.
+
+        The search starts from the ``known`` choices, and adds those that it generates to them.
+        """
+        self._add_columns(known)
         for _ in range(_MOST_PIVOTS):
-            if not (self._needs and self._improve()):
-                break
-        else:
-            raise ArithmeticError("The relaxation of a fleet's schedule did not converge.")
-        shares = self._inverse @ self._limits
-        if shares[self._basis_costs == _PENALTY].sum() > _WHOLE:
-            return np.inf, {}
-        mix = {entry: share for entry, share in zip(self._basis, shares) if entry}
-        return float(self._basis_costs @ shares), mix
-
-    def _improve(self) -> bool:
-        """Bring in the pattern or slack that saves most at the present shadow prices, if any saves."""
-        duals = self._basis_costs @ self._inverse
+            duals = self._basis_costs @ self._inverse
+            savings = self._columns @ duals - self._costs
+            if savings.max() > _TOLERANCE:
+                self._pivot(int(savings.argmax()))
+            elif generated := [choice for choice in self._saving_choices(duals) if choice not in known]:
+                self._add_columns(generated)
+                known += generated
+            else:
+                return self._solution()
+        raise ArithmeticError("The relaxation of a fleet's schedule did not converge.")
+
+    def _saving_choices(self, duals: np.ndarray) -> list[_Choice]:
+        """Each need's cheapest pattern at the shadow prices of hours and bounds, if it would save."""
         tolls = Counter()
         for bound, dual in zip(self._bounds, duals[self._bound_rows]):
             tolls[bound.session] -= dual
         cheapest = CheapestPatterns(self._prices - duals[self._hour_rows], max(self._needs).hours, tolls)
-        savings = self._signs * duals
-        for row, need in enumerate(self._needs):
-            savings[row] = duals[row] - cheapest.cost(need)
-        row = int(savings.argmax())
-        if savings[row] < _TOLERANCE:
-            return False
-
-        column, entry = np.zeros(len(self._limits)), None
-        column[row] = self._signs[row] or 1
-        if row < len(self._needs):
-            pattern = cheapest.pattern(self._needs[row])
+        saving = [need for need, dual in zip(self._needs, duals) if dual - cheapest.cost(need) > _TOLERANCE]
+        return [(need, cheapest.pattern(need)) for need in saving]
+
+    def _add_columns(self, choices: list[_Choice]) -> None:
+        columns = np.zeros((len(choices), len(self._limits)))
+        for column, (need, pattern) in zip(columns, choices):
+            column[self._needs.index(need)] = 1
             column[self._hour_rows][hours_of(pattern)] = 1
             column[self._bound_rows] = [bound.session in pattern for bound in self._bounds]
-            entry = (self._needs[row], pattern)
-        self._pivot(column, entry)
-        return True
+        self._columns = np.vstack([self._columns, columns])
+        self._costs = np.append(self._costs, columns[:, self._hour_rows] @ self._prices)
+        self._choices += choices
 
-    def _pivot(self, column: np.ndarray, entry: tuple[Need, Pattern] | None) -> None:
-        direction = self._inverse @ column
+    def _pivot(self, entering: int) -> None:
+        direction = self._inverse @ self._columns[entering]
         shrinking = np.flatnonzero(direction > _TOLERANCE)
-        room = self._inverse[shrinking] @ np.stack([self._nudge, self._limits], axis=1)
-        leaving = shrinking[np.lexsort(np.round(room.T / direction[shrinking], 7))[0]]
+        room = (self._inverse[shrinking] @ self._nudged_limits).T / direction[shrinking]
+        leaving = shrinking[np.lexsort(room.round(7))[0]]
         pivot_row = self._inverse[leaving] / direction[leaving]
         self._inverse -= np.outer(direction, pivot_row)
         self._inverse[leaving] = pivot_row
-        self._basis[leaving] = entry
-        self._basis_costs[leaving] = self._prices @ column[self._hour_rows] if entry else 0.0
+        self._basis[leaving], self._basis_costs[leaving] = self._choices[entering], self._costs[entering]
+
+    def _solution(self) -> tuple[float, Mix]:
+        shares = self._inverse @ self._limits
+        if shares[self._basis_costs == _PENALTY].sum() > _WHOLE:
+            return np.inf, {}
+        mix = {choice: share for choice, share in zip(self._basis, shares) if choice}
+        return float(self._basis_costs @ shares), mix
 
 
 def _whole_cars(through: Counter, mix: Mix) -> Mix:

@@ -52,23 +52,21 @@ def _side_by_side(facts: DataFrame, *keys: str) -> DataFrame:
     return facts.groupBy(*keys).agg(*map(_totals, POLICIES))
 
 
-def _row_per_policy(facts: DataFrame, *keys: str) -> DataFrame:
-    return _side_by_side(facts, *keys).select(*keys, F.inline(F.array(*POLICIES)))
-
-
 def policy_metrics(commands: DataFrame, *keys: str) -> DataFrame:
-    """Cars, charges, emergencies, cost and mean SoC per key and policy, from distinct commands."""
-    return _row_per_policy(commands.select(*keys, *_facts()), *keys)
+    """Cars, charges, emergencies, cost and mean SoC per key, as one struct column for each policy.
+
+    The commands must be distinct starts and stops.
+    """
+    return _side_by_side(commands.select(*keys, *_facts()), *keys)
 
 
 def group_metrics_by_tick(charging_commands: DataFrame) -> DataFrame:
-    """The ``policy_metrics`` of every fleet and tick, in which each car's last command counts."""
+    """The ``policy_metrics`` as a row per fleet, tick and policy. A car's last command in a tick counts."""
+    per_tick = ["fleet_id", "tick_start"]
     tick = tick_start(tick_of(F.col("ts"))).alias("tick_start")
     facts = charging_commands.where(is_start_or_stop()).select("seq", "fleet_id", tick, "car_id", *_facts())
-    last = latest_rows(
-        facts, ["fleet_id", "tick_start", "car_id"], "policy", "charge_eur", "emergency", "soc"
-    )
-    return _row_per_policy(last, "fleet_id", "tick_start")
+    last = latest_rows(facts, [*per_tick, "car_id"], "policy", "charge_eur", "emergency", "soc")
+    return _side_by_side(last, *per_tick).select(*per_tick, F.inline(F.array(*POLICIES)))
 
 
 def policy_comparison(charging_commands: DataFrame) -> DataFrame:
