@@ -125,6 +125,7 @@ def delivery_report(logs: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     )
     once = deliveries.groupBy(*deliveries.columns).agg(F.count("*").alias("deliveries"))
     sent, arrived = F.col("ts"), F.col("arrived_at")
+    out_of_order = fill(F.col("sender") != "", False) & (sent < F.col("newest_ts"))
     return (
         with_earlier(once, ["log_name", "fleet_id", "sender"], ["seq"], newest_ts=highest(sent))
         .groupBy("log_name", "fleet_id")
@@ -133,9 +134,7 @@ def delivery_report(logs: dict[str, tuple[DataFrame, str]]) -> DataFrame:
             F.sum(F.col("deliveries") - 1).alias("repeats"),
             F.count_if(sent.isNull()).alias("missing_ts"),
             F.count_if(is_late(sent, arrived)).alias("late"),
-            F.count_if(
-                fill(F.col("sender") != "", False) & (sent < F.col("newest_ts"))
-            ).alias("out_of_order"),
+            F.count_if(out_of_order).alias("out_of_order"),
             F.max(delay_micros(sent, arrived)).alias("max_delay_us"),
         )
     )

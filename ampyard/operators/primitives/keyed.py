@@ -141,9 +141,8 @@ def _look_up(frame: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataF
     """Left join with a table of bounded size, where null keys match."""
     renamed = {key: f"_key_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return frame.join(
-        F.broadcast(bounded.withColumnsRenamed(renamed)), matches, "left"
-    ).drop(*renamed.values())
+    lookup = F.broadcast(bounded.withColumnsRenamed(renamed))
+    return frame.join(lookup, matches, "left").drop(*renamed.values())
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

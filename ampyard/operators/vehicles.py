@@ -55,11 +55,10 @@ def discharge_forecast(telemetry: DataFrame) -> DataFrame:
     is_leg = (
         ~F.col("plugged_in") & ~F.col("before.plugged_in") & (drop >= 0) & (quarters > 0) & (quarters <= 2)
     )
+    drain_rate = F.sum(F.when(is_leg, drop)) / F.sum(F.when(is_leg, _demand(F.col("ts")) * quarters))
     cars = paired.groupBy(*_CAR).agg(
         F.count_if(is_leg).alias("legs"),
-        (
-            F.sum(F.when(is_leg, drop)) / F.sum(F.when(is_leg, _demand(F.col("ts")) * quarters))
-        ).alias("drain_rate"),
+        drain_rate.alias("drain_rate"),
         F.max(report).alias("last"),
     )
     soc, demand = F.col("last.current_soc"), _demand(F.col("last.ts"))

@@ -49,18 +49,16 @@ class Step:
         if stored is None:
             return None
         continuing = self.spans.where("first > reached")
-        return materialize(
-            _valid(stored, self.rewinds).join(continuing, self.keys, "left_semi").drop(VERSION)
-        )
+        current = _valid(stored, self.rewinds).drop(VERSION)
+        return materialize(current.join(continuing, self.keys, "left_semi"))
 
     def with_outdated(self, rows: DataFrame, position: Column) -> DataFrame:
         """Add ``outdated``: whether a row restates a position that its key had already moved past."""
         if self.spans is None:
             return rows.withColumn("outdated", F.lit(False))
         outdated = fill(position < F.col("reached"), False).alias("outdated")
-        return rows.join(
-            self.spans.where("first < reached"), self.keys, "left"
-        ).select(*rows.columns, outdated)
+        rewound = self.spans.where("first < reached")
+        return rows.join(rewound, self.keys, "left").select(*rows.columns, outdated)
 
 
 StepHandler = Callable[[Step], dict[Feed, DataFrame]]
