@@ -179,7 +179,9 @@ def check_relaxed(rows, exact, folder, tolerance):
             assert row["station_id"] is None and not final.offers(car, now)
         elif soc_of(car) < 0.15:
             assert slots[0] == now
-            assert len(slots) == row["slots_needed"] or not final.free(final.station[row["station_id"]], now)
+            # Late in the day, a car may hold every slot that is left and still have too few.
+            untaken = set(final.free(final.station[row["station_id"]], now)) - set(slots)
+            assert len(slots) == row["slots_needed"] or (len(slots) < row["slots_needed"] and not untaken)
         else:
             assert len(slots) == row["slots_needed"]
     exact_booked, exact_cost, _ = cost_of_bookings(exact, folder)
