@@ -39,6 +39,13 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     return str(chosen) if chosen else f"{shared_folder(spark)}/ampyard/{job}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A fresh path in the shared folder, which the enclosing ``scratch_space`` removes."""
+    path = output_folder(spark, None, "scratch")
+    _made_in_block.get([]).append(path)
+    return path
+
+
 def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute a frame once and keep it as a table in the shared folder, where it outlives any executor.
 
@@ -46,8 +53,7 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     multiply those, so in a loop the estimate grows until planning stalls. A table has its true size.
     The result belongs to the session ``reader``, by default the frame's own.
     """
-    path = output_folder(frame.sparkSession, None, "scratch")
-    _made_in_block.get([]).append(path)
+    path = scratch_folder(frame.sparkSession)
     frame.write.parquet(path)
     return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
 
@@ -83,6 +89,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and host, as Spark resolves it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path is a folder rather than a file. A missing path is an error."""
     system, location = _locate(spark, path)
