@@ -61,16 +61,12 @@ def only_fields(declared: StructType | MapType, paths: Iterable[str]) -> StructT
     )
 
 
-def _is_nested(declared: DataType) -> bool:
-    return isinstance(declared, (StructType, MapType))
-
-
 def _parsed_as(declared: DataType) -> DataType:
     """The type to hand to ``from_json``: strings and map entries are held back for a check of their own."""
     if isinstance(declared, StructType):
         return StructType([StructField(field.name, _parsed_as(field.dataType)) for field in declared])
     if isinstance(declared, MapType):
-        return MapType(StringType(), StringType() if _is_nested(declared.valueType) else VariantType())
+        return MapType(StringType(), VariantType())
     return VariantType() if isinstance(declared, StringType) else declared
 
 
@@ -92,6 +88,7 @@ def _checked(value: Column, declared: DataType) -> Column:
 
 def _checked_entry(entry: Column, declared: DataType) -> Column:
     """A map entry, which is an object, another map or a count."""
-    if _is_nested(declared):
-        return decode(entry, declared)
+    if isinstance(declared, (StructType, MapType)):
+        # Written out again, a string keeps its quotes, and so cannot pass for the object that it spells.
+        return decode(F.to_json(entry), declared)
     return F.when(F.schema_of_variant(entry) == "BIGINT", entry.try_cast(declared))
