@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ampyard.functions.charging import EMERGENCY_SOC, FULL_SOC, PLANNING_SOC, PRICE_LIMIT, price_limit
-from ampyard.functions.prices import effective_price
+from ampyard.functions.prices import DEFAULT_PRICE, effective_price
 
 
 def default_stations(stations: DataFrame) -> DataFrame:
@@ -41,22 +41,22 @@ def station_totals(fleets: DataFrame, stations: DataFrame) -> DataFrame:
 def willingness_table(stations: DataFrame) -> DataFrame:
     """Per fleet and charge band, the most a car pays to start and to keep charging.
 
-    The limits are multiples of the fleet's lowest base price. They are null for emergencies, which pay
-    any price.
+    These are the limits that the controller applies, which do not depend on a fleet's base prices. They
+    are null for emergencies, which pay any price.
     """
     edges = [0.0, EMERGENCY_SOC, 0.3, PLANNING_SOC, FULL_SOC]
     bands = [
         F.struct(F.lit(name).alias("band"), F.lit(low).alias("soc_from"), F.lit(high).alias("soc_below"))
         for name, low, high in zip(("emergency", "critical", "low", "waiting"), edges, edges[1:])
     ]
-    soc, base_price = F.col("soc_from"), F.col("base_price")
+    soc = F.col("soc_from")
     limits = [
-        F.when(soc >= EMERGENCY_SOC, price_limit(soc, F.lit(charging), base_price)).alias(name)
+        F.when(soc >= EMERGENCY_SOC, price_limit(soc, F.lit(charging), DEFAULT_PRICE)).alias(name)
         for name, charging in (("start_limit", False), ("keep_limit", True))
     ]
     return (
-        stations.groupBy("fleet_id")
-        .agg(F.min("base_price").alias("base_price"))
+        stations.select("fleet_id")
+        .distinct()
         .select("*", F.inline(F.array(*bands)))
         .select("fleet_id", "band", "soc_from", "soc_below", *limits)
     )
