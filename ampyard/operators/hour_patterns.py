@@ -6,6 +6,8 @@ on the length of the outlook and not on the size of the fleet.
 
 from __future__ import annotations
 
+import heapq
+import itertools
 import math
 from collections import Counter
 from typing import NamedTuple
@@ -14,12 +16,7 @@ import numpy as np
 
 from ampyard.functions.charging import SESSIONS_PER_DAY
 
-# Relaxations solved for one fleet before its best schedule so far is returned without proof.
-SEARCH_BUDGET = 500
-
 _TOLERANCE = 1e-8
-# Far more than any relaxation needs. It turns a numerical cycle into an error instead of a hung task.
-_MOST_PIVOTS = 20_000
 # What a relaxation pays for leaving a car unserved, with prices scaled to at most 1.
 _PENALTY = 1e4
 # A number of cars that is this close to a whole one counts as whole.
@@ -104,39 +101,40 @@ class CheapestPatterns:
         return tuple(chosen)
 
 
-def cheapest_mix(prices: np.ndarray, capacity: np.ndarray, cars: dict[Need, int]) -> tuple[Mix | None, bool]:
-    """The cheapest whole-numbered mix within each hour's capacity, if any, and whether that is proven.
+def cheapest_mix(prices: np.ndarray, capacity: np.ndarray, cars: dict[Need, int]) -> Mix | None:
+    """The cheapest whole-numbered mix within each hour's capacity, or None if there is none.
 
-    This is branch and price (Barnhart et al., 1998): where the relaxation sends a fraction of a car
-    through a session, it is solved again with that number rounded down and rounded up.
+    This is branch and price (Barnhart et al., 1998): where the relaxation sends a fraction of a car through
+    a session, it is solved again with that number rounded down and rounded up. The cheapest relaxation is
+    always taken next, the newest among equals, so the first whole one is optimal.
     """
     if not cars:
-        return {}, True
+        return {}
     if sum(need.hours * count for need, count in cars.items()) > capacity.sum():
-        return None, True
+        return None
     scaled = prices / max(prices.max(initial=0.0), 1.0)
-    best, best_cost = None, np.inf
-    branches: list[list[_Bound]] = [[]]
-    generated: list[_Choice] = []
-    for _ in range(SEARCH_BUDGET):
-        if not branches:
-            break
-        bounds = branches.pop()
+    relaxations, generated, age = [], [], itertools.count(0, -1)
+
+    def relax(bounds: list[_Bound]) -> None:
         cost, mix = _Relaxation(scaled, capacity, cars, bounds).solve(generated)
-        if cost >= best_cost - _TOLERANCE:
-            continue
+        if cost < np.inf:
+            heapq.heappush(relaxations, (round(cost, 7), next(age), bounds, mix))
+
+    relax([])
+    while relaxations:
+        *_, bounds, mix = heapq.heappop(relaxations)
         through = Counter()
         for (_, pattern), share in mix.items():
             through.update(dict.fromkeys(pattern, share))
-        split = [(abs(share - round(share)), session) for session, share in through.items()]
-        if max(split, default=(0.0,))[0] < _WHOLE:
-            best, best_cost = _whole_cars(through, mix), cost
-        else:
-            session = max(split)[1]
-            fewer = math.floor(through[session])
-            branches.append([*bounds, _Bound(session, _AT_MOST, fewer)])
-            branches.append([*bounds, _Bound(session, _AT_LEAST, fewer + 1)])
-    return best, not branches
+        divided = [session for session, share in through.items() if abs(share - round(share)) >= _WHOLE]
+        if not divided:
+            return _whole_cars(through, mix)
+        # Long sessions are the hardest to fit. Once they are settled, short ones fill the gaps.
+        session = max(divided, key=lambda session: (session.length, through[session] % 1))
+        fewer = math.floor(through[session])
+        relax([*bounds, _Bound(session, _AT_MOST, fewer)])
+        relax([*bounds, _Bound(session, _AT_LEAST, fewer + 1)])
+    return None
 
 
 class _Relaxation:
@@ -167,7 +165,7 @@ class _Relaxation:
         The search starts from the ``known`` choices, and adds those that it generates to them.
         """
         self._add_columns(known)
-        for _ in range(_MOST_PIVOTS):
+        while True:
             duals = self._basis_costs @ self._inverse
             savings = self._columns @ duals - self._costs
             if savings.max() > _TOLERANCE:
@@ -177,7 +175,6 @@ class _Relaxation:
                 known += generated
             else:
                 return self._solution()
-        raise ArithmeticError("The relaxation of a fleet's schedule did not converge.")
 
     def _saving_choices(self, duals: np.ndarray) -> list[_Choice]:
         """Each need's cheapest pattern at the shadow prices of hours and bounds, if it would save."""

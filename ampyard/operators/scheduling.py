@@ -16,7 +16,7 @@ from ampyard.functions.values import array_sum, at_least, ceil_int, choose, fill
 from ampyard.operators.board import with_clock
 from ampyard.operators.hour_patterns import CheapestPatterns, Need, cheapest_mix, hours_of
 from ampyard.operators.primitives.folds import Rows, as_rows, fold_sorted, whole_stages
-from ampyard.operators.primitives.keyed import numbered
+from ampyard.operators.primitives.keyed import numbered, union_all
 from ampyard.operators.reservations import planned_slots
 from ampyard.sources.storage import materialize
 
@@ -26,6 +26,7 @@ DEFAULT_CAPACITY = 5
 FALLBACK_HOURS = 4
 
 _NEED = ["hours_needed", "sessions", "at_once"]
+_KIND = ["fleet_id", *_NEED, "feasible"]
 
 
 def clean_outlooks(price_outlooks: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ def fallback_schedule(car_states: DataFrame, outlooks: DataFrame) -> DataFrame:
 
 
 def _needs(car_states: DataFrame, outlooks: DataFrame) -> DataFrame:
-    """Each car's ``Need``, and whether it is ``feasible`` for a car that has the chargers to itself.
+    """Each car's ``Need``, whether it is ``feasible`` with the chargers to itself, and else its ``obstacle``.
 
     No price is negative, so a cheapest schedule has the fewest hours that meet the rules.
     """
@@ -121,17 +122,19 @@ def _needs(car_states: DataFrame, outlooks: DataFrame) -> DataFrame:
         otherwise=estimate + 1,
     )
     hours = F.col("hours_needed")
-    fits = (
-        (after(hours) <= BATTERY_KWH) & (hours <= F.col("horizon")) & ((hours == 0) | (F.col("sessions") > 0))
+    obstacle = choose(
+        (after(hours) > BATTERY_KWH, "battery_would_overfill"),
+        (hours > F.col("horizon"), "outlook_too_short"),
+        ((hours > 0) & (F.col("sessions") == 0), "no_session_left"),
+        otherwise=None,
     )
+    sessions = F.least("sessions", hours, F.lit(charging.SESSIONS_PER_DAY))
     return (
         _with_targets(car_states)
         .join(outlooks.select("fleet_id", F.size("prices").alias("horizon")), "fleet_id")
         .withColumns({"at_once": at_once, "hours_needed": F.greatest(fewest, at_once.cast("int"))})
-        .withColumns(
-            {"feasible": fits, "sessions": F.least("sessions", hours, F.lit(charging.SESSIONS_PER_DAY))}
-        )
-        .select("fleet_id", "car_id", *_NEED, "feasible")
+        .withColumns({"feasible": obstacle.isNull(), "obstacle": obstacle, "sessions": sessions})
+        .select("fleet_id", "car_id", *_NEED, "feasible", "obstacle")
     )
 
 
@@ -142,14 +145,21 @@ def _needs_in(rows: Rows) -> list[Need]:
 def car_schedules(car_states: DataFrame, outlooks: DataFrame) -> DataFrame:
     """Each car's cheapest schedule under its own limits. A fleet's cars of equal need share one."""
     cars = _needs(car_states, outlooks)
-    problems = cars.where("feasible").drop("car_id").distinct().join(outlooks, "fleet_id")
-    schema = """fleet_id bigint, hours_needed int, sessions int, at_once boolean, feasible boolean,
-        offsets array<int>"""
-    solved = fold_sorted(problems, ["fleet_id"], ["feasible"], _solve_each, schema)
-    scheduled = cars.join(solved, ["fleet_id", *_NEED, "feasible"], "left").join(outlooks, "fleet_id")
+    scheduled = cars.join(_own_schedules(_demand(cars, outlooks)), _KIND, "left").join(outlooks, "fleet_id")
     return scheduled.select("fleet_id", "car_id", "feasible", *_priced(F.col("offsets")))
 
 
+def _demand(cars: DataFrame, outlooks: DataFrame) -> DataFrame:
+    """The number of ``cars`` of each kind, beside their fleet's outlook."""
+    return cars.groupBy(*_KIND).agg(F.count("*").alias("cars")).join(outlooks, "fleet_id")
+
+
+def _own_schedules(demand: DataFrame) -> DataFrame:
+    schema = """fleet_id bigint, hours_needed int, sessions int, at_once boolean, feasible boolean, cars bigint,
+        offsets array<int>"""
+    return fold_sorted(demand.where("feasible"), ["fleet_id"], ["feasible"], _solve_each, schema)
+
+
 def _solve_each(slices: Iterator[Rows]) -> Iterator[Rows]:
     for rows in slices:
         needs = _needs_in(rows)
@@ -160,56 +170,75 @@ def _solve_each(slices: Iterator[Rows]) -> Iterator[Rows]:
 def fleet_schedules(car_states: DataFrame, outlooks: DataFrame, all_or_nothing: bool = False) -> DataFrame:
     """Each fleet's cheapest joint schedule within the cars' limits and the shared capacity, by car.
 
-    ``fleet_status`` is ``optimal``; ``infeasible`` if no joint schedule exists; or, should the search
-    run out of budget, ``feasible`` or ``unsolved``. ``source`` says whether a car's hours come from the
-    ``joint`` schedule or from the ``fallback`` for emergencies, or that it gets ``none``.
+    Where the cars' own cheapest schedules fit the capacity, they are the answer. Only the other fleets are
+    searched, to a proven optimum.
+
+    Whole hours seldom fill a battery exactly, so most fleets have cars that cannot meet their own limits.
+    They are set aside, and the emergencies among them take their fallback hours out of the shared capacity
+    first. With ``all_or_nothing`` one such car makes its whole fleet infeasible.
 
-    Whole hours seldom fill a battery exactly, so most fleets have cars that cannot meet their own
-    limits. They are set aside, and the emergencies among them take their fallback hours out of the
-    shared capacity first. With ``all_or_nothing`` one such car makes its whole fleet infeasible.
+    ``fleet_status`` is ``optimal``; ``partial`` if the schedule is optimal for the cars that were not set
+    aside; or ``infeasible``. ``source`` says whether a car's hours come from the ``joint`` schedule or from
+    the ``fallback`` for emergencies, or that it gets ``none``. For the last two, ``reason`` says why.
     """
     cars = materialize(_needs(car_states, outlooks))
-    kind = ["fleet_id", *_NEED, "feasible"]
-    problems = cars.groupBy(*kind).agg(F.count("*").alias("cars")).join(outlooks, "fleet_id")
-    if all_or_nothing:
-        problems = problems.join(cars.where("NOT feasible"), "fleet_id", "left_anti")
-    schema = """fleet_id bigint, fleet_status string, hours_needed int, sessions int, at_once boolean,
-        first_place bigint, cars bigint, offsets array<int>"""
-    solved = materialize(
-        fold_sorted(problems, ["fleet_id"], ["capacity", *_NEED], _solve_jointly, schema, heavy=True)
+    incomplete = cars.where("NOT feasible").select("fleet_id", F.lit(True).alias("incomplete")).distinct()
+    demand = _demand(cars.join(incomplete, "fleet_id", "left_anti") if all_or_nothing else cars, outlooks)
+    own = materialize(_own_schedules(demand))
+    rescues = demand.where("at_once AND NOT feasible").withColumn("offsets", _fallback_offsets())
+    congested = (
+        union_all(own, rescues)
+        .select("fleet_id", "cars", F.explode("offsets").alias("offset"))
+        .groupBy("fleet_id", "offset")
+        .agg(F.sum("cars").alias("load"))
+        .join(outlooks, "fleet_id")
+        .where("load > capacity")
     )
+    schema = """fleet_id bigint, hours_needed int, sessions int, at_once boolean, first_place bigint,
+        cars bigint, offsets array<int>, overloaded boolean"""
+    problems = demand.join(congested, "fleet_id", "left_semi")
+    searched = fold_sorted(problems, ["fleet_id"], ["capacity", *_NEED], _solve_jointly, schema, heavy=True)
+    settled = own.join(congested, "fleet_id", "left_anti").withColumn("first_place", F.lit(1))
+    shares = materialize(union_all(searched, settled.drop("feasible")))
 
     assigned = (
         numbered(cars.where("feasible"), ["fleet_id", *_NEED], ["car_id"], "place")
-        .join(solved, ["fleet_id", *_NEED])
+        .join(shares, ["fleet_id", *_NEED])
         .where("place >= first_place AND place < first_place + cars")
     )
-    statuses = solved.select("fleet_id", "fleet_status").dropna()
+    overloaded = shares.where("overloaded").select("fleet_id", "overloaded")
+    fleets = outlooks.join(overloaded, "fleet_id", "left").join(incomplete, "fleet_id", "left")
     joint, rescued = F.col("offsets").isNotNull(), F.col("at_once")
+    status = choose(
+        (F.col("overloaded"), "infeasible"),
+        (F.col("incomplete"), "infeasible" if all_or_nothing else "partial"),
+        otherwise="optimal",
+    )
+    shared_reason = choose((F.col("overloaded"), "too_few_chargers"), otherwise="another_car_infeasible")
     return (
         cars.join(assigned.select("car_id", "offsets"), "car_id", "left")
-        .join(outlooks.join(statuses, "fleet_id", "left"), "fleet_id")
+        .join(fleets, "fleet_id")
         .select(
             "fleet_id",
             "car_id",
-            fill(F.col("fleet_status"), "infeasible").alias("fleet_status"),
+            status.alias("fleet_status"),
             choose((joint, "joint"), (rescued, "fallback"), otherwise="none").alias("source"),
+            F.when(~joint, F.coalesce("obstacle", shared_reason)).alias("reason"),
             *_priced(choose((joint, F.col("offsets")), (rescued, _fallback_offsets()), otherwise=no_slots())),
         )
     )
 
 
 def _solve_jointly(slices: Iterator[Rows]) -> Iterator[Rows]:
-    """A fleet's status, and for each need which places among its cars follow which hours."""
+    """Whether a fleet is overloaded, and else for each need which places among its cars follow which hours."""
     for capacity, rows in whole_stages(slices, "capacity"):
         prices, feasible = rows["prices"][0], rows["feasible"]
         free = np.full(len(prices), capacity)
         free[:FALLBACK_HOURS] -= rows["cars"][rows["at_once"] & ~feasible].sum()
         cars = {need: count for need, count, fits in zip(_needs_in(rows), rows["cars"], feasible) if fits}
-        mix, proven = cheapest_mix(prices, free, cars) if free.min(initial=0) >= 0 else (None, True)
+        mix = cheapest_mix(prices, free, cars) if free.min(initial=0) >= 0 else None
 
-        found, missing = ("optimal", "infeasible") if proven else ("feasible", "unsolved")
-        results, placed = [{"fleet_status": missing if mix is None else found}], Counter()
+        results, placed = [{"overloaded": mix is None}], Counter()
         for (need, pattern), count in sorted((mix or {}).items()):
             share = {"first_place": placed[need] + 1, "cars": count, "offsets": hours_of(pattern)}
             results.append(dict(zip(_NEED, need)) | share)

@@ -100,8 +100,8 @@ def test_joint_schedule_equals_exhaustive_search(seed):
             prices, capacity, [choices(0, horizon, *need) for need in cars.elements()]
         )
 
-        mix, proven = cheapest_mix(prices, capacity, cars)
-        assert proven and (mix is None) == (expected is None)
+        mix = cheapest_mix(prices, capacity, cars)
+        assert (mix is None) == (expected is None)
         if mix is not None:
             load, served = np.zeros(horizon), Counter()
             for (need, pattern), count in mix.items():
@@ -115,8 +115,25 @@ def test_joint_schedule_equals_exhaustive_search(seed):
 def test_a_million_cars_are_no_harder_than_a_few():
     prices = np.array([50.0, 20, 90, 10, 15, 70, 30, 80])
     cars = {Need(2, 1, False): 400_001, Need(3, 2, False): 500_003, Need(2, 2, True): 99_999}
-    mix, proven = cheapest_mix(prices, np.full(8, 450_000), cars)
-    assert proven and sum(mix.values()) == sum(cars.values())
+    assert sum(cheapest_mix(prices, np.full(8, 450_000), cars).values()) == sum(cars.values())
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_a_tight_outlook_of_two_days_is_solved(seed):
+    draw = random.Random(seed)
+    prices, cars = np.array([draw.uniform(20, 120) for _ in range(48)]), Counter()
+    while (hours := sum(need.hours * count for need, count in cars.items())) < 460:
+        size = draw.randint(2, 5)
+        cars[Need(size, draw.randint(1, min(size, 3)), False)] += 1
+    load, served = np.zeros(48), Counter()
+    for (need, pattern), count in cheapest_mix(prices, np.full(48, 10), cars).items():
+        assert len(set(hours_of(pattern))) == need.hours and runs(hours_of(pattern)) <= need.sessions
+        load[hours_of(pattern)] += count
+        served[need] += count
+    # No schedule is cheaper than filling the cheapest hours, and with so many cars one comes close.
+    floor = np.sort(prices).repeat(10)[:hours].sum()
+    assert served == cars and load.max() <= 10
+    assert floor - 1e-6 <= load @ prices <= 1.001 * floor
 
 
 @pytest.mark.parametrize("all_or_nothing", [False, True])
@@ -127,12 +144,16 @@ def test_fleet_schedules_keep_all_rules_or_fall_back(spark, data_dir, all_or_not
     assert sorted(row["car_id"] for row in rows) == sorted(cars)
     for fleet in grouped(rows, "fleet_id").values():
         (status,) = {row["fleet_status"] for row in fleet}
-        assert status in ("optimal", "infeasible")
+        if status != "infeasible":
+            complete = all(valid_schedules(*cars[row["car_id"]]) for row in fleet)
+            assert status == ("optimal" if complete else "partial")
         for row in fleet:
             car, outlook = cars[row["car_id"]]
             valid = valid_schedules(car, outlook)
             assert row["cost_eur"] == pytest.approx(cost_of(row["hours"], outlook))
-            if status == "optimal" and (valid or all_or_nothing):
+            assert (row["reason"] is None) == (row["source"] == "joint")
+            assert (row["reason"] in (None, "too_few_chargers", "another_car_infeasible")) == bool(valid)
+            if status != "infeasible" and (valid or all_or_nothing):
                 assert row["source"] == "joint" and row["hours"] in valid
             else:
                 rescue = (
@@ -141,7 +162,7 @@ def test_fleet_schedules_keep_all_rules_or_fall_back(spark, data_dir, all_or_not
                     else []
                 )
                 assert (row["source"], row["hours"]) == ("fallback" if rescue else "none", rescue)
-        if status == "optimal":
+        if status != "infeasible":
             load = Counter(hour for row in fleet for hour in row["hours"])
             assert max(load.values(), default=0) <= (outlook["station_capacity"] or 5)
     assert all_or_nothing or any(row["source"] == "joint" and row["hours"] for row in rows)
