@@ -9,7 +9,7 @@ from ampyard.functions.labels import SET_TARGET, START, STOP, has_car_id
 from ampyard.operators import intake, upserts
 from ampyard.operators.primitives.keyed import union_all
 from ampyard.sources import messages
-from ampyard.sources.storage import concurrently, materialize, output_folder
+from ampyard.sources.storage import concurrently, materialize, output_folder, scratch_space
 from ampyard.sources.tables import append_new, read_table, read_tables, write_table
 
 
@@ -20,19 +20,19 @@ def topic_intake(spark: SparkSession, data_dir: str, output: str | None = None)
     the payload and the reason. Running the job again adds only the messages that are new.
     """
     folder = output_folder(spark, output, "topic_intake")
-    judged = materialize(intake.with_outcome(read_table(spark, data_dir, "topic_messages").distinct()))
     accepted = F.col("outcome").isin(*intake.ACCEPTED)
 
     def land(kind: str | None) -> DataFrame:
         if kind is None:
             return append_new(judged.where(~accepted), folder, "quarantine", "seq")
         topic, read = intake.ACCEPTED[kind]
-        landed = append_new(
-            read(judged.where(F.col("outcome") == kind).drop("outcome")), folder, f"{kind}_messages", "seq"
-        )
+        of_kind = judged.where(F.col("outcome") == kind).drop("outcome").withColumn("readable", F.lit(True))
+        landed = append_new(read(of_kind), folder, f"{kind}_messages", "seq")
         return landed.select("seq", "fleet_id", F.lit(topic).alias("topic"), F.lit(kind).alias("outcome"))
 
-    ledger = union_all(*concurrently(spark, land, [*intake.ACCEPTED, None]))
+    with scratch_space(spark):
+        judged = materialize(intake.with_outcome(read_table(spark, data_dir, "topic_messages").distinct()))
+        ledger = union_all(*concurrently(spark, land, [*intake.ACCEPTED, None]))
     return ledger.select("seq", "fleet_id", "topic", "outcome", accepted.alias("accepted"))
 
 

@@ -61,16 +61,28 @@ STATUS_FORMAT = f"""type string, interval_idx int, timestamp double, reservation
             epsilon: double, steps: bigint, last_reward: double, avg_reward: double>>>"""
 
 
+def decoded(message_format: str, paths: Sequence[str] = ()) -> Column:
+    """The payload as a struct, with the fields that ``paths`` lead into, or else all."""
+    declared = StructType.fromDDL(message_format)
+    return json.decode(F.col("payload"), json.only_fields(declared, paths) if paths else declared)
+
+
+def with_readable(messages: DataFrame) -> DataFrame:
+    """Add ``readable``: whether the payload is one well-formed JSON object. Readers then rely on that."""
+    return messages.withColumn("readable", F.explode(F.array(json.is_json_object(F.col("payload")))))
+
+
 def parse_topic(messages: DataFrame, topic: str, message_format: str, *paths: str) -> DataFrame:
     """The messages of a topic whose payload is one well-formed JSON object, as ``with_fields`` gives them."""
-    body = F.when(json.is_json_object(F.col("payload")), F.array(_decoded(message_format, paths)))
-    return messages.where(F.col("topic") == topic).select("*", F.inline(body))
+    readable = F.col("readable") if "readable" in messages.columns else json.is_json_object(F.col("payload"))
+    body = F.when(readable, F.array(decoded(message_format, paths)))
+    return messages.where(F.col("topic") == topic).select("*", F.inline(body)).drop("readable")
 
 
 def with_fields(messages: DataFrame, message_format: str, *paths: str) -> DataFrame:
     """Add the payload's top-level fields as columns: those that ``paths`` lead into, or else all."""
     # Filters are not pushed below a generator, so the payload is parsed once whatever follows.
-    return messages.select("*", F.inline(F.array(_decoded(message_format, paths))))
+    return messages.select("*", F.inline(F.array(decoded(message_format, paths))))
 
 
 def telemetry_rows(messages: DataFrame) -> DataFrame:
@@ -158,11 +170,6 @@ def _address() -> list[Column | str]:
     return ["car_id", group, "action", "station_id", "station_x", "station_y", sent]
 
 
-def _decoded(message_format: str, paths: tuple[str, ...]) -> Column:
-    declared = StructType.fromDDL(message_format)
-    return json.decode(F.col("payload"), json.only_fields(declared, paths) if paths else declared)
-
-
 def _of_type(
     messages: DataFrame, topic: str, message_type: str, message_format: str, paths: tuple[str, ...]
 ) -> DataFrame:

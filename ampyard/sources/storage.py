@@ -40,10 +40,15 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A fresh path in the shared folder, which the enclosing ``scratch_space`` removes."""
+    """A fresh path in the shared folder. It goes with the enclosing ``scratch_space``, or else at exit."""
     path = output_folder(spark, None, "scratch")
-    _made_in_block.get([]).append(path)
-    return path
+    if (made := _made_in_block.get(None)) is not None:
+        made.append(path)
+        return path
+    make_folder(spark, path)
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)
+    return f"{path}/data"
 
 
 def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -109,6 +114,12 @@ def file_count(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getFileCount()
 
 
+def byte_count(spark: SparkSession, path: str) -> int:
+    """The size of the files at or below a path."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def folder_names(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder, sorted; none if it does not exist."""
     system, location = _locate(spark, path)

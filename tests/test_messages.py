@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from ampyard.functions.json import is_json_object
 from ampyard.operators import outbox
 from ampyard.plans import board, control, intake
-from ampyard.sources import messages
+from ampyard.sources import messages, storage
 from tests.support.one_by_one import Controller
 from tests.support.rows import assert_same_rows, grouped, pick, read_rows, rows_of
 
@@ -126,3 +127,21 @@ def test_a_large_status_is_split_without_loss_or_double_counting(spark, awkward_
         assert named == sorted(station["station_id"] for station in stations[fleet_id])
         groups = [group for status in statuses for group in status["group_metrics"].values()]
         assert sum(group["car_count"] for group in groups) == len(cars[fleet_id])
+
+
+def test_a_station_entry_that_is_a_string_gives_nulls(spark, folder_of):
+    entries = {"object": {"current_price": 7.5}, "string": '{"current_price": 7.0}', "list": [{"capacity": 2}]}
+    message = {"seq": 1, "fleet_id": 1, "topic": "energy_data", "payload": json.dumps({"stations": entries})}
+    rows = rows_of(intake.ingest_prices(spark, folder_of(topic_messages=[message])))
+    assert {row["station_id"]: (row["current_price"], row["capacity"]) for row in rows} == {
+        "object": (7.5, None),
+        "string": (None, None),
+        "list": (None, None),
+    }
+
+
+def test_intake_called_from_python_leaves_no_scratch_table(spark, awkward_dir, tmp_path):
+    shared = Path(storage.shared_folder(spark).removeprefix("file:"))
+    before = set(shared.glob("ampyard/*"))
+    assert intake.topic_intake(spark, awkward_dir, tmp_path).count()
+    assert set(shared.glob("ampyard/*")) == before
