@@ -6,13 +6,16 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 
 from ampyard import catalog
 from ampyard.operators.control.state import Strategy
 from ampyard.session import session_builder
 from ampyard.sources.kafka import Kafka
 from ampyard.sources.storage import scratch_space
-from ampyard.streaming.runner import StreamOptions
+from ampyard.streaming.runner import CATCH_UP, StreamOptions
+
+_COUNTS = {"quiet_ticks": "the ticks to run beyond a fleet's last message", "ticks": "the ticks to simulate"}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -38,10 +41,21 @@ def _job_arguments(job: catalog.Job, args: argparse.Namespace) -> dict[str, obje
         connector_options = dict(option.split("=", 1) for option in args.kafka_option)
         kafka = Kafka(args.kafka, connector_options, args.default_fleet_id) if args.kafka else None
         given["options"] = StreamOptions(
-            args.files_per_batch, args.interval, not args.still_growing, kafka, args.grace_ticks
+            files_per_batch=args.files_per_batch,
+            interval=args.interval,
+            input_complete=not args.still_growing,
+            kafka=kafka,
+            grace_ticks=args.grace_ticks,
+            bytes_per_batch=args.bytes_per_batch,
+            clock_start=args.clock_start,
+            tick_seconds=args.tick_seconds,
         )
     if "strategy" in takes:
-        given["strategy"] = Strategy(not args.cost_rule_only, args.seed, args.observe_booking, args.relaxed)
+        given["strategy"] = Strategy(not args.cost_rule_only, args.seed, args.observe_booking)
+    if "resets" in takes and args.reset:
+        given["resets"] = {}
+        for policy, time in (reset.split("=", 1) for reset in args.reset):
+            given["resets"].setdefault(policy, []).append(datetime.fromisoformat(time))
     return given
 
 
@@ -63,6 +77,11 @@ def _parser() -> argparse.ArgumentParser:
             _add_strategy_arguments(command)
         if "all_or_nothing" in takes:
             add("--all-or-nothing", action="store_true", help="one infeasible car makes its fleet infeasible")
+        if "resets" in takes:
+            add("--reset", action="append", metavar="POLICY=TIME", help="reset a policy's metrics at a time")
+        for count, meaning in _COUNTS.items():
+            if count in takes:
+                add(f"--{count.replace('_', '-')}", type=int, default=takes[count].default, help=meaning)
     return parser
 
 
@@ -70,7 +89,10 @@ def _add_stream_arguments(command: argparse.ArgumentParser) -> None:
     add = command.add_argument_group("streaming").add_argument
     add("--checkpoint", help="the stream's checkpoint; by default inside the output folder")
     add("--files-per-batch", type=int, help="the most files of a log that one batch reads")
+    add("--bytes-per-batch", type=int, default=CATCH_UP.bytes_per_batch, help="likewise, by their size")
     add("--interval", help='keep running, with a batch this often ("30 seconds")')
+    add("--clock-start", type=datetime.fromisoformat, help="start a running job's clock at this time in UTC")
+    add("--tick-seconds", type=float, default=CATCH_UP.tick_seconds, help="the length of its quarter hours")
     add("--still-growing", action="store_true", help="leave the last quarter hour for the next run")
     add("--grace-ticks", type=int, default=0, help="wait this many more quarter hours before running a tick")
     add("--kafka", metavar="SERVERS", help="read the logs from, and publish messages to, this Kafka cluster")
@@ -85,4 +107,3 @@ def _add_strategy_arguments(command: argparse.ArgumentParser) -> None:
     add("--seed", type=int, default=0, help="varies the learning cars' exploration")
     add("--cost-rule-only", action="store_true", help="plan the learning cars by the cost rule too")
     add("--observe-booking", action="store_true", help="let a learner's next state show its own booking")
-    add("--relaxed", action="store_true", help="plan fleets beyond the task limits in parallel districts")

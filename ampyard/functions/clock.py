@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ampyard.functions.values import choose
+from ampyard.functions.values import Value, choose
 
 SLOT_MINUTES = 15
 SLOTS_PER_HOUR = 4
@@ -111,12 +111,12 @@ def is_late(sent: Column, arrived: Column) -> Column:
     return delay_micros(sent, arrived) > SLOT_MICROS
 
 
-def driving_demand(slot: Column, weekday: Column) -> Column:
+def driving_demand(slot: Value, weekday: Value) -> Value:
     """How hard cars are driven, relative to a normal hour: quiet weekends and nights, busy evenings."""
     return choose(
         (((weekday == FRIDAY) & (slot >= 72)) | (weekday == SATURDAY), 0.4),
         (weekday == SUNDAY, 0.7),
         ((weekday <= THURSDAY) & (slot < 32), 0.3),
-        ((weekday <= THURSDAY) & slot.between(64, 79), 2.5),
+        ((weekday <= THURSDAY) & (slot >= 64) & (slot < 80), 2.5),
         otherwise=1.0,
     )

@@ -85,3 +85,8 @@ def signed(delta: Column, decimals: int, unit: str = "") -> Column:
 def name_of(code: Column, names: Sequence[str]) -> Column:
     """The name at the position ``code``, from 0."""
     return F.get(F.lit(list(names)), code)
+
+
+def pair_number(car_id: Column) -> Column:
+    """The digits that a car shares with its twin; empty for a car that is no twin."""
+    return F.regexp_extract(car_id, rf"^(?:{'|'.join(ID_PREFIX.values())})([0-9]+)\z", 1)

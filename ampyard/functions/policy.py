@@ -71,6 +71,11 @@ def booking_reward(soc: Value, slots: Value, price: Value, base_price: Value, di
     return earned + URGENCY_BONUS(soc)
 
 
+def learned_value(before: Value, reward: Value, best_next: Value) -> Value:
+    """An action's value after it earned a reward and led to a state whose best action has ``best_next``."""
+    return before + LEARNING_RATE * (reward + DISCOUNT * best_next - before)
+
+
 def exploration_rate(steps: Value) -> Value:
     """The chance of a random action after so many updates."""
     return at_least(EPSILON_START * EPSILON_DECAY**steps, EPSILON_FLOOR)
@@ -121,6 +126,15 @@ class QTable:
         for entry in entries:
             self.values(entry["state_key"])[int(entry["action"])] = entry["q_value"]
 
+    def entries(self) -> list[dict]:
+        """The values other than 0, in the form that the constructor takes."""
+        return [
+            {"state_key": key, "action": action, "q_value": value}
+            for key, values in self._values.items()
+            for action, value in enumerate(values)
+            if value
+        ]
+
     def values(self, key: str) -> list[float]:
         """The value of each action in a state; 0 for one never tried."""
         return self._values.setdefault(key, [0.0] * ACTIONS)
@@ -133,7 +147,7 @@ class QTable:
         """Apply one transition, and return the action's value before and after it."""
         values = self.values(key)
         before = values[action]
-        values[action] += LEARNING_RATE * (reward + DISCOUNT * max(self.values(next_key)) - before)
+        values[action] = learned_value(before, reward, max(self.values(next_key)))
         self.steps += 1
         self.rewards = [*self.rewards[1 - REWARDS_AVERAGED :], reward]
         return before, values[action]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ampyard.functions.values import Bands, Value, at_least, choose, fill
+from ampyard.functions.values import Bands, Value, at_least, choose, fill, only_if
 
 DEFAULT_PRICE = 50.0
 SLOT_KWH = 2.75
@@ -49,23 +49,23 @@ def effective_price(live_price: Column, base_price: Column) -> Column:
     return F.coalesce(F.when(live_price != 0, live_price), base_price, F.lit(DEFAULT_PRICE))
 
 
-def peak_frequency(peaks: Column, observations: Column) -> Column:
-    """The share of observations at peak; null until there are enough of them."""
-    return F.when(observations >= MIN_OBSERVATIONS, peaks / observations)
+def peak_frequency(peaks: Value, observations: Value) -> Value:
+    """The share of observations at peak; missing until there are enough of them."""
+    return only_if(observations >= MIN_OBSERVATIONS, peaks / at_least(observations, 1))
 
 
-def learned_price(base_price: Column, peak_freq: Column) -> Column:
+def learned_price(base_price: Value, peak_freq: Value) -> Value:
     """The price to expect: off-peak for an hour that never peaks, peak for one that always does."""
     return base_price * (0.6 + 1.2 * peak_freq)
 
 
-def blended_price(cars: Column, capacity: Column, base_price: Column, peak_freq: Column) -> dict[str, Column]:
+def blended_price(cars: Value, capacity: Value, base_price: Value, peak_freq: Value) -> dict[str, Value]:
     """The live price and its components, by column name.
 
     A station at peak in an hour in which it usually peaks charges a surcharge on top of the blend.
     """
     instant = tier_price(cars, capacity, base_price)
-    usual = F.coalesce(learned_price(base_price, peak_freq), instant)
+    usual = fill(learned_price(base_price, peak_freq), instant)
     boost = fill(is_peak(cars, capacity) & (peak_freq >= USUAL_PEAK_SHARE), False)
     surcharge = choose((boost, COMPOUND_BOOST), otherwise=1.0)
     return {

@@ -37,6 +37,11 @@ def fill(value: Value, default: Any) -> Value:
     return np.where(np.isnan(value), default, value)
 
 
+def only_if(condition: Value, value: Value) -> Value:
+    """The value where a condition holds, and a missing one elsewhere."""
+    return F.when(condition, value) if isinstance(condition, Column) else np.where(condition, value, np.nan)
+
+
 def at_least(value: Value, lowest: Value) -> Value:
     """The greater of two values."""
     return F.greatest(value, F.lit(lowest)) if isinstance(value, Column) else np.maximum(value, lowest)

@@ -3,38 +3,57 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ampyard.functions.charging import is_emergency
-from ampyard.functions.values import choose
-from ampyard.operators import board
-from ampyard.operators.control.state import FleetState, Strategy
+from ampyard.functions.values import at_least, choose
+from ampyard.operators import board, learning
+from ampyard.operators.control.planning import replanning_cars, with_outcomes
+from ampyard.operators.control.state import COST_RULE_ONLY, FleetState, Strategy
 from ampyard.operators.control.turns import take_turns, with_turns
 from ampyard.operators.primitives.keyed import union_all
 from ampyard.operators.reservations import planned_slots
 from ampyard.session import Limits
 from ampyard.sources.storage import materialize
 
+# In thinner districts, cars drive so much further that a booking can cost 5% more than in the exact plan.
+LEAST_DISTRICT_STATIONS = 80
+
 _log = logging.getLogger(__name__)
 
 
-def plan_in_districts(
-    cars: DataFrame, stations: DataFrame, state: FleetState, strategy: Strategy
-) -> DataFrame:
-    """Let some replanning cars release their bookings all at once, and then book in parallel.
+def plan_relaxed(state: FleetState, strategy: Strategy) -> DataFrame:
+    """Each replanning car's new ``station_id`` and ``slots``, without a fleet-wide order.
 
-    Stations and cars are dealt into districts by hash. Each district is thus a thinned copy of its fleet
-    over the whole map, with the same demand per charger even where cars crowd together. Districts plan
-    side by side, each in order of urgency. The cars left over are dealt again among the stations that
-    still have room, until none has room for them. A learner chooses once, among its district's stations.
+    All replanning cars release their bookings at once, and the learners choose among their fleet's nearest
+    stations on the board that this leaves. Stations and cars are then dealt into districts by hash, and a
+    learner follows its station. Each district is thus a thinned copy of its fleet over the whole map, with
+    the same demand per charger even where cars crowd together. Districts plan side by side, each in order of
+    urgency. The cars left over are dealt again among the stations that still have room, until none has room
+    for them. A small fleet is simply one district.
     """
-    limits = Limits.of(cars.sparkSession)
-    stations = board.with_clock(stations, state.fleets)
-    kept = state.bookings.join(stations, "station_id", "left_semi").join(cars, "car_id", "left_anti")
-    bookings, waiting = materialize(kept), with_turns(cars.where("slots_needed > 0").drop("held"))
-    waves = []
+    limits = Limits.of(state.fleets.sparkSession)
+    if limits.district_stations < LEAST_DISTRICT_STATIONS:
+        raise ValueError(f"Districts of under {LEAST_DISTRICT_STATIONS} stations make plans over 5% dearer.")
+    queue = materialize(replanning_cars(state, strategy).drop("car_group"))
+    released = replace(state, bookings=materialize(state.bookings.join(queue, "car_id", "left_anti")))
+    waiting = queue.where("slots_needed > 0 AND NOT learner").withColumn("chosen_id", F.lit(None).cast("string"))
+    if not strategy.learning:
+        return with_outcomes(queue, _book_in_waves(waiting, released, limits))
+
+    choices = materialize(learning.choose_stations(queue.where("learner"), released, strategy.seed))
+    choosers = queue.join(choices.select("car_id", F.col("option.station_id").alias("chosen_id")), "car_id")
+    turns = _book_in_waves(waiting.unionByName(choosers.dropna(subset="chosen_id")), released, limits)
+    placements = with_outcomes(queue, turns.drop("choice", "lesson", "steps", "rewards"))
+    return learning.with_lessons(placements.join(choices, "car_id", "left"))
+
+
+def _book_in_waves(cars: DataFrame, state: FleetState, limits: Limits) -> DataFrame:
+    stations = board.with_clock(state.stations.withColumn("price", F.col("base_price")), state.fleets)
+    bookings, waiting, waves = state.bookings, with_turns(cars), []
     while True:
         boards = board.station_boards(stations, bookings).withColumn("free", F.size(board.free_slots()))
         boards = materialize(boards.where("free > 0"))
@@ -42,11 +61,10 @@ def plan_in_districts(
         if waves and placeable.isEmpty():
             return union_all(*waves)
 
-        turns = take_turns(*_deal(placeable, boards, len(waves), limits), strategy, ["fleet_id", "district"])
-        done = materialize(turns.where("station_id IS NOT NULL OR choice IS NOT NULL"))
-        bookings = bookings.unionByName(planned_slots(done.withColumnRenamed("slots", "reserved_slots")))
-        waiting = placeable.join(done, "car_id", "left_anti").select(*waiting.columns)
-        waves.append(done)
+        dealt = _deal(placeable, boards, len(waves), limits)
+        waves.append(materialize(take_turns(*dealt, COST_RULE_ONLY, ["fleet_id", "district"]).where("settled")))
+        bookings = bookings.unionByName(planned_slots(waves[-1].withColumnRenamed("slots", "reserved_slots")))
+        waiting = placeable.join(waves[-1], "car_id", "left_anti").select(*waiting.columns)
         _log.info("Planned wave %d of the districts.", len(waves))
 
 
@@ -57,7 +75,7 @@ def _placeable(cars: DataFrame, boards: DataFrame, limits: Limits) -> DataFrame:
     """
     is_open = board.has_room(F.col("interval_idx"))
     room = boards.groupBy("fleet_id").agg(
-        F.ceil(F.count("*") / limits.district_stations).alias("districts"),
+        F.count("*").alias("stations"),
         F.max(F.struct("free", "station_id")).alias("roomiest"),
         F.min(F.when(is_open, F.col("station_id"))).alias("open_station_id"),
     )
@@ -66,9 +84,11 @@ def _placeable(cars: DataFrame, boards: DataFrame, limits: Limits) -> DataFrame:
         (F.col("learner") | (F.col("slots_needed") <= F.col("roomiest.free")), F.col("roomiest.station_id")),
         otherwise=None,
     )
+    wanted = F.greatest(F.col("stations") / limits.district_stations, F.col("count") / limits.district_cars)
+    districts = at_least(F.least(F.ceil(wanted), F.floor(F.col("stations") / LEAST_DISTRICT_STATIONS)), 1)
     return (
-        cars.join(room, "fleet_id")
-        .select(*cars.columns, "districts", fallback.alias("fallback_id"))
+        cars.join(room.join(cars.groupBy("fleet_id").count(), "fleet_id"), "fleet_id")
+        .select(*cars.columns, districts.alias("districts"), fallback.alias("fallback_id"))
         .where(F.col("fallback_id").isNotNull())
     )
 
@@ -76,7 +96,7 @@ def _placeable(cars: DataFrame, boards: DataFrame, limits: Limits) -> DataFrame:
 def _deal(cars: DataFrame, boards: DataFrame, wave: int, limits: Limits) -> tuple[DataFrame, DataFrame]:
     """The most urgent cars that the districts can take, and the boards, each with a ``district``.
 
-    The first car and a station that can take it share district 0, so every wave places a car.
+    The first car and a station that can take it share district 0, so every wave settles a car.
     """
     fronts = cars.groupBy("fleet_id", "districts").agg(
         F.min("turn").alias("front"), F.min_by("fallback_id", "turn").alias("front_station_id")
@@ -84,11 +104,15 @@ def _deal(cars: DataFrame, boards: DataFrame, wave: int, limits: Limits) -> tupl
 
     def district(name: str, comes_first: str) -> Column:
         by_hash = F.pmod(F.xxhash64(name, F.lit(wave)), F.col("districts"))
-        return choose((F.expr(comes_first), 0), otherwise=by_hash).alias("district")
+        return choose((F.expr(comes_first), 0), otherwise=by_hash)
+
+    def of_station(name: str) -> Column:
+        return district(name, f"{name} = front_station_id")
 
     is_due = F.col("turn") < F.col("front") + F.col("districts") * limits.task_cars
     due = cars.join(fronts, ["fleet_id", "districts"]).where(is_due)
+    of_car = choose((F.col("learner"), of_station("chosen_id")), otherwise=district("car_id", "turn = front"))
     return (
-        due.select("*", district("car_id", "turn = front")),
-        boards.join(fronts, "fleet_id").select("*", district("station_id", "station_id = front_station_id")),
+        due.withColumn("district", of_car),
+        boards.join(fronts, "fleet_id").withColumn("district", of_station("station_id")),
     )

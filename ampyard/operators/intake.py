@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ampyard.functions import json
 from ampyard.functions.clock import delay_micros, is_late
 from ampyard.functions.labels import has_car_id
 from ampyard.functions.values import choose, fill
+from ampyard.operators.message_reports import has_price
 from ampyard.operators.primitives.keyed import highest, latest, numbered, union_all, with_earlier
 from ampyard.operators.stations import default_stations
 from ampyard.sources import messages
@@ -57,25 +58,26 @@ def station_price_rows(topic_messages: DataFrame, stations: DataFrame) -> DataFr
     )
 
 
+def verdict(sender: Column, kind: Column, price: Column, stations: Column) -> tuple[Column, Column]:
+    """Whether a message is in error, and whether it is used, given ``readable`` and some of its fields.
+
+    ``sender`` is a report's id as a variant, since an id of any type will do here.
+    """
+    topic = F.col("topic")
+    anonymous = (topic == TELEMETRY_TOPIC) & (sender.isNull() | F.is_variant_null(sender))
+    priced = (topic == PRICE_TOPIC) & (kind == PRICE_TYPE) & has_price(price, stations)
+    error = ~F.col("readable") | anonymous
+    return error, ~error & fill(topic.isin(TELEMETRY_TOPIC, COMMAND_TOPIC) | priced, False)
+
+
 def topic_counts(topic_messages: DataFrame) -> DataFrame:
     """Per fleet and topic: messages received, used and in error, and the newest one in error."""
-    parsed = messages.with_fields(
-        topic_messages, "id variant, type string, current_price double, stations map<string, int>"
-    )
-    topic = F.col("topic")
-    anonymous = (topic == TELEMETRY_TOPIC) & (F.col("id").isNull() | F.is_variant_null("id"))
-    priced = F.col("current_price").isNotNull() | (F.size("stations") > 0)
-    usable = topic.isin(TELEMETRY_TOPIC, COMMAND_TOPIC) | (
-        (topic == PRICE_TOPIC) & (F.col("type") == PRICE_TYPE) & priced
-    )
+    envelope = "id variant, type string, current_price double, stations map<string, int>"
+    parsed = messages.with_fields(messages.with_readable(topic_messages), envelope)
+    judged = verdict(*map(F.col, ("id", "type", "current_price", "stations")))
     error = F.col("error")
-    verdicts = parsed.withColumn("error", ~json.is_json_object(F.col("payload")) | anonymous).select(
-        "seq",
-        "fleet_id",
-        "topic",
-        "error",
-        (~error & usable).alias("used"),
-        F.when(error, F.col("payload")).alias("payload"),
+    verdicts = parsed.withColumns(dict(zip(("error", "used"), judged))).select(
+        "seq", "fleet_id", "topic", error, "used", F.when(error, F.col("payload")).alias("payload")
     )
     return (
         verdicts.distinct()

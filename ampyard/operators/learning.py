@@ -6,7 +6,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ampyard.functions import charging, policy, travel
@@ -20,9 +20,10 @@ from ampyard.operators.primitives.folds import (
     by_fleet_size,
     fleets_larger_than,
     fold_sorted,
+    staged,
     whole_stages,
 )
-from ampyard.operators.primitives.keyed import first_per_key, union_all
+from ampyard.operators.primitives.keyed import first_per_key
 from ampyard.operators.primitives.spatial import as_sites, best_sites
 from ampyard.operators.routing import SITE
 from ampyard.operators.stations import with_live_price
@@ -33,7 +34,6 @@ from ampyard.sources.storage import materialize
 POOLED_TOLERANCE = 0.001
 
 _CAR = ["fleet_id", "car_id"]
-_KNOWN, _NEW = range(2)
 
 
 def _with_options(cars: DataFrame, state: FleetState) -> DataFrame:
@@ -63,8 +63,8 @@ def _with_options(cars: DataFrame, state: FleetState) -> DataFrame:
     )
 
 
-def encode_states(state: FleetState) -> DataFrame:
-    """What each car of the learning group sees: its charge band, then four bands for each nearest station."""
+def _state() -> Column:
+    """What a car with ``options`` sees: its charge band, then four bands for each nearest station."""
     bands = [F.array(policy.SOC_LEVEL(F.col("soc")))]
     for choice in range(STATION_CHOICES):
         option = F.get("options", choice)
@@ -73,18 +73,55 @@ def encode_states(state: FleetState) -> DataFrame:
         ]
         levels = F.array(*policy.station_levels(*seen))
         bands.append(choose((option.isNull(), F.lit(policy.MISSING_STATION_LEVELS)), otherwise=levels))
+    return F.concat(*bands)
+
+
+def _reward(option: Column, slots: Column) -> Column:
+    soc = F.col("soc")
+    booked = policy.booking_reward(soc, slots, option["price"], option["base_price"], option["distance_km"])
+    return choose((slots > 0, booked), otherwise=policy.NO_BOOKING_REWARD(soc))
+
+
+def encode_states(state: FleetState) -> DataFrame:
+    """The nearest stations of each car of the learning group, and the ``state`` in which it sees itself."""
     cars = _with_options(state.car_states.where(F.col("car_group") == policy.LEARNING_GROUP), state)
-    return cars.select(
-        *_CAR, F.col("options.station_id").alias("top_stations"), F.concat(*bands).alias("state")
+    return cars.select(*_CAR, F.col("options.station_id").alias("top_stations"), _state().alias("state"))
+
+
+def choose_stations(cars: DataFrame, state: FleetState, seed: int) -> DataFrame:
+    """The ``choice`` of each of some learners, who all see the same board, and the ``option`` it stands for."""
+    seeing = _with_options(state.car_states.join(cars, "car_id", "left_semi"), state)
+    tables = state.q_values.groupBy("car_id", "state_key").agg(policy.action_values().alias("values"))
+    steps, values = fill(F.col("steps"), 0), fill(F.col("values"), F.array_repeat(F.lit(0.0), ACTIONS))
+    explores, drawn = policy.exploration(F.col("car_id"), steps, seed)
+    choice = choose((explores, drawn.cast("int")), otherwise=policy.greedy_action(values))
+    return (
+        seeing.withColumn("state_key", policy.state_key(_state()))
+        .join(tables, ["car_id", "state_key"], "left")
+        .join(state.learners.select("car_id", "steps", "rewards"), "car_id", "left")
+        .withColumns({"choice": choice, "option": F.get("options", choice), "steps": steps, "values": values})
+        .select("car_id", "choice", "option", "state_key", "values", "steps", "rewards")
     )
 
 
+def with_lessons(placements: DataFrame) -> DataFrame:
+    """Let the cars that have the columns of ``choose_stations`` learn from the ``slots`` that they got."""
+    key, reward = F.col("state_key"), _reward(F.col("option"), F.size("slots"))
+    value = policy.learned_value(F.get("values", "choice"), reward, F.array_max("values"))
+    rewards = F.array_append(fill(F.col("rewards"), F.array()), reward)
+    learned = {
+        "lesson": F.struct(key, reward.alias("reward"), key.alias("next_key"), value.alias("q_value")),
+        "steps": F.col("steps") + 1,
+        "rewards": F.reverse(F.slice(F.reverse(rewards), 1, policy.REWARDS_AVERAGED)),
+    }
+    return placements.withColumns({name: F.when(key.isNotNull(), column) for name, column in learned.items()})
+
+
 def action_rewards(state: FleetState) -> DataFrame:
     """The reward that each learner would get for each action, were it the only car to book."""
     learners = state.car_states.where(policy.learns_now(F.col("car_group"), F.col("current_soc")))
     soc, option = F.col("soc"), F.get("options", F.col("action"))
     slots = F.least(charging.slots_needed(soc), fill(option["free"], 0))
-    booked = policy.booking_reward(soc, slots, option["price"], option["base_price"], option["distance_km"])
     return (
         _with_options(learners, state)
         .withColumn("action", F.explode(F.sequence(F.lit(0), F.lit(ACTIONS - 1))))
@@ -93,7 +130,7 @@ def action_rewards(state: FleetState) -> DataFrame:
             "action",
             option["station_id"].alias("station_id"),
             slots.alias("slot_count"),
-            choose((slots > 0, booked), otherwise=policy.NO_BOOKING_REWARD(soc)).alias("reward"),
+            _reward(option, slots).alias("reward"),
         )
     )
 
@@ -107,28 +144,19 @@ def keyed_transitions(q_transitions: DataFrame) -> DataFrame:
     return q_transitions.select(*_CAR, "step", *keys, "action", "reward")
 
 
-def q_updates(transitions: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def q_updates(transitions: DataFrame) -> DataFrame:
     """Q-learning over each car's distinct ``keyed_transitions`` in step order: one row per update.
 
-    ``known`` is a ``q_table`` of earlier steps to go on from. A car's history is streamed, so a task
-    holds nothing but the Q table of the car that it is at.
+    A car's history is streamed, so a task holds nothing but the Q table of the car that it is at.
     """
-    rows = transitions.withColumn("stage", F.lit(_NEW))
-    if known is not None:
-        rows = union_all(rows, known.withColumns({"stage": F.lit(_KNOWN), "step": F.lit(0)}))
     schema = """fleet_id bigint, car_id string, step bigint, update_no bigint, state_key string, action int,
         q_before double, q_after double"""
-    return fold_sorted(rows, _CAR, ["stage", "step"], _learn_in_order, schema, heavy=True)
+    return fold_sorted(staged(transitions), _CAR, ["stage", "step"], _learn_in_order, schema, heavy=True)
 
 
 def _learn_in_order(slices: Iterator[Rows]) -> Iterator[Rows]:
     table = policy.QTable()
     for rows in slices:
-        if rows["stage"][0] == _KNOWN:
-            for state_key, action, q_value in zip(rows["state_key"], rows["action"], rows["q_value"]):
-                table.values(state_key)[action] = q_value
-            table.steps += int(rows["visits"].sum())
-            continue
         first_no = table.steps + 1
         lessons = [rows[name].tolist() for name in ("state_key", "action", "reward", "next_key")]
         values = np.array(list(map(table.learn, *lessons))).reshape(-1, 2)
@@ -139,13 +167,10 @@ def _learn_in_order(slices: Iterator[Rows]) -> Iterator[Rows]:
         }
 
 
-def q_table(updates: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def q_table(updates: DataFrame) -> DataFrame:
     """The ``q_value`` and ``visits`` of each car, state and action after some ``q_updates``."""
-    rows = updates.select(*Q_KEY, F.col("q_after").alias("q_value"), F.lit(1).alias("visits"), "update_no")
-    if known is not None:
-        rows = union_all(rows, known.withColumn("update_no", F.lit(0)))
-    return rows.groupBy(*Q_KEY).agg(
-        F.max_by("q_value", "update_no").alias("q_value"), F.sum("visits").alias("visits")
+    return updates.groupBy(*Q_KEY).agg(
+        F.max_by("q_after", "update_no").alias("q_value"), F.count("*").alias("visits")
     )
 
 

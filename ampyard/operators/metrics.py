@@ -120,9 +120,8 @@ def scorecard(comparison: DataFrame) -> DataFrame:
 
 def twin_comparison(charging_commands: DataFrame) -> DataFrame:
     """Each cost-rule car beside the learning car with the same number, and which paid less per charge."""
-    pair_no = F.regexp_extract("car_id", rf"^(?:{'|'.join(labels.ID_PREFIX.values())})([0-9]+)\z", 1)
     twins = _distinct_facts(charging_commands, "fleet_id", "car_id").withColumns(
-        {"pair_no": pair_no, "policy": labels.policy_of_id(F.col("car_id"))}
+        {"pair_no": labels.pair_number(F.col("car_id")), "policy": labels.policy_of_id(F.col("car_id"))}
     )
     rule, learned = F.col(COST_RULE_GROUP), F.col(LEARNING_GROUP)
     saving = rule["avg_cost_eur"] - learned["avg_cost_eur"]
@@ -189,17 +188,23 @@ def load_zone_report(zones: DataFrame, charging_commands: DataFrame) -> DataFram
     )
 
 
+def starting_policy(car_group: Column) -> Column:
+    """The policy that a start is counted for. Here any group but the cost rule's is learning."""
+    follows_rule = fill(car_group, COST_RULE_GROUP) == COST_RULE_GROUP
+    return choose((follows_rule, COST_RULE_GROUP), otherwise=LEARNING_GROUP)
+
+
+def distinct_starts(charging_commands: DataFrame, *columns: str) -> DataFrame:
+    """Each start that names a station once, with its ``policy``."""
+    policy = starting_policy(F.col("car_group")).alias("policy")
+    starts = charging_commands.where(is_start() & (F.col("station_id") != ""))
+    return starts.select("seq", "fleet_id", policy, "station_id", *columns).distinct()
+
+
 def station_starts(charging_commands: DataFrame) -> DataFrame:
-    """The ``starts`` of each policy at each station. Here any group but the cost rule's is learning."""
-    follows_rule = fill(F.col("car_group"), COST_RULE_GROUP) == COST_RULE_GROUP
-    policy = choose((follows_rule, COST_RULE_GROUP), otherwise=LEARNING_GROUP).alias("policy")
-    return (
-        charging_commands.where(is_start() & (F.col("station_id") != ""))
-        .select("seq", "fleet_id", policy, "station_id")
-        .distinct()
-        .groupBy("fleet_id", "policy", "station_id")
-        .agg(F.count("*").alias("starts"))
-    )
+    """The ``starts`` of each policy at each station."""
+    starts = distinct_starts(charging_commands)
+    return starts.groupBy("fleet_id", "policy", "station_id").agg(F.count("*").alias("starts"))
 
 
 def station_distribution(starts: DataFrame) -> DataFrame:
@@ -253,7 +258,7 @@ def charging_sessions(charging_commands: DataFrame) -> DataFrame:
 def slot_metrics(commands: DataFrame) -> DataFrame:
     """Commands, starts, emergencies and cost per station and quarter hour of ``ts``, from distinct commands.
 
-    Late commands are left out. All figures are sums, so the results of two batches can be added.
+    Late commands are left out. This is a plain aggregation, so it works on a stream.
     """
     on_time = commands.where(~is_late(F.col("ts"), F.col("arrived_at")) & F.col("station_id").isNotNull())
     window_start = tick_start(tick_of(F.col("ts"))).alias("window_start")

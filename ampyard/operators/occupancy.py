@@ -5,24 +5,22 @@ A start adds a car to its station without taking it from any other. A stop relea
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ampyard.functions.labels import STOP, is_start, is_start_or_stop
+from ampyard.functions.labels import STOP, is_start
 from ampyard.functions.values import fill
-from ampyard.operators.primitives.keyed import highest, latest, total, union_all, with_earlier
-from ampyard.sources.storage import materialize
 
 MARK = ["seq", "fleet_id", "car_id", "station_id"]
 _CAR = ["fleet_id", "car_id"]
 
 
-def occupancy_marks(charging_commands: DataFrame, *columns: str) -> DataFrame:
+def occupancy_marks(charging_commands: DataFrame) -> DataFrame:
     """The commands that bear on occupancy: starts with their ``station_id``, and stops with a null one."""
     relevant = charging_commands.where(
         (F.col("action") == STOP) | (is_start() & F.col("station_id").isNotNull())
     )
-    return relevant.withColumn("station_id", F.when(is_start(), F.col("station_id"))).select(*MARK, *columns)
+    return relevant.withColumn("station_id", F.when(is_start(), F.col("station_id"))).select(*MARK)
 
 
 def standing_marks(marks: DataFrame) -> DataFrame:
@@ -45,85 +43,3 @@ def station_occupancy(marks: DataFrame, stations: DataFrame) -> DataFrame:
         cars.alias("car_ids"),
         (F.size(cars) > F.col("capacity")).alias("over_capacity"),
     )
-
-
-def occupancy_changes(marks: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each arrival (``delta`` 1) at and departure (-1) from a known station, with the cars there afterwards.
-
-    The marks must be distinct. A car's marks up to and including a stop form one stay; it arrives with
-    the stay's first start at a station, and leaves with the stop.
-    """
-    is_stop = F.col("station_id").isNull()
-    stay = [*_CAR, "stay"]
-    stays = with_earlier(marks.select(*MARK), _CAR, ["seq"], stay=total(is_stop.cast("long")))
-    firsts = materialize(stays.groupBy(*stay, "station_id").agg(F.min("seq").alias("seq")))
-    arrivals = firsts.join(stations, "station_id", "left_semi")
-    departures = arrivals.drop("seq").join(firsts.where(is_stop).drop("station_id"), stay)
-    changes = union_all(
-        arrivals.select(*MARK, F.lit(1).alias("delta")), departures.select(*MARK, F.lit(-1).alias("delta"))
-    )
-    counted = with_earlier(materialize(changes), ["station_id"], ["seq"], before=total(F.col("delta")))
-    after = (F.col("before") + F.col("delta")).alias("active_chargers")
-    return counted.select("seq", "fleet_id", "station_id", "car_id", "delta", after)
-
-
-def occupancy_by_tick(marks: DataFrame) -> DataFrame:
-    """By how many cars (``delta``) each station's count changes in the ``tick`` in which marks arrive.
-
-    Marks need not arrive in the order of their ``seq``: a car is at a station whenever the highest
-    start there that has arrived is above its highest stop that has arrived. Marks are reduced to one
-    per tick first, so the windows are as long as the log has ticks, not as a car has commands.
-    """
-    newest = marks.groupBy(*_CAR, "station_id", "tick").agg(F.max("seq").alias("seq"))
-    starts = newest.where(F.col("station_id").isNotNull()).withColumnRenamed("seq", "start_seq")
-    visits = starts.select(*_CAR, "station_id").distinct()
-    stops = newest.where(F.col("station_id").isNull()).select(*_CAR, "tick", F.col("seq").alias("stop_seq"))
-
-    so_far = Window.partitionBy(*_CAR, "station_id").orderBy("tick")
-    last_start, last_stop = F.max("start_seq").over(so_far), F.max("stop_seq").over(so_far)
-    present = last_start.isNotNull() & fill(last_start > last_stop, True)
-    return (
-        union_all(starts, stops.join(visits, _CAR))
-        .withColumn("present", present.cast("int"))
-        .withColumn("delta", F.col("present") - F.lag("present", 1, 0).over(so_far))
-        .where("delta != 0")
-        .groupBy("station_id", "tick")
-        .agg(F.sum("delta").alias("delta"))
-    )
-
-
-def switch_inputs(charging_commands: DataFrame) -> DataFrame:
-    """Starts and stops as the status, ``charging`` or not, that they put a car in."""
-    commands = charging_commands.where(is_start_or_stop())
-    return commands.select("seq", *_CAR, "ts", "reason", is_start().alias("charging"))
-
-
-def charging_switches(statuses: DataFrame, standing: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """The distinct ``switch_inputs`` that change a car's status, and each car's standing afterwards.
-
-    ``held_commands`` says for how many commands the previous status lasted; a single one is ``flapping``.
-    Passing the standing to the next call continues the feed with later commands.
-    """
-    rows = statuses.withColumns({"held": F.lit(1).cast("long"), "is_new": F.lit(True)})
-    if standing is not None:
-        rows = union_all(rows, standing.withColumn("is_new", F.lit(False)))
-    placed = with_earlier(
-        rows, _CAR, ["seq"], place=total(F.col("held")), before=highest(F.struct("seq", "charging"))
-    )
-    changes = F.col("charging") != fill(F.col("before.charging"), False)
-    switches = materialize(placed.where(changes | ~F.col("is_new")).drop("before"))
-
-    held = F.col("place") - F.col("previous_place")
-    feed = (
-        with_earlier(switches, _CAR, ["seq"], previous_place=highest(F.col("place")))
-        .where("is_new")
-        .select(*statuses.columns, held.alias("held_commands"), held.eqNullSafe(1).alias("flapping"))
-    )
-    last = switches.groupBy(*_CAR).agg(*[latest(name).alias(name) for name in ("seq", "charging", "place")])
-    seen = rows.groupBy(*_CAR).agg(F.sum("held").alias("commands"))
-    return (
-        feed,
-        last.join(seen, _CAR).select(
-            *_CAR, "seq", "charging", (F.col("commands") - F.col("place")).alias("held")
-        ),
-    )

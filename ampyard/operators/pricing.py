@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ampyard.functions import prices
@@ -21,7 +21,6 @@ from ampyard.operators.primitives.keyed import (
     first_per_key,
     highest,
     latest_rows,
-    tiled_join,
     total,
     union_all,
     with_earlier,
@@ -29,10 +28,6 @@ from ampyard.operators.primitives.keyed import (
 from ampyard.operators.upserts import addressed_prices
 
 HISTORY_LENGTH = 120
-# The columns of a price update that say how busy a station was.
-METER_READING = ["seq", "station_id", "interval_idx", "active_chargers"]
-
-_PROFILE = {"total_counts": "true", "peak_counts": "is_peak"}
 
 
 def observations(price_updates: DataFrame, stations: DataFrame) -> DataFrame:
@@ -44,7 +39,7 @@ def observations(price_updates: DataFrame, stations: DataFrame) -> DataFrame:
     hour = hour_of_slot(F.col("interval_idx")).alias("hour_of_day")
     return (
         price_updates.select("seq", "station_id", hour, cars)
-        .distinct()
+        .dropDuplicates()
         .join(stations.select("station_id", "fleet_id", "capacity", "base_price"), "station_id")
         .withColumn("is_peak", prices.is_peak(F.col("active_chargers"), F.col("capacity")))
     )
@@ -106,46 +101,27 @@ def replay_prices(observed: DataFrame) -> DataFrame:
     )
 
 
-def tick_prices(
-    ticks: DataFrame, deltas: DataFrame, stations: DataFrame, profiles: DataFrame | None = None
-) -> DataFrame:
-    """The blended price of every station at each of its fleet's ``ticks`` (``fleet_id, tick``).
+def tick_prices(use: DataFrame, stations: DataFrame) -> DataFrame:
+    """The blended price of every station at each of its fleet's ticks.
 
-    ``deltas`` are the changes in occupancy, from an empty station on. The columns ``total_counts`` and
-    ``peak_counts`` hold the station's profile by hour, this tick included. Passing each station's last
-    ones as ``profiles`` continues with later ticks.
+    ``use`` has a row without a station for each ``tick``, whose ``total_counts`` are the fleet's ticks so far
+    by hour of the day. Any station that has been used has a row with its ``active_chargers``, and with the
+    ``peak_counts`` among those ticks. Both counts include the tick itself.
     """
-    so_far = Window.partitionBy("station_id").orderBy("tick")
-    priced = tiled_join(
-        ticks, stations.select("fleet_id", "station_id", "capacity", "base_price"), ["fleet_id"]
-    )
-    if profiles is not None:
-        carried = profiles.select("station_id", *[F.col(name).alias(f"carried_{name}") for name in _PROFILE])
-        priced = priced.join(carried, "station_id", "left")
-    rows = (
-        union_all(priced, deltas)
-        .withColumn("active_chargers", fill(F.sum("delta").over(so_far), 0))
-        .where(F.col("capacity").isNotNull())
-        .withColumn("hour_of_day", hour_of_slot(slot_of(F.col("tick"))))
-        .withColumn("is_peak", prices.is_peak(F.col("active_chargers"), F.col("capacity")))
-    )
-
-    def by_hour(name: str, counts: str) -> Column:
-        hours = [
-            f"count_if({counts} AND hour_of_day = {hour}) OVER (PARTITION BY station_id ORDER BY tick)"
-            + ("" if profiles is None else f" + coalesce(carried_{name}[{hour}], 0)")
-            for hour in range(HOURS_PER_DAY)
-        ]
-        return F.expr(f"array({', '.join(hours)})")
-
-    hour = F.col("hour_of_day")
-    blend = _blend(F.get("peak_counts", hour) - F.col("is_peak").cast("int"), F.get("total_counts", hour) - 1)
+    is_tick = F.col("station_id").isNull()
+    ticks = use.where(is_tick).select("fleet_id", "tick", "total_counts")
+    settings = stations.select("fleet_id", "station_id", "capacity", "base_price")
+    unused = {
+        "active_chargers": fill(F.col("active_chargers"), 0),
+        "peak_counts": fill(F.col("peak_counts"), F.array_repeat(F.lit(0), HOURS_PER_DAY)),
+    }
+    hour = hour_of_slot(slot_of(F.col("tick")))
+    peaks_now = prices.is_peak(F.col("active_chargers"), F.col("capacity")).cast("int")
     return (
-        rows.withColumns({name: by_hour(name, counts) for name, counts in _PROFILE.items()})
-        .withColumns(blend)
-        .select(
-            "fleet_id", "station_id", "tick", "capacity", "base_price", "active_chargers", *blend, *_PROFILE
-        )
+        ticks.join(settings, "fleet_id")
+        .join(use.where(~is_tick).drop("fleet_id", "total_counts"), ["station_id", "tick"], "left")
+        .withColumns(unused)
+        .withColumns(_blend(F.get("peak_counts", hour) - peaks_now, F.get("total_counts", hour) - 1))
     )
 
 

@@ -65,7 +65,7 @@ def fold_sorted(
     # Spark measures an Arrow batch after every row, which takes quadratic time for a run of null lists.
     lists = {name: fill(F.col(name), F.array()) for name, kind in frame.dtypes if kind.startswith("array")}
     return in_order.withColumns(lists).mapInArrow(
-        lambda read: _batches(results(read), arrow_schema), declared
+        lambda read: to_arrow(results(read), arrow_schema), declared
     )
 
 
@@ -103,6 +103,24 @@ def as_rows(records: Sequence[dict]) -> Rows:
     return {name: as_column([record.get(name) for record in records]) for name in names}
 
 
+def from_arrow(batch: pa.RecordBatch) -> Rows:
+    """The columns of an Arrow batch, in which no list is null."""
+    return {name: _to_numpy(batch[name]) for name in batch.schema.names}
+
+
+def to_arrow(results: Iterable[Rows], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Gather small results into Arrow batches; results with the same columns share one."""
+    gathered: dict[frozenset[str], list[Rows]] = {}
+    size = 0
+    for rows in results:
+        gathered.setdefault(frozenset(rows), []).append(rows)
+        size += size_of(rows)
+        if size >= _ROWS_PER_BATCH:
+            yield from (_batch(_joined(parts), schema) for parts in gathered.values())
+            gathered, size = {}, 0
+    yield from (_batch(_joined(parts), schema) for parts in gathered.values())
+
+
 def fleets_larger_than(*limits: tuple[DataFrame, int]) -> DataFrame | None:
     """The fleets that have more rows in some frame than its limit allows, or None if there are none."""
     excess = [
@@ -133,7 +151,7 @@ def _slices(batches: Iterable[pa.RecordBatch], constant: Sequence[str]) -> Itera
     for batch in batches:
         if not batch.num_rows:
             continue
-        columns = {name: _to_numpy(batch[name]) for name in batch.schema.names}
+        columns = from_arrow(batch)
         changes = np.logical_or.reduce([columns[name][1:] != columns[name][:-1] for name in constant])
         for start, end in itertools.pairwise([0, *(np.flatnonzero(changes) + 1), batch.num_rows]):
             yield {name: values[start:end] for name, values in columns.items()}
@@ -151,19 +169,6 @@ def _joined(parts: list[Rows]) -> Rows:
     return {name: np.concatenate(list(map(itemgetter(name), parts))) for name in parts[0]}
 
 
-def _batches(results: Iterable[Rows], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Gather small results into Arrow batches; results with the same columns share one."""
-    gathered: dict[frozenset[str], list[Rows]] = {}
-    size = 0
-    for rows in results:
-        gathered.setdefault(frozenset(rows), []).append(rows)
-        size += size_of(rows)
-        if size >= _ROWS_PER_BATCH:
-            yield from (_batch(_joined(parts), schema) for parts in gathered.values())
-            gathered, size = {}, 0
-    yield from (_batch(_joined(parts), schema) for parts in gathered.values())
-
-
 def _batch(rows: Rows, schema: pa.Schema) -> pa.RecordBatch:
     columns = [
         pa.array(rows[field.name], field.type, from_pandas=True)

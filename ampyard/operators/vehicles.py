@@ -15,8 +15,8 @@ from ampyard.functions.labels import (
     policy_of_group,
 )
 from ampyard.functions.travel import ARRIVAL_KM
-from ampyard.functions.values import at_least, choose, fill
-from ampyard.operators.primitives.keyed import highest, latest, with_earlier
+from ampyard.functions.values import at_least, choose
+from ampyard.operators.primitives.keyed import highest, latest, latest_known, with_earlier
 from ampyard.operators.primitives.spatial import as_sites, sites_within
 
 QUANTILES = {"soc_p10": 0.1, "soc_p50": 0.5, "soc_p90": 0.9}
@@ -90,16 +90,23 @@ def soc_quantiles(telemetry: DataFrame) -> DataFrame:
 
 
 def station_proximity(telemetry: DataFrame, stations: DataFrame) -> DataFrame:
-    """Per station and hour, the reports, cars and plugged-in cars within arrival distance of it."""
+    """Per station and hour, the reports, cars and plugged-in cars within arrival distance of it.
+
+    Reports are reduced to one row per car, hour and spot first, so a parked car meets each station once.
+    """
+    spot = [*_CAR, "hour_start", "x", "y"]
+    stays = (
+        _readings(telemetry, "x", "y")
+        .withColumn("hour_start", clock.hour_start(F.col("ts")))
+        .groupBy(*spot)
+        .agg(F.count_distinct("seq").alias("reports"), F.bool_or("plugged_in").alias("plugged_in"))
+    )
     sites = as_sites(stations).select("fleet_id", "station_id", "station_x", "station_y")
     visit = ["fleet_id", "station_id", "hour_start"]
     return (
-        sites_within(_readings(telemetry, "x", "y"), sites, ARRIVAL_KM)
-        .withColumn("hour_start", clock.hour_start(F.col("ts")))
-        .select("seq", *visit, "car_id", "plugged_in")
-        .distinct()
+        sites_within(stays, sites, ARRIVAL_KM)
         .groupBy(*visit, "car_id")
-        .agg(F.count("*").alias("reports"), F.bool_or("plugged_in").alias("plugged_in"))
+        .agg(F.sum("reports").alias("reports"), F.bool_or("plugged_in").alias("plugged_in"))
         .groupBy(*visit)
         .agg(
             F.sum("reports").alias("reports"),
@@ -110,7 +117,7 @@ def station_proximity(telemetry: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def command_digest(charging_commands: DataFrame) -> DataFrame:
-    """Per car, the last command of each kind that changes it, and the last clock values it was sent.
+    """Per car, the last command of each kind that changes it.
 
     Every field is set by the newest command that touches it, so this plain aggregation equals applying
     the commands in order. It works on a stream and is indifferent to order and to copies.
@@ -123,10 +130,6 @@ def command_digest(charging_commands: DataFrame) -> DataFrame:
         latest(position, is_start() & has_position).alias("parked"),
         latest(F.when(sets_target, position), sets_target | is_start()).alias("target"),
         latest(is_start(), is_start_or_stop()).alias("started"),
-        *[
-            F.max(F.when(F.col(name).isNotNull(), F.struct("seq", name))).alias(name)
-            for name in INITIAL_CLOCK
-        ],
     )
 
 
@@ -141,15 +144,14 @@ def commanded_vehicles(car_states: DataFrame, digest: DataFrame) -> DataFrame:
     )
 
 
-def fleet_clock_digest(digest: DataFrame) -> DataFrame:
-    """The newest clock values of each fleet, from a ``command_digest`` or from earlier results."""
-    return digest.groupBy("fleet_id").agg(*[F.max(name).alias(name) for name in INITIAL_CLOCK])
+def fleet_clocks(charging_commands: DataFrame) -> DataFrame:
+    """The slot and weekday that each fleet was last told. This too works on a stream."""
+    return charging_commands.groupBy("fleet_id").agg(*[latest_known(name).alias(name) for name in INITIAL_CLOCK])
 
 
-def with_fleet_clock(vehicles: DataFrame, clock_digest: DataFrame) -> DataFrame:
-    """Add the slot and weekday that each vehicle's fleet was last told, from a ``fleet_clock_digest``."""
-    values = {name: fill(F.col(name)[name], initial) for name, initial in INITIAL_CLOCK.items()}
-    return vehicles.join(clock_digest, "fleet_id", "left").withColumns(values)
+def with_fleet_clock(vehicles: DataFrame, clocks: DataFrame) -> DataFrame:
+    """Add the slot and weekday that each vehicle assumes, given the ``fleet_clocks``."""
+    return vehicles.join(clocks, "fleet_id", "left").fillna(INITIAL_CLOCK)
 
 
 def paired_fleet(car_states: DataFrame) -> DataFrame:

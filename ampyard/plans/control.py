@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ampyard.functions.clock import tick_of, tick_start
 from ampyard.operators import outbox
-from ampyard.operators.control import allocation, planning, replay, tick, turns
+from ampyard.operators.control import allocation, districts, planning, replay, tick, turns
 from ampyard.operators.control.state import BOTH_POLICIES, COST_RULE_ONLY, FleetState, Strategy
 from ampyard.operators.primitives.keyed import upsert
 from ampyard.operators.reservations import next_clocks
@@ -27,17 +29,39 @@ def charging_control_tick(
     tables, so it can be the ``data_dir`` of the next tick. If it holds this tick already, nothing is
     sent or saved again. Returns each car's plan and command.
     """
+    return _tick_once(spark, data_dir, output, lambda state: tick.run_tick(state, strategy))
+
+
+def charging_control_tick_relaxed(
+    spark: SparkSession, data_dir: str, output: str | None = None, strategy: Strategy = BOTH_POLICIES
+) -> DataFrame:
+    """Run one whole tick in which a very large fleet plans in parallel districts, learners included.
+
+    Only the planning differs from ``charging_control_tick``, at nearly the same cost per booking. Learners
+    all choose on the same board, so their next state never shows their own booking.
+    """
+
+    def run(state: FleetState) -> tick.Outcome:
+        return tick.finish_tick(state, districts.plan_relaxed(state, strategy))
+
+    return _tick_once(spark, data_dir, output, run)
+
+
+def _tick_once(
+    spark: SparkSession, data_dir: str, output: str | None, run: Callable[[FleetState], tick.Outcome]
+) -> DataFrame:
     folder = f"{output_folder(spark, output, 'control_tick')}/tick"
     state = FleetState.read(spark, data_dir)
     clocks = next_clocks(state.fleets)
     if not storage.exists(spark, folder):
-        outcome = tick.run_tick(state, strategy)
-        after = tick.with_decisions(state, outcome.decisions, tick.q_values_after(outcome.decisions))
-        sent = {
-            "messages": outbox.controller_messages(outcome, state.stations),
-            "decisions": outcome.decisions,
-        }
-        write_tables(folder, sent | after.moved_to(clocks, state.car_states).tables())
+        with storage.scratch_space(spark):
+            outcome = run(state)
+            after = tick.with_decisions(state, outcome.decisions, tick.q_values_after(outcome.decisions))
+            sent = {
+                "messages": outbox.controller_messages(outcome, state.stations),
+                "decisions": outcome.decisions,
+            }
+            write_tables(folder, sent | after.moved_to(clocks, state.car_states).tables())
     elif not clocks.select(*state.fleets.columns).exceptAll(read_table(spark, folder, "fleets")).isEmpty():
         raise FileExistsError(f"{folder} holds another tick than the one that follows {data_dir}.")
     return allocation.with_actions(spark.read.parquet(table_path(folder, "decisions"))).select(
@@ -115,7 +139,7 @@ def plan_tick_relaxed(spark: SparkSession, data_dir: str, output: str | None = N
     Writes the new ``bookings`` and ``car_plans`` to the folder ``plan``.
     """
     state = FleetState.read(spark, data_dir)
-    placements = materialize(planning.plan_relaxed(state))
+    placements = materialize(districts.plan_relaxed(state, COST_RULE_ONLY))
     _write_plan(state, placements, output)
     return placements.select(*_CAR, "slots_needed", "station_id", "slots")
 

@@ -71,9 +71,9 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fleet_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the rolling window of each fleet's last 120 published headline prices and charger counts."""
+    """Show the rolling window of each fleet's published headline price and charger count: 120 ticks."""
     headlines = message_reports.headline_prices(read_prices(spark, data_dir, message_reports.HEADLINE_PATHS))
-    return pricing.price_history(headlines.distinct(), "fleet_id")
+    return pricing.price_history(message_reports.headline_per_tick(headlines), "fleet_id")
 
 
 def price_components_latest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,7 @@ class Limits:
         task_cars: cars of one fleet that take their turns in one task.
         task_stations: stations of one fleet whose boards one task holds.
         district_stations: stations per district in relaxed planning.
+        district_cars: planning cars per district in relaxed planning, as far as the stations allow.
         model_links: distinct transitions of one fleet whose shared policy one task solves.
     """
 
@@ -54,6 +55,7 @@ class Limits:
     task_cars: int = 250_000
     task_stations: int = 50_000
     district_stations: int = 256
+    district_cars: int = 2_000
     model_links: int = 2_000_000
 
     @classmethod

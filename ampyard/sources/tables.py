@@ -24,6 +24,7 @@ SCHEMAS = {
     "bookings": "station_id string, slot_idx int, car_id string",
     "learners": "fleet_id bigint, car_id string, steps bigint, epsilon double, rewards array<double>",
     "q_values": "fleet_id bigint, car_id string, state_key string, action int, q_value double",
+    "applied_messages": "fleet_id bigint, arrived_before timestamp_ntz",
     "price_outlooks": "fleet_id bigint, prices array<double>, current_idx int, station_capacity int",
     "q_transitions": """car_id string, step bigint, fleet_id bigint, state array<int>, action int,
         reward double, next_state array<int>""",
@@ -39,8 +40,8 @@ SCHEMAS = {
     "topic_messages": f"{_LOG}, topic string, payload string",
 }
 
-# What the learning cars know. A deployment without these tables starts untrained.
-OPTIONAL = ("learners", "q_values")
+# Without these tables, the learning cars start untrained and the saved state includes no logged message.
+OPTIONAL = ("learners", "q_values", "applied_messages")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -72,12 +73,11 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, name: str, files_per_batch: int | None, bytes_per_batch: int
 ) -> DataFrame:
     """A log as a stream, which picks up the files that are added to its folder."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", bytes_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option(*limit)
     path = table_path(folder, name)
     if not storage.is_folder(spark, path):
         # The file source refuses the path of a single file, but takes a pattern that matches it.

@@ -1,10 +1,10 @@
 """Structured Streaming jobs that follow the message logs, in files or in Kafka.
 
 Every job takes ``(spark, data_dir, output=None, checkpoint=None, options=CATCH_UP)`` and returns its main
-result. It keeps its tables under ``output``, where ``journal.read_output`` reads them. Started again with
-the same ``output`` and ``checkpoint``, it goes on where it stopped. No result depends on batch sizes,
-restarts or repeated deliveries.
+result. Its state is in Spark's state store. The tables under ``output`` are only written, and
+``runner.read_output`` reads them. Started again with the same ``output`` and ``checkpoint``, a job goes on
+where it stopped. No result depends on batch sizes, restarts or repeated deliveries.
 
-The jobs are in ``controller``, ``stations``, ``monitor`` and ``cars``. They share ``runner`` (the query),
-``inbox`` (repeats), ``journal`` (order) and ``sinks`` (idempotent writes).
+The jobs are in ``controller``, ``stations``, ``monitor`` and ``cars``. They share ``runner`` (queries and
+clock), ``ordered`` (state that depends on the order of events) and ``sinks`` (idempotent writes).
 """

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ampyard.functions.policy import exploration_rate
+from ampyard.functions.labels import is_start, is_start_or_stop
+from ampyard.functions.policy import QTable, exploration_rate
 from ampyard.operators import learning, occupancy, upserts, vehicles
-from ampyard.operators.primitives.keyed import union_all
-from ampyard.sources.storage import materialize
+from ampyard.operators.control.tick import Q_KEY
 from ampyard.sources.tables import SCHEMAS, empty_table, read_table
-from ampyard.streaming.journal import Journal, Step
+from ampyard.streaming.ordered import Event, Fold, fold_in_order
 from ampyard.streaming.runner import CATCH_UP, StreamJob, StreamOptions
-from ampyard.streaming.sinks import Feed
+from ampyard.streaming.sinks import WITHDRAWN
 
 CAR_STATE = """fleet_id bigint, car_id string, last_seq bigint, managed boolean, current_soc double,
     current_battery_kwh double, priority int, plugged_in boolean, x double, y double"""
@@ -41,13 +43,13 @@ def stream_car_state(
     """
     job = StreamJob(spark, "car_state", data_dir, output, checkpoint, options)
     saved = read_table(spark, data_dir, "car_states")
-    cars = job.state("cars", *_CAR)
+    cars = job.table("cars", *_CAR)
 
     def upsert_cars(changed: DataFrame, version: int) -> None:
         merged = upserts.merge_reports(saved, changed).where(F.col("last_seq").isNotNull())
         cars.write(job.result(merged, CAR_STATE), version)
 
-    job.run(upserts.report_digest(job.stream("telemetry")), upsert_cars)
+    job.run(cars=(upserts.report_digest(job.stream("telemetry")), upsert_cars))
     return job.result(cars.read(), CAR_STATE)
 
 
@@ -65,21 +67,22 @@ def command_feedback(
     """
     job = StreamJob(spark, "command_feedback", data_dir, output, checkpoint, options)
     saved = read_table(spark, data_dir, "car_states")
-    cars, clocks = job.state("vehicles", *_CAR), job.state("clocks", "fleet_id")
+    cars, clocks = job.table("vehicles", *_CAR), job.table("clocks", "fleet_id")
+    commands = job.stream("charging_commands")
 
     def upsert_vehicles(changed: DataFrame, version: int) -> None:
-        affected = saved.join(changed, _CAR, "left_semi") if cars.versions(version) else saved
+        affected = saved.join(changed, _CAR, "left_semi") if version else saved
         cars.write(vehicles.commanded_vehicles(affected, changed), version)
-        clocks.merge(
-            changed.select("fleet_id", *vehicles.INITIAL_CLOCK), version, vehicles.fleet_clock_digest
-        )
 
-    job.run(vehicles.command_digest(job.stream("charging_commands")), upsert_vehicles)
-    if cars.versions():
-        return job.result(vehicles.with_fleet_clock(cars.read(), clocks.read()), VEHICLES)
-    silence = vehicles.command_digest(empty_table(spark, SCHEMAS["charging_commands"]))
-    as_saved = vehicles.commanded_vehicles(saved, silence)
-    return job.result(vehicles.with_fleet_clock(as_saved, vehicles.fleet_clock_digest(silence)), VEHICLES)
+    job.run(
+        vehicles=(vehicles.command_digest(commands), upsert_vehicles),
+        clocks=(vehicles.fleet_clocks(commands), clocks.write),
+    )
+    if (commanded := cars.read()) is not None:
+        return job.result(vehicles.with_fleet_clock(commanded, clocks.read()), VEHICLES)
+    silence = empty_table(spark, SCHEMAS["charging_commands"])
+    as_saved = vehicles.commanded_vehicles(saved, vehicles.command_digest(silence))
+    return job.result(vehicles.with_fleet_clock(as_saved, vehicles.fleet_clocks(silence)), VEHICLES)
 
 
 def stream_occupancy(
@@ -95,19 +98,13 @@ def stream_occupancy(
     releases its car from every station.
     """
     job = StreamJob(spark, "occupancy", data_dir, output, checkpoint, options)
-    stations = read_table(spark, data_dir, "stations")
-    journal = Journal(job, ["fleet_id"], "seq")
-    changes, standing = job.feed("changes"), job.state("occupancy", "fleet_id")
-
-    def follow(step: Step) -> dict[Feed, DataFrame]:
-        carried = step.carried(standing.read(step.version))
-        marks = step.events if carried is None else union_all(step.events, carried)
-        feed = occupancy.occupancy_changes(marks, stations)
-        new = feed if carried is None else feed.join(carried, "seq", "left_anti")
-        return {changes: new, standing: occupancy.standing_marks(marks)}
-
-    journal.run(occupancy.occupancy_marks(job.stream("charging_commands")), follow)
-    return job.result(journal.valid(changes.read()), OCCUPANCY_CHANGES)
+    known = read_table(spark, data_dir, "stations").select("station_id", F.lit(True).alias("is_known"))
+    marks = occupancy.occupancy_marks(job.stream("charging_commands")).join(known, "station_id", "left")
+    moves = fold_in_order(marks.where("station_id IS NULL OR is_known").drop("is_known"), _CAR, _Moves())
+    counted = fold_in_order(moves.drop("revision"), ["fleet_id", "station_id"], _RunningCount())
+    changes = job.table("changes", "station_id", "seq")
+    job.run(changes=(counted, changes.write))
+    return job.result(changes.read(), OCCUPANCY_CHANGES)
 
 
 def stream_charging_switches(
@@ -123,15 +120,11 @@ def stream_charging_switches(
     the cars' price limit is meant to prevent.
     """
     job = StreamJob(spark, "charging_switches", data_dir, output, checkpoint, options)
-    journal = Journal(job, _CAR, "seq")
-    switches, standing = job.feed("switches"), job.state("standing", *_CAR)
-
-    def follow(step: Step) -> dict[Feed, DataFrame]:
-        feed, after = occupancy.charging_switches(step.events, step.carried(standing.read(step.version)))
-        return {switches: feed, standing: after}
-
-    journal.run(occupancy.switch_inputs(job.stream("charging_commands")), follow)
-    return job.result(journal.valid(switches.read()), SWITCHES)
+    commands = job.stream("charging_commands").where(is_start_or_stop())
+    statuses = commands.select("seq", *_CAR, "ts", "reason", is_start().alias("charging"))
+    switches = job.table("switches", "seq")
+    job.run(switches=(fold_in_order(statuses, _CAR, _Switches()), switches.write))
+    return job.result(switches.read(), SWITCHES)
 
 
 def stream_policy_updates(
@@ -147,14 +140,69 @@ def stream_policy_updates(
     are those of learning in step order, however the steps arrive.
     """
     job = StreamJob(spark, "policy_updates", data_dir, output, checkpoint, options)
-    journal = Journal(job, _CAR, "step", ids=["car_id", "step"])
-    updates, q_values = job.feed("updates"), job.state("q_values", *_CAR)
+    updates, q_values = job.table("updates", "car_id", "step"), job.table("q_values", *Q_KEY)
 
-    def train(step: Step) -> dict[Feed, DataFrame]:
-        known = step.carried(q_values.read(step.version))
-        learned = materialize(learning.q_updates(step.events, known))
+    def record(learned: DataFrame, version: int) -> None:
         curve = learned.withColumn("epsilon", exploration_rate(F.col("update_no")))
-        return {updates: curve, q_values: learning.q_table(learned, known)}
+        values = learned.groupBy(*Q_KEY).agg(F.max_by("q_after", "update_no").alias("q_value"))
+        job.write(version, {updates: curve, q_values: values})
+
+    transitions = learning.keyed_transitions(job.stream("q_transitions"))
+    job.run(updates=(fold_in_order(transitions, _CAR, _Learning()).where(~F.col(WITHDRAWN)), record))
+    return job.result(updates.read(), POLICY_UPDATES)
+
+
+class _Moves(Fold):
+    """A car's arrivals and departures, from its ``occupancy_marks``. The state's keys are where it is."""
+
+    schema = "seq long, station_id string, delta int"
+
+    def apply(self, state: dict, events: list[Event], through: int) -> Iterator[dict]:
+        for mark in events:
+            if mark["station_id"] is None:
+                yield from (mark | {"station_id": station_id, "delta": -1} for station_id in sorted(state))
+                state.clear()
+            elif mark["station_id"] not in state:
+                state[mark["station_id"]] = True
+                yield mark | {"delta": 1}
+
+
+class _RunningCount(Fold):
+    """The cars at a station after each of its ``_Moves``."""
+
+    schema = "seq long, car_id string, delta int, active_chargers long"
+
+    def apply(self, state: dict, events: list[Event], through: int) -> Iterator[dict]:
+        for move in events:
+            if not move[WITHDRAWN]:
+                state["active_chargers"] = state.get("active_chargers", 0) + move["delta"]
+                yield move | state
+
+
+class _Switches(Fold):
+    """The commands that change whether a car is charging."""
+
+    schema = "seq long, ts timestamp_ntz, reason string, charging boolean, held_commands long, flapping boolean"
+
+    def apply(self, state: dict, events: list[Event], through: int) -> Iterator[dict]:
+        for command in events:
+            if command["charging"] != state.get("charging", False):
+                yield command | {"held_commands": state.get("held"), "flapping": state.get("held") == 1}
+                state.update(charging=command["charging"], held=0)
+            if state:
+                state["held"] += 1
+
+
+class _Learning(Fold):
+    """A car's Q-learning, step by step."""
+
+    position = "step"
+    ids = ("step",)
+    schema = "step long, update_no long, state_key string, action int, q_before double, q_after double"
 
-    journal.run(learning.keyed_transitions(job.stream("q_transitions")), train)
-    return job.result(journal.valid(updates.read()), POLICY_UPDATES)
+    def apply(self, state: dict, events: list[Event], through: int) -> Iterator[dict]:
+        table = QTable(**state)
+        for step in events:
+            before, after = table.learn(step["state_key"], step["action"], step["reward"], step["next_key"])
+            yield step | {"update_no": table.steps, "q_before": before, "q_after": after}
+        state.update(entries=table.entries(), steps=table.steps)

@@ -1,34 +1,44 @@
-"""Running a stream through a batch handler, with its tables and checkpoint in one place."""
+"""Running a job's streaming queries, with their tables, checkpoints and clock in one place."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+import time
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ampyard.functions.clock import SLOT_MINUTES
 from ampyard.sources import storage
 from ampyard.sources.kafka import Kafka
-from ampyard.sources.tables import empty_table, stream_table
-from ampyard.streaming.inbox import Inbox
-from ampyard.streaming.sinks import Feed, Marks, Outbox, StateTable
+from ampyard.sources.tables import empty_table, stream_table, table_path
+from ampyard.streaming.ordered import END_OF_INPUT
+from ampyard.streaming.sinks import Table
 
-# State that outgrows the heap needs RocksDB. These apply unless the session has made its own choice.
+# Stateful processors need RocksDB. These apply unless the session has made its own choice.
 STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # This refuses stateful steps after an aggregate, whose updates a watermark might drop. No job has one.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
+_TICK_SECONDS = 60 * SLOT_MINUTES
+_POLL_SECONDS = 0.1
+
 _log = logging.getLogger(__name__)
 
-BatchHandler = Callable[[DataFrame, int], None]
-"""Takes a batch's rows and the version to write them under."""
+Sink = Callable[[DataFrame, int], None]
+"""Takes a batch's new or updated rows, and the version to write them under."""
 
 
 @dataclass(frozen=True)
@@ -36,15 +46,19 @@ class StreamOptions:
     """Where a job takes its input from, and at what pace.
 
     Attributes:
-        files_per_batch: the most files of a log that one batch reads; all available ones by default.
-        interval: keep running, with a batch this often ("30 seconds"). By default the job stops once
-            it has caught up.
+        files_per_batch: the most files of a log that one batch reads, instead of ``bytes_per_batch``.
+        interval: keep running, with a batch this often ("30 seconds"), and close each tick when its time
+            is up. By default the job stops once it has caught up.
         input_complete: a job that stops takes the last quarter hour for finished and runs its tick.
             Turn this off for scheduled runs on logs that are still growing.
         kafka: read the logs from this cluster's topics rather than from files, and publish the job's
             messages to it. Settings and saved state still come from the input folder.
-        grace_ticks: run a tick only once the logs are this many more quarter hours past it. Where parts
-            of a log lag behind others, this trades delay for fewer rewinds.
+        grace_ticks: close a tick only this many more quarter hours later. Where messages come out of order,
+            this trades delay for fewer corrections.
+        bytes_per_batch: about the most of a log's files that one batch reads. A task holds the events that
+            one batch brings for one key, so this bounds its memory.
+        clock_start: the time in UTC that a running job's clock starts from; the present by default.
+        tick_seconds: how long a quarter hour of that clock takes, for trials that run faster than life.
     """
 
     files_per_batch: int | None = None
@@ -52,16 +66,9 @@ class StreamOptions:
     input_complete: bool = True
     kafka: Kafka | None = None
     grace_ticks: int = 0
-
-    @property
-    def finishes_input(self) -> bool:
-        """Whether the run ends with the end of its logs."""
-        return self.input_complete and not self.interval
-
-    @property
-    def single_batch(self) -> bool:
-        """Whether one batch brings all that is left of the logs."""
-        return self.finishes_input and not self.files_per_batch and not self.kafka
+    bytes_per_batch: int = 256 << 20
+    clock_start: datetime | None = None
+    tick_seconds: float = _TICK_SECONDS
 
 
 CATCH_UP = StreamOptions()
@@ -82,81 +89,124 @@ class StreamJob:
         self.spark, self.data_dir, self.options = spark, data_dir, options
         self.output = storage.output_folder(spark, output, name)
         self.checkpoint = str(checkpoint or f"{self.output}/checkpoint")
+        self._fits_one_batch = not (options.files_per_batch or options.kafka)
+        self._clocked_fleets: DataFrame | None = None
 
     def stream(self, log: str) -> DataFrame:
         """One of the logs as a stream."""
-        if self.options.kafka:
-            return self.options.kafka.stream(self.spark, log)
-        return stream_table(self.spark, self.data_dir, log, self.options.files_per_batch)
+        options = self.options
+        if options.kafka:
+            return options.kafka.stream(self.spark, log)
+        size = storage.byte_count(self.spark, table_path(self.data_dir, log))
+        self._fits_one_batch &= size <= options.bytes_per_batch
+        return stream_table(self.spark, self.data_dir, log, options.files_per_batch, options.bytes_per_batch)
 
-    def inbox(self, ids: Sequence[str] = ("seq",), position: str = "seq") -> Inbox:
-        """The table of the distinct messages that the job has taken."""
-        return Inbox(self.spark, table_folder(self.output, "inbox"), ids, position)
+    def clock(self, fleets: DataFrame) -> DataFrame:
+        """A stream that tells each of some fleets up to which tick time has run out (``closed``).
 
-    def outbox(self) -> Outbox:
-        """The table of the ``messages`` that the job sends."""
-        return Outbox(self.spark, table_folder(self.output, "messages"), self.options.kafka)
-
-    def feed(self, name: str) -> Feed:
-        """A table that the job appends to."""
-        return Feed(self.spark, table_folder(self.output, name))
-
-    def state(self, name: str, *keys: str) -> StateTable:
-        """A table that the job upserts into."""
-        return StateTable(self.spark, table_folder(self.output, name), keys)
+        Time is an input like any other, so a batch that is run again closes the same ticks.
+        """
+        self._clocked_fleets = fleets.select("fleet_id").distinct()
+        storage.make_folder(self.spark, f"{self.output}/clock")
+        return self.spark.readStream.schema("fleet_id long, closed long").parquet(f"{self.output}/clock")
 
-    def marks(self, name: str) -> Marks:
-        """A number that the job notes per version."""
-        return Marks(self.spark, table_folder(self.output, f"_{name}"))
+    def table(self, name: str, *keys: str) -> Table:
+        """One of the job's tables. Rows are appended, or with ``keys`` upserted."""
+        return Table(self.spark, _table_folder(self.output, name), keys)
 
-    def write(self, version: int, rows_by_table: dict[Feed, DataFrame]) -> None:
-        """Write one batch's rows to several tables at once."""
-        storage.concurrently(
+    def write(self, version: int, rows_by_table: dict[Table, DataFrame]) -> list[DataFrame]:
+        """Write one batch's rows to several tables at once, and return them as they are stored."""
+        return storage.concurrently(
             self.spark, lambda table: table.write(rows_by_table[table], version), rows_by_table
         )
 
+    def publish(self, version: int, messages: DataFrame, rows_by_table: dict[Table, DataFrame]) -> None:
+        """Write the table ``messages`` with some others, then send. A repeated batch sends the same again."""
+        stored, *_ = self.write(version, {self.table("messages", "fleet_id", "tick_start"): messages} | rows_by_table)
+        if self.options.kafka:
+            self.options.kafka.send(stored)
+
     def result(self, rows: DataFrame | None, schema: str) -> DataFrame:
         """The columns of ``schema`` from a table's rows, of which there are none before the first batch."""
         if rows is None:
             return empty_table(self.spark, schema)
         return rows.select(*StructType.fromDDL(schema).names)
 
-    def run(self, stream: DataFrame, handle: BatchHandler, inbox: Inbox | None = None) -> None:
-        """Hand each batch's new or updated rows to ``handle``; with an ``inbox``, only those not seen before.
-
-        Versions are even. The odd one after a batch is free for a job to finish off its input.
-        """
-        self._check_locations()
-
-        def on_batch(batch: DataFrame, batch_id: int) -> None:
-            version = 2 * batch_id
-            # The rows move to the job's own session, because a stream's may have adaptive execution off.
+    def run(self, **queries: tuple[DataFrame, Sink]) -> None:
+        """Run each named stream into its sink until the input is used up or, with an interval, for good."""
+        self._check_locations(queries)
+        options = self.options
+        finishes = self._clocked_fleets is not None and options.input_complete and not options.interval
+        if finishes and self._fits_one_batch:
+            self._close_ticks(END_OF_INPUT)
+        # A backlog comes first, or the clock would close ticks whose messages have yet to be read.
+        self._catch_up(queries)
+        if options.interval:
+            self._follow(queries)
+        elif finishes and not self._fits_one_batch:
+            self._close_ticks(END_OF_INPUT)
+            self._catch_up(queries)
+
+    def _catch_up(self, queries: dict[str, tuple[DataFrame, Sink]]) -> None:
+        with self._started(queries, availableNow=True) as running:
+            for query in running:
+                query.awaitTermination()
+
+    def _follow(self, queries: dict[str, tuple[DataFrame, Sink]]) -> None:
+        options, began, closed = self.options, time.time(), None
+        start = options.clock_start.replace(tzinfo=UTC).timestamp() if options.clock_start else began
+        with self._started(queries, processingTime=options.interval) as running:
+            while not any(query.awaitTermination(_POLL_SECONDS) for query in running):
+                tick = int(start / _TICK_SECONDS + (time.time() - began) / options.tick_seconds)
+                if self._clocked_fleets is not None and closed != tick - 1 - options.grace_ticks:
+                    closed = tick - 1 - options.grace_ticks
+                    self._close_ticks(closed)
+
+    def _close_ticks(self, through: int) -> None:
+        marks = self._clocked_fleets.withColumn("closed", F.lit(through).cast("long"))
+        marks.write.mode("append").parquet(f"{self.output}/clock")
+
+    @contextmanager
+    def _started(self, queries: dict[str, tuple[DataFrame, Sink]], **trigger) -> Iterator[list[StreamingQuery]]:
+        with ExitStack() as stack:
+            running = []
+            with _default_settings(self.spark, STATE_STORE_DEFAULTS):
+                for name, (stream, sink) in queries.items():
+                    writer = stream.writeStream.outputMode("update").foreachBatch(self._once_into(sink))
+                    running.append(writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoint}/{name}"))
+                    stack.callback(running[-1].stop)
+            yield running
+
+    def _once_into(self, sink: Sink) -> Sink:
+        """Compute a batch once, and hand it over in the job's own session, which has adaptive execution."""
+
+        def on_batch(batch: DataFrame, version: int) -> None:
             with storage.scratch_space(self.spark):
-                rows = inbox.admit(batch, version) if inbox else storage.materialize(batch, self.spark)
-                handle(rows, version)
+                sink(storage.materialize(batch, self.spark), version)
             _log.info("Wrote version %d of %s.", version, self.output)
 
-        writer = stream.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint)
-        interval = self.options.interval
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _default_settings(self.spark, STATE_STORE_DEFAULTS):
-            query = writer.foreachBatch(on_batch).trigger(**trigger).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
-
-    def _check_locations(self) -> None:
+        return on_batch
+
+    def _check_locations(self, queries: dict[str, object]) -> None:
         """Tables and checkpoint count batches together; one without the other would skip or lose input."""
-        has_tables = storage.exists(self.spark, table_folder(self.output, ""))
-        started = storage.folder_names(self.spark, f"{self.checkpoint}/offsets")
-        committed = storage.folder_names(self.spark, f"{self.checkpoint}/commits")
+        has_tables = storage.exists(self.spark, _table_folder(self.output, ""))
+        started, committed = (
+            any(storage.folder_names(self.spark, f"{self.checkpoint}/{name}/{log}") for name in queries)
+            for log in ("offsets", "commits")
+        )
         if (has_tables and not started) or (committed and not has_tables):
             raise ValueError(f"The checkpoint {self.checkpoint} does not belong to the output {self.output}.")
 
 
-def table_folder(output: str, name: str) -> str:
-    """Where a job with this ``output`` keeps one of its tables."""
+def read_output(spark: SparkSession, output: str, table: str) -> DataFrame:
+    """The current rows of one of the tables that a streaming job keeps under ``output``."""
+    rows = Table(spark, _table_folder(output, table)).read()
+    if rows is None:
+        raise FileNotFoundError(_table_folder(output, table))
+    return rows
+
+
+def _table_folder(output: str, name: str) -> str:
     return f"{output}/tables/{name}"
 
 

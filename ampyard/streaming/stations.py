@@ -5,26 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ampyard.functions.clock import is_late, tick_of, tick_start
-from ampyard.operators import metrics, occupancy, pricing
-from ampyard.operators.outbox import price_messages
-from ampyard.operators.primitives.keyed import first_per_key, summed, union_all
+from ampyard.functions.clock import all_slots, is_late, tick_start
+from ampyard.operators import metrics, pricing
+from ampyard.operators.outbox import price_messages, with_revisions
+from ampyard.sources import messages
 from ampyard.sources.storage import materialize
 from ampyard.sources.tables import read_table
-from ampyard.streaming.journal import Journal, Step
+from ampyard.streaming.live_prices import use_stream
 from ampyard.streaming.runner import CATCH_UP, StreamJob, StreamOptions
-from ampyard.streaming.sinks import Feed
 
 PRICES = """fleet_id bigint, station_id string, tick_start timestamp_ntz, active_chargers bigint,
     price_state string, peak_freq double, instant_price double, hist_price double, compound_boost boolean,
     current_price double"""
+RELAYED = """fleet_id bigint, station_id string, tick_start timestamp_ntz, active_chargers bigint,
+    current_price double, status_seq bigint, booked_slots array<int>, booked_counts array<int>"""
 PROFILE = """fleet_id bigint, station_id string, hour_of_day int, total_count bigint, peak_count bigint,
     learned_price double"""
 SLOT_METRICS = """fleet_id bigint, station_id string, window_start timestamp_ntz, commands bigint,
     starts bigint, emergencies bigint, cost_eur double"""
 
-_BEFORE_ALL_TICKS = -(2**40)
-
 
 def price_service_stream(
     spark: SparkSession,
@@ -39,34 +38,33 @@ def price_service_stream(
     ``messages`` (``DYNAMIC_PRICE``, as JSON) and the ``prices`` that it returns.
     """
     job = StreamJob(spark, "price_service", data_dir, output, checkpoint, options)
-    stations = read_table(spark, data_dir, "stations")
-    journal = Journal(job, ["fleet_id"], "tick")
-    prices, outbox = job.feed("prices"), job.outbox()
-    standing, profiles = job.state("occupancy", "fleet_id"), job.state("profiles", "station_id")
-
-    def run_ticks(step: Step) -> dict[Feed, DataFrame]:
-        marks = occupancy.occupancy_marks(step.events, "tick")
-        carried = step.carried(standing.read(step.version))
-        if carried is not None:
-            marks = union_all(marks, carried.withColumn("tick", F.lit(_BEFORE_ALL_TICKS)))
-        ticks = step.events.select("fleet_id", "tick").distinct()
-        learned = step.carried(profiles.read(step.version))
-        priced = materialize(
-            pricing.tick_prices(ticks, occupancy.occupancy_by_tick(marks), stations, learned)
-        )
-        last = first_per_key(priced, ["station_id"], [F.desc("tick")], 1, "recency")
-        return {
-            outbox: step.with_outdated(price_messages(priced), tick_of(F.col("tick_start"))),
-            prices: job.result(priced.withColumn("tick_start", tick_start(F.col("tick"))), PRICES),
-            standing: occupancy.standing_marks(marks),
-            profiles: last.select("fleet_id", "station_id", "total_counts", "peak_counts"),
-        }
-
-    commands = job.stream("charging_commands").select(
-        *occupancy.MARK, "action", tick_of(F.col("arrived_at")).alias("tick")
-    )
-    journal.run_when_complete(commands, run_ticks)
-    return job.result(journal.valid(prices.read()), PRICES)
+    return job.result(_serve_prices(job, job.stream("charging_commands")), PRICES)
+
+
+def price_relay_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    options: StreamOptions = CATCH_UP,
+) -> DataFrame:
+    """Publish prices from the raw command topic, and forward each station's newest reservation counts.
+
+    This is ``price_service_stream`` with the controller's status messages, which make a fleet tick too. The
+    statuses of the newest quarter hour that has any replace all earlier ones. Returns each station's price
+    per tick, beside its booked slots and their counts as decoded from the published message.
+    """
+    job = StreamJob(spark, "price_relay", data_dir, output, checkpoint, options)
+    raw, counts = job.stream("topic_messages"), "reservation_counts_per_station"
+    prices = _serve_prices(job, messages.command_rows(raw), messages.status_rows(raw, counts))
+    if prices is None:
+        return job.result(None, RELAYED)
+    published = messages.price_rows(job.table("messages").read(), counts)
+    forwarded = published.select("tick_start", F.explode(counts).alias("station_id", "booked"))
+    slots = F.filter(all_slots(), lambda slot: F.col("booked")[slot.cast("string")].isNotNull())
+    booked = F.transform(slots, lambda slot: F.col("booked")[slot.cast("string")])
+    decoded = prices.join(forwarded, ["station_id", "tick_start"], "left")
+    return job.result(decoded.withColumns({"booked_slots": slots, "booked_counts": booked}), RELAYED)
 
 
 def stream_hourly_profile(
@@ -83,17 +81,13 @@ def stream_hourly_profile(
     """
     job = StreamJob(spark, "hourly_profile", data_dir, output, checkpoint, options)
     stations = read_table(spark, data_dir, "stations")
-    hour = ["station_id", "hour_of_day"]
-    profile = job.state("profile", *hour)
+    profile = job.table("profile", "station_id", "hour_of_day")
 
-    def added_up(counts: DataFrame) -> DataFrame:
-        totals = summed(counts, hour).join(stations, "station_id")
-        return job.result(pricing.with_learned_price(totals), PROFILE)
+    def upsert_hours(counts: DataFrame, version: int) -> None:
+        profile.write(job.result(pricing.with_learned_price(counts.join(stations, "station_id")), PROFILE), version)
 
-    def add_readings(readings: DataFrame, version: int) -> None:
-        profile.merge(pricing.hourly_counts(pricing.observations(readings, stations)), version, added_up)
-
-    job.run(job.stream("price_updates").select(*pricing.METER_READING), add_readings, job.inbox())
+    readings = pricing.observations(job.stream("price_updates"), stations)
+    job.run(hours=(pricing.hourly_counts(readings), upsert_hours))
     return job.result(profile.read(), PROFILE)
 
 
@@ -110,15 +104,25 @@ def stream_slot_metrics(
     each command's own two times rather than from a watermark, which would depend on how batches fall.
     """
     job = StreamJob(spark, "slot_metrics", data_dir, output, checkpoint, options)
-    window = ["fleet_id", "station_id", "window_start"]
-    windows, late = job.state("windows", *window), job.feed("late_commands")
+    windows = job.table("windows", "fleet_id", "station_id", "window_start")
+    commands = job.stream("charging_commands")
+    late = commands.where(is_late(F.col("ts"), F.col("arrived_at")))
+    job.run(
+        windows=(metrics.slot_metrics(commands.dropDuplicates(["seq"])), windows.write),
+        late=(late.dropDuplicates(["seq"]), job.table("late_commands").write),
+    )
+    return job.result(windows.read(), SLOT_METRICS)
 
-    def add_commands(commands: DataFrame, version: int) -> None:
-        windows.merge(metrics.slot_metrics(commands), version, lambda rows: summed(rows, window))
-        late.write(commands.where(F.col("late").isNotNull()).select("late.*"), version)
 
-    # Only late commands are kept whole; of the others the inbox needs just what the metrics use.
-    whole_if_late = F.when(is_late(F.col("ts"), F.col("arrived_at")), F.struct("*")).alias("late")
-    used = ["seq", "fleet_id", "arrived_at", "ts", "station_id", "action", "reason", "charging_price"]
-    job.run(job.stream("charging_commands").select(*used, whole_if_late), add_commands, job.inbox())
-    return job.result(windows.read(), SLOT_METRICS)
+def _serve_prices(job: StreamJob, commands: DataFrame, statuses: DataFrame | None = None) -> DataFrame | None:
+    stations = read_table(job.spark, job.data_dir, "stations")
+    prices = job.table("prices", "fleet_id", "tick_start")
+
+    def send(use: DataFrame, version: int) -> None:
+        priced = materialize(pricing.tick_prices(use, stations))
+        dated = priced.withColumn("tick_start", tick_start(F.col("tick")))
+        outbox = with_revisions(price_messages(priced), use.where(F.col("station_id").isNull()))
+        job.publish(version, outbox, {prices: job.result(dated, f"{PRICES}, status_seq bigint")})
+
+    job.run(prices=(use_stream(job, commands, stations, statuses), send))
+    return prices.read()

@@ -39,6 +39,17 @@ def quarter_of(time: datetime) -> datetime:
     return time.replace(minute=time.minute // 15 * 15, second=0, microsecond=0)
 
 
+def ticks_with_telemetry(saved_at: datetime, reports: list[dict], updates: list[dict]) -> list[datetime]:
+    return sorted({quarter_of(row["arrived_at"]) for row in reports if row["arrived_at"] >= saved_at})
+
+
+def every_quarter_hour(saved_at: datetime, reports: list[dict], updates: list[dict]) -> list[datetime]:
+    """From the first message until four ticks after the last."""
+    messages = [row for row in reports if row["car_id"]] + updates
+    quarters = sorted(max(saved_at, quarter_of(row["arrived_at"])) for row in messages)
+    return quarters and [quarters[0] + n * QUARTER for n in range((quarters[-1] - quarters[0]) // QUARTER + 5)]
+
+
 class Controller:
     """The saved state of a folder, and the steps that change it."""
 
@@ -263,7 +274,9 @@ class Controller:
             self.counts.subtract(cell for cell in cells if car_id in car_ids or cell[0] in own)
             cells[:] = [cell for cell in cells if car_id not in car_ids and cell[0] not in own]
 
-    def follow_logs(self, observed: list[dict] | None = None) -> tuple[list[dict], list[dict]]:
+    def follow_logs(
+        self, observed: list[dict] | None = None, schedule=ticks_with_telemetry
+    ) -> tuple[list[dict], list[dict]]:
         """The commands and totals of all ticks of the logs. Learners choose as they did in ``observed``."""
         logs = [grouped(read_rows(self.folder, name), "fleet_id") for name in ("telemetry", "price_updates")]
         by_tick = grouped(observed or [], "fleet_id", "tick_start")
@@ -271,9 +284,8 @@ class Controller:
         for fleet in self.fleets:
             fleet_id, date, done = fleet["fleet_id"], fleet["saved_at"].date(), datetime.min
             reports, updates = (log[fleet_id] for log in logs)
-            for start in sorted(
-                {quarter_of(row["arrived_at"]) for row in reports if row["arrived_at"] >= fleet["saved_at"]}
-            ):
+            seqs = {}
+            for start in schedule(fleet["saved_at"], reports, updates):
                 due = [
                     [row for row in log if done <= row["arrived_at"] < start + QUARTER]
                     for log in (reports, updates)
@@ -284,7 +296,11 @@ class Controller:
                 date, done, now = start.date(), start + QUARTER, start.hour * 4 + start.minute // 15
                 choices = observed and {row["car_id"]: row["choice"] for row in by_tick[fleet_id, start]}
                 rows = self.tick(fleet_id, now, choices)
-                commands += [row | {"tick_start": start, "day_of_week": start.weekday()} for row in rows]
+                for report in due[0]:
+                    seqs[report["car_id"]] = max(report["seq"], seqs.get(report["car_id"], 0))
+                quiet = not due[1] and not any(report["car_id"] for report in due[0])
+                clock = {"tick_start": start, "day_of_week": start.weekday(), "quiet": quiet}
+                commands += [row | clock | {"report_seq": seqs.get(row["car_id"])} for row in rows]
                 totals.append({"fleet_id": fleet_id, "tick_start": start} | self._totals(fleet_id, now, rows))
         return commands, totals
 

@@ -8,11 +8,12 @@ from datetime import datetime
 
 import pytest
 
+from ampyard.operators.control import districts, neighbourhoods
 from ampyard.operators.control.state import Strategy
 from ampyard.plans import control
 from ampyard.plans.learning import policy_reward, policy_state
-from tests.support.one_by_one import QUARTER, Controller, soc_of
-from tests.support.rows import assert_same_rows, grouped, pick, read_rows, rows_of
+from tests.support.one_by_one import QUARTER, Controller, by_distance, need_of, soc_of
+from tests.support.rows import INPUT_TABLES, assert_same_rows, grouped, pick, read_rows, rows_of
 
 NOON = {"fleet_id": 1, "saved_at": datetime(2024, 3, 1, 12), "interval_idx": 48, "day_of_week": 4}
 
@@ -202,38 +203,87 @@ def test_districts_of_the_default_size_cost_little_even_when_cars_crowd(spark, f
     check_relaxed(rows_of(control.plan_tick_relaxed(spark, folder)), exact, folder, tolerance=0.05)
 
 
-def test_tiny_districts_still_fill_all_room(spark, folder_of, limits):
+def test_tiny_districts_are_refused_but_would_still_fill_all_room(spark, folder_of, limits, monkeypatch):
     folder = folder_of(**city(stations=12, cars=400))
     exact = rows_of(control.plan_tick(spark, folder))
     limits(district_stations=3, task_cars=50)
+    with pytest.raises(ValueError, match="5% dearer"):
+        control.plan_tick_relaxed(spark, folder)
+    monkeypatch.setattr(districts, "LEAST_DISTRICT_STATIONS", 1)
     check_relaxed(rows_of(control.plan_tick_relaxed(spark, folder)), exact, folder, tolerance=0.2)
 
 
-def test_a_large_fleet_with_learners_can_tick_in_districts(spark, folder_of, limits, tmp_path):
-    tables = city(stations=40, cars=300)
+def check_relaxed_tick(spark, folder, output):
+    result = control.charging_control_tick_relaxed(spark, folder, output)
+    rows, exact = rows_of(result), rows_of(control.plan_tick_learning(spark, folder))
+    plans = [
+        row | {"station_id": row["plan_station_id"], "slots": row["reserved_slots"]} for row in rows if row["replanned"]
+    ]
+    assert choices_in(plans) == choices_in(exact)
+    *_, plain = cost_of_bookings(plans, folder)
+    clock = {fleet["fleet_id"]: fleet["interval_idx"] for fleet in plain.fleets}
+    for plan in plans:
+        car, now = plain.cars[plan["fleet_id"]][plan["car_id"]], clock[plan["fleet_id"]]
+        plain.plans.pop(plan["car_id"], None)
+        assert len(plan["slots"]) <= need_of(soc_of(car))
+        if not plan["slots"]:
+            assert not plain.offers(car, now, plan["choice"])
+            continue
+        plain.plans[plan["car_id"]] = plan
+        if plan["choice"] is not None:
+            chosen = by_distance(car, plain.stations[plan["fleet_id"]])[plan["choice"]]
+            assert plan["station_id"] == chosen["station_id"]
+    columns = result.drop("replanned", "choice").columns
+    assert_same_rows(pick(rows, *columns), pick(plain.each_fleet(plain.command), *columns))
+
+    large = [{fleet_id} for fleet_id in clock if len(plain.cars[fleet_id]) >= 1_000]
+    for fleets in [set(clock), *large]:
+        (booked, cost, _), (exact_booked, exact_cost, _) = (
+            cost_of_bookings([row for row in some if row["fleet_id"] in fleets], folder) for some in (plans, exact)
+        )
+        assert booked >= 0.95 * exact_booked and cost / booked <= 1.05 * exact_cost / exact_booked
+    learned = {(row["car_id"], row["action"]) for row in read_rows(output / "tick", "q_values")}
+    assert learned == {(row["car_id"], row["choice"]) for row in exact if row["learner"]}
+
+
+def test_a_relaxed_tick_is_valid_and_nearly_as_cheap(spark, data_dir, tmp_path):
+    check_relaxed_tick(spark, data_dir, tmp_path)
+
+
+def test_learners_in_districts_choose_among_their_whole_fleets_stations(spark, folder_of, tmp_path):
+    tables = city(stations=400, cars=7_000)
     for car in tables["car_states"][::2]:
         car["car_group"] = "heuristic"
     tables["bookings"] = [{"station_id": "s0", "slot_idx": 60 + n, "car_id": f"car_{n}"} for n in range(9)]
+    check_relaxed_tick(spark, folder_of(**tables), tmp_path)
+
+
+def test_ruling_out_neighbourhoods_changes_no_command(spark, folder_of, monkeypatch):
+    tables = city(stations=150, cars=1_200, crowding=0.3)
+    for number, station in enumerate(tables["stations"]):
+        station.update(x=station["x"] // 2, y=station["y"] // 2, base_price=40.0 + number % 2, capacity=number % 3)
+    for car in tables["car_states"][::2]:
+        car.update(car_group="heuristic", x=car["x"] // 1, y=car["y"] // 1)
     folder = folder_of(**tables)
-    limits(task_stations=20, district_stations=10)
-    strategy = Strategy(relax_large_fleets=True)
-    rows = rows_of(control.plan_tick_learning(spark, folder, tmp_path, strategy))
+    monkeypatch.setattr(neighbourhoods, "STATIONS_PER_NEIGHBOURHOOD", 2)
+    result, plain = control.charging_control_tick(spark, folder), Controller(folder)
+    rows = rows_of(result)
+    assert_same_rows(rows, pick(plain.each_fleet(plain.tick, choices_in(rows)), *result.columns))
 
-    _, _, final = cost_of_bookings(rows, folder)
-    assert_same_rows(read_rows(tmp_path / "plan", "bookings"), final.bookings())
-    assert not any(
-        final.offers(final.cars[1][row["car_id"]], 48)
-        for row in rows
-        if not row["learner"] and not row["slots"]
-    )
-    transitions = read_rows(tmp_path / "plan", "q_transitions")
-    chosen = sorted((row["car_id"], row["choice"]) for row in rows if row["learner"])
-    assert chosen and sorted((row["car_id"], row["action"]) for row in transitions) == chosen
 
-    commands = rows_of(control.charging_control_tick(spark, folder, strategy=strategy))
-    assert {row["car_id"]: row["reserved_slots"] for row in commands} == {
-        row["car_id"]: row["slots"] for row in rows
-    }
+def test_fleets_beyond_the_task_limits_tick_to_the_same_results(spark, awkward_dir, folder_of, limits):
+    tables = {name: read_rows(awkward_dir, name) for name in INPUT_TABLES}
+    tables["car_states"] = [row for row in tables["car_states"] if row["fleet_id"] in (2, 3)]
+    tables["telemetry"] = [
+        row
+        for row in tables["telemetry"]
+        if row["fleet_id"] in (2, 3) and row["arrived_at"] < datetime(2024, 3, 4, 0, 15)
+    ]
+    folder, jobs = folder_of(**tables), [control.charging_control_tick, control.cost_rule_backtest]
+    in_one_task = [rows_of(job(spark, folder)) for job in jobs]
+    limits(task_cars=23)
+    for job, expected in zip(jobs, in_one_task):
+        assert_same_rows(job(spark, folder), expected)
 
 
 def check_commands(spark, folder, output):

@@ -11,16 +11,15 @@ from pyspark.errors import StreamingQueryException
 
 from ampyard import catalog
 from ampyard.operators import message_reports
-from ampyard.operators.primitives.keyed import summed
 from ampyard.sources.tables import read_table
-from ampyard.streaming import sinks
-from ampyard.streaming.controller import charging_control_stream
-from ampyard.streaming.handover import save_controller_state
-from ampyard.streaming.inbox import Inbox
-from ampyard.streaming.journal import read_output
-from ampyard.streaming.runner import StreamOptions
-from ampyard.streaming.sinks import StateTable
-from tests.support.one_by_one import Controller, quarter_of
+from ampyard.streaming import ordered, sinks
+from ampyard.streaming.controller import (
+    charging_control_stream,
+    command_heartbeat_stream,
+    controller_state_handover,
+)
+from ampyard.streaming.runner import StreamOptions, read_output
+from tests.support.one_by_one import QUARTER, Controller, every_quarter_hour, quarter_of
 from tests.support.rows import (
     INPUT_TABLES,
     assert_same_rows,
@@ -36,7 +35,10 @@ JOBS, SPECIFICATIONS = catalog.jobs(), catalog.specifications()
 LOGS = {
     "charging_control_stream": ["telemetry", "price_updates"],
     "command_feedback": ["charging_commands"],
+    "command_heartbeat_stream": ["telemetry", "price_updates"],
     "fleet_monitor_stream": ["topic_messages"],
+    "fleet_outlook_stream": ["topic_messages"],
+    "price_relay_stream": ["topic_messages"],
     "price_service_stream": ["charging_commands"],
     "stream_car_state": ["telemetry"],
     "stream_charging_switches": ["charging_commands"],
@@ -115,22 +117,20 @@ def test_controller_equals_ticking_one_by_one(spark, data_dir, tmp_path):
         assert status["q_agent_stats"]["steps"] == steps[tick["fleet_id"]]
 
 
-def test_fleets_beyond_the_task_limits_tick_to_the_same_commands(
-    spark, awkward_dir, folder_of, limits, in_one_batch
-):
-    def early(row, time):
-        return row["fleet_id"] == 3 or (row["fleet_id"] == 2 and row[time] < datetime(2024, 3, 4, 0, 15))
-
-    tables = {name: read_rows(awkward_dir, name) for name in INPUT_TABLES}
-    tables["telemetry"] = [row for row in tables["telemetry"] if early(row, "arrived_at")]
-    tables["car_states"] = [row for row in tables["car_states"] if row["fleet_id"] in (2, 3)]
-    expected = [row for row in in_one_batch("charging_control_stream") if early(row, "tick_start")]
-    limits(task_cars=24)
-    assert_same_rows(charging_control_stream(spark, folder_of(**tables)), expected)
+def test_heartbeat_equals_ticking_every_quarter_hour(spark, data_dir):
+    result = command_heartbeat_stream(spark, data_dir)
+    rows = rows_of(result)
+    expected, _ = Controller(data_dir).follow_logs(rows, every_quarter_hour)
+    assert_same_rows(rows, pick(expected, *result.columns))
+    assert {row["quiet"] for row in rows} == {False, True}
 
 
 @pytest.mark.parametrize("name", LOGS)
-def test_restarts_stragglers_and_repeats_change_no_row(spark, awkward_dir, tmp_path, in_one_batch, name):
+def test_restarts_stragglers_and_repeats_change_no_row(
+    spark, awkward_dir, tmp_path, monkeypatch, in_one_batch, name
+):
+    in_one_batch(name)
+    monkeypatch.setattr(ordered, "STRETCH_EVENTS", 25)
     logs = GrowingLogs(awkward_dir, tmp_path / "in", LOGS[name])
     draw = random.Random(3)
     stragglers = {
@@ -153,20 +153,35 @@ def test_restarts_stragglers_and_repeats_change_no_row(spark, awkward_dir, tmp_p
     assert_same_rows(JOBS[name](spark, str(logs.folder), tmp_path / "out"), in_one_batch(name))
 
 
+def passed_by_all_logs(logs: GrowingLogs, rows: list[dict], grace_ticks: int = 0) -> list[dict]:
+    """The rows of the ticks that each of their own fleet's logs has left behind, as delivered so far."""
+    delivered = [grouped(read_rows(logs.folder, log), "fleet_id") for log in logs.rows]
+    newest = {
+        fleet_id: min(max((row["arrived_at"] for row in log[fleet_id]), default=datetime.min) for log in delivered)
+        for fleet_id in grouped(rows, "fleet_id")
+    }
+    return [row for row in rows if row["tick_start"] + grace_ticks * QUARTER < quarter_of(newest[row["fleet_id"]])]
+
+
+def everything_sent(spark, output: Path) -> list[dict]:
+    return rows_of(spark.read.parquet(f"{output}/tables/messages/*").drop("version"))
+
+
 @pytest.mark.parametrize("name", ["charging_control_stream", "price_service_stream"])
-def test_a_tick_split_between_batches_waits_and_runs_once(spark, awkward_dir, tmp_path, in_one_batch, name):
+def test_lagging_fleets_and_logs_publish_what_one_batch_does(spark, awkward_dir, tmp_path, name):
+    at_once = rows_of(JOBS[name](spark, awkward_dir, tmp_path / "at_once"))
     logs, output = GrowingLogs(awkward_dir, tmp_path / "in", LOGS[name]), tmp_path / "out"
-    cut = datetime(2024, 3, 3, 23, 37)
-    logs.deliver_until(cut)
-    so_far = JOBS[name](spark, str(logs.folder), output, options=StreamOptions(input_complete=False))
-    assert_same_rows(so_far, [row for row in in_one_batch(name) if row["tick_start"] < quarter_of(cut)])
+    cuts = {1: datetime(2024, 3, 1, 17, 22), 2: datetime(2024, 3, 4, 0, 7), 5: datetime(2024, 3, 1, 3, 7)}
+    lag = {"price_updates": timedelta(minutes=30)}
+    logs.deliver(lambda log, row: row["arrived_at"] + lag.get(log, timedelta()) < cuts.get(row["fleet_id"], datetime.max))
+    so_far = rows_of(JOBS[name](spark, str(logs.folder), output, options=StreamOptions(input_complete=False)))
+    assert 0 < len(so_far) < len(at_once)
+    assert_same_rows(so_far, passed_by_all_logs(logs, at_once))
 
     logs.deliver_until(datetime.max)
-    assert_same_rows(
-        JOBS[name](spark, str(logs.folder), output, options=StreamOptions(files_per_batch=1)),
-        in_one_batch(name),
-    )
-    assert not (output / "tables" / "rewinds").exists()
+    assert_same_rows(JOBS[name](spark, str(logs.folder), output, options=StreamOptions(files_per_batch=1)), at_once)
+    sent, expected = everything_sent(spark, output), everything_sent(spark, tmp_path / "at_once")
+    assert_same_rows(*[[row | {"payload": json.loads(row["payload"])} for row in rows] for rows in (sent, expected)], 2e-3)
 
 
 @pytest.mark.parametrize(
@@ -265,60 +280,66 @@ def test_an_output_is_refused_with_another_checkpoint(spark, awkward_dir, tmp_pa
             JOBS["stream_car_state"](spark, awkward_dir, tmp_path / output, tmp_path / checkpoint)
 
 
-def test_a_state_table_survives_its_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "CHANGES_PER_SNAPSHOT", 2)
-    totals, expected = StateTable(spark, str(tmp_path), ["key"]), Counter()
-    for version, key in enumerate([1, 2, 1, 3, 3, 1, 4, 2]):
-        totals.merge(
-            spark.createDataFrame([(key, 10)], "key long, amount long"),
-            version,
-            lambda rows: summed(rows, ["key"]),
-        )
-        expected[key] += 10
-    assert {row.key: row.amount for row in totals.read().collect()} == expected
-    assert_same_rows(sinks.open_table(spark, str(tmp_path)).read(), totals.read())
-    assert list(totals.versions().values()).count("snapshot") == 2
-
-
-def test_a_batch_is_compared_only_with_the_batches_that_it_overlaps(spark, tmp_path):
-    inbox = Inbox(spark, str(tmp_path), ["id"], "id")
-    batches = [range(10), range(8, 20), range(0), [19, 25, 25], [3, 26]]
-    admitted = [
-        sorted(row.id for row in inbox.admit(spark.createDataFrame(zip(ids), "id long"), version).collect())
-        for version, ids in enumerate(batches)
+def test_a_table_resolves_upserts_withdrawals_and_repeated_batches(spark, tmp_path):
+    table = sinks.Table(spark, str(tmp_path), ["key"])
+    batches = [
+        (0, [(1, "a", False), (1, "b", False), (2, "c", False), (3, "d", False)]),
+        (1, [(1, "e", False), (2, "c", True)]),
+        (1, [(3, "from a second attempt", False)]),
     ]
-    assert admitted == [list(range(10)), list(range(10, 20)), [], [25], [26]]
-    assert len({Path(file).parent for file in inbox.since(20, before=5).inputFiles()}) == 2
+    for version, rows in batches:
+        table.write(spark.createDataFrame(rows, "key long, value string, withdrawn boolean"), version)
+    assert sorted(map(tuple, sinks.Table(spark, str(tmp_path)).read().collect())) == [(1, "e"), (3, "d")]
 
 
-def test_grace_ticks_hold_back_more_quarter_hours(spark, awkward_dir, in_one_batch):
-    all_prices = in_one_batch("price_service_stream")
-    frontier = max(row["tick_start"] for row in all_prices) - timedelta(minutes=30)
+def test_grace_ticks_hold_back_more_quarter_hours(spark, awkward_dir, tmp_path, in_one_batch):
+    logs = GrowingLogs(awkward_dir, tmp_path / "in", ["charging_commands"])
+    logs.deliver_until(datetime.max)
     options = StreamOptions(input_complete=False, grace_ticks=2)
-    so_far = JOBS["price_service_stream"](spark, awkward_dir, options=options)
-    assert_same_rows(so_far, [row for row in all_prices if row["tick_start"] < frontier])
+    so_far = JOBS["price_service_stream"](spark, str(logs.folder), options=options)
+    assert_same_rows(so_far, passed_by_all_logs(logs, in_one_batch("price_service_stream"), grace_ticks=2))
 
 
 def test_a_new_controller_goes_on_from_the_saved_state_of_another(
     spark, awkward_dir, folder_of, tmp_path, in_one_batch
 ):
-    cut = datetime(2024, 3, 1, 17, 30)
+    cuts = {1: datetime(2024, 3, 1, 17, 40), 2: datetime(2024, 3, 4), 5: datetime(2024, 3, 1, 6)}
     tables = {name: read_rows(awkward_dir, name) for name in INPUT_TABLES}
     logs = LOGS["charging_control_stream"]
-    earlier = folder_of(
-        **tables | {log: [row for row in tables[log] if row["arrived_at"] < cut] for log in logs}
-    )
-    first = rows_of(charging_control_stream(spark, earlier, tmp_path / "first"))
+    early = {
+        log: [row for row in tables[log] if row["arrived_at"] < cuts.get(row["fleet_id"], datetime.min)] for log in logs
+    }
+    controller_state_handover(spark, folder_of(**tables | early), tmp_path / "first")
 
-    save_controller_state(spark, earlier, tmp_path / "first", tmp_path / "saved")
-    saved_at = {fleet["fleet_id"]: fleet["saved_at"] for fleet in read_rows(tmp_path / "saved", "fleets")}
-    applied_until = {row["fleet_id"]: saved_at[row["fleet_id"]] for row in first}
+    saved = tmp_path / "first" / "handovers" / "000001"
     for log in logs:
-        rest = [
-            row
-            for row in tables[log]
-            if row["arrived_at"] >= applied_until.get(row["fleet_id"], datetime.min)
-        ]
-        write_rows(tmp_path / "saved" / f"{log}.parquet", log, rest)
-    second = rows_of(charging_control_stream(spark, str(tmp_path / "saved")))
-    assert_same_rows(first + second, in_one_batch("charging_control_stream"))
+        write_rows(saved / f"{log}.parquet", log, tables[log])
+    final_state = controller_state_handover(spark, str(saved), tmp_path / "second")
+    assert_same_rows(final_state, in_one_batch("controller_state_handover"))
+    commands = [row for run in ("first", "second") for row in rows_of(read_output(spark, tmp_path / run, "commands"))]
+    expected = in_one_batch("charging_control_stream")
+    assert_same_rows(pick(commands, *expected[0]), expected)
+
+
+def test_the_handed_over_state_is_that_after_each_fleets_last_tick(spark, data_dir, tmp_path):
+    result, plain = controller_state_handover(spark, data_dir, tmp_path), Controller(data_dir)
+    commands, totals = plain.follow_logs(rows_of(read_output(spark, tmp_path, "commands")))
+    steps = Counter(row["car_id"] for row in commands if row["choice"] is not None)
+    ends, expected = {tick["fleet_id"]: tick["tick_start"] + QUARTER for tick in totals}, []
+    for fleet in plain.fleets:
+        fleet_id, first_slot = fleet["fleet_id"], 0
+        if end := ends.get(fleet_id):
+            first_slot = end.hour * 4 + end.minute // 15
+            fleet.update(saved_at=end, interval_idx=first_slot, day_of_week=end.weekday())
+            if not first_slot:
+                plain.clear(fleet_id, set(plain.cars[fleet_id]))
+        expected.append(fleet | {"kind": "fleet", "id": "*"})
+        for name in (station["station_id"] for station in plain.stations[fleet_id]):
+            booked = sum(plain.counts[name, slot] for slot in range(first_slot, 96))
+            figures = {"price": plain.prices.get(name), "booking_count": booked}
+            expected.append({"fleet_id": fleet_id, "kind": "station", "id": name} | figures)
+        for name, car in plain.cars[fleet_id].items():
+            plan = plain.plans.get(name, {})
+            figures = {"plan_station_id": plan.get("station_id"), "learner_steps": steps[name]}
+            expected.append(car | plan | {"kind": "car", "id": name} | figures)
+    assert_same_rows(result, [{name: row.get(name) for name in result.columns} for row in expected])
