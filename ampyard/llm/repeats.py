@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ampyard.llm.prefix_free import Parsing
 from ampyard.llm.support import arrays
 from ampyard.llm.support.expressions import let, utf8_of
-from ampyard.llm.support.skew import salted_join
+from ampyard.llm.support.skew import LEAST_ROWS_PER_SALT, salted_join
 from ampyard.llm.support.workspace import workspace
 from ampyard.session import shuffle_partitions
 from ampyard.sources.storage import materialize
@@ -101,15 +101,17 @@ def _shared_phrases(texts: DataFrame, parsing: Parsing, slice_phrases: int) -> D
         shared = salted_join(parse, materialize(buckets.where(F.col("size") > 1)), ["trigger"])
 
         slices = F.ceil(F.col("size") / slice_phrases)
-        sliced = shared.withColumn("slice", F.pmod(F.xxhash64("id", "start"), slices).cast("int"))
-        alike = Window.partitionBy("trigger", "slice", "context").orderBy(*_TEXT_KEY, "start")
+        # Equal contexts are folded within small lots, so that not even a whole slice of them meets in a task.
+        lot = F.pmod(F.xxhash64("id", "start"), F.greatest(slices, F.ceil(F.col("size") / LEAST_ROWS_PER_SALT)))
+        sliced = shared.withColumns({"lot": lot, "slice": (lot % slices).cast("int")})
+        alike = Window.partitionBy("trigger", "lot", "context").orderBy(*_TEXT_KEY, "start")
         first, last = (neighbour("start").over(alike).isNull() for neighbour in (F.lag, F.lead))
         flags = {
             "split": slices > 1,
             "repeats": ~(F.col("mixed") & first & last),
             "to_sort": F.col("mixed") & first,
         }
-        return keep(sliced.withColumns(flags).drop("context", "size", "mixed"))
+        return keep(sliced.withColumns(flags).drop("context", "size", "mixed", "lot"))
 
 
 def _parse(batches: Iterable[pa.RecordBatch], parsing: Parsing) -> Iterator[pa.RecordBatch]:
