@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import base64
 import itertools
-import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 from pathlib import Path
@@ -21,13 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ampyard.llm.support.expressions import concat_bytes, large_literal, let, text_of
+from ampyard.llm.support.workspace import workspace
+from ampyard.sources.storage import materialize
 
 LEXICON_WORDS = 1 << 19
 LEXICON_WORD_BYTES = 32
 
-_RANK_BUCKETS = 16_384
-_NO_RANK = (1 << 31) - 1
-_OFFSET_MASK = (1 << 32) - 1
+_RANK_BUCKETS = 32_749
+_ID_BITS, _PLACE_BITS = 24, 6
+_NO_RANK = (1 << _ID_BITS) - 1
 
 
 @dataclass(frozen=True)
@@ -45,6 +46,22 @@ class Vocabulary:
             raise ValueError(f"{path} lacks a token for some byte.")
         return cls(tuple(by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)))
 
+    def last_pieces(self) -> Iterator[tuple[int, list[int]]]:
+        """Each token's rank, and the ids that its own bytes have become just before they merge into it.
+
+        Wherever two pieces spell a token, they are these two. More than two mean that no merge leads to it.
+        """
+        ranks = {token: rank for rank, token in enumerate(self.tokens)}
+        for token, rank in ranks.items():
+            pieces = [bytes([byte]) for byte in token]
+            while len(pieces) > 2:
+                merges = [ranks.get(left + right, _NO_RANK) for left, right in itertools.pairwise(pieces)]
+                if min(merges) == _NO_RANK:
+                    break
+                at = merges.index(min(merges))
+                pieces[at : at + 2] = [pieces[at] + pieces[at + 1]]
+            yield rank, [ranks[piece] for piece in pieces]
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
     """Add ``token_ids``: the ids of ``text`` as tiktoken gives them, without special tokens.
@@ -53,29 +70,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = LEXICON
     ids. An existing column of that name is replaced.
     """
     words = F.regexp_extract_all(text_of("text"), F.lit(_split_pattern()), 0)
-    ranks = _rank_map(vocabulary)
-    n_buckets = max(1, lexicon_words // 2)
-
-    word = F.col("word")
-    frequent = (
-        docs.select(F.explode_outer(words).alias("word"))
-        .where(F.octet_length(word) <= LEXICON_WORD_BYTES)
-        .groupBy("word")
-        .count()
-        .where(F.col("count") > 1)
-        .orderBy(F.desc("count"))
-        .limit(lexicon_words)
-    )
-    entries = frequent.select(F.pmod(F.hash(word), n_buckets).alias("bucket"), "word")
-    spread = entries.repartition(docs.sparkSession.sparkContext.defaultParallelism, "bucket")
-    lexicon = _hash_table(spread.withColumn("ids", _encode_word(word, ranks)), n_buckets)
+    encode_word = _word_encoder(vocabulary)
+    lexicon = _Lexicon(lexicon_words)
+    packed = lexicon.build(docs.select(F.explode_outer(words).alias("word")), encode_word)
 
-    def ids_of(table: Column, word: Column) -> Column:
-        return F.coalesce(table[F.pmod(F.hash(word), n_buckets)][word], _encode_word(word, ranks))
+    def ids_by_word(tables: Column) -> Column:
+        return F.transform(words, lambda word: F.coalesce(lexicon.look_up(tables, word), encode_word(word)))
 
     # Spark allows no subquery inside a higher-order function, so the lexicon comes in as a column.
-    ids = let(F.col("token_ids"), lambda table: F.transform(words, lambda word: ids_of(table, word)))
-    return docs.withColumn("token_ids", lexicon.scalar()).withColumn("token_ids", F.flatten(ids))
+    ids = F.flatten(let(F.col("token_ids"), ids_by_word))
+    return docs.withColumn("token_ids", packed).withColumn("token_ids", ids)
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -91,93 +95,147 @@ def little_endian(token_ids: Column, vocabulary: Vocabulary) -> Column:
     return concat_bytes(F.transform(token_ids, lambda token: table[token]))
 
 
-def _encode_word(word: Column, ranks: Column) -> Column:
-    def fold(table: Column, data: Column) -> Column:
-        def rank_of(start: Column, end: Column) -> Column:
-            piece = F.substring(data, start + 1, end - start)
-            return table[F.pmod(F.crc32(piece), _RANK_BUCKETS).cast("int")][F.hex(piece)]
-
-        whole = rank_of(F.lit(0), F.length(data))
-        return F.when(whole.isNotNull(), F.array(whole)).otherwise(_merge_all(F.length(data), rank_of))
-
-    return let(ranks, lambda table: let(word.cast("binary"), lambda data: fold(table, data)))
+def _word_encoder(vocabulary: Vocabulary) -> Callable[[Column], Column]:
+    """A function from a word to its ids.
 
+    Spark searches a map entry by entry, so the rank map is an array of small maps, by the remainder of a pair.
+    """
+    size, byte_ids, whole_words = len(vocabulary.tokens), [0] * 256, {}
+    buckets: list[dict[int, int]] = [{} for _ in range(_RANK_BUCKETS)]
+    for rank, pieces in vocabulary.last_pieces():
+        token = vocabulary.tokens[rank]
+        if len(pieces) == 1:
+            byte_ids[token[0]] = rank
+        elif len(pieces) == 2:
+            key, bucket = divmod(pieces[0] * size + pieces[1], _RANK_BUCKETS)
+            buckets[bucket][key] = rank
+        elif pieces:
+            whole_words[token.decode("latin-1")] = [rank]
+    rank_map = large_literal(buckets, "array<map<string,long>>").cast("array<map<long,long>>")
+    id_of_byte = large_literal(byte_ids, "array<long>")
+
+    def fold(ranks: Column, ids: Column) -> Column:
+        def rank_of(left: Column, right: Column) -> Column:
+            pair = left * size + right
+            return ranks[pair % _RANK_BUCKETS][F.call_function("div", pair, F.lit(_RANK_BUCKETS))]
+
+        return _merge_all(ids, rank_of)
+
+    def encode_word(word: Column) -> Column:
+        one_per_byte = F.decode(word.cast("binary"), "ISO-8859-1")
+        ids = F.transform(F.split(one_per_byte, ""), lambda byte: id_of_byte[F.ascii(byte)])
+        merged = let(rank_map, lambda ranks: let(ids, lambda bound: fold(ranks, bound)))
+        return F.coalesce(large_literal(whole_words, "map<string,array<int>>")[one_per_byte], merged)
+
+    return encode_word
+
+
+def _merge_all(byte_ids: Column, rank_of: Callable[[Column, Column], Column]) -> Column:
+    """The ids of a word's pieces once no two neighbours merge.
+
+    The state is a number, a *cell*, for each piece. From its high bits down, it holds the rank of the piece
+    joined with the next one, the piece's place and its id; so the smallest cell is the next to merge. In a
+    long word all places are 1. Equal pairs are then equal cells, and one step merges them all.
+    """
+    is_short = F.size(byte_ids) < 1 << _PLACE_BITS
+    rank_shift, place_mask = _ID_BITS + _PLACE_BITS, (1 << _PLACE_BITS) - 1 << _ID_BITS
 
-def _merge_all(length: Column, rank_of: Callable[[Column, Column], Column]) -> Column:
-    """The ids of a word's pieces once no two neighbours merge. Each step applies one rank everywhere.
+    def cell(token: Column, following: Column) -> Column:
+        return F.shiftleft(F.coalesce(rank_of(token, following), F.lit(_NO_RANK)), rank_shift) + token
 
-    The state has a number for each piece and for the word's end. Its high half is the rank of the piece
-    joined with the next one, and its low half is the piece's offset.
-    """
+    def first_cell(token: Column, at: Column) -> Column:
+        return cell(token, F.get(byte_ids, at + 1)) + F.shiftleft(F.when(is_short, at + 1).otherwise(1), _ID_BITS)
 
-    def cell(start: Column, pair_end: Column) -> Column:
-        rank = F.coalesce(rank_of(start, pair_end), F.lit(_NO_RANK))
-        return F.shiftleft(rank.cast("long"), 32) + start
+    def without_right_halves(cells: Column, best: Column) -> Column:
+        marks = F.array_join(F.transform(cells, lambda each: F.when(each == best, "1").otherwise("0")), "")
+        # Of two overlapping pairs, the left one merges. Shifted by one, the marks show the right halves.
+        absorbed = F.concat(F.lit("0"), F.replace(marks, F.lit("11"), F.lit("10"))).cast("binary")
+        return F.when(is_short, F.array_remove(cells, cells[F.array_position(cells, best)])).otherwise(
+            let(absorbed, lambda gone: F.filter(cells, lambda _, at: F.substring(gone, at + 1, 1) == F.lit(b"0")))
+        )
 
-    def rank(cell: Column) -> Column:
-        return F.shiftright(cell, 32)
+    def renewed(cells: Column, best: Column) -> Column:
+        def token(each: Column) -> Column:
+            return F.when(each == best, F.shiftright(best, rank_shift)).otherwise(each.bitwiseAND(_NO_RANK))
 
-    def offset(cell: Column) -> Column:
-        return cell.bitwiseAND(_OFFSET_MASK).cast("int")
+        def renew(each: Column, at: Column) -> Column:
+            following = F.get(cells, at + 1)
+            fresh = cell(token(each), token(following)) + each.bitwiseAND(place_mask)
+            return F.when((each == best) | (following == best), fresh).otherwise(each)
 
-    def survivors(cells: Column, best: Column) -> Column:
-        marks = F.transform(cells, lambda piece: F.when(rank(piece) == best, "1").otherwise("0"))
-        # Of two overlapping pairs, the left one merges. Shifted by one, the marks show the absorbed pieces.
-        absorbed = F.concat(F.lit("0"), F.replace(F.array_join(marks, ""), F.lit("11"), F.lit("10")))
-        return let(
-            absorbed.cast("binary"),
-            lambda gone: F.filter(cells, lambda _, at: F.substring(gone, at + 1, 1) == F.lit(b"0")),
-        )
+        return F.transform(cells, renew)
 
-    def reranked(cells: Column, best: Column) -> Column:
-        def update(piece: Column, at: Column) -> Column:
-            touched = (rank(piece) == best) | (rank(F.get(cells, at + 1)) == best)
-            return F.when(touched, cell(offset(piece), offset(F.get(cells, at + 2)))).otherwise(piece)
+    def merge(cells: Column, best: Column) -> Column:
+        merged = let(without_right_halves(cells, best), lambda left: renewed(left, best))
+        # Bare ids are smaller than any cell. They end the fold, whose remaining steps then cost nothing.
+        ids = F.transform(cells, lambda each: each.bitwiseAND(_NO_RANK))
+        return F.when(best < _NO_RANK << rank_shift, merged).otherwise(ids)
 
-        return F.transform(cells, update)
+    def step(cells: Column, _: Column) -> Column:
+        advanced = let(F.array_min(cells), lambda best: merge(cells, best))
+        return F.when(cells[0] > _NO_RANK, advanced).otherwise(cells)
 
-    def step(state: Column, _: Column) -> Column:
-        merged = let(survivors(state.cells, state.best), lambda left: reranked(left, state.best))
-        return F.when(state.best == _NO_RANK, state).otherwise(with_best(merged))
+    return F.aggregate(byte_ids, F.transform(byte_ids, first_cell), step).cast("array<int>")
 
-    def with_best(cells: Column) -> Column:
-        return let(cells, lambda bound: F.struct(bound.alias("cells"), rank(F.array_min(bound)).alias("best")))
 
-    def ids(state: Column) -> Column:
-        ends = F.slice(state.cells, 2, length)
-        return F.transform(ends, lambda end, at: rank_of(offset(state.cells[at]), offset(end)))
+class _Lexicon:
+    """The ids of a bounded number of frequent words, as one value of two hash tables.
 
-    single_bytes = F.transform(
-        F.sequence(F.lit(0), length), lambda at: cell(at, F.when(at + 2 <= length, at + 2))
-    )
-    return F.aggregate(F.sequence(F.lit(1), length), with_best(single_bytes), step, ids)
+    The ``common`` words are in maps, which are quick to search. The ``other`` words are in strings, which take
+    a third of the space: each word between two bytes that UTF-8 never has, and then its ids in decimal.
+    """
 
+    def __init__(self, n_words: int):
+        self._n_words, self._n_common = n_words, n_words // 16
+        self._buckets = {"common": self._n_common + 1, "other": n_words // 4 + 1}
+        self._before, self._after = (F.lit(byte).cast("string") for byte in (b"\xff", b"\xfe"))
+
+    def build(self, occurrences: DataFrame, encode_word: Callable[[Column], Column]) -> Column:
+        """Count the distinct values of ``word`` and encode the most frequent, each once."""
+        spark, word, ids = occurrences.sparkSession, F.col("word"), F.col("ids")
+        counts = occurrences.where(F.octet_length(word) <= LEXICON_WORD_BYTES).groupBy(word).count()
+        frequent = counts.where(F.col("count") > 1).orderBy(F.desc("count")).limit(self._n_words)
+        with workspace(spark) as keep:
+            spread = frequent.repartition(spark.sparkContext.defaultParallelism)
+            encoded = materialize(spread.withColumn("ids", encode_word(word)))
+            common = encoded.orderBy(F.desc("count")).limit(self._n_common)
+            maps = self._table("common", common, F.map_from_entries(F.collect_list(F.struct(word, ids))))
+            entry = F.concat(self._key(word), F.array_join(ids.cast("array<string>"), ","))
+            strings = self._table("other", encoded, F.array_join(F.collect_list(entry), ""))
+            return F.struct(keep(maps).scalar().alias("common"), keep(strings).scalar().alias("other"))
+
+    def look_up(self, tables: Column, word: Column) -> Column:
+        """The ids of a word, or null if it is not among the frequent ones."""
+        rest = F.call_function("substring_index", tables.other[self._bucket("other", word)], self._key(word), F.lit(-1))
+        listed = F.call_function("substring_index", rest, self._before, F.lit(1))
+        return F.coalesce(
+            tables.common[self._bucket("common", word)][word],
+            let(listed, lambda ids: F.when(ids != "", F.split(ids, ",").cast("array<int>"))),
+        )
 
-def _rank_map(vocabulary: Vocabulary) -> Column:
-    """Token to rank, as an array of small maps by checksum, since Spark searches a map entry by entry."""
-    buckets: list[dict[str, int]] = [{} for _ in range(_RANK_BUCKETS)]
-    for rank, token in enumerate(vocabulary.tokens):
-        buckets[zlib.crc32(token) % _RANK_BUCKETS][token.hex().upper()] = rank
-    return large_literal(buckets, "array<map<string,int>>")
+    def _key(self, word: Column) -> Column:
+        return F.concat(self._before, word, self._after)
 
+    def _bucket(self, table: str, word: Column) -> Column:
+        return F.pmod(F.hash(word), self._buckets[table])
 
-def _hash_table(entries: DataFrame, n_buckets: int) -> DataFrame:
-    """A bounded number of rows (``bucket``, ``word``, ``ids``) as one array with a map for each bucket."""
-    filled = entries.groupBy("bucket").agg(F.collect_list(F.struct("word", "ids")).alias("entries"))
-    every = entries.sparkSession.range(n_buckets).select(F.col("id").cast("int").alias("bucket"))
-    in_order = F.sort_array(F.collect_list(F.struct("bucket", "entries")))
-    return every.join(filled, "bucket", "left").agg(
-        F.transform(in_order, lambda bucket: F.map_from_entries(bucket.entries))
-    )
+    def _table(self, name: str, entries: DataFrame, content: Column) -> DataFrame:
+        filled = entries.groupBy(self._bucket(name, F.col("word")).alias("id")).agg(content.alias("content"))
+        buckets = entries.sparkSession.range(self._buckets[name]).join(filled, "id", "left")
+        in_order = F.array_sort(F.collect_list(F.struct("id", "content")), lambda a, b: (a.id - b.id).cast("int"))
+        return buckets.agg(in_order.content.alias(name))
 
 
 @cache
 def _split_pattern() -> str:
-    """The byte-level split pattern in Java's syntax, with the letters and digits that tiktoken knows."""
+    """The byte-level split pattern in Java's syntax, with the letters and digits that tiktoken knows.
+
+    Alternatives that cannot match at the same place are tried the likeliest first.
+    """
     letter, digit = _character_class("L"), _character_class("N")
     space = r"\p{IsWhite_Space}"
     return (
-        rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{digit}]+| ?[^{space}{letter}{digit}]+"
+        rf" [{letter}]+|[{letter}]+|'(?:s|t|re|ve|m|ll|d)| ?[^{space}{letter}{digit}]+| ?[{digit}]+"
         rf"|{space}+(?![^{space}])|{space}+"
     )
 
