@@ -186,7 +186,7 @@ class _Lexicon:
     """
 
     def __init__(self, n_words: int):
-        self._n_words, self._n_common = n_words, n_words // 16
+        self._n_words, self._n_common = n_words, n_words // 8
         self._buckets = {"common": self._n_common + 1, "other": n_words // 4 + 1}
         self._before, self._after = (F.lit(byte).cast("string") for byte in (b"\xff", b"\xfe"))
 

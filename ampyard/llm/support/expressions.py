@@ -21,7 +21,8 @@ def utf8_of(column: str) -> Column:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once. A lambda would compute it for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    # A fold over nothing binds its start value, and unlike ``transform`` builds no array to do so.
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def large_literal(value: object, data_type: str) -> Column:
