@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ampyard.llm.support import arrays
+from ampyard.llm.support.bloom import possibly_in
 from ampyard.llm.support.expressions import text_of
 from ampyard.llm.support.linking import Tile, link_in_tiles, linked_classes
 from ampyard.llm.support.skew import salted_join
@@ -96,8 +97,10 @@ def jaccard_classes(
             .agg(F.count("*").alias("size"), first.alias("first"))
             .select("fingerprint", "size", "first.*")
         )
+        candidates = _candidates(originals, block_docs)
         members = (
-            texts.join(_candidates(originals, block_docs), ["id", "variant"])
+            possibly_in(texts, candidates, "id")
+            .join(candidates, ["id", "variant"])
             .dropDuplicates(["id", "variant"])
             .select("id", "copies", "anchors", "text", F.inline("groups"))
         )
