@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ampyard.llm.support import arrays
-from ampyard.llm.support.bloom import possibly_in
+from ampyard.llm.support.bloom import possibly_in, surely_not_in
 from ampyard.llm.support.expressions import text_of
 from ampyard.llm.support.linking import Tile, link_in_tiles, linked_classes
 from ampyard.llm.support.skew import salted_join
@@ -114,10 +114,19 @@ def jaccard_classes(
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows of ``docs`` that ``jaccard_classes`` keeps, one per id. Rows without an id all stay."""
-    kept = jaccard_classes(docs, n, threshold).where("kept").select("doc_id")
-    rows = docs.select("doc_id", F.xxhash64(text_of("text")).alias("variant"), F.struct("*").alias("row"))
-    chosen = rows.join(kept, "doc_id", "left_semi").groupBy("doc_id").agg(F.min_by("row", "variant").alias("row"))
-    return chosen.select("row.*").union(docs.where(F.col("doc_id").isNull()))
+    dropped = jaccard_classes(docs, n, threshold).where("NOT kept").select("doc_id")
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text_of("text")), F.struct("*"))
+    rows = rows.toDF("doc_id", "variant", "row").where(F.col("doc_id").isNotNull())
+    repeated = rows.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+    affected = materialize(dropped.union(repeated))
+    chosen = (
+        possibly_in(rows, affected, "doc_id")
+        .join(dropped, "doc_id", "left_anti")
+        .groupBy("doc_id")
+        .agg(F.min_by("row", "variant").alias("row"))
+    )
+    unaffected = surely_not_in(rows, affected, "doc_id")
+    return chosen.select("row.*").union(unaffected.select("row.*")).union(docs.where("doc_id IS NULL"))
 
 
 def _candidates(originals: DataFrame, block_docs: int) -> DataFrame:

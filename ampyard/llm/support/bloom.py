@@ -2,25 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FILTER_WORDS = 1 << 21
 
 
 def possibly_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """All rows whose ``key`` is among the ``wanted`` ones, and a few others, without a shuffle of the rows.
+    """All rows whose ``key`` is among the ``wanted`` ones, and a few others, without a shuffle of the rows."""
+    return _probed(rows, wanted, key).where("passes").select(*rows.columns)
 
-    This is a Bloom filter that sets three bits of one word per key. At most ``FILTER_WORDS`` words are
-    broadcast, however many keys there are; from tens of millions on, it merely lets more rows through.
+
+def surely_not_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows that ``possibly_in`` leaves out."""
+    return _probed(rows, wanted, key).where("NOT passes").select(*rows.columns)
+
+
+def _probed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Test rows against a Bloom filter that sets three bits of one word per key.
+
+    At most ``FILTER_WORDS`` words are broadcast, however many keys there are. From tens of millions of keys
+    on, the filter merely passes more rows.
     """
     digest = F.xxhash64(key)
+
+    def bit(shift: int) -> Column:
+        place = F.pmod(F.shiftright(digest, shift), 64).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
     word = F.pmod(F.shiftright(digest, 18), FILTER_WORDS).alias("filter_word")
-    first, second, third = (
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(digest, shift), 64).cast("int"))
-        for shift in (0, 6, 12)
-    )
-    bits = first.bitwiseOR(second).bitwiseOR(third)
+    bits = bit(0).bitwiseOR(bit(6)).bitwiseOR(bit(12))
     words = wanted.groupBy(word).agg(F.bit_or(bits).alias("filter_bits"))
-    probed = rows.select("*", word).join(F.broadcast(words), "filter_word")
-    return probed.where(F.col("filter_bits").bitwiseAND(bits) == bits).select(*rows.columns)
+    probed = rows.select("*", word).join(F.broadcast(words), "filter_word", "left")
+    return probed.withColumn("passes", F.col("filter_bits").bitwiseAND(bits).eqNullSafe(bits))
