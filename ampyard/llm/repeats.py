@@ -4,9 +4,9 @@ A string repeats if its suffix agrees with a neighbour in the corpus's suffix or
 their first trigger (see ``prefix_free``), so the order falls into one bucket per trigger, and tasks build the
 buckets independently:
 
-1. Parse every text. A phrase is a narrow row with hashes of its trigger and its context.
-2. Count each bucket. One with a single phrase holds no repeat, and phrases with equal contexts repeat
-   throughout. Neither needs sorting, which is why very repetitive text is cheap.
+1. Parse every text. A phrase is a narrow row with hashes of its trigger and its context. Phrases with equal
+   contexts repeat throughout, so wherever they meet only one goes on; very repetitive text is therefore cheap.
+2. Count each bucket. One with a single context needs no sorting.
 3. Fetch the bytes of the remaining distinct contexts, and sort their suffixes bucket by bucket.
 4. A bucket too large for a task is sorted in slices, whose distinct strings then meet by fingerprint.
 """
@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 
 from ampyard.llm.prefix_free import Parsing
 from ampyard.llm.support import arrays
+from ampyard.llm.support.bloom import possibly_in, surely_not_in
 from ampyard.llm.support.expressions import let, utf8_of
 from ampyard.llm.support.skew import LEAST_ROWS_PER_SALT, salted_join
 from ampyard.llm.support.workspace import workspace
+from ampyard.operators.primitives.keyed import union_all
 from ampyard.session import shuffle_partitions
 from ampyard.sources.storage import materialize
 
@@ -65,19 +67,15 @@ def remove_repeats(
         sorted_out = materialize(_sort_buckets(phrases.where("to_sort"), texts, parsing))
         in_slices = F.count("*").over(Window.partitionBy("fingerprint"))
         across = sorted_out.where(F.col("fingerprint").isNotNull()).withColumn("in_slices", in_slices)
-        columns = [*_TEXT_KEY, "start", "end"]
-        covered = (
-            phrases.where("repeats")
-            .select(columns)
-            .union(sorted_out.where(F.col("fingerprint").isNull()).select(columns))
-            .union(across.where(F.col("in_slices") > 1).select(columns))
-        )
+        within = sorted_out.where(F.col("fingerprint").isNull())
+        covered = union_all(phrases.where("repeats"), within, across.where(F.col("in_slices") > 1))
         spans = covered.groupBy(_TEXT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
         merged = F.arrow_udf(_maximal_runs, _SPANS)("spans")
         spans = keep(spans.select(*_TEXT_KEY, merged.alias("spans")))
 
     rows = docs.drop("removed", "kept").select(*_text_key(), F.struct("*").alias("row"))
-    marked = rows.join(spans, _TEXT_KEY, "left").select(
+    touched = possibly_in(rows, spans, "id").join(spans, _TEXT_KEY, "left")
+    marked = union_all(touched, surely_not_in(rows, spans, "id")).select(
         "row.*", F.coalesce("spans", F.array().cast(_SPANS)).alias("removed")
     )
     cut = F.arrow_udf(lambda data, removed: _cut(data, removed, whole_characters), "binary")
@@ -94,7 +92,9 @@ def _shared_phrases(texts: DataFrame, parsing: Parsing, slice_phrases: int) -> D
     """The phrases that share their bucket: which of them ``repeats`` throughout, and which are ``to_sort``."""
     schema = "id long, variant int, start int, end int, lead int, trigger long, context long"
     with workspace(texts.sparkSession) as keep:
-        parse = materialize(texts.mapInArrow(lambda batches: _parse(batches, parsing), schema))
+        parsed = materialize(texts.mapInArrow(lambda batches: _parse(batches, parsing), schema))
+        parse = parsed.where(F.col("trigger").isNotNull())
+        settled = parsed.where(F.col("trigger").isNull()).withColumn("repeats", F.lit(True))
         buckets = parse.groupBy("trigger").agg(
             F.count("*").alias("size"), (F.min("context") != F.max("context")).alias("mixed")
         )
@@ -111,24 +111,28 @@ def _shared_phrases(texts: DataFrame, parsing: Parsing, slice_phrases: int) -> D
             "repeats": ~(F.col("mixed") & first & last),
             "to_sort": F.col("mixed") & first,
         }
-        return keep(sliced.withColumns(flags).drop("context", "size", "mixed", "lot"))
+        return keep(union_all(sliced.withColumns(flags), settled).drop("context", "size", "mixed", "lot"))
 
 
 def _parse(batches: Iterable[pa.RecordBatch], parsing: Parsing) -> Iterator[pa.RecordBatch]:
+    """The phrases and, without a trigger, the spans of those whose context recurs within the same step."""
     for batch in batches:
         for part in arrays.portions(arrays.byte_lengths(batch["data"]), _BYTES_PER_STEP):
             data, offsets = arrays.byte_buffer(batch["data"][part])
             text, starts, triggers, ends = parsing.parse(data, offsets)
-            yield pa.record_batch(
-                {name: batch[name][part].take(text) for name in _TEXT_KEY}
-                | {
-                    "start": (starts - offsets[text]).astype(np.int32),
-                    "end": (ends - offsets[text]).astype(np.int32),
-                    "lead": (triggers - starts).astype(np.int32),
-                    "trigger": _hashes(data, triggers, triggers + parsing.trigger_bytes),
-                    "context": _hashes(data, starts, ends),
-                }
-            )
+            contexts = _hashes(data, starts, ends)
+            _, first, alike, counts = np.unique_all(contexts)
+            first, spans = np.sort(first), np.stack([text, starts - offsets[text], ends - offsets[text]])
+            phrase = {
+                "lead": pa.array(triggers[first] - starts[first], pa.int32()),
+                "trigger": pa.array(_hashes(data, triggers[first], triggers[first] + parsing.trigger_bytes)),
+                "context": pa.array(contexts[first]),
+            }
+            runs = _merge_spans(*spans[:, counts[alike] > 1])
+            no_phrase = {name: pa.nulls(len(runs[0]), values.type) for name, values in phrase.items()}
+            for (rows, start, end), rest in ((spans[:, first], phrase), (runs, no_phrase)):
+                place = {"start": start.astype(np.int32), "end": end.astype(np.int32)}
+                yield pa.record_batch({key: batch[key][part].take(rows) for key in _TEXT_KEY} | place | rest)
 
 
 def _sort_buckets(phrases: DataFrame, texts: DataFrame, parsing: Parsing) -> DataFrame:
@@ -142,7 +146,8 @@ def _sort_buckets(phrases: DataFrame, texts: DataFrame, parsing: Parsing) -> Dat
         return phrase.withField("context", context).dropFields("end")
 
     contexts = let(F.col("data"), lambda data: F.transform("wanted", lambda phrase: with_context(data, phrase)))
-    fetched = texts.join(wanted, _TEXT_KEY).select(*_TEXT_KEY, F.inline_outer(contexts))
+    owners = possibly_in(texts, phrases, "id")
+    fetched = owners.join(wanted, _TEXT_KEY).select(*_TEXT_KEY, F.inline_outer(contexts))
     by_bucket = fetched.repartition(shuffle_partitions(texts.sparkSession), "trigger", "slice")
 
     def sort(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,15 +201,19 @@ def _repeats_among(phrases: pa.RecordBatch, parsing: Parsing) -> Iterator[pa.Rec
     yield spans(found, longest[found], shortest[found], [None] * len(found))
 
 
+def _merge_spans(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Merge the spans of each text that overlap or touch."""
+    # With the text's number in the high bits, one sweep serves all texts.
+    starts, ends = np.sort((text << 32) + starts), np.sort((text << 32) + ends)
+    opens = starts > np.append(-1, ends)[:-1]
+    return starts[opens] >> 32, starts[opens].astype(np.int32), ends[np.roll(opens, -1)].astype(np.int32)
+
+
 def _maximal_runs(spans: pa.Array) -> pa.Array:
-    """Merge the spans of each list that overlap or touch."""
-    # With the list's number in the high bits, one sweep serves all lists.
-    base = np.repeat(np.arange(len(spans)), spans.value_lengths().to_numpy()) << 32
-    starts, ends = (np.sort(base + side.to_numpy()) for side in spans.flatten().flatten())
-    opens = starts > np.append(-1, ends[:-1])
-    starts, ends = starts[opens], ends[np.roll(opens, -1)]
-    runs = pa.StructArray.from_arrays([starts.astype(np.int32), ends.astype(np.int32)], ["start", "end"])
-    return arrays.list_array(runs, np.searchsorted(starts >> 32, np.arange(len(spans) + 1)))
+    text = np.repeat(np.arange(len(spans)), spans.value_lengths().to_numpy())
+    text, *sides = _merge_spans(text, *(side.to_numpy() for side in spans.flatten().flatten()))
+    runs = pa.StructArray.from_arrays(sides, ["start", "end"])
+    return arrays.list_array(runs, np.searchsorted(text, np.arange(len(spans) + 1)))
 
 
 def _cut(texts: pa.Array, removed: pa.Array, whole_characters: bool) -> pa.Array:
