@@ -95,7 +95,7 @@ def identify(prototypes: Prototypes, column: str = "text") -> Column:
 
 
 def keep_known_languages(
-    docs: DataFrame, prototypes: Prototypes, min_score: float = 0.2, min_letters: int = 200
+    docs: DataFrame, prototypes: Prototypes, min_score: float = 0.3, min_letters: int = 200
 ) -> DataFrame:
     """The rows of ``docs`` whose ``text`` may be in a known language.
 
