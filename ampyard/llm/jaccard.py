@@ -134,7 +134,8 @@ def _candidates(originals: DataFrame, block_docs: int) -> DataFrame:
     with workspace(originals.sparkSession) as keep:
         entries = originals.select("id", F.posexplode("bands").alias("band", "bucket"))
         buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("anchor"))
-        shared = salted_join(entries, materialize(buckets.where(F.col("size") > 1)), ["bucket"])
+        buckets = materialize(buckets.where(F.col("size") > 1))
+        shared = salted_join(possibly_in(entries, buckets, "bucket"), buckets, ["bucket"])
         by_band = F.map_from_entries(F.collect_list(F.struct("band", "anchor")))
         anchored = shared.groupBy("id").agg(by_band.alias("by_band")).join(originals, "id")
         candidates = materialize(

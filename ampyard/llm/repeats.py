@@ -98,7 +98,8 @@ def _shared_phrases(texts: DataFrame, parsing: Parsing, slice_phrases: int) -> D
         buckets = parse.groupBy("trigger").agg(
             F.count("*").alias("size"), (F.min("context") != F.max("context")).alias("mixed")
         )
-        shared = salted_join(parse, materialize(buckets.where(F.col("size") > 1)), ["trigger"])
+        buckets = materialize(buckets.where(F.col("size") > 1))
+        shared = salted_join(possibly_in(parse, buckets, "trigger"), buckets, ["trigger"])
 
         slices = F.ceil(F.col("size") / slice_phrases)
         # Equal contexts are folded within small lots, so that not even a whole slice of them meets in a task.
