@@ -29,10 +29,10 @@ from ampyard.llm.support.workspace import workspace
 from ampyard.sources.storage import materialize
 
 BLOCK_DOCS = 1_024
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 _BYTES_PER_STEP = 1 << 20
-_CELLS_PER_STEP = 1 << 21
+_CELLS_PER_STEP = 1 << 19
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -184,29 +184,27 @@ def _mix(values: np.ndarray) -> np.ndarray:
 def _sign(batches: Iterable[pa.RecordBatch], n: int, banding: Banding) -> Iterator[pa.RecordBatch]:
     n_hashes = banding.bands * banding.rows
     permutations = np.array([xxhash.xxh32_intdigest(b"", seed) | 1 for seed in range(n_hashes)], np.uint32)
-    for batch in batches:
-        for part in arrays.portions(arrays.byte_lengths(batch["text"]), _BYTES_PER_STEP):
-            rows = batch[part]
-            hashes, offsets = _ngram_hashes(rows["text"], n)
-            has_words, short = np.diff(offsets) > 0, (hashes >> np.uint64(32)).astype(np.uint32)
-            starts = offsets[:-1][has_words]
-            minima = np.stack([np.minimum.reduceat(short * factor, starts) for factor in permutations])
-            bands = np.arange(banding.bands, dtype=np.uint64)[:, None] << np.uint64(32)
-            for row in minima.reshape(banding.rows, banding.bands, len(starts)):
-                bands = _mix(bands + row)
-            sequences = np.split(hashes, offsets[1:-1])
-            fingerprints = [xxhash.xxh3_128_digest(grams) if len(grams) else None for grams in sequences]
-            yield pa.record_batch(
-                {
-                    "id": rows["id"],
-                    "variant": rows["variant"],
-                    "fingerprint": pa.array(fingerprints, pa.binary()),
-                    "n_bytes": arrays.byte_lengths(rows["text"]).astype(np.int32),
-                    "bands": arrays.list_array(
-                        bands.T.ravel().view(np.int64), arrays.offsets_of(has_words * banding.bands)
-                    ),
-                }
-            )
+    for rows in arrays.in_steps(batches, _BYTES_PER_STEP):
+        hashes, offsets = _ngram_hashes(rows["text"], n)
+        has_words, short = np.diff(offsets) > 0, (hashes >> np.uint64(32)).astype(np.uint32)
+        starts = offsets[:-1][has_words]
+        minima = np.stack([np.minimum.reduceat(short * factor, starts) for factor in permutations])
+        bands = np.arange(banding.bands, dtype=np.uint64)[:, None] << np.uint64(32)
+        for row in minima.reshape(banding.rows, banding.bands, len(starts)):
+            bands = _mix(bands + row)
+        sequences = np.split(hashes, offsets[1:-1])
+        fingerprints = [xxhash.xxh3_128_digest(grams) if len(grams) else None for grams in sequences]
+        yield pa.record_batch(
+            {
+                "id": rows["id"],
+                "variant": rows["variant"],
+                "fingerprint": pa.array(fingerprints, pa.binary()),
+                "n_bytes": arrays.byte_lengths(rows["text"]).astype(np.int32),
+                "bands": arrays.list_array(
+                    bands.T.ravel().view(np.int64), arrays.offsets_of(has_words * banding.bands)
+                ),
+            }
+        )
 
 
 def _verify(tile: Tile, n: int, threshold: float) -> np.ndarray:

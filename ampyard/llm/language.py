@@ -21,14 +21,15 @@ from pyspark.sql import functions as F
 
 from ampyard.llm.support import arrays
 from ampyard.llm.support.expressions import text_of
+from ampyard.llm.support.workspace import workspace
 
 UNDETERMINED = "und"
 DIMENSIONS = 4_096
 MOST_LANGUAGES = 2_048
 
-_TEXTS_PER_STEP = 256
-_CHARACTERS_PER_STEP = 1 << 20
-_TRIGRAMS_PER_STEP = 1_024
+_TEXTS_PER_STEP = 128
+_CHARACTERS_PER_STEP = 1 << 19
+_TRIGRAMS_PER_STEP = 256
 _LETTER_BITS = 21
 _GAP = ord(" ")
 
@@ -60,16 +61,16 @@ def train(labelled: DataFrame, dimensions: int = DIMENSIONS) -> Prototypes:
                 profile = _bundle(rows.trigram.to_numpy(), rows.weight.to_numpy()[None], dimensions)
                 yield pa.record_batch({"lang": [language], "profile": list(profile.astype(np.int64))})
 
-    found = (
+    summed = (
         weights.mapInArrow(bundle, "lang string, profile array<long>")
         .select("lang", F.posexplode("profile"))
         .groupBy("lang", "pos")
         .agg(F.sum("col").alias("value"))
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("pos", "value"))).value.alias("profile"))
-        .orderBy("lang")
-        .take(MOST_LANGUAGES + 1)
     )
+    with workspace(labelled.sparkSession):
+        found = summed.orderBy("lang").take(MOST_LANGUAGES + 1)
     if len(found) > MOST_LANGUAGES:
         raise ValueError(f"The column lang has more than {MOST_LANGUAGES} values.")
     profiles = np.array([row.profile for row in found], np.float64).reshape(len(found), dimensions)
@@ -85,10 +86,8 @@ def identify(prototypes: Prototypes, column: str = "text") -> Column:
     """
 
     def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            sizes = np.maximum(arrays.byte_lengths(texts), _CHARACTERS_PER_STEP // _TEXTS_PER_STEP)
-            for part in arrays.portions(sizes, _CHARACTERS_PER_STEP):
-                yield _classify(texts[part], prototypes)
+        for texts in arrays.in_steps(batches, _CHARACTERS_PER_STEP, _CHARACTERS_PER_STEP // _TEXTS_PER_STEP):
+            yield _classify(texts, prototypes)
 
     schema = "lang string, score double, n_letters long"
     return F.arrow_udf(classify, schema)(text_of(column))
@@ -128,15 +127,12 @@ def _trigrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _count_by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for language in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            for part in arrays.portions(arrays.byte_lengths(texts), _CHARACTERS_PER_STEP):
-                for trigrams, _ in _trigrams(texts[part]):
-                    distinct, counts = pc.value_counts(trigrams).flatten()
-                    yield pa.record_batch(
-                        {"lang": pa.repeat(language, len(distinct)), "trigram": distinct, "n": counts}
-                    )
+    for rows in arrays.in_steps(batches, 2 * _CHARACTERS_PER_STEP):
+        for language in rows["lang"].unique():
+            for trigrams, _ in _trigrams(rows["text"].filter(pc.equal(rows["lang"], language))):
+                distinct, counts = pc.value_counts(trigrams).flatten()
+                languages = pa.repeat(language, len(distinct))
+                yield pa.record_batch({"lang": languages, "trigram": distinct, "n": counts})
 
 
 def _bundle(trigrams: np.ndarray, weights: np.ndarray, dimensions: int) -> np.ndarray:

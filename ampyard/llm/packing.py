@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -23,11 +24,11 @@ from tokenizers import Tokenizer
 
 from ampyard.llm.support import arrays
 from ampyard.llm.support.expressions import concat_bytes, large_literal, let, text_of
-from ampyard.sources.storage import materialize
+from ampyard.llm.support.workspace import workspace
 
 ID_BYTES = 4
 
-_BYTES_PER_LEXICON = 32 << 20
+_LEXICON_BYTES = 16 << 20
 _BYTES_PER_STEP = 2 << 20
 _BYTES_PER_CALL = 2 << 10
 _PROBE = "It's a\tprobe:  two\r\nlines, 12 34 .\n\n End"
@@ -50,13 +51,11 @@ def pack(docs: DataFrame, tokenizer_file: str, sequence_length: int, end_id: int
     if sequence_length < 1:
         raise ValueError("A sequence must hold at least one token.")
     definition = Path(tokenizer_file).read_text("utf-8")
+    texts = docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
+    schema = "doc_id long, part int, in_part long, doc_tokens long, token_ids binary"
     # The table fixes each document's partition and place, whatever is recomputed later.
-    tokenized = materialize(
-        docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text")).mapInArrow(
-            lambda batches: _tokenize_partition(batches, definition, end_id),
-            "doc_id long, part int, in_part long, doc_tokens long, token_ids binary",
-        )
-    )
+    with workspace(docs.sparkSession) as keep:
+        tokenized = keep(texts.mapInArrow(lambda batches: _tokenize(batches, definition, end_id), schema))
     totals = dict(tokenized.groupBy("part").sum("doc_tokens").collect())
     bases = itertools.accumulate((totals.get(part, 0) for part in range(max(totals, default=0))), initial=0)
     base = large_literal(list(bases), "array<long>")[F.col("part")]
@@ -103,29 +102,28 @@ def assemble(pieces: DataFrame, sequence_length: int, pad_id: int = 0) -> DataFr
     )
 
 
-def _tokenize_partition(
-    batches: Iterable[pa.RecordBatch], definition: str, end_id: int
-) -> Iterator[pa.RecordBatch]:
+def _tokenize(batches: Iterable[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    tokenize = _tokenize_by_word if _ignores_white_space(tokenizer) else _tokenize_whole
+    ids_of = _Lexicon(tokenizer).ids_of if _ignores_white_space(tokenizer) else partial(_ids_of, tokenizer)
     part, tokens_before = TaskContext.get().partitionId(), 0
-    for batch in batches:
-        for portion in arrays.portions(arrays.byte_lengths(batch["text"]), _BYTES_PER_LEXICON):
-            for rows, ids, offsets in tokenize(batch["text"][portion], tokenizer):
-                ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
-                offsets = offsets + np.arange(len(offsets))
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"][portion][rows],
-                        "part": np.full(len(offsets) - 1, part, np.int32),
-                        "in_part": tokens_before + offsets[:-1],
-                        "doc_tokens": np.diff(offsets),
-                        "token_ids": arrays.binary_array(ids, offsets * ID_BYTES),
-                    }
-                )
-                tokens_before += len(ids)
+    for batch in arrays.in_steps(batches, _BYTES_PER_STEP):
+        ids, offsets = ids_of(batch["text"])
+        ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
+        offsets = offsets + np.arange(len(offsets))
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "part": np.full(len(offsets) - 1, part, np.int32),
+                "in_part": tokens_before + offsets[:-1],
+                "doc_tokens": np.diff(offsets),
+                "token_ids": arrays.binary_array(ids, offsets * ID_BYTES),
+            }
+        )
+        tokens_before += len(ids)
+    del ids_of, tokenizer
+    arrays.release_memory()
 
 
 def _ignores_white_space(tokenizer: Tokenizer) -> bool:
@@ -135,24 +133,35 @@ def _ignores_white_space(tokenizer: Tokenizer) -> bool:
     return whole == list(itertools.chain(*words)) and all(token.split() == [token] for token in added)
 
 
-def _tokenize_whole(texts: pa.Array, tokenizer: Tokenizer) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """For a few texts at a time: which they are, their ids end to end, and the offsets of each text's ids."""
-    for rows in arrays.portions(arrays.byte_lengths(texts), _BYTES_PER_STEP):
-        ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts[rows].to_pylist()]
-        lists = pa.array(ids, pa.list_(pa.uint32()))
-        yield rows, lists.values.to_numpy(), lists.offsets.to_numpy()
-
-
-def _tokenize_by_word(texts: pa.Array, tokenizer: Tokenizer) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Like ``_tokenize_whole`` but several times faster, since each distinct word is tokenized once."""
-    split = pc.ascii_split_whitespace(texts)
-    words, word_offsets = pc.dictionary_encode(split.values), split.offsets.to_numpy().copy()
-    del split
-    lexicon = _word_ids(words.dictionary, tokenizer)
-    for rows in arrays.portions(arrays.byte_lengths(texts), _BYTES_PER_STEP):
-        bounds = word_offsets[rows.start : rows.stop + 1]
-        lists = lexicon.take(words.indices[bounds[0] : bounds[-1]])
-        yield rows, lists.values.to_numpy(), lists.offsets.to_numpy()[bounds - bounds[0]]
+def _ids_of(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of some texts end to end, and the offsets of each text's."""
+    ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+    lists = pa.array(ids, pa.list_(pa.uint32()))
+    return lists.values.to_numpy(), lists.offsets.to_numpy()
+
+
+class _Lexicon:
+    """Remembers the ids of the words that a task has met, and starts afresh when it has grown too large."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+
+    def ids_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_ids_of`` but several times faster, since only new words are tokenized."""
+        if self._words.nbytes > _LEXICON_BYTES:
+            self._words, self._ids = self._words[:0], self._ids[:0]
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = pc.dictionary_encode(split.values)
+        places = pc.index_in(self._words, words.dictionary)
+        entry = np.full(len(words.dictionary), -1)
+        entry[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        if len(new := words.dictionary.filter(entry < 0)):
+            entry[entry < 0] = len(self._words) + np.arange(len(new))
+            self._words = pa.concat_arrays([self._words, new])
+            self._ids = pa.concat_arrays([self._ids, _word_ids(new, self._tokenizer)])
+        lists = self._ids.take(entry).take(words.indices)
+        return lists.values.to_numpy(), lists.offsets.to_numpy()[split.offsets.to_numpy()]
 
 
 def _word_ids(words: pa.Array, tokenizer: Tokenizer) -> pa.Array:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ampyard.llm.prefix_free import Parsing
 from ampyard.llm.support import arrays
 from ampyard.llm.support.bloom import possibly_in, surely_not_in
-from ampyard.llm.support.expressions import let, utf8_of
+from ampyard.llm.support.expressions import concat_bytes, let, utf8_of
 from ampyard.llm.support.skew import LEAST_ROWS_PER_SALT, salted_join
 from ampyard.llm.support.workspace import workspace
 from ampyard.operators.primitives.keyed import union_all
@@ -61,7 +61,7 @@ def remove_repeats(
         and ``kept``, the remaining bytes.
     """
     parsing = Parsing(min_bytes)
-    texts = docs.select(*_text_key(), utf8_of("text").alias("data"))
+    texts = docs.select(*_text_key(), utf8_of("text").alias("text"))
     with workspace(docs.sparkSession) as keep:
         phrases = _shared_phrases(texts, parsing, slice_phrases)
         sorted_out = materialize(_sort_buckets(phrases.where("to_sort"), texts, parsing))
@@ -78,9 +78,8 @@ def remove_repeats(
     marked = union_all(touched, surely_not_in(rows, spans, "id")).select(
         "row.*", F.coalesce("spans", F.array().cast(_SPANS)).alias("removed")
     )
-    cut = F.arrow_udf(lambda data, removed: _cut(data, removed, whole_characters), "binary")
-    # Marked as nondeterministic, the cut is not made a second time for a filter on its result.
-    return marked.withColumn("kept", cut.asNondeterministic()(utf8_of("text"), "removed"))
+    kept = let(utf8_of("text"), lambda data: _remainder(data, F.col("removed"), whole_characters))
+    return marked.withColumn("kept", kept)
 
 
 def _text_key() -> list[Column]:
@@ -117,23 +116,22 @@ def _shared_phrases(texts: DataFrame, parsing: Parsing, slice_phrases: int) -> D
 
 def _parse(batches: Iterable[pa.RecordBatch], parsing: Parsing) -> Iterator[pa.RecordBatch]:
     """The phrases and, without a trigger, the spans of those whose context recurs within the same step."""
-    for batch in batches:
-        for part in arrays.portions(arrays.byte_lengths(batch["data"]), _BYTES_PER_STEP):
-            data, offsets = arrays.byte_buffer(batch["data"][part])
-            text, starts, triggers, ends = parsing.parse(data, offsets)
-            contexts = _hashes(data, starts, ends)
-            _, first, alike, counts = np.unique_all(contexts)
-            first, spans = np.sort(first), np.stack([text, starts - offsets[text], ends - offsets[text]])
-            phrase = {
-                "lead": pa.array(triggers[first] - starts[first], pa.int32()),
-                "trigger": pa.array(_hashes(data, triggers[first], triggers[first] + parsing.trigger_bytes)),
-                "context": pa.array(contexts[first]),
-            }
-            runs = _merge_spans(*spans[:, counts[alike] > 1])
-            no_phrase = {name: pa.nulls(len(runs[0]), values.type) for name, values in phrase.items()}
-            for (rows, start, end), rest in ((spans[:, first], phrase), (runs, no_phrase)):
-                place = {"start": start.astype(np.int32), "end": end.astype(np.int32)}
-                yield pa.record_batch({key: batch[key][part].take(rows) for key in _TEXT_KEY} | place | rest)
+    for batch in arrays.in_steps(batches, _BYTES_PER_STEP):
+        data, offsets = arrays.byte_buffer(batch["text"])
+        text, starts, triggers, ends = parsing.parse(data, offsets)
+        contexts = _hashes(data, starts, ends)
+        _, first, alike, counts = np.unique_all(contexts)
+        first, spans = np.sort(first), np.stack([text, starts - offsets[text], ends - offsets[text]])
+        phrase = {
+            "lead": pa.array(triggers[first] - starts[first], pa.int32()),
+            "trigger": pa.array(_hashes(data, triggers[first], triggers[first] + parsing.trigger_bytes)),
+            "context": pa.array(contexts[first]),
+        }
+        runs = _merge_spans(*spans[:, counts[alike] > 1])
+        no_phrase = {name: pa.nulls(len(runs[0]), values.type) for name, values in phrase.items()}
+        for (rows, start, end), rest in ((spans[:, first], phrase), (runs, no_phrase)):
+            place = {"start": start.astype(np.int32), "end": end.astype(np.int32)}
+            yield pa.record_batch({key: batch[key].take(rows) for key in _TEXT_KEY} | place | rest)
 
 
 def _sort_buckets(phrases: DataFrame, texts: DataFrame, parsing: Parsing) -> DataFrame:
@@ -146,7 +144,7 @@ def _sort_buckets(phrases: DataFrame, texts: DataFrame, parsing: Parsing) -> Dat
         context = F.substring(data, phrase.start + 1, phrase.end - phrase.start)
         return phrase.withField("context", context).dropFields("end")
 
-    contexts = let(F.col("data"), lambda data: F.transform("wanted", lambda phrase: with_context(data, phrase)))
+    contexts = let(F.col("text"), lambda data: F.transform("wanted", lambda phrase: with_context(data, phrase)))
     owners = possibly_in(texts, phrases, "id")
     fetched = owners.join(wanted, _TEXT_KEY).select(*_TEXT_KEY, F.inline_outer(contexts))
     by_bucket = fetched.repartition(shuffle_partitions(texts.sparkSession), "trigger", "slice")
@@ -154,6 +152,7 @@ def _sort_buckets(phrases: DataFrame, texts: DataFrame, parsing: Parsing) -> Dat
     def sort(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for buckets in _whole_slices(batches):
             yield from _repeats_among(buckets, parsing)
+        arrays.release_memory()
 
     schema = "id long, variant int, start int, end int, fingerprint binary"
     return by_bucket.sortWithinPartitions("trigger", "slice").mapInArrow(sort, schema)
@@ -217,15 +216,20 @@ def _maximal_runs(spans: pa.Array) -> pa.Array:
     return arrays.list_array(runs, np.searchsorted(text, np.arange(len(spans) + 1)))
 
 
-def _cut(texts: pa.Array, removed: pa.Array, whole_characters: bool) -> pa.Array:
-    def remainder(data: bytes, spans: list[dict]) -> bytes:
-        edges = [0, *(edge for span in spans for edge in (span["start"], span["end"])), len(data)]
-        pieces = [data[start:end] for start, end in zip(edges[::2], edges[1::2])]
-        if whole_characters and spans:
-            pieces = [piece.decode(errors="ignore").encode() for piece in pieces]
-        return b"".join(pieces)
+def _remainder(data: Column, removed: Column, whole_characters: bool) -> Column:
+    def border(offset: Column, direction: int) -> Column:
+        """The nearest offset in a direction that is not inside a character, which has at most four bytes."""
+        if not whole_characters:
+            return offset
+        near = F.sequence(offset, offset + 3 * direction)
+        return F.filter(near, lambda at: ~F.substring(data, at + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf")))[0]
+
+    def piece(number: Column) -> Column:
+        start = F.coalesce(border(F.get(removed, number - 1).end, 1), F.lit(0))
+        end = F.coalesce(border(F.get(removed, number).start, -1), F.length(data))
+        return F.substring(data, start + 1, end - start).cast("string")
 
-    return pa.array(list(map(remainder, texts.to_pylist(), removed.to_pylist())), pa.binary())
+    return concat_bytes(F.transform(F.sequence(F.lit(0), F.size(removed)), piece))
 
 
 def _pieces(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[memoryview]:

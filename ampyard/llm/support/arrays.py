@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Texts = TypeVar("Texts", pa.Array, pa.RecordBatch)
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where items of the given lengths begin when laid end to end, and where the last one ends."""
@@ -31,6 +34,24 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = end
 
 
+def in_steps(batches: Iterable[Texts], limit: int, least_bytes: int = 0) -> Iterator[Texts]:
+    """A task's arrays of texts, or batches with a column ``text``, in slices of about ``limit`` bytes.
+
+    A row counts for ``least_bytes`` or more. Once the task has taken the last slice, its memory is released.
+    """
+    for batch in batches:
+        sizes = byte_lengths(batch if isinstance(batch, pa.Array) else batch["text"])
+        for part in portions(np.maximum(sizes, least_bytes), limit):
+            yield batch[part]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. A worker outlives its task, and its allocators would keep the peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     """The size of each string or binary value, of which none is null."""
     return pc.binary_length(texts).to_numpy()

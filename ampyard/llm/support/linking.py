@@ -16,11 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ampyard.llm.support.arrays import release_memory
 from ampyard.llm.support.components import connected_components, local_components
 from ampyard.llm.support.skew import salted_join
 from ampyard.session import shuffle_partitions
 from ampyard.sources.storage import materialize
 
+_LARGE_TILE_BYTES = 1 << 19
+
 
 @dataclass(frozen=True)
 class Tile:
@@ -63,6 +66,8 @@ def link_in_tiles(members: DataFrame, group: Sequence[str], link: Callable[[Tile
             np.add.at(n_links, left, copies[right])
             np.add.at(n_links, right, copies[left])
             roots = ids[local_components(len(ids), left, right)]
+        if rows.nbytes > _LARGE_TILE_BYTES:
+            release_memory()
         return pa.table({"id": ids, "n_links": n_links, "root": roots}).filter(n_links > 0)
 
     keys = [*group, "left_block", "right_block"]

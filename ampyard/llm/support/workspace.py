@@ -11,21 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ampyard.sources.storage import materialize, scratch_space
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTINGS = {
+    # Once a pass has ended in a table, its shuffle files go at once rather than at some garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Arrow buffers lie outside the heap, in the JVM and in Python, and tasks work in smaller steps anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Free what a block's passes wrote, except for the tables that it stores with the yielded function.
 
-    Each pass ends in a table in the shared folder, which survives the loss of any executor. Its shuffle
-    files are then of no more use, so they go at once rather than at some later garbage collection.
+    Each pass ends in a table in the shared folder, which survives the loss of any executor.
     """
     keep = partial(contextvars.copy_context().run, materialize)
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: spark.conf.get(name) for name in _SETTINGS}
+    for name, value in _SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         with scratch_space(spark):
             yield keep
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -46,9 +46,7 @@ def with_prefix_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     merges = _Merges(json.loads(Path(tokenizer_file).read_text("utf-8")))
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in arrays.portions(arrays.byte_lengths(texts), _BYTES_PER_STEP):
-                yield _prefix_counts(texts[part], merges)
+        return (_prefix_counts(texts, merges) for texts in arrays.in_steps(batches, _BYTES_PER_STEP))
 
     counts = F.arrow_udf(count, "array<int>")
     return docs.withColumn("prefix_tokens", counts(text_of("text")))
