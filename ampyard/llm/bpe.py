@@ -98,7 +98,8 @@ def little_endian(token_ids: Column, vocabulary: Vocabulary) -> Column:
 def _word_encoder(vocabulary: Vocabulary) -> Callable[[Column], Column]:
     """A function from a word to its ids.
 
-    Spark searches a map entry by entry, so the rank map is an array of small maps, by the remainder of a pair.
+    Spark searches a map entry by entry, so the rank map is an array of small maps, by the remainder of a
+    pair.
     """
     size, byte_ids, whole_words = len(vocabulary.tokens), [0] * 256, {}
     buckets: list[dict[int, int]] = [{} for _ in range(_RANK_BUCKETS)]
@@ -137,22 +138,26 @@ def _merge_all(byte_ids: Column, rank_of: Callable[[Column, Column], Column]) ->
     joined with the next one, the piece's place and its id; so the smallest cell is the next to merge. In a
     long word all places are 1. Equal pairs are then equal cells, and one step merges them all.
     """
-    is_short = F.size(byte_ids) < 1 << _PLACE_BITS
-    rank_shift, place_mask = _ID_BITS + _PLACE_BITS, (1 << _PLACE_BITS) - 1 << _ID_BITS
+    is_short = F.size(byte_ids) < (1 << _PLACE_BITS)
+    rank_shift, place_mask = _ID_BITS + _PLACE_BITS, ((1 << _PLACE_BITS) - 1) << _ID_BITS
 
     def cell(token: Column, following: Column) -> Column:
         return F.shiftleft(F.coalesce(rank_of(token, following), F.lit(_NO_RANK)), rank_shift) + token
 
     def first_cell(token: Column, at: Column) -> Column:
-        return cell(token, F.get(byte_ids, at + 1)) + F.shiftleft(F.when(is_short, at + 1).otherwise(1), _ID_BITS)
+        place = F.when(is_short, at + 1).otherwise(1)
+        return cell(token, F.get(byte_ids, at + 1)) + F.shiftleft(place, _ID_BITS)
 
     def without_right_halves(cells: Column, best: Column) -> Column:
         marks = F.array_join(F.transform(cells, lambda each: F.when(each == best, "1").otherwise("0")), "")
         # Of two overlapping pairs, the left one merges. Shifted by one, the marks show the right halves.
         absorbed = F.concat(F.lit("0"), F.replace(marks, F.lit("11"), F.lit("10"))).cast("binary")
-        return F.when(is_short, F.array_remove(cells, cells[F.array_position(cells, best)])).otherwise(
-            let(absorbed, lambda gone: F.filter(cells, lambda _, at: F.substring(gone, at + 1, 1) == F.lit(b"0")))
-        )
+
+        def unmarked(flags: Column) -> Column:
+            return F.filter(cells, lambda _, at: F.substring(flags, at + 1, 1) == F.lit(b"0"))
+
+        without_next = F.array_remove(cells, cells[F.array_position(cells, best)])
+        return F.when(is_short, without_next).otherwise(let(absorbed, unmarked))
 
     def renewed(cells: Column, best: Column) -> Column:
         def token(each: Column) -> Column:
@@ -169,7 +174,7 @@ def _merge_all(byte_ids: Column, rank_of: Callable[[Column, Column], Column]) ->
         merged = let(without_right_halves(cells, best), lambda left: renewed(left, best))
         # Bare ids are smaller than any cell. They end the fold, whose remaining steps then cost nothing.
         ids = F.transform(cells, lambda each: each.bitwiseAND(_NO_RANK))
-        return F.when(best < _NO_RANK << rank_shift, merged).otherwise(ids)
+        return F.when(best < (_NO_RANK << rank_shift), merged).otherwise(ids)
 
     def step(cells: Column, _: Column) -> Column:
         advanced = let(F.array_min(cells), lambda best: merge(cells, best))
@@ -181,8 +186,8 @@ def _merge_all(byte_ids: Column, rank_of: Callable[[Column, Column], Column]) ->
 class _Lexicon:
     """The ids of a bounded number of frequent words, as one value of two hash tables.
 
-    The ``common`` words are in maps, which are quick to search. The ``other`` words are in strings, which take
-    a third of the space: each word between two bytes that UTF-8 never has, and then its ids in decimal.
+    The ``common`` words are in maps, which are quick to search. The ``other`` words are in strings, which
+    take a third of the space: each word between two bytes that UTF-8 never has, and then its ids in decimal.
     """
 
     def __init__(self, n_words: int):
@@ -194,11 +199,11 @@ class _Lexicon:
         """Count the distinct values of ``word`` and encode the most frequent, each once."""
         spark, word, ids = occurrences.sparkSession, F.col("word"), F.col("ids")
         counts = occurrences.where(F.octet_length(word) <= LEXICON_WORD_BYTES).groupBy(word).count()
-        frequent = counts.where(F.col("count") > 1).orderBy(F.desc("count")).limit(self._n_words)
+        frequent = counts.where(F.col("count") > 1).orderBy(F.desc("count"), word).limit(self._n_words)
         with workspace(spark) as keep:
             spread = frequent.repartition(spark.sparkContext.defaultParallelism)
             encoded = materialize(spread.withColumn("ids", encode_word(word)))
-            common = encoded.orderBy(F.desc("count")).limit(self._n_common)
+            common = encoded.orderBy(F.desc("count"), word).limit(self._n_common)
             maps = self._table("common", common, F.map_from_entries(F.collect_list(F.struct(word, ids))))
             entry = F.concat(self._key(word), F.array_join(ids.cast("array<string>"), ","))
             strings = self._table("other", encoded, F.array_join(F.collect_list(entry), ""))
@@ -206,7 +211,8 @@ class _Lexicon:
 
     def look_up(self, tables: Column, word: Column) -> Column:
         """The ids of a word, or null if it is not among the frequent ones."""
-        rest = F.call_function("substring_index", tables.other[self._bucket("other", word)], self._key(word), F.lit(-1))
+        entries = tables.other[self._bucket("other", word)]
+        rest = F.call_function("substring_index", entries, self._key(word), F.lit(-1))
         listed = F.call_function("substring_index", rest, self._before, F.lit(1))
         return F.coalesce(
             tables.common[self._bucket("common", word)][word],
@@ -222,7 +228,8 @@ class _Lexicon:
     def _table(self, name: str, entries: DataFrame, content: Column) -> DataFrame:
         filled = entries.groupBy(self._bucket(name, F.col("word")).alias("id")).agg(content.alias("content"))
         buckets = entries.sparkSession.range(self._buckets[name]).join(filled, "id", "left")
-        in_order = F.array_sort(F.collect_list(F.struct("id", "content")), lambda a, b: (a.id - b.id).cast("int"))
+        gathered = F.collect_list(F.struct("id", "content"))
+        in_order = F.array_sort(gathered, lambda left, right: (left.id - right.id).cast("int"))
         return buckets.agg(in_order.content.alias(name))
 
 

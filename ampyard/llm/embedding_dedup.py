@@ -1,12 +1,12 @@
 """Near-duplicate embeddings, by counting collisions on sorted projections (after Huang et al., 2015).
 
 Unit vectors are projected on many random lines. On each line they are sorted, and a window is centred on each
-vector; the vectors inside collide with it. Near vectors collide on nearly all lines and others on few, so only
-the pairs that reach a count, calibrated for the wanted recall, have their cosine computed.
+vector; the vectors inside collide with it. Near vectors collide on nearly all lines and others on few, so
+only the pairs that reach a count, calibrated for the wanted recall, have their cosine computed.
 
-Windows on single lines hold a fixed share of all vectors, so counting alone is quadratic. Where it saves work,
-a label is therefore first dealt into cells by the signs of further projections, in as many independent rounds
-as the recall needs. A pair is counted in the first round in which it shares a cell.
+Windows on single lines hold a fixed share of all vectors, so counting alone is quadratic. Where it saves
+work, a label is therefore first dealt into cells by the signs of further projections, in as many independent
+rounds as the recall needs. A pair is counted in the first round in which it shares a cell.
 """
 
 from __future__ import annotations
@@ -120,7 +120,9 @@ def embedding_classes(embeddings: DataFrame, search: Search = Search()) -> DataF
         classes = keep(linked_classes(vectors.select("id", "fingerprint"), originals, links))
     vec_id, component = F.col("id"), F.col("component")
     return classes.select(
-        vec_id.alias("vec_id"), "n_links", component.alias("component_id"), (vec_id == component).alias("kept")
+        vec_id.alias("vec_id"), "n_links", component.alias("component_id"), (
+            vec_id == component
+        ).alias("kept")
     )
 
 

@@ -45,7 +45,7 @@ class Banding:
 
     @classmethod
     def for_recall(cls, threshold: float, recall: float, most_hashes: int = 192) -> Banding:
-        """The most selective banding under which a pair at the threshold meets with probability ``recall``."""
+        """The most selective banding in which a pair at the threshold meets with probability ``recall``."""
         if not (0 < threshold <= 1 and 0 < recall < 1):
             raise ValueError("The threshold must be in (0, 1] and the recall in (0, 1).")
         for rows in range(most_hashes, 0, -1):
@@ -65,9 +65,9 @@ def jaccard_classes(
     """Link the documents whose sets of word n-grams have a Jaccard similarity of ``threshold`` or more.
 
     Words are what white space separates in ``text``, in lower case; n-grams are compared by 64-bit hashes. A
-    text of fewer than ``n`` words is one n-gram, and one that is null or has no words links with nothing. Rows
-    that share a ``doc_id`` are one document, with the text whose hash is smallest. Rows without an id are left
-    out, and other columns are ignored.
+    text of fewer than ``n`` words is one n-gram, and one that is null or has no words links with nothing.
+    Rows that share a ``doc_id`` are one document, with the text whose hash is smallest. Rows without an id
+    are left out, and other columns are ignored.
 
     Args:
         recall: the probability of finding a pair exactly at the threshold. No pair below it is ever linked.
@@ -145,7 +145,9 @@ def _candidates(originals: DataFrame, block_docs: int) -> DataFrame:
                 "n_bytes",
                 F.col("size").alias("copies"),
                 F.array_distinct(F.map_values("by_band")).alias("joins"),
-                F.transform("bands", lambda _, band: F.coalesce(F.col("by_band")[band], "id")).alias("anchors"),
+                F.transform(
+                    "bands", lambda _, band: F.coalesce(F.col("by_band")[band], "id")
+                ).alias("anchors"),
             )
         )
         members = candidates.select("id", "n_bytes", F.explode("joins").alias("anchor"))

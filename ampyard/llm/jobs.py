@@ -1,7 +1,7 @@
 """The corpus operators as jobs over a folder of tables, with their production parameters.
 
-Each job takes ``(spark, data_dir)`` and returns an audit report, in which digests stand for the bulky outputs.
-Call the operator itself for the texts, tokens or spans.
+Each job takes ``(spark, data_dir)`` and returns an audit report, in which digests stand for the bulky
+outputs. Call the operator itself for the texts, tokens or spans.
 """
 
 from __future__ import annotations
@@ -97,9 +97,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(utf8_of("text")).alias("text_crc32"),
         F.xxhash64(utf8_of("text")).alias("text_hash"),
     )
-    sharded = sharding.assign_shards(
-        materialize(manifest), N_SHARDS, size=F.col("size"), group=F.col("text_hash"), identity=F.col("doc_id")
-    )
+    size, group, identity = map(F.col, ("size", "text_hash", "doc_id"))
+    sharded = sharding.assign_shards(materialize(manifest), N_SHARDS, size, group, identity)
     return sharded.select(
         "doc_id",
         "size",
@@ -135,7 +134,7 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_languages(docs: DataFrame) -> language.Prototypes:
-    """Language prototypes from the labelled documents, except for a third that is held out to measure them."""
+    """Prototypes from the labelled documents, except for a third that is held out to measure them."""
     return language.train(docs.where(~_is_held_out()))
 
 

@@ -45,8 +45,8 @@ class Prototypes:
 def train(labelled: DataFrame, dimensions: int = DIMENSIONS) -> Prototypes:
     """Learn a prototype for each ``lang`` from the whole ``text`` of all its rows.
 
-    A trigram weighs the square root of its count, so that neither function words nor a much-copied text take a
-    prototype over. Rows without a language or without letters teach nothing, and repeated rows count again.
+    A trigram weighs the square root of its count, so that neither function words nor a much-copied text take
+    a prototype over. Rows without a language or without letters teach nothing, and repeated rows count again.
     All sums are of integers, so the result does not depend on the partitioning.
     """
     if dimensions < 64 or dimensions % 8:

@@ -56,7 +56,8 @@ def nearest_neighbours(
 
     def tiled(side: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
         usable = side.where(F.col("vec_id").isNotNull() & is_usable(F.col("embedding")))
-        vectors = usable.groupBy(F.col("vec_id").cast("long").alias("id")).agg(F.min("embedding").alias("vector"))
+        by_id = usable.groupBy(F.col("vec_id").cast("long").alias("id"))
+        vectors = by_id.agg(F.min("embedding").alias("vector"))
         return vectors.select(
             "*",
             F.size("vector").alias("dimension"),
@@ -132,7 +133,8 @@ def _best_in_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
             counts[part] = np.bincount(rows[best], minlength=len(own))
             ids.append(candidate_ids[columns[best]])
             scores.append(exact[best])
-    ids, scores = (arrays.list_array(np.concatenate(parts), arrays.offsets_of(counts)) for parts in (ids, scores))
+    offsets = arrays.offsets_of(counts)
+    ids, scores = (arrays.list_array(np.concatenate(parts), offsets) for parts in (ids, scores))
     return pa.table({"query_id": query_ids, "ids": ids, "scores": scores})
 
 

@@ -75,7 +75,8 @@ def pack(docs: DataFrame, tokenizer_file: str, sequence_length: int, end_id: int
             F.substring(ids, (start - begin) * ID_BYTES + 1, length * ID_BYTES).alias("token_ids"),
         )
 
-    pieces = let(F.col("token_ids"), lambda ids: F.transform(F.sequence(first, last), lambda n: piece(ids, n)))
+    sequences = F.sequence(first, last)
+    pieces = let(F.col("token_ids"), lambda ids: F.transform(sequences, lambda number: piece(ids, number)))
     placed = tokenized.withColumn("begin", base + F.col("in_part"))
     return placed.select("doc_id", "doc_tokens", F.inline_outer(pieces))
 
@@ -128,7 +129,8 @@ def _tokenize(batches: Iterable[pa.RecordBatch], definition: str, end_id: int) -
 
 def _ignores_white_space(tokenizer: Tokenizer) -> bool:
     """Whether the ids of a text are those of its words, as for tokenizers that drop white space."""
-    whole, *words = (tokenizer.encode(text, add_special_tokens=False).ids for text in (_PROBE, *_PROBE.split()))
+    texts = [_PROBE, *_PROBE.split()]
+    whole, *words = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
     added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
     return whole == list(itertools.chain(*words)) and all(token.split() == [token] for token in added)
 

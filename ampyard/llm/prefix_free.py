@@ -1,9 +1,10 @@
 """Prefix-free parsing, and suffix sorting from a parse (Boucher et al., 2019), as far as one task does them.
 
 A *trigger* is a string of fixed length that is recognised from its own bytes alone. A *phrase* runs from just
-after the start of one trigger to the end of the next. No suffix of a phrase that still holds the whole trigger
-is a proper prefix of another. So the corpus's suffixes are ordered first by the phrase suffix that they begin
-with, which is ranked once per distinct phrase, and then by the suffix of the parse that follows it.
+after the start of one trigger to the end of the next. No suffix of a phrase that still holds the whole
+trigger is a proper prefix of another. So the corpus's suffixes are ordered first by the phrase suffix that
+they begin with, which is ranked once per distinct phrase, and then by the suffix of the parse that follows
+it.
 """
 
 from __future__ import annotations
@@ -40,8 +41,9 @@ class Parsing:
     def parse(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """Cut texts, which lie end to end in ``data``, into phrases.
 
-        A phrase's *context* holds all strings of ``depth`` bytes that start in the phrase, up to and including
-        its trigger's first byte. Phrases too close to the end of their text to have one are left out.
+        A phrase's *context* holds all strings of ``depth`` bytes that start in the phrase, up to and
+        including its trigger's first byte. Phrases too close to the end of their text to have one are left
+        out.
 
         Returns:
             Per phrase: its text's number, and where in ``data`` it starts, its trigger starts and its
@@ -78,12 +80,14 @@ class Parsing:
         _, entries, phrase = np.unique(_as_strings(spelled), return_index=True, return_inverse=True)
         trigger_rank = np.empty(len(leads), np.int64)
         trigger_rank[parse_order] = np.cumsum(common < self.trigger_bytes)
-        suffix_ranks = _rank_dictionary_suffixes(aligned[entries, :reach], leads[entries], trigger_rank[entries])
+        dictionary = aligned[entries, :reach]
+        suffix_ranks = _rank_dictionary_suffixes(dictionary, leads[entries], trigger_rank[entries])
 
         phrase, leads, tails = phrase[parse_order], leads[parse_order], tails[parse_order]
         for lead, rank in enumerate(suffix_ranks):
             rest = self.depth - lead
             places = np.flatnonzero((leads >= lead) & (tails >= rest))
+            # Corpus order: by the suffix's rank in the dictionary, then by its place in the parse's order.
             combined = np.sort(rank[phrase[places]] << 32 | places)
             ranks, places = combined >> 32, combined & 0xFFFFFFFF
             interval = np.cumsum(common < rest)[places]
@@ -116,7 +120,9 @@ def _sort_parse_suffixes(spelled: np.ndarray, lengths: np.ndarray) -> tuple[np.n
     return order, np.append(0, np.minimum(common, np.minimum(lengths[1:], lengths[:-1])))
 
 
-def _rank_dictionary_suffixes(before: np.ndarray, leads: np.ndarray, rank: np.ndarray) -> Iterator[np.ndarray]:
+def _rank_dictionary_suffixes(
+    before: np.ndarray, leads: np.ndarray, rank: np.ndarray
+) -> Iterator[np.ndarray]:
     """The ranks of the dictionary's suffixes of each length in turn, induced from those one byte shorter."""
     yield rank
     for lead in range(1, before.shape[1] + 1):

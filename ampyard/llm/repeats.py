@@ -5,7 +5,7 @@ their first trigger (see ``prefix_free``), so the order falls into one bucket pe
 buckets independently:
 
 1. Parse every text. A phrase is a narrow row with hashes of its trigger and its context. Phrases with equal
-   contexts repeat throughout, so wherever they meet only one goes on; very repetitive text is therefore cheap.
+   contexts repeat throughout, so wherever they meet only one goes on. That makes repetitive text cheap.
 2. Count each bucket. One with a single context needs no sorting.
 3. Fetch the bytes of the remaining distinct contexts, and sort their suffixes bucket by bucket.
 4. A bucket too large for a task is sorted in slices, whose distinct strings then meet by fingerprint.
@@ -84,11 +84,12 @@ def remove_repeats(
 
 def _text_key() -> list[Column]:
     """Names a text. The hash tells apart different texts under one id, and equal ones fare alike anyway."""
-    return [F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("id"), F.hash("text").alias("variant")]
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    return [doc_id.alias("id"), F.hash("text").alias("variant")]
 
 
 def _shared_phrases(texts: DataFrame, parsing: Parsing, slice_phrases: int) -> DataFrame:
-    """The phrases that share their bucket: which of them ``repeats`` throughout, and which are ``to_sort``."""
+    """The phrases that share their bucket: whether each ``repeats`` throughout, and is ``to_sort``."""
     schema = "id long, variant int, start int, end int, lead int, trigger long, context long"
     with workspace(texts.sparkSession) as keep:
         parsed = materialize(texts.mapInArrow(lambda batches: _parse(batches, parsing), schema))
@@ -102,7 +103,8 @@ def _shared_phrases(texts: DataFrame, parsing: Parsing, slice_phrases: int) -> D
 
         slices = F.ceil(F.col("size") / slice_phrases)
         # Equal contexts are folded within small lots, so that not even a whole slice of them meets in a task.
-        lot = F.pmod(F.xxhash64("id", "start"), F.greatest(slices, F.ceil(F.col("size") / LEAST_ROWS_PER_SALT)))
+        lots = F.greatest(slices, F.ceil(F.col("size") / LEAST_ROWS_PER_SALT))
+        lot = F.pmod(F.xxhash64("id", "start"), lots)
         sliced = shared.withColumns({"lot": lot, "slice": (lot % slices).cast("int")})
         alike = Window.partitionBy("trigger", "lot", "context").orderBy(*_TEXT_KEY, "start")
         first, last = (neighbour("start").over(alike).isNull() for neighbour in (F.lag, F.lead))
@@ -144,7 +146,9 @@ def _sort_buckets(phrases: DataFrame, texts: DataFrame, parsing: Parsing) -> Dat
         context = F.substring(data, phrase.start + 1, phrase.end - phrase.start)
         return phrase.withField("context", context).dropFields("end")
 
-    contexts = let(F.col("text"), lambda data: F.transform("wanted", lambda phrase: with_context(data, phrase)))
+    contexts = let(
+        F.col("text"), lambda data: F.transform("wanted", lambda phrase: with_context(data, phrase))
+    )
     owners = possibly_in(texts, phrases, "id")
     fetched = owners.join(wanted, _TEXT_KEY).select(*_TEXT_KEY, F.inline_outer(contexts))
     by_bucket = fetched.repartition(shuffle_partitions(texts.sparkSession), "trigger", "slice")
@@ -222,7 +226,9 @@ def _remainder(data: Column, removed: Column, whole_characters: bool) -> Column:
         if not whole_characters:
             return offset
         near = F.sequence(offset, offset + 3 * direction)
-        return F.filter(near, lambda at: ~F.substring(data, at + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf")))[0]
+        return F.filter(
+            near, lambda at: ~F.substring(data, at + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+        )[0]
 
     def piece(number: Column) -> Column:
         start = F.coalesce(border(F.get(removed, number - 1).end, 1), F.lit(0))

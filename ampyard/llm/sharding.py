@@ -1,7 +1,7 @@
 """Shards of nearly equal size, by range partitioning on sampled splitters.
 
-Records are ordered by the hash of their group, which shuffles them and keeps each group together. Quantiles of
-a size-weighted sample cut that order into ranges, many per shard, whose sizes are then measured exactly. A
+Records are ordered by the hash of their group, which shuffles them and keeps each group together. Quantiles
+of a size-weighted sample cut that order into ranges, many per shard, whose sizes are then measured exactly. A
 range that is too full to fall on either side of a shard's border is subdivided by a sample of its own. So the
 samples decide how many passes it takes, but not how even the shards are.
 """
@@ -70,8 +70,8 @@ def assign_shards(
 
     place = large_literal(places, "array<struct<shard:int,first_slot:long>>")[F.col("range")]
     slot = place.first_slot + F.row_number().over(Window.partitionBy("range").orderBy("key")) - 1
-    row = F.struct("*").withField("shard", F.lit(0)).withField("slot", F.lit(0))
-    ranged = records.select(row.alias("row"), key.alias("key")).withColumn("range", _range_of(splitters))
+    keyed = records.select(F.struct("*").alias("row"), key.alias("key"))
+    ranged = keyed.withColumn("range", _range_of(splitters))
     placed = F.col("row").withField("shard", place.shard).withField("slot", F.col("slot"))
     return ranged.withColumn("slot", slot).select(placed.alias("row")).select("row.*")
 
@@ -89,9 +89,10 @@ def _choose_ranges(keys: DataFrame, n_shards: int, tolerance: float) -> tuple[li
     divided_groups: set[str] = set()
 
     def is_divisible(each: _Range) -> bool:
+        group = each.first[:_GROUP_DIGITS]
         if each.is_one_group and each.size > total / n_shards / 2:
-            divided_groups.add(each.first[:_GROUP_DIGITS])
-        return each.first != each.last and (not each.is_one_group or each.first[:_GROUP_DIGITS] in divided_groups)
+            divided_groups.add(group)
+        return each.first != each.last and (not each.is_one_group or group in divided_groups)
 
     def is_overfull(each: _Range) -> bool:
         start, end = each.size_before * n_shards, (each.size_before + each.size) * n_shards

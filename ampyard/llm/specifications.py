@@ -59,9 +59,9 @@ WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all(lower(text), '[^\s\v\x1c-\x1f\x85\pZ]+') AS words FROM documents
 ),
 grams AS MATERIALIZED (
-    SELECT DISTINCT doc_id,
-           unnest(list_transform(range(1, greatest(len(words) - 3, 2)), lambda n: array_to_string(words[n:n + 4], ' ')))
-               AS gram
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(1, greatest(len(words) - 3, 2)), lambda n: array_to_string(words[n:n + 4], ' ')
+    )) AS gram
     FROM split
     WHERE len(words) > 0
 ),
@@ -82,7 +82,8 @@ reached (doc_id, other) AS (
     SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id
 )
 SELECT doc_id, min(other) AS class_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = reached.doc_id) AS n_links, min(other) = doc_id AS kept
+       (SELECT count(*) FROM links WHERE links.doc_id = reached.doc_id) AS n_links,
+       min(other) = doc_id AS kept
 FROM reached
 GROUP BY doc_id
 """

@@ -47,7 +47,7 @@ def in_steps(batches: Iterable[Texts], limit: int, least_bytes: int = 0) -> Iter
 
 
 def release_memory() -> None:
-    """Return freed memory to the system. A worker outlives its task, and its allocators would keep the peak."""
+    """Return freed memory to the system. A worker outlives its task, and would otherwise keep its peak."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 

@@ -9,7 +9,7 @@ FILTER_WORDS = 1 << 21
 
 
 def possibly_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """All rows whose ``key`` is among the ``wanted`` ones, and a few others, without a shuffle of the rows."""
+    """All rows whose ``key`` is among the ``wanted`` ones, and a few others, without shuffling them."""
     return _probed(rows, wanted, key).where("passes").select(*rows.columns)
 
 

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 def text_of(column: str) -> Column:
     """A text column with null as the empty string, and U+FFFD for bytes that are not UTF-8."""
-    return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
 def utf8_of(column: str) -> Column:
     """The bytes of a text column; none for null."""
-    return F.coalesce(F.col(column), F.lit("")).cast("binary")
+    return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

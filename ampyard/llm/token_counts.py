@@ -78,17 +78,18 @@ class _Merges:
     """The merges of a tokenizer. Tokens are numbered as they come into being: bytes first, then by rank."""
 
     def __init__(self, spec: dict):
-        model, split = spec["model"], spec["pre_tokenizer"] or {}
+        model, split, added = spec["model"], spec["pre_tokenizer"] or {}, spec["added_tokens"]
         options = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
         if (
             (model["type"], split.get("type"), spec["normalizer"]) != ("BPE", "ByteLevel", None)
             or (split["add_prefix_space"], split.get("use_regex", True)) != (False, True)
             or any(model.get(option) for option in options)
-            or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in spec["added_tokens"])
+            or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
         ):
             raise ValueError("Prefix counts need a plain byte-level BPE without a normalizer.")
         others = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
-        number = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {chr(256 + n): b for n, b in enumerate(others)}
+        number = {chr(byte): byte for byte in _PRINTABLE_BYTES}
+        number |= {chr(point): byte for point, byte in enumerate(others, 256)}
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         for left, right in pairs:
             if left + right in number or left not in number or right not in number:
@@ -100,7 +101,7 @@ class _Merges:
         self.right_half = np.array([-1] * 256 + [number[right] for _, right in pairs])
         self.pairs = pd.Index([number[left] * self.never + number[right] for left, right in pairs])
         self.merged = {int(pair): token for token, pair in enumerate(self.pairs, 256)}
-        specials = sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)
+        specials = sorted((token["content"] for token in added), key=len, reverse=True)
         self.specials = re.compile("|".join(map(re.escape, specials)) or "(?!)")
 
     def count_changes(self, words: pa.Array) -> np.ndarray:
@@ -163,8 +164,8 @@ def _prefix_counts(texts: pa.Array, merges: _Merges) -> pa.Array:
     if not len(points):
         return arrays.list_array(np.empty(0, np.int32), offsets)
     strings = texts.to_pylist()
-    specials, contractions = (_matches(pattern, strings, offsets) for pattern in (merges.specials, _CONTRACTIONS))
-    starts, contractions, gaps = _split(points, np.concatenate([offsets, specials[:, 1]]), contractions)
+    specials, endings = _matches(merges.specials, strings, offsets), _matches(_CONTRACTIONS, strings, offsets)
+    starts, contractions, gaps = _split(points, np.concatenate([offsets, specials[:, 1]]), endings)
 
     byte_at = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
     changes = merges.count_changes(arrays.binary_array(data, byte_at[starts]))

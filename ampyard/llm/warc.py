@@ -242,7 +242,8 @@ def _fetch(entries: Iterable[dict]) -> Iterator[dict]:
         with _open(archive) as source:
             for member in members:
                 source.seek(member["offset"])
-                (record,) = parse_records(io.BytesIO(zlib.decompress(source.read(member["length"]), wbits=31)))
+                inflated = zlib.decompress(source.read(member["length"]), wbits=31)
+                (record,) = parse_records(io.BytesIO(inflated))
                 payload = record.payload
                 yield member | {
                     "record_type": record.fields.get("warc-type"),

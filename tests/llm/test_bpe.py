@@ -42,10 +42,18 @@ def test_every_row_is_encoded_whatever_its_other_columns(spark):
     assert bpe.encode(docs.limit(0), vocabulary, 10).collect() == []
 
 
+def test_a_word_that_is_a_token_needs_no_merges_that_lead_to_it(spark):
+    vocabulary = bpe.Vocabulary((*(bytes([byte]) for byte in range(256)), b"ab", "xéz".encode()))
+    encoded = bpe.encode(documents(spark, ["xéz", "abxéz"]), vocabulary, 0).collect()
+    assert [row.token_ids for row in encoded] == [[257], [256, *"xéz".encode()]]
+
+
 def test_unknown_ids_decode_to_nothing(spark):
     vocabulary, _ = load()
     ids = spark.createDataFrame([([64, None, -1, 10**6, 65],), (None,), ([],)], "ids array<int>")
-    assert [row[0] for row in ids.select(bpe.decode(F.col("ids"), vocabulary)).collect()] == [b"ab", None, b""]
+    assert [row[0] for row in ids.select(bpe.decode(F.col("ids"), vocabulary)).collect()] == [
+        b"ab", None, b""
+    ]
 
 
 def test_round_trip_job_runs_without_python_and_matches_the_library(spark, corpus_dir):
@@ -53,7 +61,9 @@ def test_round_trip_job_runs_without_python_and_matches_the_library(spark, corpu
     expected = []
     for doc_id, text in stored_texts(corpus_dir).items():
         ids = np.array(library.encode_ordinary(text), "<u4")
-        expected.append((doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in (ids, text.encode()))))
+        expected.append(
+            (doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in (ids, text.encode())))
+        )
     report = jobs.bpe_round_trip(spark, corpus_dir)
     assert sorted_rows(report) == sorted(expected)
     assert "EvalPython" not in report._jdf.queryExecution().executedPlan().toString()

@@ -17,7 +17,9 @@ def by_comparing_all(texts):
         common = len(grams[a] & grams[b])
         return common > 0 and 5 * common >= 4 * (len(grams[a]) + len(grams[b]) - common)
 
-    return [(n, first, links, n == first) for n, (first, links) in classes_of(range(len(texts)), linked).items()]
+    return [
+        (n, first, links, n == first) for n, (first, links) in classes_of(range(len(texts)), linked).items()
+    ]
 
 
 def edited(text, rng, n_edits):
@@ -60,8 +62,12 @@ def test_cliques_chains_copies_and_odd_texts(spark, block_docs):
 def test_null_and_shared_ids_repeated_rows_and_clashing_columns(spark):
     a, b, c = (prose(seed, 30) for seed in range(3))
     rows = [(None, a), (1, a), (1, a), (2, a), (3, b), (3, c), (4, None)]
-    docs = spark.createDataFrame([(*row, "x", 0) for row in rows], "doc_id long, text string, row string, kept int")
-    assert sorted_rows(jaccard_classes(docs)) == [(1, 1, 1, True), (2, 1, 1, False), (3, 3, 0, True), (4, 4, 0, True)]
+    docs = spark.createDataFrame(
+        [(*row, "x", 0) for row in rows], "doc_id long, text string, row string, kept int"
+    )
+    assert sorted_rows(jaccard_classes(docs)) == [
+        (1, 1, 1, True), (2, 1, 1, False), (3, 3, 0, True), (4, 4, 0, True)
+    ]
     left = drop_near_duplicates(docs)
     assert left.dtypes == docs.dtypes
     assert [row.doc_id for row in left.orderBy("doc_id").collect()] == [None, 1, 3, 4]

@@ -20,7 +20,9 @@ TRAINING = [(name, prose(seed, 200, letters)) for name, letters in ALPHABETS.ite
 @pytest.fixture(scope="module")
 def labelled(spark):
     odd = [(None, "unlabelled"), ("silent", None), ("silent", "123")]
-    return spark.createDataFrame([*TRAINING, *odd], "lang string, text string").withColumn("trigram", F.lit(0))
+    return spark.createDataFrame([*TRAINING, *odd], "lang string, text string").withColumn(
+        "trigram", F.lit(0)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -44,11 +46,15 @@ def test_scores_approximate_the_cosine_of_trigram_counts(spark, prototypes):
         counts = trigram_counts(text)
         product = sum(count * math.sqrt(learned[trigram]) for trigram, count in counts.items())
         assert (found.lang, found.n_letters) == (name, counts.total())
-        assert found.score == pytest.approx(product / math.hypot(*counts.values()) / learned.total() ** 0.5, abs=0.05)
+        assert found.score == pytest.approx(
+            product / math.hypot(*counts.values()) / learned.total() ** 0.5, abs=0.05
+        )
 
 
 def test_the_order_of_letters_matters(spark):
-    mirrored = language.train(spark.createDataFrame([("up", "abc"), ("down", "cba")], "lang string, text string"))
+    mirrored = language.train(
+        spark.createDataFrame([("up", "abc"), ("down", "cba")], "lang string, text string")
+    )
     assert [found.lang for found in identified(spark, mirrored, ["abc abc", "cba"])] == ["up", "down"]
 
 
@@ -84,7 +90,9 @@ def test_the_filter_drops_foreign_and_letterless_texts_but_not_short_ones(spark,
 
 
 def test_held_out_accuracy_of_the_language_job(spark, corpus_dir):
-    truth = {row["doc_id"]: row["lang"] for row in pq.read_table(f"{corpus_dir}/documents.parquet").to_pylist()}
+    truth = {
+        row["doc_id"]: row["lang"] for row in pq.read_table(f"{corpus_dir}/documents.parquet").to_pylist()
+    }
     found = jobs.document_languages(spark, corpus_dir).collect()
     assert {row.doc_id: row.held_out for row in found} == {n: zlib.crc32(b"%d" % n) % 3 == 1 for n in truth}
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) >= 0.97

@@ -48,7 +48,9 @@ def test_the_bounds_enclose_the_products_and_are_narrow(dimension):
 
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
-    rows = [(1, [1.0, 0.0]), (2, [-2.0, 1.0]), (2, [-2.0, 1.0]), (2, [5.0, 5.0]), (3, [1.0]), (None, [1.0, 1.0])]
+    rows = [
+        (1, [1.0, 0.0]), (2, [-2.0, 1.0]), (2, [-2.0, 1.0]), (2, [5.0, 5.0]), (3, [1.0]), (None, [1.0, 1.0])
+    ]
     frame = spark.createDataFrame([(*row, None) for row in [*rows, *enumerate(unusable, 10)]], VECTORS)
     assert sorted_rows(nearest_neighbours(frame, frame, 5)) == [(1, 1, 2, -2.0), (2, 1, 1, -2.0)]
     assert nearest_neighbours(frame, frame.limit(0), 5).collect() == []

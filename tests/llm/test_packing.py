@@ -21,7 +21,9 @@ def ids_of(row):
 def check_layout(pieces, texts, file, length):
     """The pieces fill the sequences without gaps, and spell out each document once."""
     library, position, spelled = Tokenizer.from_file(file), 0, defaultdict(list)
-    expected = {n: library.encode(text or "", add_special_tokens=False).ids + [2] for n, text in texts.items()}
+    expected = {
+        n: library.encode(text or "", add_special_tokens=False).ids + [2] for n, text in texts.items()
+    }
     for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
         assert (piece.sequence_id, piece.offset) == divmod(position, length)
         assert 0 < piece.length == len(ids_of(piece)) <= length - piece.offset
@@ -38,15 +40,27 @@ def test_odd_texts_are_laid_out_without_gaps(spark, name):
     check_layout(pieces.collect(), dict(enumerate(texts)), tokenizer_file(name), 100)
 
 
+def test_the_lexicon_may_start_afresh_at_any_time(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_BYTES_PER_STEP", 100)
+    monkeypatch.setattr(packing, "_LEXICON_BYTES", 1_000)
+    texts = [prose(seed, 20, "ab") for seed in range(200)]
+    pieces = packing.pack(documents(spark, texts), WORD_BPE, 64, 2)
+    check_layout(pieces.collect(), dict(enumerate(texts)), WORD_BPE, 64)
+
+
 def test_every_row_is_a_document_whatever_its_other_columns(spark):
     rows = [(None, None, "x"), (1, "a", None), (1, "a", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, offset string")
     pieces = packing.pack(docs, WORD_BPE, 8, 2).orderBy("offset").collect()
-    assert [(piece.doc_id, piece.offset, piece.length) for piece in pieces] == [(None, 0, 1), (1, 1, 2), (1, 3, 2)]
+    assert [(piece.doc_id, piece.offset, piece.length) for piece in pieces] == [
+        (None, 0, 1), (1, 1, 2), (1, 3, 2)
+    ]
     assert packing.assemble(packing.pack(docs.limit(0), WORD_BPE, 8, 2), 8).collect() == []
 
 
-@pytest.mark.parametrize("n_words, last_sequence", [(8, [320, 320, 320, 2]), (7, [320, 320, 2, 9, 9, 9, 9, 9])])
+@pytest.mark.parametrize(
+    "n_words, last_sequence", [(8, [320, 320, 320, 2]), (7, [320, 320, 2, 9, 9, 9, 9, 9])]
+)
 def test_a_short_sequence_is_padded_unless_it_is_a_power_of_two(spark, n_words, last_sequence):
     pieces = packing.pack(documents(spark, ["a a", "a " * n_words]), WORD_BPE, 8, 2)
     first, last = packing.assemble(pieces, 8, pad_id=9).orderBy("sequence_id").collect()

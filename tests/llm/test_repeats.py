@@ -38,7 +38,11 @@ def removed(frame):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"abcabcab", b"\0" * 9]), max_size=40), max_size=5))
+@given(
+    st.lists(
+        st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"abcabcab", b"\0" * 9]), max_size=40), max_size=5
+    )
+)
 def test_the_parse_sorts_every_window_exactly_once(texts):
     parsing, texts = Parsing(20), [b"".join(pieces) for pieces in texts]
     data, offsets = arrays.byte_buffer(pa.array(texts, pa.binary()))
@@ -113,7 +117,13 @@ def test_null_and_shared_ids_repeated_rows_and_clashing_columns(spark):
 def test_substring_job_matches_counting_every_window(spark, corpus_dir):
     texts = stored_texts(corpus_dir)
     expected = [
-        (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (
+            doc_id,
+            len(text.encode()),
+            len(text.encode()) - len(kept),
+            len(spans),
+            hashlib.sha256(kept).hexdigest(),
+        )
         for (doc_id, text), (spans, kept) in zip(texts.items(), by_counting_windows(texts.values(), 200))
     ]
     assert sorted_rows(jobs.repeated_substrings(spark, corpus_dir)) == sorted(expected)

@@ -58,7 +58,9 @@ def test_written_shards_hold_their_records_in_slot_order(spark, tmp_path):
 def test_shard_job(spark, corpus_dir):
     texts = {doc_id: text.encode() for doc_id, text in stored_texts(corpus_dir).items()}
     found = jobs.document_shards(spark, corpus_dir).collect()
-    assert sorted((row.doc_id, row["size"], row.text_crc32, row.law, row.grown_shard) for row in found) == sorted(
+    assert sorted(
+        (row.doc_id, row["size"], row.text_crc32, row.law, row.grown_shard) for row in found
+    ) == sorted(
         (doc_id, len(text) + 8, zlib.crc32(text), "bytes", None) for doc_id, text in texts.items()
     )
     sizes = shard_sizes(found)

@@ -1,11 +1,14 @@
 """The building blocks that the operators share."""
 
 import itertools
+import os
 import random
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from ampyard.llm.__main__ import main
+from ampyard.llm.support import bloom
 from ampyard.llm.support.components import connected_components, local_components
 from ampyard.llm.support.skew import salted_join
 from ampyard.llm.support.workspace import workspace
@@ -22,7 +25,9 @@ def test_components_of_a_path_a_star_and_a_random_graph(spark):
         *(tuple(rng.sample(nodes[400:], 2)) for _ in range(120)),
     }
     expected = classes_of(range(600), lambda a, b: (a, b) in edges or (b, a) in edges)
-    assert local_components(600, *np.array(list(edges)).T).tolist() == [first for first, _ in expected.values()]
+    assert local_components(600, *np.array(list(edges)).T).tolist() == [
+        first for first, _ in expected.values()
+    ]
     found = connected_components(spark.createDataFrame(list(edges), "node long, other long"))
     assert dict(found.collect()) == {node: first for node, (first, links) in expected.items() if links}
 
@@ -36,10 +41,27 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, settings):
     assert max(per_task) < 2 * 60_000 / 8
 
 
-def test_a_workspace_leaves_only_what_is_kept(spark, tmp_path):
+def test_a_workspace_leaves_only_what_is_kept(spark):
     with workspace(spark) as keep:
         passing = materialize(spark.range(3))
         kept = keep(passing.where("id > 0"))
         files = [path.removeprefix("file://") for path in passing.inputFiles()]
     assert kept.count() == 2
-    assert files and not any((tmp_path / path).exists() for path in files)
+    assert files and not any(map(os.path.exists, files))
+
+
+def test_a_bloom_filter_splits_rows_without_losing_a_wanted_one(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "FILTER_WORDS", 32)
+    rows, wanted = spark.range(10_000), spark.range(0, 10_000, 50)
+    passed, others = (
+        {row.id for row in side(rows, wanted, "id").collect()}
+        for side in (bloom.possibly_in, bloom.surely_not_in)
+    )
+    assert set(range(0, 10_000, 50)) < passed and len(passed) < 1_000
+    assert others == set(range(10_000)) - passed
+
+
+def test_the_command_line_runs_a_job(spark, settings, corpus_dir, tmp_path):
+    settings({"spark.sql.session.timeZone": "UTC"})
+    main(["embedding_neighbours", "--input", corpus_dir, "--result", str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).columns == ["query_id", "rank", "vec_id", "score"]

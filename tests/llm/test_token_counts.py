@@ -34,7 +34,9 @@ def test_very_long_texts_and_words(spark):
 def test_truncation_keeps_the_longest_prefix_that_fits(spark, budget):
     prefixes = F.col("prefix_tokens")
     answers = token_counts.with_prefix_counts(documents(spark, ODD_TEXTS), FILE).select(
-        "text", token_counts.truncate(F.col("text"), prefixes, budget), token_counts.tokens_in_prefix(prefixes, 9)
+        "text", token_counts.truncate(
+            F.col("text"), prefixes, budget
+        ), token_counts.tokens_in_prefix(prefixes, 9)
     )
     for text, truncated, in_nine_characters in answers.collect():
         fitting = [text[:n] for n in range(len(text) + 1) if count(text[:n]) <= budget] if text else [text]
@@ -44,7 +46,9 @@ def test_truncation_keeps_the_longest_prefix_that_fits(spark, budget):
 
 def test_every_row_is_counted_whatever_its_other_columns(spark):
     docs = spark.createDataFrame([(None, "a b", "x")] * 2, "doc_id long, text string, prefix_tokens string")
-    assert list(map(tuple, token_counts.with_prefix_counts(docs, FILE).collect())) == [(None, "a b", [1, 2, 2])] * 2
+    assert list(map(tuple, token_counts.with_prefix_counts(docs, FILE).collect())) == [
+        (None, "a b", [1, 2, 2])
+    ] * 2
     assert token_counts.with_prefix_counts(docs.limit(0), FILE).collect() == []
 
 
@@ -59,5 +63,7 @@ def test_budget_job_matches_the_library(spark, corpus_dir):
     assert sorted(row.doc_id for row in report) == sorted(texts)
     for row in report:
         text = texts[row.doc_id]
-        assert (row.n_bytes, row.n_tokens, row.over_limit) == (len(text.encode()), count(text), count(text) > 512)
+        assert (row.n_bytes, row.n_tokens, row.over_limit) == (
+            len(text.encode()), count(text), count(text) > 512
+        )
         assert count(text[: row.chars_within_limit]) <= 512

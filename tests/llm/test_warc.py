@@ -83,7 +83,9 @@ def test_each_record_becomes_a_member_at_its_indexed_offset(spark, tmp_path):
         "plain.warc": whole,
     }
     report = normalised(spark, tmp_path, sources)
-    assert {name: (row.n_records, row.error) for name, row in report.items()} == dict.fromkeys(sources, (4, None))
+    assert {name: (row.n_records, row.error) for name, row in report.items()} == dict.fromkeys(
+        sources, (4, None)
+    )
     archives = list((tmp_path / "out").glob("*.warc.gz"))
     assert len(archives) == 3
     for archive in archives:
@@ -120,4 +122,6 @@ def test_a_repeated_task_leaves_one_complete_archive(tmp_path):
 
 
 def test_archive_job_matches_its_sql(spark, corpus_dir):
-    assert sorted_rows(jobs.archive_pages(spark, corpus_dir)) == sql_rows(specifications.ARCHIVE_PAGES, corpus_dir)
+    assert sorted_rows(jobs.archive_pages(spark, corpus_dir)) == sql_rows(
+        specifications.ARCHIVE_PAGES, corpus_dir
+    )
