@@ -7,6 +7,7 @@ import os
 import pytest
 
 from ampyard.session import LIMIT_PREFIX, session_builder
+from ampyard.sources import storage
 from tests.support import awkward
 from tests.support.rows import write_folder
 
@@ -84,3 +85,11 @@ def settings(spark):
 def limits(settings):
     """Lowers task limits for one test, so that small data takes the paths meant for very large keys."""
     return lambda **values: settings({LIMIT_PREFIX + name: value for name, value in values.items()})
+
+
+@pytest.fixture
+def scratch_tables(monkeypatch, tmp_path_factory):
+    """Gives one test a shared folder of its own, and lists what the library has left there."""
+    shared = tmp_path_factory.mktemp("shared")
+    monkeypatch.setattr(storage, "shared_folder", lambda spark: str(shared))
+    return lambda: list((shared / "ampyard").iterdir())

@@ -47,7 +47,9 @@ def every_quarter_hour(saved_at: datetime, reports: list[dict], updates: list[di
     """From the first message until four ticks after the last."""
     messages = [row for row in reports if row["car_id"]] + updates
     quarters = sorted(max(saved_at, quarter_of(row["arrived_at"])) for row in messages)
-    return quarters and [quarters[0] + n * QUARTER for n in range((quarters[-1] - quarters[0]) // QUARTER + 5)]
+    return quarters and [
+        quarters[0] + n * QUARTER for n in range((quarters[-1] - quarters[0]) // QUARTER + 5)
+    ]
 
 
 class Controller:

@@ -217,7 +217,9 @@ def check_relaxed_tick(spark, folder, output):
     result = control.charging_control_tick_relaxed(spark, folder, output)
     rows, exact = rows_of(result), rows_of(control.plan_tick_learning(spark, folder))
     plans = [
-        row | {"station_id": row["plan_station_id"], "slots": row["reserved_slots"]} for row in rows if row["replanned"]
+        row | {
+            "station_id": row["plan_station_id"], "slots": row["reserved_slots"]
+        } for row in rows if row["replanned"]
     ]
     assert choices_in(plans) == choices_in(exact)
     *_, plain = cost_of_bookings(plans, folder)
@@ -239,7 +241,9 @@ def check_relaxed_tick(spark, folder, output):
     large = [{fleet_id} for fleet_id in clock if len(plain.cars[fleet_id]) >= 1_000]
     for fleets in [set(clock), *large]:
         (booked, cost, _), (exact_booked, exact_cost, _) = (
-            cost_of_bookings([row for row in some if row["fleet_id"] in fleets], folder) for some in (plans, exact)
+            cost_of_bookings([row for row in some if row["fleet_id"] in fleets], folder) for some in (
+                plans, exact
+            )
         )
         assert booked >= 0.95 * exact_booked and cost / booked <= 1.05 * exact_cost / exact_booked
     learned = {(row["car_id"], row["action"]) for row in read_rows(output / "tick", "q_values")}
@@ -261,7 +265,9 @@ def test_learners_in_districts_choose_among_their_whole_fleets_stations(spark, f
 def test_ruling_out_neighbourhoods_changes_no_command(spark, folder_of, monkeypatch):
     tables = city(stations=150, cars=1_200, crowding=0.3)
     for number, station in enumerate(tables["stations"]):
-        station.update(x=station["x"] // 2, y=station["y"] // 2, base_price=40.0 + number % 2, capacity=number % 3)
+        station.update(
+            x=station["x"] // 2, y=station["y"] // 2, base_price=40.0 + number % 2, capacity=number % 3
+        )
     for car in tables["car_states"][::2]:
         car.update(car_group="heuristic", x=car["x"] // 1, y=car["y"] // 1)
     folder = folder_of(**tables)

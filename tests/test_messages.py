@@ -2,7 +2,6 @@
 
 import json
 from collections import Counter
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from ampyard.functions.json import is_json_object
 from ampyard.operators import outbox
 from ampyard.plans import board, control, intake
-from ampyard.sources import messages, storage
+from ampyard.sources import messages
 from tests.support.one_by_one import Controller
 from tests.support.rows import assert_same_rows, grouped, pick, read_rows, rows_of
 
@@ -130,7 +129,9 @@ def test_a_large_status_is_split_without_loss_or_double_counting(spark, awkward_
 
 
 def test_a_station_entry_that_is_a_string_gives_nulls(spark, folder_of):
-    entries = {"object": {"current_price": 7.5}, "string": '{"current_price": 7.0}', "list": [{"capacity": 2}]}
+    entries = {
+        "object": {"current_price": 7.5}, "string": '{"current_price": 7.0}', "list": [{"capacity": 2}]
+    }
     message = {"seq": 1, "fleet_id": 1, "topic": "energy_data", "payload": json.dumps({"stations": entries})}
     rows = rows_of(intake.ingest_prices(spark, folder_of(topic_messages=[message])))
     assert {row["station_id"]: (row["current_price"], row["capacity"]) for row in rows} == {
@@ -140,8 +141,6 @@ def test_a_station_entry_that_is_a_string_gives_nulls(spark, folder_of):
     }
 
 
-def test_intake_called_from_python_leaves_no_scratch_table(spark, awkward_dir, tmp_path):
-    shared = Path(storage.shared_folder(spark).removeprefix("file:"))
-    before = set(shared.glob("ampyard/*"))
+def test_intake_called_from_python_leaves_no_scratch_table(spark, awkward_dir, tmp_path, scratch_tables):
     assert intake.topic_intake(spark, awkward_dir, tmp_path).count()
-    assert set(shared.glob("ampyard/*")) == before
+    assert not scratch_tables()

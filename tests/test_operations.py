@@ -13,17 +13,17 @@ from tests.support.rows import assert_same_rows, query, read_rows
 JOBS = catalog.jobs()
 
 
-def test_the_command_line_runs_a_job_and_leaves_no_scratch_tables(spark, awkward_dir, tmp_path, settings):
+def test_the_command_line_runs_a_job_and_leaves_no_scratch_tables(
+    spark, awkward_dir, tmp_path, settings, scratch_tables
+):
     settings({"spark.sql.session.timeZone": "UTC"})
-    shared = Path(storage.shared_folder(spark).removeprefix("file:"))
-    before = set(shared.glob("ampyard/*"))
     folders = ["--output", str(tmp_path), "--result", str(tmp_path / "result.parquet")]
     cli.main(["price_upsert", "--input", awkward_dir, *folders])
     assert_same_rows(
         read_rows(tmp_path, "result"), query(awkward_dir, catalog.specifications()["price_upsert"])
     )
     assert read_rows(tmp_path, "station_prices")
-    assert set(shared.glob("ampyard/*")) == before
+    assert not scratch_tables()
 
 
 @pytest.mark.parametrize("name", [None, *JOBS])

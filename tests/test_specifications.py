@@ -4,6 +4,7 @@ import io
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from ampyard import catalog
 from tests.support.rows import assert_same_rows, query
@@ -30,19 +31,23 @@ SPLITTING = [
     "priority_buckets",
     "replan_queue",
     "routing_matrix",
-    "stream_charging_switches",
-    "stream_occupancy",
 ]
 
 
 def check(spark, folder, name):
-    result, expected = JOBS[name](spark, folder), query(folder, SPECIFICATIONS[name])
+    """Compare a job with its SQL, and inspect the plans of its result and of every frame that it writes."""
+    written, writer_of = [], DataFrame.write.fget
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(lambda frame: written.append(frame) or writer_of(frame)))
+        result = JOBS[name](spark, folder)
+    expected = query(folder, SPECIFICATIONS[name])
     assert expected, "The data set does not exercise this job."
     assert result.columns == list(expected[0])
     assert_same_rows(result, expected)
-    with redirect_stdout(io.StringIO()) as plan:
-        result.explain()
-    assert not [step for step in UNSCALABLE_STEPS if step in plan.getvalue()]
+    with redirect_stdout(io.StringIO()) as plans:
+        for frame in (*written, result):
+            frame.explain()
+    assert not [step for step in UNSCALABLE_STEPS if step in plans.getvalue()]
 
 
 @pytest.mark.parametrize("name", SPECIFICATIONS)

@@ -157,10 +157,14 @@ def passed_by_all_logs(logs: GrowingLogs, rows: list[dict], grace_ticks: int = 0
     """The rows of the ticks that each of their own fleet's logs has left behind, as delivered so far."""
     delivered = [grouped(read_rows(logs.folder, log), "fleet_id") for log in logs.rows]
     newest = {
-        fleet_id: min(max((row["arrived_at"] for row in log[fleet_id]), default=datetime.min) for log in delivered)
+        fleet_id: min(
+            max((row["arrived_at"] for row in log[fleet_id]), default=datetime.min) for log in delivered
+        )
         for fleet_id in grouped(rows, "fleet_id")
     }
-    return [row for row in rows if row["tick_start"] + grace_ticks * QUARTER < quarter_of(newest[row["fleet_id"]])]
+    return [
+        row for row in rows if row["tick_start"] + grace_ticks * QUARTER < quarter_of(newest[row["fleet_id"]])
+    ]
 
 
 def everything_sent(spark, output: Path) -> list[dict]:
@@ -173,15 +177,22 @@ def test_lagging_fleets_and_logs_publish_what_one_batch_does(spark, awkward_dir,
     logs, output = GrowingLogs(awkward_dir, tmp_path / "in", LOGS[name]), tmp_path / "out"
     cuts = {1: datetime(2024, 3, 1, 17, 22), 2: datetime(2024, 3, 4, 0, 7), 5: datetime(2024, 3, 1, 3, 7)}
     lag = {"price_updates": timedelta(minutes=30)}
-    logs.deliver(lambda log, row: row["arrived_at"] + lag.get(log, timedelta()) < cuts.get(row["fleet_id"], datetime.max))
+    logs.deliver(
+        lambda log,
+        row: row["arrived_at"] + lag.get(log, timedelta()) < cuts.get(row["fleet_id"], datetime.max),
+    )
     so_far = rows_of(JOBS[name](spark, str(logs.folder), output, options=StreamOptions(input_complete=False)))
     assert 0 < len(so_far) < len(at_once)
     assert_same_rows(so_far, passed_by_all_logs(logs, at_once))
 
     logs.deliver_until(datetime.max)
-    assert_same_rows(JOBS[name](spark, str(logs.folder), output, options=StreamOptions(files_per_batch=1)), at_once)
+    assert_same_rows(
+        JOBS[name](spark, str(logs.folder), output, options=StreamOptions(files_per_batch=1)), at_once
+    )
     sent, expected = everything_sent(spark, output), everything_sent(spark, tmp_path / "at_once")
-    assert_same_rows(*[[row | {"payload": json.loads(row["payload"])} for row in rows] for rows in (sent, expected)], 2e-3)
+    assert_same_rows(
+        *[[row | {"payload": json.loads(row["payload"])} for row in rows] for rows in (sent, expected)], 2e-3
+    )
 
 
 @pytest.mark.parametrize(
@@ -307,7 +318,9 @@ def test_a_new_controller_goes_on_from_the_saved_state_of_another(
     tables = {name: read_rows(awkward_dir, name) for name in INPUT_TABLES}
     logs = LOGS["charging_control_stream"]
     early = {
-        log: [row for row in tables[log] if row["arrived_at"] < cuts.get(row["fleet_id"], datetime.min)] for log in logs
+        log: [
+            row for row in tables[log] if row["arrived_at"] < cuts.get(row["fleet_id"], datetime.min)
+        ] for log in logs
     }
     controller_state_handover(spark, folder_of(**tables | early), tmp_path / "first")
 
@@ -316,7 +329,9 @@ def test_a_new_controller_goes_on_from_the_saved_state_of_another(
         write_rows(saved / f"{log}.parquet", log, tables[log])
     final_state = controller_state_handover(spark, str(saved), tmp_path / "second")
     assert_same_rows(final_state, in_one_batch("controller_state_handover"))
-    commands = [row for run in ("first", "second") for row in rows_of(read_output(spark, tmp_path / run, "commands"))]
+    commands = [
+        row for run in ("first", "second") for row in rows_of(read_output(spark, tmp_path / run, "commands"))
+    ]
     expected = in_one_batch("charging_control_stream")
     assert_same_rows(pick(commands, *expected[0]), expected)
 
