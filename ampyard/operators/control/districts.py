@@ -40,7 +40,8 @@ def plan_relaxed(state: FleetState, strategy: Strategy) -> DataFrame:
         raise ValueError(f"Districts of under {LEAST_DISTRICT_STATIONS} stations make plans over 5% dearer.")
     queue = materialize(replanning_cars(state, strategy).drop("car_group"))
     released = replace(state, bookings=materialize(state.bookings.join(queue, "car_id", "left_anti")))
-    waiting = queue.where("slots_needed > 0 AND NOT learner").withColumn("chosen_id", F.lit(None).cast("string"))
+    undecided = F.lit(None).cast("string")
+    waiting = queue.where("slots_needed > 0 AND NOT learner").withColumn("chosen_id", undecided)
     if not strategy.learning:
         return with_outcomes(queue, _book_in_waves(waiting, released, limits))
 
@@ -62,7 +63,8 @@ def _book_in_waves(cars: DataFrame, state: FleetState, limits: Limits) -> DataFr
             return union_all(*waves)
 
         dealt = _deal(placeable, boards, len(waves), limits)
-        waves.append(materialize(take_turns(*dealt, COST_RULE_ONLY, ["fleet_id", "district"]).where("settled")))
+        turns = take_turns(*dealt, COST_RULE_ONLY, ["fleet_id", "district"])
+        waves.append(materialize(turns.where("settled")))
         bookings = bookings.unionByName(planned_slots(waves[-1].withColumnRenamed("slots", "reserved_slots")))
         waiting = placeable.join(waves[-1], "car_id", "left_anti").select(*waiting.columns)
         _log.info("Planned wave %d of the districts.", len(waves))

@@ -89,7 +89,7 @@ def encode_states(state: FleetState) -> DataFrame:
 
 
 def choose_stations(cars: DataFrame, state: FleetState, seed: int) -> DataFrame:
-    """The ``choice`` of each of some learners, who all see the same board, and the ``option`` it stands for."""
+    """The ``choice`` of some learners, who all see the same board, and the ``option`` it stands for."""
     seeing = _with_options(state.car_states.join(cars, "car_id", "left_semi"), state)
     tables = state.q_values.groupBy("car_id", "state_key").agg(policy.action_values().alias("values"))
     steps, values = fill(F.col("steps"), 0), fill(F.col("values"), F.array_repeat(F.lit(0.0), ACTIONS))

@@ -155,8 +155,8 @@ def _demand(cars: DataFrame, outlooks: DataFrame) -> DataFrame:
 
 
 def _own_schedules(demand: DataFrame) -> DataFrame:
-    schema = """fleet_id bigint, hours_needed int, sessions int, at_once boolean, feasible boolean, cars bigint,
-        offsets array<int>"""
+    schema = """fleet_id bigint, hours_needed int, sessions int, at_once boolean, feasible boolean,
+        cars bigint, offsets array<int>"""
     return fold_sorted(demand.where("feasible"), ["fleet_id"], ["feasible"], _solve_each, schema)
 
 
@@ -230,7 +230,7 @@ def fleet_schedules(car_states: DataFrame, outlooks: DataFrame, all_or_nothing:
 
 
 def _solve_jointly(slices: Iterator[Rows]) -> Iterator[Rows]:
-    """Whether a fleet is overloaded, and else for each need which places among its cars follow which hours."""
+    """Whether a fleet is overloaded, and else which places among each need's cars follow which hours."""
     for capacity, rows in whole_stages(slices, "capacity"):
         prices, feasible = rows["prices"][0], rows["feasible"]
         free = np.full(len(prices), capacity)

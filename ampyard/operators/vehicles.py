@@ -146,7 +146,8 @@ def commanded_vehicles(car_states: DataFrame, digest: DataFrame) -> DataFrame:
 
 def fleet_clocks(charging_commands: DataFrame) -> DataFrame:
     """The slot and weekday that each fleet was last told. This too works on a stream."""
-    return charging_commands.groupBy("fleet_id").agg(*[latest_known(name).alias(name) for name in INITIAL_CLOCK])
+    told = [latest_known(name).alias(name) for name in INITIAL_CLOCK]
+    return charging_commands.groupBy("fleet_id").agg(*told)
 
 
 def with_fleet_clock(vehicles: DataFrame, clocks: DataFrame) -> DataFrame:

@@ -76,8 +76,8 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None, bytes_per_batch: int
 ) -> DataFrame:
     """A log as a stream, which picks up the files that are added to its folder."""
-    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", bytes_per_batch)
-    reader = spark.readStream.schema(SCHEMAS[name]).option(*limit)
+    limit = "maxFilesPerTrigger" if files_per_batch else "maxBytesPerTrigger"
+    reader = spark.readStream.schema(SCHEMAS[name]).option(limit, files_per_batch or bytes_per_batch)
     path = table_path(folder, name)
     if not storage.is_folder(spark, path):
         # The file source refuses the path of a single file, but takes a pattern that matches it.

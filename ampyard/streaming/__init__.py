@@ -5,6 +5,7 @@ result. Its state is in Spark's state store. The tables under ``output`` are onl
 ``runner.read_output`` reads them. Started again with the same ``output`` and ``checkpoint``, a job goes on
 where it stopped. No result depends on batch sizes, restarts or repeated deliveries.
 
-The jobs are in ``controller``, ``stations``, ``monitor`` and ``cars``. They share ``runner`` (queries and
-clock), ``ordered`` (state that depends on the order of events) and ``sinks`` (idempotent writes).
+The jobs are in ``controller``, ``stations``, ``monitor`` and ``cars``, and their larger streams in
+``live_*``. They share ``runner`` (queries and clock), ``ordered`` (state that depends on the order of events)
+and ``sinks`` (idempotent writes).
 """

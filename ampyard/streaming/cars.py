@@ -182,7 +182,8 @@ class _RunningCount(Fold):
 class _Switches(Fold):
     """The commands that change whether a car is charging."""
 
-    schema = "seq long, ts timestamp_ntz, reason string, charging boolean, held_commands long, flapping boolean"
+    schema = """seq long, ts timestamp_ntz, reason string, charging boolean, held_commands long,
+        flapping boolean"""
 
     def apply(self, state: dict, events: list[Event], through: int) -> Iterator[dict]:
         for command in events:

@@ -77,12 +77,12 @@ class _Presence(Fold):
                 highest[station_id] = max(mark["seq"], highest.get(station_id, mark["seq"]))
                 deltas.update(whereabouts(highest))
                 capacities[station_id] = mark["capacity"]
-            changes = [(station, capacities[station], delta) for station, delta in sorted(deltas.items()) if delta]
+            changes = [(name, capacities[name], delta) for name, delta in sorted(deltas.items()) if delta]
             yield {"tick": tick, "changes": changes}
 
 
 class _Use(TickFold):
-    """Counts a fleet's cars per station, its ticks per hour of the day, and each station's peaks among them."""
+    """Counts a fleet's cars per station, its ticks per hour, and each station's peaks among them."""
 
     ids = ("tick", "shard", "seq")
     logs = ("commands",)
@@ -111,4 +111,4 @@ class _Use(TickFold):
                 use = {"active_chargers": station["cars"], "peak_counts": list(station["peaks"])}
                 rows[station_id] = rows.get(station_id, {}) | use
             yield {"tick": tick, "total_counts": list(totals)}
-            yield from (rows[station_id] | {"tick": tick, "station_id": station_id} for station_id in sorted(rows))
+            yield from (rows[name] | {"tick": tick, "station_id": name} for name in sorted(rows))

@@ -40,6 +40,8 @@ _log = logging.getLogger(__name__)
 Sink = Callable[[DataFrame, int], None]
 """Takes a batch's new or updated rows, and the version to write them under."""
 
+Queries = dict[str, tuple[DataFrame, Sink]]
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -122,7 +124,8 @@ class StreamJob:
 
     def publish(self, version: int, messages: DataFrame, rows_by_table: dict[Table, DataFrame]) -> None:
         """Write the table ``messages`` with some others, then send. A repeated batch sends the same again."""
-        stored, *_ = self.write(version, {self.table("messages", "fleet_id", "tick_start"): messages} | rows_by_table)
+        outbox = self.table("messages", "fleet_id", "tick_start")
+        stored, *_ = self.write(version, {outbox: messages} | rows_by_table)
         if self.options.kafka:
             self.options.kafka.send(stored)
 
@@ -147,12 +150,12 @@ class StreamJob:
             self._close_ticks(END_OF_INPUT)
             self._catch_up(queries)
 
-    def _catch_up(self, queries: dict[str, tuple[DataFrame, Sink]]) -> None:
+    def _catch_up(self, queries: Queries) -> None:
         with self._started(queries, availableNow=True) as running:
             for query in running:
                 query.awaitTermination()
 
-    def _follow(self, queries: dict[str, tuple[DataFrame, Sink]]) -> None:
+    def _follow(self, queries: Queries) -> None:
         options, began, closed = self.options, time.time(), None
         start = options.clock_start.replace(tzinfo=UTC).timestamp() if options.clock_start else began
         with self._started(queries, processingTime=options.interval) as running:
@@ -167,13 +170,14 @@ class StreamJob:
         marks.write.mode("append").parquet(f"{self.output}/clock")
 
     @contextmanager
-    def _started(self, queries: dict[str, tuple[DataFrame, Sink]], **trigger) -> Iterator[list[StreamingQuery]]:
+    def _started(self, queries: Queries, **trigger) -> Iterator[list[StreamingQuery]]:
         with ExitStack() as stack:
             running = []
             with _default_settings(self.spark, STATE_STORE_DEFAULTS):
                 for name, (stream, sink) in queries.items():
                     writer = stream.writeStream.outputMode("update").foreachBatch(self._once_into(sink))
-                    running.append(writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoint}/{name}"))
+                    checkpoint = f"{self.checkpoint}/{name}"
+                    running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
                     stack.callback(running[-1].stop)
             yield running
 
@@ -187,7 +191,7 @@ class StreamJob:
 
         return on_batch
 
-    def _check_locations(self, queries: dict[str, object]) -> None:
+    def _check_locations(self, queries: Queries) -> None:
         """Tables and checkpoint count batches together; one without the other would skip or lose input."""
         has_tables = storage.exists(self.spark, _table_folder(self.output, ""))
         started, committed = (

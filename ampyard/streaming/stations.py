@@ -84,7 +84,8 @@ def stream_hourly_profile(
     profile = job.table("profile", "station_id", "hour_of_day")
 
     def upsert_hours(counts: DataFrame, version: int) -> None:
-        profile.write(job.result(pricing.with_learned_price(counts.join(stations, "station_id")), PROFILE), version)
+        priced = pricing.with_learned_price(counts.join(stations, "station_id"))
+        profile.write(job.result(priced, PROFILE), version)
 
     readings = pricing.observations(job.stream("price_updates"), stations)
     job.run(hours=(pricing.hourly_counts(readings), upsert_hours))
