@@ -26,6 +26,7 @@ from ampyard.sources.storage import materialize
 LEXICON_WORDS = 1 << 19
 LEXICON_WORD_BYTES = 32
 
+_LEVELS_PER_DOUBLING = 64
 _RANK_BUCKETS = 32_749
 _ID_BITS, _PLACE_BITS = 24, 6
 _NO_RANK = (1 << _ID_BITS) - 1
@@ -199,11 +200,15 @@ class _Lexicon:
         """Count the distinct values of ``word`` and encode the most frequent, each once."""
         spark, word, ids = occurrences.sparkSession, F.col("word"), F.col("ids")
         counts = occurrences.where(F.octet_length(word) <= LEXICON_WORD_BYTES).groupBy(word).count()
-        frequent = counts.where(F.col("count") > 1).orderBy(F.desc("count"), word).limit(self._n_words)
+        # Levels of frequency, with ties spread by hash, find the top words without sorting them in one task.
+        level = F.floor(_LEVELS_PER_DOUBLING * F.log2(F.col("count") + F.pmod(F.xxhash64(word), 1024) / 1024))
         with workspace(spark) as keep:
-            spread = frequent.repartition(spark.sparkContext.defaultParallelism)
+            recurring = materialize(counts.where(F.col("count") > 1).select(word, level.alias("level")))
+            histogram = sorted(recurring.groupBy("level").count().collect(), reverse=True)
+            frequent = recurring.where(_among_the_top(histogram, self._n_words))
+            spread = frequent.repartition(spark.sparkContext.defaultParallelism, word)
             encoded = materialize(spread.withColumn("ids", encode_word(word)))
-            common = encoded.orderBy(F.desc("count"), word).limit(self._n_common)
+            common = encoded.where(_among_the_top(histogram, self._n_common))
             maps = self._table("common", common, F.map_from_entries(F.collect_list(F.struct(word, ids))))
             entry = F.concat(self._key(word), F.array_join(ids.cast("array<string>"), ","))
             strings = self._table("other", encoded, F.array_join(F.collect_list(entry), ""))
@@ -233,6 +238,13 @@ class _Lexicon:
         return buckets.agg(in_order.content.alias(name))
 
 
+def _among_the_top(histogram: list[tuple[int, int]], n_words: int) -> Column:
+    """Whether ``level`` is one of the highest, which together hold ``n_words`` at most."""
+    totals = itertools.accumulate(count for _, count in histogram)
+    first_beyond = next((level for (level, _), total in zip(histogram, totals) if total > n_words), 0)
+    return F.col("level") > first_beyond
+
+
 @cache
 def _split_pattern() -> str:
     """The byte-level split pattern in Java's syntax, with the letters and digits that tiktoken knows.
