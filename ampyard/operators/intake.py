@@ -58,7 +58,7 @@ def station_price_rows(topic_messages: DataFrame, stations: DataFrame) -> DataFr
     )
 
 
-def verdict(sender: Column, kind: Column, price: Column, stations: Column) -> tuple[Column, Column]:
+def error_and_use(sender: Column, kind: Column, price: Column, stations: Column) -> tuple[Column, Column]:
     """Whether a message is in error, and whether it is used, given ``readable`` and some of its fields.
 
     ``sender`` is a report's id as a variant, since an id of any type will do here.
@@ -74,7 +74,7 @@ def topic_counts(topic_messages: DataFrame) -> DataFrame:
     """Per fleet and topic: messages received, used and in error, and the newest one in error."""
     envelope = "id variant, type string, current_price double, stations map<string, int>"
     parsed = messages.with_fields(messages.with_readable(topic_messages), envelope)
-    judged = verdict(*map(F.col, ("id", "type", "current_price", "stations")))
+    judged = error_and_use(*map(F.col, ("id", "type", "current_price", "stations")))
     error = F.col("error")
     verdicts = parsed.withColumns(dict(zip(("error", "used"), judged))).select(
         "seq", "fleet_id", "topic", error, "used", F.when(error, F.col("payload")).alias("payload")

@@ -21,6 +21,7 @@ from ampyard.operators.primitives.keyed import (
     first_per_key,
     highest,
     latest_rows,
+    tiled_join,
     total,
     union_all,
     with_earlier,
@@ -118,7 +119,7 @@ def tick_prices(use: DataFrame, stations: DataFrame) -> DataFrame:
     hour = hour_of_slot(slot_of(F.col("tick")))
     peaks_now = prices.is_peak(F.col("active_chargers"), F.col("capacity")).cast("int")
     return (
-        ticks.join(settings, "fleet_id")
+        tiled_join(ticks, settings, ["fleet_id"])
         .join(use.where(~is_tick).drop("fleet_id", "total_counts"), ["station_id", "tick"], "left")
         .withColumns(unused)
         .withColumns(_blend(F.get("peak_counts", hour) - peaks_now, F.get("total_counts", hour) - 1))

@@ -74,7 +74,7 @@ def _parsed(raw: DataFrame) -> DataFrame:
     )
     price, command = F.col("price"), F.col("command")
     is_status = command.type.eqNullSafe(messages.STATUS_TYPE)
-    error, used = intake.verdict(F.col("report.id"), price.type, price.current_price, price.stations)
+    error, used = intake.error_and_use(F.col("report.id"), price.type, price.current_price, price.stations)
     return (
         messages.with_readable(raw)
         .select("*", F.inline(F.array(bodies)))
