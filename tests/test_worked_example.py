@@ -32,6 +32,7 @@ STATUS = {
     "reservation_counts": {"49": 2},
     "projected_prices": list(range(96)),
     "reservation_counts_per_station": {"A": {"49": 2, "50": None}},
+    "q_agent_stats": {"agent_count": 1, "steps": 2, "per_car": {A: {"epsilon": 0.75, "steps": 2}}},
     "group_metrics": {"ai": {"charge_count": 2, "avg_cost_eur": 0.25, "avg_soc": 0.5, "car_count": 4}},
 }
 PROFILE = {"12": {"peak_count": 1, "total_count": 4}}
@@ -175,6 +176,38 @@ WORKED = {
         "true",
         [("heuristic", 1, at(-675), 0, 0, 0.0, 0.0, ["B"], [1]), ("ai", 1, at(20), 2, 0, 0.25, 50.0, [], [])],
     ),
+    "policy_state": ("true", [(A, ["A", "B"], [1, 2, 2, 0, 1, 1, 2, 1, 0, 1, 1, 1, 1])]),
+    "reward_history": ("true", [(A, 5, 1, -2.0, True), (A, 1, 2, 10.0, True)]),
+    "reported_agent_stats": ("true", [(A, 5, 0.75, 2, None, None)]),
+    "reported_agent_summary": ("true", [(5, 1, 2, None, None)]),
+    "price_components_latest": ("true", [(6, "16:00", 44.0, 0, None, None, None)]),
+    "price_history": ("seq = 4", [("A", -1, 4, "12:00", 64.0, 0)]),
+    "fleet_price_history": ("true", [(-1, 3, "15:45", 44.0, 0), (0, 6, "16:00", 44.0, 0)]),
+    "station_latest": ("true", [("A", 6, 44.0, *[None] * 5, 0), ("B", None, 50.0, *[None] * 5, 0)]),
+    "urgent_cars": ("true", [("heuristic", 1, H, 0.1, "A", 2), ("ai", 1, A, 0.4, "A", 2)]),
+    "routing_matrix": (
+        "policy = 'heuristic'",
+        [
+            ("heuristic", 1, H, "A", 0.08, 0.132, 0.212, False, True),
+            ("heuristic", 1, H, "B", 0.0, 0.165, 0.165, True, False),
+        ],
+    ),
+    "schedule_audit": ("NOT emergency_ok", [(H, 8.75, False, True, 1, True, False, 0, False)]),
+    "slot_board": ("is_full", [("A", 49, "12:15", 2, 72.0, True), ("B", 48, "12:00", 1, 90.0, True)]),
+    "slot_load": ("slot_idx > 47", [("A", 48, 1, 1, 0, 50, "mid"), ("A", 49, 2, 2, 0, 100, "high")]),
+    "slot_offers": ("slots_needed = 2", [("A", 2, [50, 51], True, 0.132), ("B", 2, [49, 50], True, 0.165)]),
+    "slot_trend": (
+        "station_id = 'A' AND slot_idx BETWEEN 47 AND 49",
+        [("A", 47, 0, 1.5, "rising"), ("A", 48, 1, 1.0, "stable"), ("A", 49, 2, 0.0, "falling")],
+    ),
+    "station_cards": (
+        "policy = 'ai'",
+        [("A", "ai", 65.0, "high", 1, 50, "mid"), ("B", "ai", 30.0, "low", 0, 0, "empty")],
+    ),
+    "fleet_status": ("plugged_in", [(A, 0.9, "high", 54.0, True, "CHARGING", "reserved", "A")]),
+    "map_stations": ("active_chargers > 0", [("A", None, 0.0, 0.0, 2, 65.0, "high", 2, "high")]),
+    "ingest_commands": ("true", [(4, None, H, None, START, "B", *[None] * 4, "Emergency", *[None] * 5)]),
+    "ingest_telemetry": ("true", [(1, None, H, None, 0.25, *[None] * 8)]),
     "fleet_monitor_stream": ("true", [(H, 0.25, False, "B", [], "EMERGENCY")]),
     "fleet_outlook_stream": ("slot_idx = 49", [(49, 5, 2, 49.0, 3, 1, 4, [49.0])]),
     "price_relay_stream": (
