@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import itertools
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -27,7 +28,7 @@ LEXICON_WORDS = 1 << 19
 LEXICON_WORD_BYTES = 32
 
 _LEVELS_PER_DOUBLING = 64
-_RANK_BUCKETS = 32_749
+_SCATTER = 40_503
 _ID_BITS, _PLACE_BITS = 24, 6
 _NO_RANK = (1 << _ID_BITS) - 1
 
@@ -99,27 +100,27 @@ def little_endian(token_ids: Column, vocabulary: Vocabulary) -> Column:
 def _word_encoder(vocabulary: Vocabulary) -> Callable[[Column], Column]:
     """A function from a word to its ids.
 
-    Spark searches a map entry by entry, so the rank map is an array of small maps, by the remainder of a
-    pair.
+    Spark searches a map entry by entry, so the rank map is an array of small maps, by a hash of the pair.
+    There are more of them than ids, so within one the left id tells the pairs apart.
     """
-    size, byte_ids, whole_words = len(vocabulary.tokens), [0] * 256, {}
-    buckets: list[dict[int, int]] = [{} for _ in range(_RANK_BUCKETS)]
+    n_buckets, byte_ids, whole_words = 1 << len(vocabulary.tokens).bit_length(), [0] * 256, {}
+    buckets: dict[int, dict[int, int]] = defaultdict(dict)
     for rank, pieces in vocabulary.last_pieces():
         token = vocabulary.tokens[rank]
         if len(pieces) == 1:
             byte_ids[token[0]] = rank
         elif len(pieces) == 2:
-            key, bucket = divmod(pieces[0] * size + pieces[1], _RANK_BUCKETS)
-            buckets[bucket][key] = rank
+            left, right = pieces
+            buckets[(left * _SCATTER ^ right) % n_buckets][left] = rank
         elif pieces:
             whole_words[token.decode("latin-1")] = [rank]
-    rank_map = large_literal(buckets, "array<map<string,long>>").cast("array<map<long,long>>")
+    maps = [buckets.get(number) for number in range(n_buckets)]
+    rank_map = large_literal(maps, "array<map<string,long>>").cast("array<map<long,long>>")
     id_of_byte = large_literal(byte_ids, "array<long>")
 
     def fold(ranks: Column, ids: Column) -> Column:
         def rank_of(left: Column, right: Column) -> Column:
-            pair = left * size + right
-            return ranks[pair % _RANK_BUCKETS][F.call_function("div", pair, F.lit(_RANK_BUCKETS))]
+            return ranks[(left * _SCATTER).bitwiseXOR(right).bitwiseAND(n_buckets - 1)][left]
 
         return _merge_all(ids, rank_of)
 
@@ -193,7 +194,7 @@ class _Lexicon:
 
     def __init__(self, n_words: int):
         self._n_words, self._n_common = n_words, n_words // 8
-        self._buckets = {"common": self._n_common + 1, "other": n_words // 4 + 1}
+        self._buckets = {"common": self._n_common + 1, "other": n_words // 2 + 1}
         self._before, self._after = (F.lit(byte).cast("string") for byte in (b"\xff", b"\xfe"))
 
     def build(self, occurrences: DataFrame, encode_word: Callable[[Column], Column]) -> Column:
