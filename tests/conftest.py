@@ -29,7 +29,8 @@ def pytest_generate_tests(metafunc):
 def spark():
     session = (
         session_builder("ampyard-tests")
-        .master("local[*]")
+        # As on a cluster, a task that fails is tried again.
+        .master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "8g")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
