@@ -279,9 +279,11 @@ def _publishing(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file under a hidden name, then publish it unless another attempt of this task already has."""
     system, path = _locate(uri)
     draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
-    with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as sink:
-        yield sink
-    if system.get_file_info(path).is_file:
-        system.delete_file(draft)
-    else:
-        system.move(draft, path)
+    try:
+        with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as sink:
+            yield sink
+        if not system.get_file_info(path).is_file:
+            system.move(draft, path)
+    finally:
+        if system.get_file_info(draft).is_file:
+            system.delete_file(draft)
