@@ -3,7 +3,8 @@
 Records are ordered by the hash of their group, which shuffles them and keeps each group together. Quantiles
 of a size-weighted sample cut that order into ranges, many per shard, whose sizes are then measured exactly. A
 range that is too full to fall on either side of a shard's border is subdivided by a sample of its own. So the
-samples decide how many passes it takes, but not how even the shards are.
+samples decide how many passes it takes, but not how even the shards are. A range with too many records for
+one task is then subdivided in the same way, within its shard.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import bisect
 import itertools
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from ampyard.sources.storage import materialize
 
 _SUBRANGES = 16
 _SAMPLES_PER_SUBRANGE = 8
+_FEW_ROWS = 256
 # A record's key is 16 hexadecimal digits for its group, and 16 for its place in the group.
 _GROUP_DIGITS = 16
 _AFTER_ALL_DIGITS = "G"
@@ -59,12 +61,14 @@ def assign_shards(
     with workspace(records.sparkSession):
         weight = F.greatest(size.cast("long"), F.lit(1))
         keys = materialize(records.select(key.alias("key"), weight.alias("size")))
-        splitters, ranges = _choose_ranges(keys, n_shards, tolerance)
+        borders, wholes = _choose_ranges(keys, n_shards, tolerance)
+        splitters, ranges = _fit_to_tasks(keys, borders, wholes)
 
-    total = sum(each.size for each in ranges)
+    total = sum(each.size for each in wholes)
+    shard_of = {each.number: (2 * each.size_before + each.size) * n_shards // (2 * total) for each in wholes}
     places, filled = [None] * (len(splitters) + 1), Counter()
     for each in ranges:
-        shard = (2 * each.size_before + each.size) * n_shards // (2 * total)
+        shard = shard_of[bisect.bisect(borders, each.first)]
         places[each.number] = {"shard": shard, "first_slot": filled[shard]}
         filled[shard] += each.rows
 
@@ -107,6 +111,19 @@ def _choose_ranges(keys: DataFrame, n_shards: int, tolerance: float) -> tuple[li
     return splitters, ranges
 
 
+def _fit_to_tasks(
+    keys: DataFrame, splitters: list[str], ranges: list[_Range]
+) -> tuple[list[str], list[_Range]]:
+    """Cut the ranges that hold more than a task's share of the records, as a group of tiny ones can."""
+    share = max(_FEW_ROWS, sum(each.rows for each in ranges) / shuffle_partitions(keys.sparkSession))
+    unweighted = keys.withColumn("size", F.lit(1))
+    while crowded := [each for each in ranges if each.rows > share and each.first != each.last]:
+        crowded = [replace(each, size=each.rows) for each in crowded]
+        splitters = sorted({*splitters, *_sample_splitters(unweighted, splitters, crowded, _SUBRANGES)})
+        ranges = _measure(keys, splitters)
+    return splitters, ranges
+
+
 def _measure(keys: DataFrame, splitters: list[str]) -> list[_Range]:
     """The ranges that hold records, in order."""
     totals = keys.groupBy(_range_of(splitters)).agg(F.count("*"), F.sum("size"), F.min("key"), F.max("key"))

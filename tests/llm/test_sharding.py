@@ -40,6 +40,17 @@ def test_sizes_are_even_although_a_third_of_the_records_is_one_group(spark):
     assert sorted_rows(sharded(spark, rows[::-1], 7)) == sorted(map(tuple, found))
 
 
+def test_a_group_of_tiny_records_stays_in_one_shard_but_is_numbered_by_many_tasks(spark, settings):
+    settings({"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    rows = [(n, str(n), 1_000) if n % 3 else (n, "tiny", 1) for n in range(12_000)]
+    found = sharded(spark, rows, 4).withColumn("task", F.spark_partition_id()).collect()
+    assert set(shard_sizes(found)) == set(range(4))
+    tiny = [row for row in found if row.range == "tiny"]
+    assert len({row.shard for row in tiny}) == 1
+    assert max(row.slot for row in tiny) - min(row.slot for row in tiny) == len(tiny) - 1
+    assert max(Counter(row.task for row in found).values()) < len(tiny) / 2
+
+
 def test_odd_records_all_get_a_slot(spark):
     rows = [(None, None, None), (1, "", 0), (2, "giant", 10**12), *[(3, "same", 5)] * 40]
     found = sharded(spark, rows, 24).collect()
