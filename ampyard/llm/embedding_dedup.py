@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ampyard.llm.support import arrays
-from ampyard.llm.support.linking import Tile, link_in_tiles, linked_classes
+from ampyard.llm.support.linking import Tile, block_among, link_in_tiles, linked_classes
 from ampyard.llm.support.skew import salted_join
 from ampyard.llm.support.vectors import is_usable, paired_products
 from ampyard.llm.support.workspace import workspace
@@ -115,15 +115,13 @@ def embedding_classes(embeddings: DataFrame, search: Search = Search()) -> DataF
         )
         cell = ["label", "dimension", "round", "cell"]
         members = _with_sizes(_deal(originals, search), cell)
-        members = members.withColumn("blocks", F.ceil(F.col("size") / search.block_rows))
+        n_blocks = F.ceil(F.col("size") / search.block_rows)
+        members = members.withColumns({"block": block_among(n_blocks), "partners": n_blocks})
         links = link_in_tiles(members, cell, lambda tile: _link(tile, search))
         classes = keep(linked_classes(vectors.select("id", "fingerprint"), originals, links))
     vec_id, component = F.col("id"), F.col("component")
-    return classes.select(
-        vec_id.alias("vec_id"), "n_links", component.alias("component_id"), (
-            vec_id == component
-        ).alias("kept")
-    )
+    kept = (vec_id == component).alias("kept")
+    return classes.select(vec_id.alias("vec_id"), "n_links", component.alias("component_id"), kept)
 
 
 def _with_sizes(rows: DataFrame, keys: list[str]) -> DataFrame:

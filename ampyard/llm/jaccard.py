@@ -4,12 +4,15 @@ Documents that agree on all rows of some band are candidates, and each candidate
 n-gram sets. Near copies meet in most bands, so sending texts to every bucket would copy them dozens of times.
 Instead, buckets with the same smallest member, their *anchor*, form one group. A text goes to each of its few
 groups once, and a pair is verified in the group of the first band that it shares.
+
+Counting links takes every pair of a group, but finding the classes does not. Members that resemble the anchor
+are in one class already, so deduplication does not compare them with each other.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,20 +20,23 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ampyard.llm.support import arrays
 from ampyard.llm.support.bloom import possibly_in, surely_not_in
 from ampyard.llm.support.expressions import text_of
-from ampyard.llm.support.linking import Tile, link_in_tiles, linked_classes
+from ampyard.llm.support.linking import Tile, block_among, link_in_tiles, linked_classes
 from ampyard.llm.support.skew import salted_join
 from ampyard.llm.support.workspace import workspace
 from ampyard.sources.storage import materialize
 
+RECALL = 0.9999
 BLOCK_DOCS = 1_024
 BLOCK_BYTES = 2 << 20
 
+# Up to so many blocks, comparing all pairs of a group moves no more text than trying its anchor first.
+_FEW_BLOCKS = 2
 _BYTES_PER_STEP = 1 << 20
 _CELLS_PER_STEP = 1 << 19
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -60,7 +66,7 @@ class Banding:
 
 
 def jaccard_classes(
-    docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: float = 0.9999, block_docs: int = BLOCK_DOCS
+    docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: float = RECALL, block_docs: int = BLOCK_DOCS
 ) -> DataFrame:
     """Link the documents whose sets of word n-grams have a Jaccard similarity of ``threshold`` or more.
 
@@ -77,44 +83,26 @@ def jaccard_classes(
         One row per document: ``doc_id``; ``class_id``, the smallest id that links lead to; ``n_links``, the
         documents linked directly; and ``kept``, true for the document that names its class.
     """
-    if n < 1:
-        raise ValueError("An n-gram has at least one word.")
-    banding = Banding.for_recall(threshold, recall)
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_of("text").alias("text")).dropna()
-    texts = texts.withColumn("variant", F.xxhash64("text"))
-
     with workspace(docs.sparkSession) as keep:
-        signed = texts.mapInArrow(
-            lambda batches: _sign(batches, n, banding),
-            "id long, variant long, fingerprint binary, n_bytes int, bands array<long>",
-        )
-        signature = F.struct("variant", "fingerprint", "n_bytes", "bands")
-        signed = materialize(signed.groupBy("id").agg(F.min(signature).alias("one")).select("id", "one.*"))
-        first = F.min(F.struct("id", "variant", "n_bytes", "bands"))
-        originals = materialize(
-            signed.where(F.col("fingerprint").isNotNull())
-            .groupBy("fingerprint")
-            .agg(F.count("*").alias("size"), first.alias("first"))
-            .select("fingerprint", "size", "first.*")
-        )
-        candidates = _candidates(originals, block_docs)
-        members = (
-            possibly_in(texts, candidates, "id")
-            .join(candidates, ["id", "variant"])
-            .dropDuplicates(["id", "variant"])
-            .select("id", "copies", "anchors", "text", F.inline("groups"))
-        )
-        links = link_in_tiles(members, ["anchor"], lambda tile: _verify(tile, n, threshold))
-        classes = keep(linked_classes(signed.select("id", "fingerprint"), originals, links))
+        join = _SelfJoin(docs, n, threshold, recall, block_docs)
+        classes = keep(join.classes(join.all_links()))
     doc_id, class_id = F.col("id"), F.col("component")
     return classes.select(
         doc_id.alias("doc_id"), class_id.alias("class_id"), "n_links", (doc_id == class_id).alias("kept")
     )
 
 
-def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` that ``jaccard_classes`` keeps, one per id. Rows without an id all stay."""
-    dropped = jaccard_classes(docs, n, threshold).where("NOT kept").select("doc_id")
+def drop_near_duplicates(
+    docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: float = RECALL, block_docs: int = BLOCK_DOCS
+) -> DataFrame:
+    """The rows of ``docs`` that ``jaccard_classes`` keeps, one per id. Rows without an id all stay.
+
+    No links are counted, so the work on near copies that resemble the first of them is linear.
+    """
+    with workspace(docs.sparkSession) as keep:
+        join = _SelfJoin(docs, n, threshold, recall, block_docs)
+        classes = join.classes(join.spanning_links())
+        dropped = keep(classes.where(F.col("id") != F.col("component")).select(F.col("id").alias("doc_id")))
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text_of("text")), F.struct("*"))
     rows = rows.toDF("doc_id", "variant", "row").where(F.col("doc_id").isNotNull())
     repeated = rows.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
@@ -129,8 +117,98 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) ->
     return chosen.select("row.*").union(unaffected.select("row.*")).union(docs.where("doc_id IS NULL"))
 
 
-def _candidates(originals: DataFrame, block_docs: int) -> DataFrame:
-    """The documents that share a bucket: their ``anchors`` by band, and the ``groups`` that they go to."""
+class _SelfJoin:
+    """The signatures and candidates of some documents, stored in the enclosing workspace."""
+
+    def __init__(self, docs: DataFrame, n: int, threshold: float, recall: float, block_docs: int):
+        if n < 1:
+            raise ValueError("An n-gram has at least one word.")
+        self._n, self._threshold, self._block_docs = n, threshold, block_docs
+        texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_of("text").alias("text")).dropna()
+        self._texts = texts.withColumn("variant", F.xxhash64("text"))
+        self._signed = materialize(_signatures(self._texts, n, Banding.for_recall(threshold, recall)))
+        self._originals = materialize(_originals(self._signed))
+        self._candidates = _candidates(self._originals)
+        self._members = self._candidates.select("id", "n_bytes", F.explode("joins").alias("anchor"))
+
+    def classes(self, links: DataFrame) -> DataFrame:
+        """What ``linked_classes`` makes of some links."""
+        return linked_classes(self._signed.select("id", "fingerprint"), self._originals, links)
+
+    def all_links(self) -> DataFrame:
+        """Every link between candidates, counted once."""
+        return self._links(self._members.withColumn("passive", F.lit(False)), _first_meetings)
+
+    def spanning_links(self) -> DataFrame:
+        """Enough links to give the same classes as all of them do."""
+        members = self._members
+        sizes = members.groupBy("anchor").agg(
+            F.count("*").alias("size"), self._blocks_for(F.lit(True)).alias("blocks")
+        )
+        large = materialize(sizes.where(F.col("blocks") > _FEW_BLOCKS))
+        if large.isEmpty():
+            return self.all_links()
+        in_large = salted_join(members, large, ["anchor"]).select(*members.columns)
+        around_anchors = in_large.withColumn("passive", F.col("id") != F.col("anchor"))
+        stars = materialize(self._links(around_anchors, Tile.pairs))
+        # An anchor is its group's smallest id, and so the root of all that it links to.
+        attached = stars.select("id", F.col("root").alias("anchor"), F.lit(True).alias("passive")).distinct()
+        marked = members.join(attached, ["id", "anchor"], "left").fillna({"passive": False})
+        return stars.union(self._links(marked, _first_meetings))
+
+    def _links(self, members: DataFrame, pairs_of: Callable[[Tile], np.ndarray]) -> DataFrame:
+        """Verify the chosen pairs in the tiles of each group. Two ``passive`` members never share a tile."""
+        n, threshold = self._n, self._threshold
+        placed = materialize(self._candidates.drop("joins", "n_bytes").join(self._places(members), "id"))
+        with_texts = (
+            possibly_in(self._texts, placed, "id")
+            .join(placed, ["id", "variant"])
+            .dropDuplicates(["id", "variant"])
+            .select("id", "copies", "anchors", "text", F.inline("places"))
+        )
+        return link_in_tiles(with_texts, ["anchor"], lambda tile: _verify(tile, pairs_of(tile), n, threshold))
+
+    def _places(self, members: DataFrame) -> DataFrame:
+        """For each id, its block in each of its groups. The blocks of passive members come last."""
+        passive, n_active, n_passive = map(F.col, ("passive", "n_active", "n_passive"))
+        groups = members.groupBy("anchor").agg(
+            F.count("*").alias("size"),
+            self._blocks_for(~passive).alias("n_active"),
+            self._blocks_for(passive).alias("n_passive"),
+        )
+        sized = salted_join(members, materialize(groups.where(n_active > 0)), ["anchor"])
+        block = F.when(passive, n_active + block_among(n_passive)).otherwise(block_among(n_active))
+        partners = F.when(passive, n_active).otherwise(n_active + n_passive)
+        place = F.struct("anchor", block.alias("block"), partners.alias("partners"))
+        return sized.groupBy("id").agg(F.collect_list(place).alias("places"))
+
+    def _blocks_for(self, chosen: Column) -> Column:
+        """An aggregate: how many blocks the chosen members of a group fill."""
+        n_docs, n_bytes = F.count_if(chosen), F.sum(F.when(chosen, F.col("n_bytes")))
+        return F.least(F.ceil(F.greatest(n_docs / self._block_docs, n_bytes / BLOCK_BYTES)), n_docs)
+
+
+def _signatures(texts: DataFrame, n: int, banding: Banding) -> DataFrame:
+    """One row per id: the hashes of its ``bands``, and a ``fingerprint`` that exact copies share."""
+    schema = "id long, variant long, fingerprint binary, n_bytes int, bands array<long>"
+    signed = texts.mapInArrow(lambda batches: _sign(batches, n, banding), schema)
+    signature = F.struct("variant", "fingerprint", "n_bytes", "bands")
+    return signed.groupBy("id").agg(F.min(signature).alias("one")).select("id", "one.*")
+
+
+def _originals(signed: DataFrame) -> DataFrame:
+    """The first of each set of exact copies, with the ``size`` of the set."""
+    first = F.min(F.struct("id", "variant", "n_bytes", "bands"))
+    return (
+        signed.where(F.col("fingerprint").isNotNull())
+        .groupBy("fingerprint")
+        .agg(F.count("*").alias("size"), first.alias("first"))
+        .select("fingerprint", "size", "first.*")
+    )
+
+
+def _candidates(originals: DataFrame) -> DataFrame:
+    """The documents that share a bucket: their ``anchors`` by band, and the groups that each ``joins``."""
     with workspace(originals.sparkSession) as keep:
         entries = originals.select("id", F.posexplode("bands").alias("band", "bucket"))
         buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("anchor"))
@@ -138,26 +216,17 @@ def _candidates(originals: DataFrame, block_docs: int) -> DataFrame:
         shared = salted_join(possibly_in(entries, buckets, "bucket"), buckets, ["bucket"])
         by_band = F.map_from_entries(F.collect_list(F.struct("band", "anchor")))
         anchored = shared.groupBy("id").agg(by_band.alias("by_band")).join(originals, "id")
-        candidates = materialize(
+        anchors = F.transform("bands", lambda _, band: F.coalesce(F.col("by_band")[band], "id"))
+        return keep(
             anchored.select(
                 "id",
                 "variant",
                 "n_bytes",
                 F.col("size").alias("copies"),
                 F.array_distinct(F.map_values("by_band")).alias("joins"),
-                F.transform(
-                    "bands", lambda _, band: F.coalesce(F.col("by_band")[band], "id")
-                ).alias("anchors"),
+                anchors.alias("anchors"),
             )
         )
-        members = candidates.select("id", "n_bytes", F.explode("joins").alias("anchor"))
-        blocks = F.ceil(F.greatest(F.count("*") / block_docs, F.sum("n_bytes") / BLOCK_BYTES))
-        groups = members.groupBy("anchor").agg(
-            F.count("*").alias("size"), F.least(blocks, F.count("*")).alias("blocks")
-        )
-        sized = salted_join(members, materialize(groups), ["anchor"])
-        lists = sized.groupBy("id").agg(F.collect_list(F.struct("anchor", "blocks")).alias("groups"))
-        return keep(candidates.drop("joins", "n_bytes").join(lists, "id"))
 
 
 def _ngram_hashes(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -209,8 +278,8 @@ def _sign(batches: Iterable[pa.RecordBatch], n: int, banding: Banding) -> Iterat
         )
 
 
-def _verify(tile: Tile, n: int, threshold: float) -> np.ndarray:
-    """The pairs of a tile that first meet in a bucket of its group, and that are similar enough."""
+def _first_meetings(tile: Tile) -> np.ndarray:
+    """The pairs of a tile whose first shared bucket belongs to its group."""
     anchors, anchor = arrays.matrix_of(tile.rows["anchors"]), tile.rows["anchor"][0].as_py()
     unmet = tile.pairs()
     own = np.zeros_like(unmet)
@@ -218,16 +287,20 @@ def _verify(tile: Tile, n: int, threshold: float) -> np.ndarray:
         meet = unmet & (left[:, None] == right)
         own |= meet & (right == anchor)
         unmet ^= meet
-    if not own.any():
-        return own
+    return own
+
 
+def _verify(tile: Tile, pairs: np.ndarray, n: int, threshold: float) -> np.ndarray:
+    """Those of a tile's ``pairs`` that are similar enough."""
+    if not pairs.any():
+        return pairs
     hashes, offsets = _ngram_hashes(tile.rows["text"].combine_chunks(), n)
     n_docs = len(offsets) - 1
     incidence = np.sort(pd.factorize(hashes)[0] * n_docs + np.repeat(np.arange(n_docs), np.diff(offsets)))
     gram, doc = np.divmod(incidence[np.diff(incidence, prepend=-1) > 0], n_docs)
     sizes = np.bincount(doc, minlength=n_docs)
     common = _intersections(gram, doc, tile)
-    return own & (common / (sizes[tile.left, None] + sizes[tile.right] - common) >= threshold)
+    return pairs & (common / (sizes[tile.left, None] + sizes[tile.right] - common) >= threshold)
 
 
 def _intersections(gram: np.ndarray, doc: np.ndarray, tile: Tile) -> np.ndarray:

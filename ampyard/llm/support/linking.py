@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ampyard.llm.support.arrays import release_memory
@@ -40,18 +40,23 @@ class Tile:
         return np.triu(everything, 1) if self.same_block else everything
 
 
+def block_among(n_blocks: Column) -> Column:
+    """The block, from 0, to which a member's ``id`` deals it."""
+    return F.pmod(F.xxhash64("id"), n_blocks)
+
+
 def link_in_tiles(members: DataFrame, group: Sequence[str], link: Callable[[Tile], np.ndarray]) -> DataFrame:
     """Apply ``link``, which returns the mask of a tile's linked pairs, to all tiles of all groups.
 
-    ``members`` has the group's keys and its number of ``blocks``, an ``id``, ``copies`` and whatever ``link``
-    reads. The result has a row per tile and linked id: ``n_links`` there, and the ``root`` of its component.
+    ``members`` has the group's keys, an ``id``, ``copies`` and whatever ``link`` reads. Each lies in a
+    ``block``, which meets the group's first ``partners`` blocks. The result has a row per tile and linked id:
+    ``n_links`` there, and the ``root`` of its component.
     """
     block, partner = F.col("block"), F.col("partner")
     tiles = (
-        members.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        members.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .withColumns({"left_block": F.least(block, partner), "right_block": F.greatest(block, partner)})
-        .drop("partner", "blocks")
+        .drop("partner", "partners")
     )
 
     def summarise(key: tuple, rows: pa.Table) -> pa.Table:

@@ -4,8 +4,9 @@ import random
 
 import pytest
 
-from ampyard.llm import jobs, specifications
+from ampyard.llm import jaccard, jobs, specifications
 from ampyard.llm.jaccard import Banding, drop_near_duplicates, jaccard_classes
+from ampyard.llm.support.linking import link_in_tiles
 from tests.llm.samples import ODD_TEXTS, classes_of, documents, prose, sorted_rows, sql_rows
 
 
@@ -55,8 +56,27 @@ def test_cliques_chains_copies_and_odd_texts(spark, block_docs):
         *ODD_TEXTS * 2,
     ]
     rng.shuffle(texts)
-    found = jaccard_classes(documents(spark, texts), block_docs=block_docs)
-    assert sorted_rows(found) == by_comparing_all(texts)
+    docs, expected = documents(spark, texts), by_comparing_all(texts)
+    assert sorted_rows(jaccard_classes(docs, block_docs=block_docs)) == expected
+    survivors = [(n, texts[n]) for n, *_, kept in expected if kept]
+    assert sorted_rows(drop_near_duplicates(docs, block_docs=block_docs)) == survivors
+
+
+def test_deduplication_sends_a_near_copy_to_few_tiles_however_many_there_are(spark, monkeypatch):
+    sent = []
+
+    def counting(members, *arguments):
+        sent.append(members.groupBy().sum("partners").first()[0] or 0)
+        return link_in_tiles(members, *arguments)
+
+    monkeypatch.setattr(jaccard, "link_in_tiles", counting)
+    base = prose(1, 200)
+    texts = [f"{base} copy{n}" for n in range(3_000)]
+    assert sorted_rows(drop_near_duplicates(documents(spark, texts), block_docs=30)) == [(0, texts[0])]
+    # A text goes to one tile in each of its few groups. Comparing all pairs would take a hundred in each.
+    to_anchors, to_other_members = sent
+    assert to_anchors < 3 * len(texts)
+    assert to_other_members == 0
 
 
 def test_null_and_shared_ids_repeated_rows_and_clashing_columns(spark):
