@@ -11,14 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ampyard.sources.storage import materialize, scratch_space
 
+# Arrow buffers lie outside the heap, and an executor keeps much of what they once took. They grow by
+# doubling, and a batch ends with the row that passes this limit, so it lies a little below a power of two.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "1800k"
+
 _SETTINGS = {
     # Once a pass has ended in a table, its shuffle files go at once rather than at some garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Arrow buffers lie outside the heap, in the JVM and in Python, and tasks work in smaller steps anyway.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    _BATCH_SETTING: _BATCH_BYTES,
 }
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Keep Arrow batches as small for frames that are computed later, unless the session names a size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Free what a block's passes wrote, except for the tables that it stores with the yielded function.
@@ -26,7 +35,7 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
     Each pass ends in a table in the shared folder, which survives the loss of any executor.
     """
     keep = partial(contextvars.copy_context().run, materialize)
-    before = {name: spark.conf.get(name) for name in _SETTINGS}
+    before = {name: spark.conf.get(name, None) for name in _SETTINGS}
     for name, value in _SETTINGS.items():
         spark.conf.set(name, value)
     try:
@@ -34,4 +43,7 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
             yield keep
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ampyard.llm import jaccard, jobs, language, repeats
-from ampyard.llm.support.workspace import workspace
+from ampyard.llm.support.workspace import use_small_batches, workspace
 from ampyard.session import session_builder
 
 
@@ -21,6 +21,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Rows are judged by their text alone, so repeated rows fare alike and other columns may be null.
     """
+    use_small_batches(spark)
     return language.keep_known_languages(docs, jobs.learn_languages(docs))
 
 
