@@ -10,6 +10,7 @@ Token ids are binary values of unsigned 32-bit little-endian integers, as traine
 from __future__ import annotations
 
 import itertools
+import os
 from collections.abc import Iterable, Iterator
 from functools import partial
 from pathlib import Path
@@ -31,6 +32,7 @@ ID_BYTES = 4
 _LEXICON_BYTES = 16 << 20
 _BYTES_PER_STEP = 2 << 20
 _BYTES_PER_CALL = 2 << 10
+_STOPS = ".,;:!?"
 _PROBE = "It's a\tprobe:  two\r\nlines, 12 34 .\n\n End"
 
 
@@ -104,6 +106,8 @@ def assemble(pieces: DataFrame, sequence_length: int, pad_id: int = 0) -> DataFr
 
 
 def _tokenize(batches: Iterable[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
+    # A task has one core, so the tokenizer starts no threads of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -146,7 +150,7 @@ class _Lexicon:
     """Remembers the ids of the words that a task has met, and starts afresh when it has grown too large."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+        self._tokenizer, self._ends_piece = tokenizer, _piece_ends(tokenizer)
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     def ids_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -161,17 +165,46 @@ class _Lexicon:
         if len(new := words.dictionary.filter(entry < 0)):
             entry[entry < 0] = len(self._words) + np.arange(len(new))
             self._words = pa.concat_arrays([self._words, new])
-            self._ids = pa.concat_arrays([self._ids, _word_ids(new, self._tokenizer)])
+            self._ids = pa.concat_arrays([self._ids, self._word_ids(new)])
         lists = self._ids.take(entry).take(words.indices)
         return lists.values.to_numpy(), lists.offsets.to_numpy()[split.offsets.to_numpy()]
 
-
-def _word_ids(words: pa.Array, tokenizer: Tokenizer) -> pa.Array:
-    """The list of ids of each word. A call takes many words, and the tokens' offsets tell whose they are."""
-    starts = arrays.offsets_of(pc.utf8_length(words).to_numpy() + 1)
-    ids, token_starts = [], []
-    for some in arrays.portions(np.diff(starts), _BYTES_PER_CALL):
-        encoding = tokenizer.encode(" ".join(words[some].to_numpy(False)), add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.uint32))
-        token_starts.append(np.array([start for start, _ in encoding.offsets], np.int64) + starts[some.start])
-    return arrays.list_array(np.concatenate(ids), np.searchsorted(np.concatenate(token_starts), starts))
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The list of ids of each word. A call of the tokenizer takes many words, all plain or none."""
+        is_plain = pc.match_substring_regex(words, rf"^\pL+[{_STOPS}]?$").to_numpy(False)
+        groups, lists = (np.flatnonzero(is_plain), np.flatnonzero(~is_plain)), []
+        for group, split in zip(groups, (self._split_by_counting, self._split_by_offsets)):
+            some = words.take(group)
+            calls = arrays.portions(arrays.byte_lengths(some) + 1, _BYTES_PER_CALL)
+            lists += [split(some[call].to_numpy(False)) for call in calls]
+        return pa.concat_arrays(lists).take(np.argsort(np.concatenate(groups)))
+
+    def _split_by_counting(self, words: np.ndarray) -> pa.Array:
+        """Does without offsets, which take over a third of the tokenizer's time.
+
+        A plain word's letters are one piece at least, and its stop is another. If there are no more pieces
+        than that in all, their ends tell where the words end.
+        """
+        (encoding,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        ends = np.flatnonzero(self._ends_piece[ids]) + 1
+        n_pieces = np.cumsum([1 + (word[-1] in _STOPS) for word in words])
+        if len(ends) != n_pieces[-1]:
+            return self._split_by_offsets(words)
+        return arrays.list_array(ids, np.append(0, ends[n_pieces - 1]))
+
+    def _split_by_offsets(self, words: np.ndarray) -> pa.Array:
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        starts = arrays.offsets_of(np.array([len(word) + 1 for word in words]))
+        borders = np.searchsorted([start for start, _ in encoding.offsets], starts)
+        return arrays.list_array(np.array(encoding.ids, np.uint32), borders)
+
+
+def _piece_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """For each id, whether it ends a piece. None does unless the tokenizer marks ends and splits off stops."""
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    vocabulary = tokenizer.get_vocab()
+    ends = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+    probes = (tokenizer.encode(f"Word{stop}", add_special_tokens=False).ids for stop in _STOPS)
+    return ends & all(ends[ids].sum() == 2 for ids in probes)

@@ -11,7 +11,7 @@ from ampyard.llm.__main__ import main
 from ampyard.llm.support import bloom
 from ampyard.llm.support.components import connected_components, local_components
 from ampyard.llm.support.skew import salted_join
-from ampyard.llm.support.workspace import workspace
+from ampyard.llm.support.workspace import use_small_batches, workspace
 from ampyard.sources.storage import materialize
 from tests.llm.samples import classes_of
 
@@ -50,6 +50,18 @@ def test_a_workspace_leaves_only_what_is_kept(spark):
     assert files and not any(map(os.path.exists, files))
 
 
+def test_small_batches_outlast_a_workspace_only_on_request_and_yield_to_a_chosen_size(spark):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    with workspace(session):
+        small = session.conf.get(setting)
+    assert session.conf.get(setting, None) is None
+    use_small_batches(session)
+    assert session.conf.get(setting) == small
+    session.conf.set(setting, "9m")
+    use_small_batches(session)
+    assert session.conf.get(setting) == "9m"
+
+
 def test_a_bloom_filter_splits_rows_without_losing_a_wanted_one(spark, monkeypatch):
     monkeypatch.setattr(bloom, "FILTER_WORDS", 32)
     rows, wanted = spark.range(10_000), spark.range(0, 10_000, 50)
