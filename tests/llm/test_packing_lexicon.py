@@ -1,7 +1,10 @@
 """The word lexicon of the packer against tokenizing whole texts."""
 
+import sys
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from tokenizers import Tokenizer
 
@@ -25,3 +28,24 @@ def test_remembered_words_give_the_ids_of_whole_texts(texts):
     assert [some.tolist() for some in np.split(ids, offsets[1:-1])] == [
         tokenizer.encode(text, add_special_tokens=False).ids for text in texts
     ]
+
+
+def test_the_tokenizer_splits_a_stop_from_every_letter_that_arrow_knows():
+    """Counting pieces relies on this, and the two libraries bring their own Unicode tables."""
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    characters = pa.array([chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000])
+    letters = characters.filter(pc.match_substring_regex(characters, r"\pL")).to_pylist()
+    encodings = tokenizer.encode_batch_fast([f"{letter}." for letter in letters], add_special_tokens=False)
+    ends_piece = packing._piece_ends(tokenizer)
+    assert len(letters) > 100_000
+    assert [letter for letter, each in zip(letters, encodings) if ends_piece[each.ids].sum() < 2] == []
+
+
+def test_a_lexicon_that_starts_afresh_gives_the_same_ids(monkeypatch):
+    monkeypatch.setattr(packing, "_LEXICON_BYTES", 2_000)
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    lexicon = packing._Lexicon(tokenizer)
+    for seed in (0, 0, 1, 2, 3, 0, 4, 1):
+        text = prose(seed, 100, "abc.")
+        ids, _ = lexicon.ids_of(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
