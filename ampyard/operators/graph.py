@@ -1,4 +1,8 @@
-"""The planning state as a directed graph of cars, stations and slots, in a node and a link table."""
+"""The planning state as a directed graph of cars, stations and slots, in a node and a link table.
+
+All joins here are shuffled. Spark sizes a table by its compressed files, also after it has been exploded into
+slots, and would otherwise gather millions of rows in one process to broadcast them.
+"""
 
 from __future__ import annotations
 
@@ -20,8 +24,8 @@ def _slot_node() -> Column:
 
 def reserved_edges(car_states: DataFrame, stations: DataFrame, car_plans: DataFrame) -> DataFrame:
     """The slots that known cars have planned at known stations."""
-    plans = car_plans.join(stations, "station_id", "left_semi")
-    return planned_slots(plans).join(car_states.select("car_id", "fleet_id"), "car_id")
+    plans = car_plans.join(stations.hint("merge"), "station_id", "left_semi")
+    return planned_slots(plans).join(car_states.select("car_id", "fleet_id").hint("merge"), "car_id")
 
 
 def graph_links(car_states: DataFrame, stations: DataFrame, car_plans: DataFrame) -> DataFrame:
@@ -47,7 +51,7 @@ def graph_nodes(
     """Every node with its degrees, which follow from counts and need no pass over the link table."""
 
     def counted(frame: DataFrame, name: str, *keys: str) -> DataFrame:
-        return frame.groupBy(*keys).agg(F.count("*").alias(name))
+        return frame.groupBy(*keys).agg(F.count("*").alias(name)).hint("merge")
 
     def number(name: str) -> Column:
         return fill(F.col(name), 0)
@@ -76,7 +80,7 @@ def graph_nodes(
         *node("station", F.col("station_id"), SLOTS_PER_DAY, number("cars"))
     )
     slot_nodes = (
-        board_slots(station_boards(stations, bookings))
+        board_slots(station_boards(stations.hint("merge"), bookings))
         .join(counted(reserved, "plans", "station_id", "slot_idx"), ["station_id", "slot_idx"], "left")
         .select(*node("slot", _slot_node(), 0, 1 + number("plans")), "reservation_count")
     )

@@ -2,7 +2,9 @@
 
 from collections import Counter
 
+from ampyard.operators import graph
 from ampyard.plans import board, experiments, fleet, intake
+from ampyard.sources.tables import read_tables
 from tests.support.rows import INPUT_TABLES, assert_same_rows, grouped, pick, read_rows, rows_of
 
 
@@ -102,3 +104,11 @@ def test_node_degrees_agree_with_the_written_links(spark, awkward_dir, tmp_path)
     links = read_rows(tmp_path / "graph", "links")
     for end, degree in (("source", "out_degree"), ("target", "in_degree")):
         assert Counter(link[end] for link in links) == Counter({row["node_id"]: row[degree] for row in nodes})
+
+
+def test_nodes_and_reserved_slots_are_not_broadcast(spark, awkward_dir, capsys):
+    *linked, bookings = read_tables(spark, awkward_dir, "car_states", "stations", "car_plans", "bookings")
+    for table in (graph.graph_nodes(*linked, bookings), graph.reserved_edges(*linked)):
+        assert table.collect()
+        table.explain()
+        assert "Broadcast" not in capsys.readouterr().out
