@@ -358,3 +358,13 @@ def test_the_handed_over_state_is_that_after_each_fleets_last_tick(spark, data_d
             figures = {"plan_station_id": plan.get("station_id"), "learner_steps": steps[name]}
             expected.append(car | plan | {"kind": "car", "id": name} | figures)
     assert_same_rows(result, [{name: row.get(name) for name in result.columns} for row in expected])
+
+
+def test_heartbeats_are_read_back_without_status_messages_or_a_broadcast(
+    spark, awkward_dir, settings, capsys
+):
+    settings({"spark.sql.maxMetadataStringLength": 2_000})
+    command_heartbeat_stream(spark, awkward_dir).explain()
+    plan = capsys.readouterr().out
+    assert "Broadcast" not in plan
+    assert "IsNotNull(car_id)" in next(line for line in plan.splitlines() if "/tables/messages/" in line)
