@@ -368,3 +368,13 @@ def test_heartbeats_are_read_back_without_status_messages_or_a_broadcast(
     plan = capsys.readouterr().out
     assert "Broadcast" not in plan
     assert "IsNotNull(car_id)" in next(line for line in plan.splitlines() if "/tables/messages/" in line)
+
+
+def test_a_backlog_in_files_out_of_order_runs_each_tick_once(spark, awkward_dir, tmp_path, in_one_batch):
+    logs = GrowingLogs(awkward_dir, tmp_path / "in", LOGS["charging_control_stream"])
+    logs.deliver(lambda log, row: row["seq"] % 3)
+    logs.deliver(lambda log, row: not row["seq"] % 3)
+    options = StreamOptions(bytes_per_batch=1)
+    state = controller_state_handover(spark, str(logs.folder), tmp_path / "out", options=options)
+    assert_same_rows(state, in_one_batch("controller_state_handover"))
+    assert {row["revision"] for row in everything_sent(spark, tmp_path / "out")} == {0}
