@@ -111,6 +111,8 @@ def tick_prices(use: DataFrame, stations: DataFrame) -> DataFrame:
     """
     is_tick = F.col("station_id").isNull()
     ticks = use.where(is_tick).select("fleet_id", "tick", "total_counts")
+    # Hourly counts compress so well that Spark would take millions of these rows for a table to broadcast.
+    used = use.where(~is_tick).drop("fleet_id", "total_counts").hint("merge")
     settings = stations.select("fleet_id", "station_id", "capacity", "base_price")
     unused = {
         "active_chargers": fill(F.col("active_chargers"), 0),
@@ -120,7 +122,7 @@ def tick_prices(use: DataFrame, stations: DataFrame) -> DataFrame:
     peaks_now = prices.is_peak(F.col("active_chargers"), F.col("capacity")).cast("int")
     return (
         tiled_join(ticks, settings, ["fleet_id"])
-        .join(use.where(~is_tick).drop("fleet_id", "total_counts"), ["station_id", "tick"], "left")
+        .join(used, ["station_id", "tick"], "left")
         .withColumns(unused)
         .withColumns(_blend(F.get("peak_counts", hour) - peaks_now, F.get("total_counts", hour) - 1))
     )

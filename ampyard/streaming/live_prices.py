@@ -7,23 +7,31 @@ that holds a fleet sees a few rows per tick, however many cars and commands the
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from ampyard.functions.clock import HOURS_PER_DAY, SLOTS_PER_DAY, SLOTS_PER_HOUR, tick_of
 from ampyard.functions.labels import STOP, is_start
 from ampyard.functions.prices import is_peak
 from ampyard.operators.primitives.keyed import union_all
-from ampyard.streaming.ordered import Event, Fold, TickFold, by_position, fold_in_order
+from ampyard.sources import storage
+from ampyard.sources.tables import empty_table, read_table, table_path, write_tables
+from ampyard.streaming.ordered import Event, Fold, TickFold, by_position, fold_in_bulk, in_lists
 from ampyard.streaming.runner import StreamJob
 from ampyard.streaming.sinks import WITHDRAWN
 
 # Part of the state's key, so it must not change while a checkpoint is in use.
 CAR_SHARDS = 8
 
+SMALL_FLEET_CARS = 2_000
+
+_PACKED_ROWS = 1_000
+
 
 def use_stream(
     job: StreamJob, commands: DataFrame, stations: DataFrame, statuses: DataFrame | None = None
@@ -44,16 +52,45 @@ def use_stream(
             F.when(arrives, F.col("station_id")).alias("station_id"),
         )
         .agg(F.max("seq").alias("seq"), F.max("capacity").alias("capacity"))
-        .withColumn("shard", F.pmod(F.hash("car_id"), CAR_SHARDS))
+        .join(_small_fleets(job).withColumn("shard", F.lit(0)), "fleet_id", "left")
+        .withColumn("shard", F.coalesce("shard", F.pmod(F.hash("car_id"), CAR_SHARDS)))
     )
-    changes = fold_in_order(marks, ["fleet_id", "shard"], _Presence())
-    events = changes.where(~F.col(WITHDRAWN)).select("fleet_id", "tick", "shard", "changes")
+    events = _folded(marks, ["fleet_id", "shard"], _Presence()).drop("revision")
     if statuses is None:
         events = events.withColumn("seq", F.lit(None).cast("long"))
     else:
-        events = union_all(events, statuses.select("fleet_id", tick, "seq", "reservation_counts_per_station"))
+        reserved = F.map_entries("reservation_counts_per_station").alias("reserved")
+        events = union_all(events, statuses.select("fleet_id", tick, "seq", reserved))
     events = union_all(events.withColumn("log", F.lit("commands")), job.clock(stations))
-    return fold_in_order(events, ["fleet_id"], _Use(job.options.grace_ticks)).where(~F.col(WITHDRAWN))
+    return _folded(events, ["fleet_id"], _Use(job.grace_ticks()))
+
+
+def _small_fleets(job: StreamJob) -> DataFrame:
+    """The fleets that need one shard only, as the log's files show when the job first starts.
+
+    Every key of the state has a fixed cost in each batch, which outweighs the work on a few dozen cars.
+    """
+    spark, folder, schema = job.spark, f"{job.output}/opening", "fleet_id long"
+    if not storage.exists(spark, folder):
+        small = empty_table(spark, schema)
+        if not job.options.kafka:
+            fleets = read_table(spark, job.data_dir, "charging_commands").groupBy("fleet_id")
+            sizes = fleets.agg(F.approx_count_distinct("car_id", 0.2).alias("cars"))
+            small = sizes.where(F.col("cars") <= SMALL_FLEET_CARS).select("fleet_id")
+        write_tables(folder, {"small_fleets": small})
+    return spark.read.schema(schema).parquet(table_path(folder, "small_fleets"))
+
+
+def _folded(events: DataFrame, keys: list[str], fold: Fold) -> DataFrame:
+    """The rows of a fold that are not withdrawn, with their keys and ``revision``."""
+    row = StructType([*events.select(*keys).schema, *StructType.fromDDL(f"{fold.schema}, revision int")])
+    rows = F.from_json(F.col("packed").cast("string"), ArrayType(row), {"mode": "FAILFAST"})
+    return fold_in_bulk(events, keys, fold, _as_json).select(F.inline(rows))
+
+
+def _as_json(rows: Iterator[dict]) -> Iterator[bytes]:
+    standing = (row for row in rows if not row.pop(WITHDRAWN))
+    return (json.dumps(some, separators=(",", ":")).encode() for some in in_lists(standing, _PACKED_ROWS))
 
 
 class _Presence(Fold):
@@ -65,22 +102,29 @@ class _Presence(Fold):
 
     def apply(self, state: dict, events: list[Event], through: int) -> Iterator[dict]:
         capacities, cars = state.setdefault("capacities", {}), state.setdefault("cars", {})
-
-        def whereabouts(highest: dict[str | None, int]) -> list[str]:
-            return [station for station, seq in highest.items() if None not in highest or seq > highest[None]]
-
         for tick, marks in by_position(events, "tick").items():
             deltas = Counter()
             for mark in marks:
                 highest, station_id = cars.setdefault(mark["car_id"], {}), mark["station_id"]
-                deltas.subtract(whereabouts(highest))
+                before = _whereabouts(highest)
                 highest[station_id] = max(mark["seq"], highest.get(station_id, mark["seq"]))
-                deltas.update(whereabouts(highest))
+                if (after := _whereabouts(highest)) != before:
+                    deltas.subtract(before)
+                    deltas.update(after)
                 capacities[station_id] = mark["capacity"]
-            changes = [(name, capacities[name], delta) for name, delta in sorted(deltas.items()) if delta]
+            changes = [
+                {"station_id": name, "capacity": capacities[name], "delta": delta}
+                for name, delta in sorted(deltas.items())
+                if delta
+            ]
             yield {"tick": tick, "changes": changes}
 
 
+def _whereabouts(highest: dict[str | None, int]) -> list[str]:
+    """The stations whose highest start is above the highest stop, which is kept under None."""
+    return [station for station, seq in highest.items() if None not in highest or seq > highest[None]]
+
+
 class _Use(TickFold):
     """Counts a fleet's cars per station, its ticks per hour, and each station's peaks among them."""
 
@@ -98,10 +142,10 @@ class _Use(TickFold):
                 station["is_peak"] = bool(is_peak(station["cars"], change["capacity"]))
             if statuses := {event["seq"]: event for event in arrived if event["seq"] is not None}:
                 state["reserved"] = {
-                    station_id: {"status_seq": seq, "reservation_counts": dict(counts)}
+                    entry["key"]: {"status_seq": seq, "reservation_counts": entry["value"]}
                     for seq in sorted(statuses)
-                    for station_id, counts in statuses[seq]["reservation_counts_per_station"] or ()
-                    if counts is not None
+                    for entry in statuses[seq]["reserved"] or ()
+                    if entry["value"] is not None
                 }
 
             hour, rows = tick % SLOTS_PER_DAY // SLOTS_PER_HOUR, dict(state.get("reserved", {}))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ampyard.functions.clock import all_slots, is_late, tick_start
 from ampyard.operators import metrics, pricing
 from ampyard.operators.outbox import price_messages, with_revisions
+from ampyard.session import shuffle_partitions
 from ampyard.sources import messages
 from ampyard.sources.storage import materialize
 from ampyard.sources.tables import read_table
@@ -122,7 +123,9 @@ def _serve_prices(job: StreamJob, commands: DataFrame, statuses: DataFrame | Non
     def send(use: DataFrame, version: int) -> None:
         priced = materialize(pricing.tick_prices(use, stations))
         dated = priced.withColumn("tick_start", tick_start(F.col("tick")))
-        outbox = with_revisions(price_messages(priced), use.where(F.col("station_id").isNull()))
+        # One shuffle of the compact rows serves every step. Its width is fixed, as messages are far larger.
+        by_tick = priced.repartition(shuffle_partitions(job.spark), "fleet_id", "tick")
+        outbox = with_revisions(price_messages(by_tick), use.where(F.col("station_id").isNull()))
         job.publish(version, outbox, {prices: job.result(dated, f"{PRICES}, status_seq bigint")})
 
     job.run(prices=(use_stream(job, commands, stations, statuses), send))

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from ampyard import catalog
 from ampyard.operators import message_reports
 from ampyard.sources.tables import read_table
-from ampyard.streaming import ordered, sinks
+from ampyard.streaming import live_prices, ordered, sinks
 from ampyard.streaming.controller import (
     charging_control_stream,
     command_heartbeat_stream,
@@ -378,3 +378,17 @@ def test_a_backlog_in_files_out_of_order_runs_each_tick_once(spark, awkward_dir,
     state = controller_state_handover(spark, str(logs.folder), tmp_path / "out", options=options)
     assert_same_rows(state, in_one_batch("controller_state_handover"))
     assert {row["revision"] for row in everything_sent(spark, tmp_path / "out")} == {0}
+
+
+def test_only_large_fleets_are_priced_in_shards_and_a_restart_keeps_them(
+    spark, awkward_dir, tmp_path, monkeypatch, in_one_batch
+):
+    monkeypatch.setattr(live_prices, "SMALL_FLEET_CARS", 1)
+    logs, output = GrowingLogs(awkward_dir, tmp_path / "in", ["charging_commands"]), tmp_path / "out"
+    first_car = next(row["car_id"] for row in logs.rows["charging_commands"] if row["fleet_id"] == 2)
+    logs.deliver(lambda log, row: row["car_id"] == first_car or (row["fleet_id"] == 1 and row["seq"] % 3))
+    JOBS["price_service_stream"](spark, str(logs.folder), output)
+    logs.deliver(lambda log, row: True)
+    prices = JOBS["price_service_stream"](spark, str(logs.folder), output)
+    assert_same_rows(prices, in_one_batch("price_service_stream"))
+    assert read_rows(output / "opening", "small_fleets") == [{"fleet_id": 2}]
