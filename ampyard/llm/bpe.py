@@ -1,9 +1,12 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions; no Python runs in tasks.
 
-A word is encoded by folding ranked merges over its bytes, with the ranks as a literal in the plan. The
+A word is encoded by folding ranked merges over its bytes, with the ranks as a constant in every task. The
 corpus's distinct words are counted, and the most frequent are folded once into a lexicon of bounded size
 that every task receives. A rarer word is folded where it stands. Texts are therefore never shuffled, and
 the size of the lexicon changes only the speed.
+
+Tables as large as the vocabulary are scalar subqueries. Spark would spell a literal out in each of the many
+descriptions that it makes and keeps of a plan, at a cost of megabytes each.
 """
 
 from __future__ import annotations
@@ -16,8 +19,9 @@ from dataclasses import dataclass
 from functools import cache
 from pathlib import Path
 
+import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ampyard.llm.support.expressions import concat_bytes, large_literal, let, text_of
@@ -32,6 +36,8 @@ _SCATTER = 40_503
 _ID_BITS, _PLACE_BITS = 24, 6
 _NO_RANK = (1 << _ID_BITS) - 1
 
+_WordEncoder = Callable[[Column, Column], Column]
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -72,33 +78,77 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = LEXICON
     ids. An existing column of that name is replaced.
     """
     words = F.regexp_extract_all(text_of("text"), F.lit(_split_pattern()), 0)
-    encode_word = _word_encoder(vocabulary)
+    rank_map, encode_word = _word_encoder(docs.sparkSession, vocabulary)
     lexicon = _Lexicon(lexicon_words)
-    packed = lexicon.build(docs.select(F.explode_outer(words).alias("word")), encode_word)
+    frequent = lexicon.build(docs.select(F.explode_outer(words).alias("word")), rank_map, encode_word)
 
     def ids_by_word(tables: Column) -> Column:
-        return F.transform(words, lambda word: F.coalesce(lexicon.look_up(tables, word), encode_word(word)))
+        return F.transform(
+            words, lambda word: F.coalesce(lexicon.look_up(tables, word), encode_word(tables.ranks, word))
+        )
 
-    # Spark allows no subquery inside a higher-order function, so the lexicon comes in as a column.
+    # Spark allows no subquery inside a higher-order function, so the tables come in as a column.
+    packed = F.struct(*frequent, rank_map.alias("ranks"))
     ids = F.flatten(let(F.col("token_ids"), ids_by_word))
     return docs.withColumn("token_ids", packed).withColumn("token_ids", ids)
 
 
-def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
-    """The bytes that an array of ids stands for; null for null. Null and unknown ids add nothing."""
-    pieces = large_literal([_base64(token) for token in vocabulary.tokens], "array<binary>")
-    return concat_bytes(F.transform(token_ids, lambda token: F.get(pieces.cast("array<string>"), token)))
+def decode(token_ids: Column, vocabulary: Vocabulary | Column) -> Column:
+    """The bytes that an array of ids stands for; null for null. Null and unknown ids add nothing.
+
+    A ``Vocabulary`` becomes a literal in the plan. The column that ``map_ids`` offers in its place does not.
+    """
+    return _join_entries(token_ids, vocabulary, "tokens", F.get)
 
 
-def little_endian(token_ids: Column, vocabulary: Vocabulary) -> Column:
+def little_endian(token_ids: Column, vocabulary: Vocabulary | Column) -> Column:
     """Ids as unsigned 32-bit little-endian integers, the form in which trainers map them into memory."""
-    packed = [_base64(token.to_bytes(4, "little")) for token in range(len(vocabulary.tokens))]
-    table = large_literal(packed, "array<binary>").cast("array<string>")
-    return concat_bytes(F.transform(token_ids, lambda token: table[token]))
+    return _join_entries(token_ids, vocabulary, "little_endian", lambda table, token: table[token])
+
+
+def map_ids(docs: DataFrame, vocabulary: Vocabulary, body: Callable[[Column, Column], Column]) -> DataFrame:
+    """Replace ``token_ids`` with ``body(token_ids, tables)``, keeping the vocabulary out of the plan.
+
+    ``decode`` and ``little_endian`` take ``tables`` as their vocabulary. Return a struct for several results.
+    """
+    tables = [
+        _subquery(docs.sparkSession, table, pa.binary(), "array<string>").alias(name)
+        for name, table in _byte_tables(vocabulary).items()
+    ]
+    # A column that is used only once is inlined. Otherwise Spark would copy the tables into every row.
+    packed = F.struct("token_ids", *tables)
+    result = let(F.col("token_ids"), lambda bound: body(bound.token_ids, bound))
+    return docs.withColumn("token_ids", packed).withColumn("token_ids", result)
+
+
+def _byte_tables(vocabulary: Vocabulary) -> dict[str, list[bytes]]:
+    """What each id stands for, and how it is stored."""
+    stored = [token.to_bytes(4, "little") for token in range(len(vocabulary.tokens))]
+    return {"tokens": list(vocabulary.tokens), "little_endian": stored}
+
+
+def _join_entries(
+    token_ids: Column, vocabulary: Vocabulary | Column, name: str, look_up: Callable[[Column, Column], Column]
+) -> Column:
+    """What one of the ``_byte_tables`` holds for each id, as one binary value."""
+
+    def join(table: Column) -> Column:
+        return concat_bytes(F.transform(token_ids, lambda token: look_up(table, token)))
+
+    if isinstance(vocabulary, Column):
+        return let(vocabulary[name], join)
+    entries = [_base64(entry) for entry in _byte_tables(vocabulary)[name]]
+    return join(large_literal(entries, "array<binary>").cast("array<string>"))
+
+
+def _subquery(spark: SparkSession, entries: list, entry_type: pa.DataType, data_type: str) -> Column:
+    """A constant array that reaches the tasks as data, and of which the plan shows only a name."""
+    row = spark.createDataFrame(pa.table({"entries": pa.array([entries], pa.list_(entry_type))}))
+    return row.select(F.col("entries").cast(data_type)).scalar()
 
 
-def _word_encoder(vocabulary: Vocabulary) -> Callable[[Column], Column]:
-    """A function from a word to its ids.
+def _word_encoder(spark: SparkSession, vocabulary: Vocabulary) -> tuple[Column, _WordEncoder]:
+    """The rank map as a subquery, and a function from that map and a word to the word's ids.
 
     Spark searches a map entry by entry, so the rank map is an array of small maps, by a hash of the pair.
     There are more of them than ids, so within one the left id tells the pairs apart.
@@ -115,7 +165,6 @@ def _word_encoder(vocabulary: Vocabulary) -> Callable[[Column], Column]:
         elif pieces:
             whole_words[token.decode("latin-1")] = [rank]
     maps = [buckets.get(number) for number in range(n_buckets)]
-    rank_map = large_literal(maps, "array<map<string,long>>").cast("array<map<long,long>>")
     id_of_byte = large_literal(byte_ids, "array<long>")
 
     def fold(ranks: Column, ids: Column) -> Column:
@@ -124,13 +173,13 @@ def _word_encoder(vocabulary: Vocabulary) -> Callable[[Column], Column]:
 
         return _merge_all(ids, rank_of)
 
-    def encode_word(word: Column) -> Column:
+    def encode_word(rank_map: Column, word: Column) -> Column:
         one_per_byte = F.decode(word.cast("binary"), "ISO-8859-1")
         ids = F.transform(F.split(one_per_byte, ""), lambda byte: id_of_byte[F.ascii(byte)])
         merged = let(rank_map, lambda ranks: let(ids, lambda bound: fold(ranks, bound)))
         return F.coalesce(large_literal(whole_words, "map<string,array<int>>")[one_per_byte], merged)
 
-    return encode_word
+    return _subquery(spark, maps, pa.map_(pa.int64(), pa.int64()), "array<map<long,long>>"), encode_word
 
 
 def _merge_all(byte_ids: Column, rank_of: Callable[[Column, Column], Column]) -> Column:
@@ -162,13 +211,16 @@ def _merge_all(byte_ids: Column, rank_of: Callable[[Column, Column], Column]) ->
         return F.when(is_short, without_next).otherwise(let(absorbed, unmarked))
 
     def renewed(cells: Column, best: Column) -> Column:
-        def token(each: Column) -> Column:
-            return F.when(each == best, F.shiftright(best, rank_shift)).otherwise(each.bitwiseAND(_NO_RANK))
+        new_id = F.shiftright(best, rank_shift)
 
         def renew(each: Column, at: Column) -> Column:
-            following = F.get(cells, at + 1)
-            fresh = cell(token(each), token(following)) + each.bitwiseAND(place_mask)
-            return F.when((each == best) | (following == best), fresh).otherwise(each)
+            following, place = F.get(cells, at + 1), each.bitwiseAND(place_mask)
+            next_id = F.when(following == best, new_id).otherwise(following.bitwiseAND(_NO_RANK))
+            return (
+                F.when(each == best, cell(new_id, next_id) + place)
+                .when(following == best, cell(each.bitwiseAND(_NO_RANK), new_id) + place)
+                .otherwise(each)
+            )
 
         return F.transform(cells, renew)
 
@@ -186,7 +238,7 @@ def _merge_all(byte_ids: Column, rank_of: Callable[[Column, Column], Column]) ->
 
 
 class _Lexicon:
-    """The ids of a bounded number of frequent words, as one value of two hash tables.
+    """The ids of a bounded number of frequent words, in two hash tables.
 
     The ``common`` words are in maps, which are quick to search. The ``other`` words are in strings, which
     take a third of the space: each word between two bytes that UTF-8 never has, and then its ids in decimal.
@@ -197,7 +249,7 @@ class _Lexicon:
         self._buckets = {"common": self._n_common + 1, "other": n_words // 2 + 1}
         self._before, self._after = (F.lit(byte).cast("string") for byte in (b"\xff", b"\xfe"))
 
-    def build(self, occurrences: DataFrame, encode_word: Callable[[Column], Column]) -> Column:
+    def build(self, occurrences: DataFrame, rank_map: Column, encode_word: _WordEncoder) -> list[Column]:
         """Count the distinct values of ``word`` and encode the most frequent, each once."""
         spark, word, ids = occurrences.sparkSession, F.col("word"), F.col("ids")
         counts = occurrences.where(F.octet_length(word) <= LEXICON_WORD_BYTES).groupBy(word).count()
@@ -208,12 +260,13 @@ class _Lexicon:
             histogram = sorted(recurring.groupBy("level").count().collect(), reverse=True)
             frequent = recurring.where(_among_the_top(histogram, self._n_words))
             spread = frequent.repartition(spark.sparkContext.defaultParallelism, word)
-            encoded = materialize(spread.withColumn("ids", encode_word(word)))
+            folded = spread.withColumn("ranks", rank_map).withColumn("ids", encode_word(F.col("ranks"), word))
+            encoded = materialize(folded.drop("ranks"))
             common = encoded.where(_among_the_top(histogram, self._n_common))
             maps = self._table("common", common, F.map_from_entries(F.collect_list(F.struct(word, ids))))
             entry = F.concat(self._key(word), F.array_join(ids.cast("array<string>"), ","))
             strings = self._table("other", encoded, F.array_join(F.collect_list(entry), ""))
-            return F.struct(keep(maps).scalar().alias("common"), keep(strings).scalar().alias("other"))
+            return [keep(maps).scalar().alias("common"), keep(strings).scalar().alias("other")]
 
     def look_up(self, tables: Column, word: Column) -> Column:
         """The ids of a word, or null if it is not among the frequent ones."""

@@ -39,13 +39,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with a byte-level BPE and decode it again; report digests of both results."""
     vocabulary = bpe.Vocabulary.from_rank_file(_tokenizer_file(tokenizer_dir, "byte_bpe_50k.tiktoken"))
-    ids = F.col("token_ids")
-    return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
-        "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(bpe.little_endian(ids, vocabulary), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
-    )
+
+    def report(ids: Column, tables: Column) -> Column:
+        return F.struct(
+            F.size(ids).cast("long").alias("n_tokens"),
+            F.sha2(bpe.little_endian(ids, tables), 256).alias("ids_sha256"),
+            F.sha2(bpe.decode(ids, tables), 256).alias("decoded_sha256"),
+        )
+
+    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
+    return bpe.map_ids(encoded, vocabulary, report).select("doc_id", "token_ids.*")
 
 
 def token_budget(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -67,3 +67,29 @@ def test_round_trip_job_runs_without_python_and_matches_the_library(spark, corpu
     report = jobs.bpe_round_trip(spark, corpus_dir)
     assert sorted_rows(report) == sorted(expected)
     assert "EvalPython" not in report._jdf.queryExecution().executedPlan().toString()
+
+
+def test_no_plan_of_the_round_trip_job_spells_out_the_vocabulary(spark, tmp_path, monkeypatch):
+    documents(spark, ["to be or not to be"]).write.parquet(str(tmp_path / "documents.parquet"))
+    frames, materialize = [], bpe.materialize
+    monkeypatch.setattr(bpe, "materialize", lambda frame: frames.append(frame) or materialize(frame))
+    frames.append(jobs.bpe_round_trip(spark, str(tmp_path)))
+    lengths = [len(frame._jdf.queryExecution().executedPlan().toString()) for frame in frames]
+    # The smallest of the tables, the tokens themselves, would take over 300,000 characters.
+    assert max(lengths) < 100_000
+
+
+def test_mapped_ids_give_the_same_bytes_without_a_copy_of_the_tables_in_each_row(spark):
+    vocabulary, library = load()
+
+    def forms(ids, tables):
+        with_unknown = F.concat(ids, F.array(F.lit(None), F.lit(-1), F.lit(10**6)))
+        return F.struct(ids, bpe.little_endian(ids, tables), bpe.decode(with_unknown, tables))
+
+    mapped = bpe.map_ids(bpe.encode(documents(spark, ODD_TEXTS), vocabulary, 10), vocabulary, forms)
+    assert list(mapped._jdf.queryExecution().optimizedPlan().child().schema().names()) == ["doc_id", "text"]
+    expected = []
+    for doc_id, text in enumerate(ODD_TEXTS):
+        ids = library.encode_ordinary(text or "")
+        expected.append((doc_id, text, (ids, np.array(ids, "<u4").tobytes(), (text or "").encode())))
+    assert sorted_rows(mapped) == expected
