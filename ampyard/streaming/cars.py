Share state store calls among cars in stream_occupancy

Symptom: stream_occupancy took 2,967 CPU seconds per GB of commands, 2,759 of them in Python.
Evidence: The fold by car took 157 task seconds for 1.7 million rows. A profile puts most of it in four calls to the state store for each car, which has about 20 commands.
Fix: fold_in_order can deal keys into shards, 32 to each state partition, that are handed over and stored together. Each car and station is still folded and corrected alone. Earlier checkpoints of this job cannot be resumed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2065 -> 1396 s, shuffle 0.49 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 11132 -> 4442 s, shuffle 3.27 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.12 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 2563 -> 1160 s, shuffle 0.66 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -100,8 +100,9 @@ def stream_occupancy(
     job = StreamJob(spark, "occupancy", data_dir, output, checkpoint, options)
     known = read_table(spark, data_dir, "stations").select("station_id", F.lit(True).alias("is_known"))
     marks = occupancy.occupancy_marks(job.stream("charging_commands")).join(known, "station_id", "left")
-    moves = fold_in_order(marks.where("station_id IS NULL OR is_known").drop("is_known"), _CAR, _Moves())
-    counted = fold_in_order(moves.drop("revision"), ["fleet_id", "station_id"], _RunningCount())
+    relevant, shards = marks.where("station_id IS NULL OR is_known").drop("is_known"), job.shards()
+    moves = fold_in_order(relevant, _CAR, _Moves(), shards)
+    counted = fold_in_order(moves.drop("revision"), ["fleet_id", "station_id"], _RunningCount(), shards)
     changes = job.table("changes", "station_id", "seq")
     job.run(changes=(counted, changes.write))
     return job.result(changes.read(), OCCUPANCY_CHANGES)

@@ -15,10 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ampyard.functions.clock import SLOT_MINUTES
+from ampyard.session import shuffle_partitions
 from ampyard.sources import storage
 from ampyard.sources.kafka import Kafka
 from ampyard.sources.tables import empty_table, stream_table, table_path
-from ampyard.streaming.ordered import END_OF_INPUT
+from ampyard.streaming.ordered import END_OF_INPUT, even_shards
 from ampyard.streaming.sinks import Table
 
 # Stateful processors need RocksDB. These apply unless the session has made its own choice.
@@ -123,6 +124,13 @@ class StreamJob:
         storage.make_folder(self.spark, f"{self.output}/clock")
         return self.spark.readStream.schema("fleet_id long, closed long").parquet(f"{self.output}/clock")
 
+    def shards(self) -> list[str]:
+        """The shards for ``fold_in_order``. Like the state's partitions, the first start sets them."""
+        folder = f"{self.checkpoint}/partitions"
+        if not storage.folder_names(self.spark, folder):
+            storage.make_folder(self.spark, f"{folder}/{shuffle_partitions(self.spark)}")
+        return even_shards(self.spark, int(storage.folder_names(self.spark, folder)[0]))
+
     def table(self, name: str, *keys: str) -> Table:
         """One of the job's tables. Rows are appended, or with ``keys`` upserted."""
         return Table(self.spark, _table_folder(self.output, name), keys)

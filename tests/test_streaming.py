@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ampyard import catalog
+from ampyard.functions.labels import START, STOP
 from ampyard.operators import message_reports
 from ampyard.sources.tables import read_table
 from ampyard.streaming import live_prices, ordered, sinks
@@ -18,7 +19,7 @@ from ampyard.streaming.controller import (
     command_heartbeat_stream,
     controller_state_handover,
 )
-from ampyard.streaming.runner import StreamOptions, read_output
+from ampyard.streaming.runner import STATE_STORE_DEFAULTS, StreamOptions, read_output
 from tests.support.one_by_one import QUARTER, Controller, every_quarter_hour, quarter_of
 from tests.support.rows import (
     INPUT_TABLES,
@@ -392,3 +393,55 @@ def test_only_large_fleets_are_priced_in_shards_and_a_restart_keeps_them(
     prices = JOBS["price_service_stream"](spark, str(logs.folder), output)
     assert_same_rows(prices, in_one_batch("price_service_stream"))
     assert read_rows(output / "opening", "small_fleets") == [{"fleet_id": 2}]
+
+
+def commands_in_two_runs(spark, folder_of, settings, output, name, first, second):
+    """A job's rows after two deliveries of commands, with a restart on a narrower cluster between them."""
+    stations = [{"station_id": station_id, "fleet_id": 1, "capacity": 1} for station_id in "AB"]
+    logs = GrowingLogs(folder_of(stations=stations), output / "in", ["charging_commands"])
+    for partitions, commands in ((2, first), (1, second)):
+        settings({"spark.sql.shuffle.partitions": partitions})
+        logs.rows["charging_commands"] = commands
+        logs.deliver(lambda log, row: True)
+        result = JOBS[name](spark, str(logs.folder), output)
+    return sorted(tuple(row.values()) for row in rows_of(result))
+
+
+def state_keys(spark, checkpoint: Path, operator: int = 0) -> int:
+    reader = spark.read.format("statestore").options(operatorId=operator, stateVarName="shard")
+    return reader.load(str(checkpoint)).count()
+
+
+def command(seq, car_id, action, station_id=None, **others):
+    return {"seq": seq, "fleet_id": 1, "car_id": car_id, "action": action, "station_id": station_id} | others
+
+
+def test_occupancy_keeps_cars_in_shards_with_odd_rows_and_across_a_resized_restart(
+    spark, folder_of, settings, tmp_path
+):
+    settings(STATE_STORE_DEFAULTS)
+    huge = 2**60 + 1
+    first = [
+        command(1, "x", START, "A"),
+        command(1, "x", START, "A"),
+        command(3, None, START, "A"),
+        command(4, "", START, "B", fleet_id=None),
+        command(5, "y", START),
+        command(6, "y", START, "unknown"),
+        command(7, "y", None, "A"),
+        command(huge, "x", STOP),
+        *[command(100 + number, f"idle_{number}", STOP) for number in range(500)],
+    ]
+    second = [command(2, "x", START, "B"), command(8, None, STOP), *first]
+    assert commands_in_two_runs(spark, folder_of, settings, tmp_path, "stream_occupancy", first, second) == [
+        (1, 1, "A", "x", 1, 1),
+        (2, 1, "B", "x", 1, 1),
+        (3, 1, "A", "0", 1, 2),
+        (4, 0, "B", "", 1, 1),
+        (8, 1, "A", "0", -1, 1),
+        (huge, 1, "A", "x", -1, 0),
+        (huge, 1, "B", "x", -1, 0),
+    ]
+    for operator in (0, 1):
+        keys = state_keys(spark, tmp_path / "checkpoint/changes", operator)
+        assert 0 < keys <= 2 * ordered.SHARDS_PER_PARTITION
