Share state store calls among cars in stream_charging_switches

Symptom: stream_charging_switches took 2,947 CPU seconds per GB of commands, 2,767 of them in Python.
Evidence: The fold by car took 159 task seconds and the scan 3. Each of some 90,000 cars was handed to Python, loaded and stored on its own.
Fix: Fold the cars in shards that are handed over and stored together, with times passed as microseconds so that they stay exact. Earlier checkpoints of this job cannot be resumed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1965 -> 824 s, shuffle 0.61 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 10186 -> 3339 s, shuffle 3.97 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.58 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 3017 -> 755 s, shuffle 0.63 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -7,8 +7,10 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ampyard.functions.clock import epoch_micros, from_epoch_micros
 from ampyard.functions.labels import is_start, is_start_or_stop
 from ampyard.functions.policy import QTable, exploration_rate
+from ampyard.functions.values import fill
 from ampyard.operators import learning, occupancy, upserts, vehicles
 from ampyard.operators.control.tick import Q_KEY
 from ampyard.sources.tables import SCHEMAS, empty_table, read_table
@@ -28,6 +30,7 @@ POLICY_UPDATES = """fleet_id bigint, car_id string, step bigint, update_no bigin
     q_before double, q_after double, epsilon double"""
 
 _CAR = ["fleet_id", "car_id"]
+_NO_TIME = -(2**63)
 
 
 def stream_car_state(
@@ -123,8 +126,12 @@ def stream_charging_switches(
     job = StreamJob(spark, "charging_switches", data_dir, output, checkpoint, options)
     commands = job.stream("charging_commands").where(is_start_or_stop())
     statuses = commands.select("seq", *_CAR, "ts", "reason", is_start().alias("charging"))
+    # The fold only passes the time on, and as a number it gets through pandas unchanged.
+    in_micros = statuses.withColumn("ts", fill(epoch_micros(F.col("ts")), _NO_TIME))
+    folded = fold_in_order(in_micros, _CAR, _Switches(), job.shards())
+    dated = folded.withColumn("ts", from_epoch_micros(F.nullif("ts", F.lit(_NO_TIME))))
     switches = job.table("switches", "seq")
-    job.run(switches=(fold_in_order(statuses, _CAR, _Switches()), switches.write))
+    job.run(switches=(dated, switches.write))
     return job.result(switches.read(), SWITCHES)
 
 
@@ -181,10 +188,9 @@ class _RunningCount(Fold):
 
 
 class _Switches(Fold):
-    """The commands that change whether a car is charging."""
+    """The commands that change whether a car is charging. Their ``ts`` is in microseconds."""
 
-    schema = """seq long, ts timestamp_ntz, reason string, charging boolean, held_commands long,
-        flapping boolean"""
+    schema = "seq long, ts long, reason string, charging boolean, held_commands long, flapping boolean"
 
     def apply(self, state: dict, events: list[Event], through: int) -> Iterator[dict]:
         for command in events:

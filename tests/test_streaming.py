@@ -445,3 +445,28 @@ def test_occupancy_keeps_cars_in_shards_with_odd_rows_and_across_a_resized_resta
     for operator in (0, 1):
         keys = state_keys(spark, tmp_path / "checkpoint/changes", operator)
         assert 0 < keys <= 2 * ordered.SHARDS_PER_PARTITION
+
+
+def test_switches_keep_cars_in_shards_with_odd_rows_and_across_a_resized_restart(
+    spark, folder_of, settings, tmp_path
+):
+    settings(STATE_STORE_DEFAULTS)
+    noon = datetime(2024, 3, 1, 12, 0, 0, 1)
+    first = [
+        command(1, "x", START, ts=datetime.min, reason=""),
+        command(1, "x", START, ts=datetime.min, reason=""),
+        command(3, "x", STOP, ts=datetime.max, reason="NaN"),
+        command(4, "x", START),
+        command(5, None, START, fleet_id=None, ts=noon),
+        command(6, "x", None, ts=noon),
+        *[command(100 + number, f"idle_{number}", STOP, ts=noon) for number in range(500)],
+    ]
+    second = [command(2, "x", START, ts=noon), *first]
+    name = "stream_charging_switches"
+    assert commands_in_two_runs(spark, folder_of, settings, tmp_path, name, first, second) == [
+        (1, 1, "x", datetime.min, "", True, None, False),
+        (3, 1, "x", datetime.max, "NaN", False, 2, False),
+        (4, 1, "x", None, None, True, 1, True),
+        (5, 0, "0", noon, None, True, None, False),
+    ]
+    assert 0 < state_keys(spark, tmp_path / "checkpoint/switches") <= 2 * ordered.SHARDS_PER_PARTITION
