Shuffle commands and prices once in price_service_stream

Symptom: price_service_stream wrote and read 153 MB of shuffle for 0.04 GB of commands.
Evidence: A streaming aggregate shuffled 40 MB to cut 1.80 million commands to 1.70, which were shuffled again (51 MB). The prices were shuffled for the messages (23 MB) and again for their totals (18 MB).
Fix: Combine commands in the task that reads them, look up stations only for changes in occupancy, and add up fleet totals from the messages' pages. No broadcast is added. This job and price_relay_stream need new checkpoints.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2566 -> 1785 s, shuffle 1.91 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.44 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 12128 -> 8346 s, shuffle 13.32 -> 6.46 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 2.78 GB, longest task 33 -> 58 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -1,16 +1,17 @@
 """Station use and busy hours as a stream, from which each tick's prices follow.
 
-An aggregate reduces the commands to the newest start and stop per car, station and tick. Shards of a fleet's
-cars then follow who is charging where, and pass on only by how much each station's count changes. So the task
-that holds a fleet sees a few rows per tick, however many cars and commands the fleet has.
+Each task reduces the commands that it reads to the newest start and stop per car, station and tick. Shards of
+a fleet's cars then follow who is charging where, and pass on only by how much each station's count changes.
+So the task that holds a fleet sees a few rows per tick, however many cars and commands the fleet has.
 """
 
 from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -31,6 +32,7 @@ CAR_SHARDS = 8
 SMALL_FLEET_CARS = 2_000
 
 _PACKED_ROWS = 1_000
+_MARK = ["fleet_id", "car_id", "station_id", "tick"]
 
 
 def use_stream(
@@ -42,27 +44,49 @@ def use_stream(
     ``status_seq``. All rows carry their tick's ``revision``.
     """
     tick = tick_of(F.col("arrived_at")).alias("tick")
-    arrives = is_start() & F.col("capacity").isNotNull()
-    marks = (
-        commands.join(stations.select("station_id", "capacity"), "station_id", "left")
-        .groupBy(
-            "fleet_id",
-            tick,
-            F.when(arrives | (F.col("action") == STOP), F.col("car_id")).alias("car_id"),
-            F.when(arrives, F.col("station_id")).alias("station_id"),
-        )
-        .agg(F.max("seq").alias("seq"), F.max("capacity").alias("capacity"))
+    arrives = is_start() & F.col("station_id").isNotNull()
+    marks = commands.select(
+        "fleet_id",
+        F.when(arrives | (F.col("action") == STOP), F.col("car_id")).alias("car_id"),
+        F.when(arrives, F.col("station_id")).alias("station_id"),
+        tick,
+        "seq",
+    )
+    sharded = (
+        marks.mapInArrow(_newest_marks, marks.schema.toNullable())
         .join(_small_fleets(job).withColumn("shard", F.lit(0)), "fleet_id", "left")
         .withColumn("shard", F.coalesce("shard", F.pmod(F.hash("car_id"), CAR_SHARDS)))
     )
-    events = _folded(marks, ["fleet_id", "shard"], _Presence()).drop("revision")
+    changes = _folded(sharded, ["fleet_id", "shard"], _Presence(), _as_json).drop("revision")
+    events = _with_capacity(changes, stations)
     if statuses is None:
         events = events.withColumn("seq", F.lit(None).cast("long"))
     else:
         reserved = F.map_entries("reservation_counts_per_station").alias("reserved")
         events = union_all(events, statuses.select("fleet_id", tick, "seq", reserved))
     events = union_all(events.withColumn("log", F.lit("commands")), job.clock(stations))
-    return _folded(events, ["fleet_id"], _Use(job.grace_ticks()))
+    use = _folded(events, ["fleet_id"], _Use(job.grace_ticks()), _standing_as_json)
+    return use.drop(WITHDRAWN)
+
+
+def _newest_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The highest ``seq`` of equal marks in each batch of rows, so that no car floods its shard.
+
+    An aggregate of the stream would shuffle and store every mark, though most cars get one command a tick.
+    """
+    for batch in batches:
+        newest = pa.table(batch).group_by(_MARK, use_threads=False).aggregate([("seq", "max")])
+        # A car's marks compress better side by side.
+        by_car = newest.sort_by([(name, "ascending") for name in _MARK])
+        yield from by_car.rename_columns({"seq_max": "seq"}).select(batch.schema.names).to_batches()
+
+
+def _with_capacity(changes: DataFrame, stations: DataFrame) -> DataFrame:
+    """Stations are looked up for the changes, which are far fewer to shuffle than the commands."""
+    capacities = stations.select(F.col("station_id").alias("listed_id"), "capacity")
+    # Rows without a station would all meet in one task. Their capacity is never read, so any key will do.
+    key = F.coalesce("station_id", F.col("fleet_id").cast("string"))
+    return changes.join(capacities, key == F.col("listed_id"), "left").drop("listed_id")
 
 
 def _small_fleets(job: StreamJob) -> DataFrame:
@@ -81,43 +105,52 @@ def _small_fleets(job: StreamJob) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(folder, "small_fleets"))
 
 
-def _folded(events: DataFrame, keys: list[str], fold: Fold) -> DataFrame:
-    """The rows of a fold that are not withdrawn, with their keys and ``revision``."""
-    row = StructType([*events.select(*keys).schema, *StructType.fromDDL(f"{fold.schema}, revision int")])
+def _folded(
+    events: DataFrame, keys: list[str], fold: Fold, pack: Callable[[Iterator[dict]], Iterator[bytes]]
+) -> DataFrame:
+    """The rows of a fold that ``pack`` writes as JSON, with their keys, ``revision`` and ``withdrawn``."""
+    added = StructType.fromDDL(f"{fold.schema}, revision int, {WITHDRAWN} boolean")
+    row = StructType([*events.select(*keys).schema, *added])
     rows = F.from_json(F.col("packed").cast("string"), ArrayType(row), {"mode": "FAILFAST"})
-    return fold_in_bulk(events, keys, fold, _as_json).select(F.inline(rows))
+    return fold_in_bulk(events, keys, fold, pack).select(F.inline(rows))
 
 
 def _as_json(rows: Iterator[dict]) -> Iterator[bytes]:
-    standing = (row for row in rows if not row.pop(WITHDRAWN))
-    return (json.dumps(some, separators=(",", ":")).encode() for some in in_lists(standing, _PACKED_ROWS))
+    return (json.dumps(some, separators=(",", ":")).encode() for some in in_lists(rows, _PACKED_ROWS))
+
+
+def _standing_as_json(rows: Iterator[dict]) -> Iterator[bytes]:
+    return _as_json(row for row in rows if not row.pop(WITHDRAWN))
 
 
 class _Presence(Fold):
-    """A car is at a station while its highest start there that has arrived is above its highest stop."""
+    """A car is at a station while its highest start there that has arrived is above its highest stop.
+
+    A tick has a row for each station whose count changes, or else one without a station.
+    """
 
     position = "tick"
-    ids = ("tick", "car_id", "station_id")
-    schema = "tick long, changes array<struct<station_id: string, capacity: int, delta: int>>"
+    ids = ("tick", "car_id", "station_id", "seq")
+    schema = "tick long, station_id string, delta int"
 
     def apply(self, state: dict, events: list[Event], through: int) -> Iterator[dict]:
-        capacities, cars = state.setdefault("capacities", {}), state.setdefault("cars", {})
+        cars = state.setdefault("cars", {})
         for tick, marks in by_position(events, "tick").items():
             deltas = Counter()
             for mark in marks:
                 highest, station_id = cars.setdefault(mark["car_id"], {}), mark["station_id"]
                 before = _whereabouts(highest)
-                highest[station_id] = max(mark["seq"], highest.get(station_id, mark["seq"]))
+                if mark["seq"] is not None:
+                    highest[station_id] = max(mark["seq"], highest.get(station_id, mark["seq"]))
                 if (after := _whereabouts(highest)) != before:
                     deltas.subtract(before)
                     deltas.update(after)
-                capacities[station_id] = mark["capacity"]
             changes = [
-                {"station_id": name, "capacity": capacities[name], "delta": delta}
+                {"tick": tick, "station_id": name, "delta": delta}
                 for name, delta in sorted(deltas.items())
                 if delta
             ]
-            yield {"tick": tick, "changes": changes}
+            yield from changes or [{"tick": tick}]
 
 
 def _whereabouts(highest: dict[str | None, int]) -> list[str]:
@@ -128,18 +161,21 @@ def _whereabouts(highest: dict[str | None, int]) -> list[str]:
 class _Use(TickFold):
     """Counts a fleet's cars per station, its ticks per hour, and each station's peaks among them."""
 
-    ids = ("tick", "shard", "seq")
+    ids = ("tick", "shard", "station_id", "seq")
     logs = ("commands",)
     schema = """tick long, total_counts array<long>, station_id string, active_chargers long,
         peak_counts array<long>, status_seq long, reservation_counts map<string, int>"""
 
     def apply(self, state: dict, events: list[Event], through: int) -> Iterator[dict]:
         totals, stations = state.setdefault("totals", [0] * HOURS_PER_DAY), state.setdefault("stations", {})
+        cars = state.setdefault("cars", {})
         for tick, arrived in by_position(events, "tick").items():
-            for change in (change for event in arrived for change in event["changes"] or ()):
-                station = stations.setdefault(change["station_id"], {"cars": 0, "peaks": [0] * HOURS_PER_DAY})
-                station["cars"] += change["delta"]
-                station["is_peak"] = bool(is_peak(station["cars"], change["capacity"]))
+            for change in (event for event in arrived if event["delta"] and not event[WITHDRAWN]):
+                name = change["station_id"]
+                cars[name] = cars.get(name, 0) + change["delta"]
+                if change["capacity"] is not None:
+                    station = stations.setdefault(name, {"peaks": [0] * HOURS_PER_DAY})
+                    station["is_peak"] = bool(is_peak(cars[name], change["capacity"]))
             if statuses := {event["seq"]: event for event in arrived if event["seq"] is not None}:
                 state["reserved"] = {
                     entry["key"]: {"status_seq": seq, "reservation_counts": entry["value"]}
@@ -152,7 +188,7 @@ class _Use(TickFold):
             totals[hour] += 1
             for station_id, station in stations.items():
                 station["peaks"][hour] += station["is_peak"]
-                use = {"active_chargers": station["cars"], "peak_counts": list(station["peaks"])}
+                use = {"active_chargers": cars[station_id], "peak_counts": list(station["peaks"])}
                 rows[station_id] = rows.get(station_id, {}) | use
             yield {"tick": tick, "total_counts": list(totals)}
             yield from (rows[name] | {"tick": tick, "station_id": name} for name in sorted(rows))

@@ -1,13 +1,17 @@
 """Streaming results do not depend on batch sizes, restarts, crashes or the order of delivery."""
 
+import io
 import json
 import random
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from ampyard import catalog
 from ampyard.functions.labels import START, STOP
@@ -19,7 +23,7 @@ from ampyard.streaming.controller import (
     command_heartbeat_stream,
     controller_state_handover,
 )
-from ampyard.streaming.runner import STATE_STORE_DEFAULTS, StreamOptions, read_output
+from ampyard.streaming.runner import STATE_STORE_DEFAULTS, StreamJob, StreamOptions, read_output
 from tests.support.one_by_one import QUARTER, Controller, every_quarter_hour, quarter_of
 from tests.support.rows import (
     INPUT_TABLES,
@@ -470,3 +474,66 @@ def test_switches_keep_cars_in_shards_with_odd_rows_and_across_a_resized_restart
         (5, 0, "0", noon, None, True, None, False),
     ]
     assert 0 < state_keys(spark, tmp_path / "checkpoint/switches") <= 2 * ordered.SHARDS_PER_PARTITION
+
+
+def test_commands_and_prices_each_cross_one_shuffle_even_with_many_stations(
+    spark, awkward_dir, settings, monkeypatch
+):
+    settings({"spark.sql.shuffle.partitions": 2})
+    started, outboxes, start, publish = [], [], DataStreamWriter.start, StreamJob.publish
+    monkeypatch.setattr("ampyard.streaming.stations.read_table", lambda *a: read_table(*a).hint("merge"))
+    monkeypatch.setattr(
+        DataStreamWriter, "start", lambda *a, **k: started.append(start(*a, **k)) or started[-1]
+    )
+    monkeypatch.setattr(StreamJob, "publish", lambda *a: outboxes.append(a[2]) or publish(*a))
+    JOBS["price_service_stream"](spark, awkward_dir)
+    before_first_fold = plan_of(started[0]).rpartition("TransformWithStateInPySpark")[2]
+    assert before_first_fold.partition("FileScan")[0].count("Exchange hashpartitioning") == 1
+    scans = [line for line in plan_of(outboxes[0]).splitlines() if "FileScan" in line]
+    assert sum("peak_counts" in scan for scan in scans) == 1
+
+
+def plan_of(frame_or_query) -> str:
+    with redirect_stdout(io.StringIO()) as plan:
+        frame_or_query.explain()
+    return plan.getvalue()
+
+
+def test_a_flood_of_commands_to_one_car_is_reduced_before_the_shuffle():
+    mark = {"fleet_id": 1, "car_id": "x", "station_id": "A", "tick": 5}
+    flood = pa.RecordBatch.from_pylist([mark | {"seq": seq} for seq in range(1_000)])
+    (reduced,) = live_prices._newest_marks(iter([flood]))
+    assert reduced.to_pylist() == [mark | {"seq": 999}]
+
+
+def test_prices_and_the_totals_on_every_page_with_odd_and_late_commands(
+    spark, folder_of, settings, monkeypatch, tmp_path
+):
+    # Among eight pages, the two stations fall on different ones.
+    monkeypatch.setattr("ampyard.operators.outbox.ENTRIES_PER_MESSAGE", 0.25)
+    ticks = [datetime(2024, 3, 1) + number * QUARTER for number in range(3)]
+    first = [
+        command(5, "x", START, "A", arrived_at=ticks[0]),
+        command(5, "x", START, "A", arrived_at=ticks[0]),
+        command(6, "y", START, "B", arrived_at=ticks[0]),
+        command(7, "x", START, "unknown", arrived_at=ticks[1]),
+        command(8, "x", START, arrived_at=ticks[1]),
+        command(9, "x", None, "B", arrived_at=ticks[2]),
+        command(11, None, START, "B", arrived_at=ticks[2]),
+        command(12, "z", STOP, fleet_id=None, arrived_at=ticks[2]),
+    ]
+    second = [
+        command(1, "x", START, "A", arrived_at=ticks[0]),
+        command(3, "x", STOP, arrived_at=ticks[0]),
+        command(10, "y", STOP, arrived_at=ticks[0]),
+        command(None, "y", START, "B", arrived_at=ticks[0]),
+    ]
+    prices = commands_in_two_runs(spark, folder_of, settings, tmp_path, "price_service_stream", first, second)
+    assert [row[3] for row in prices] == [1, 1, 1, 0, 0, 1]
+    sent = grouped(rows_of(read_output(spark, tmp_path, "messages")), "tick_start")
+    for tick, cars, peaks, readings in zip(ticks, (1, 1, 2), (1, 2, 4), (2, 4, 6)):
+        pages = [json.loads(row["payload"]) for row in sent[tick]]
+        assert len(pages) == 2
+        for page in pages:
+            assert (page["active_chargers"], page["total_chargers"]) == (cars, 2)
+            assert page["hourly_profile"]["0"] == {"peak_count": peaks, "total_count": readings}
